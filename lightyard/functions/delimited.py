@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lightyard.feeds import WAVE_SHAPER
 from lightyard.functions.arrays import bind
-from lightyard.functions.numbers import decimal_text, integer_text
-
-# The fields of one line of a wave shaper's reply, in order.
-_SPECTRUM_LINE = (
-    ("frequency", decimal_text),
-    ("attenuation", decimal_text),
-    ("phase", decimal_text),
-    ("port_number", integer_text),
+
+# A line of a wave shaper's reply: frequency, attenuation, phase and port, separated by tabs. Each
+# may be padded and quoted.
+_PADDING = r"[^\S\t\n]"
+_DECIMAL = r"[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+|(?i:nan|inf(?:inity)?))"
+_INTEGER = r"[+-]?[0-9]++"
+_SOUND_LINE = r"\t".join(
+    rf'(?:{_PADDING}*+{number}{_PADDING}*+|"{_PADDING}*+{number}{_PADDING}*+")'
+    for number in (_DECIMAL, _DECIMAL, _DECIMAL, _INTEGER)
 )
+_BAD_LINE = rf"(?Udm)^(?!{_SOUND_LINE}\r?$)(?:[^\t\n]*+\t){{3}}[^\t\n]*+$"
+_DECORATION = rf'(?U)"|{_PADDING}|[+-](?=[nN])'
 _STRIPPED = r"(?sU)\A\s*+(.*\S)"
 
 # A quote is only special at the start of a field, and one left open runs to the end of the text.
@@ -29,35 +33,25 @@ def read_spectrum(body: Column) -> Column:
     Lines without exactly four fields are skipped. The result is null if any other line holds a bad
     number, even one on a blocked port: such a reply cannot be trusted.
     """
-    lines = F.split(F.regexp_extract(body, _STRIPPED, 1), r"\r?\n")
+    return bind(F.regexp_extract(body, _STRIPPED, 1), _read_stripped_spectrum)
+
+
+def _read_stripped_spectrum(text: Column) -> Column:
+    lines = F.split(F.regexp_replace(text, _DECORATION, ""), "\n")
     rows = F.filter(
         F.transform(lines, lambda line: F.split(line, "\t")),
-        lambda fields: F.size(fields) == len(_SPECTRUM_LINE),
+        lambda values: F.size(values) == len(WAVE_SHAPER.fields),
     )
-    readings = F.transform(
-        rows,
-        lambda fields: F.struct(
-            *(
-                read(_unenclosed(fields[place])).alias(name)
-                for place, (name, read) in enumerate(_SPECTRUM_LINE)
-            )
-        ),
-    )
-
-    def is_sound(reading: Column) -> Column:
-        return ~F.array_contains(F.array(*(reading[n].isNull() for n, _ in _SPECTRUM_LINE)), True)
 
-    return bind(
-        readings,
-        lambda all_: F.when(
-            F.forall(all_, is_sound), F.filter(all_, lambda reading: reading["port_number"] > 0)
-        ),
-    )
+    def reading(values: Column) -> Column:
+        fields = enumerate(WAVE_SHAPER.fields)
+        return F.struct(*(values[place].try_cast(f.type).alias(f.name) for place, f in fields))
 
+    def active(readings: Column) -> Column:
+        ports_fit = F.forall(readings, lambda r: r["port_number"].isNotNull())
+        return F.when(ports_fit, F.filter(readings, lambda r: r["port_number"] > 0))
 
-def _unenclosed(field: Column) -> Column:
-    enclosed = field.startswith('"') & field.endswith('"')
-    return F.when(enclosed, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+    return F.when(~text.rlike(_BAD_LINE), bind(F.transform(rows, reading), active))
 
 
 def csv_records(text: Column) -> Column:

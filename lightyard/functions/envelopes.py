@@ -20,14 +20,18 @@ def json_object(text: Column, struct_type: str) -> Column:
 
     A wrongly typed field becomes null and spares the others. ``from_json`` alone ignores whatever
     follows an object and cannot tell a broken one from a mistyped one, so the text is embedded in
-    an outer object whose last field is only reached if all of it was sound.
+    an outer object whose last field is only reached if all of it was sound. While it reads fields,
+    Spark also forgives some syntax errors, so after any complaint the syntax is checked by itself.
     """
-    outer = F.from_json(
-        F.concat(F.lit('{"inner":'), text, F.lit(',"complete":true}')),
-        f"struct<inner:{struct_type},complete:boolean>",
-        _STRICT,
+    outer = F.concat(F.lit('{"inner":'), text, F.lit(',"complete":true}'))
+    outer_type = f"struct<inner:{struct_type},complete:boolean,_corrupt_record:string>"
+    well_formed = F.from_json(outer, "complete boolean", _STRICT)["complete"]
+    return bind(
+        F.from_json(outer, outer_type, _STRICT),
+        lambda parsed: F.when(
+            parsed["complete"] & (parsed["_corrupt_record"].isNull() | well_formed), parsed["inner"]
+        ),
     )
-    return bind(outer, lambda parsed: F.when(parsed["complete"], parsed["inner"]))
 
 
 def read_envelope(value: Column, element_type: str) -> Column:

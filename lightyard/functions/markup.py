@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lightyard.feeds import FIBER_SWITCH
 from lightyard.functions.arrays import bind
 from lightyard.functions.numbers import integer_text
 
@@ -20,6 +21,18 @@ _PROLOG = rf"(?s)\A(\uFEFF?(?:{_ASIDE}|<!DOCTYPE[^\[>]*+(?>\[.*?\]\s*+>|>))*+)"
 _ROOT_TAG = rf"""{_PROLOG}<([^\s/>]++)((?:[^"'/>]++|"[^"]*+"|'[^']*+')*+)"""
 _DOCUMENT = rf"{_ROOT_TAG}(?:/>|>(.*)</\2\s*+>)(?:{_ASIDE})*+\z"
 _DECLARATION = r"""\sxmlns(?::[^\s=]++)?\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+_DECLARED_PREFIX = r"\sxmlns:([^\s=]++)"
+_USED_PREFIX = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<([^\s:/>!?]++):"
+
+# The layout of nearly all documents: nothing but pairs of bare numbers, all under one prefix.
+_PLAIN_DOCUMENT = (
+    r'\A(?:<\?xml version="1\.0"\?>)?+\s*+<([a-z]\w*+:|)cross-connects'
+    r'(?: xmlns(?::[a-z]\w*+)?+="[\w:/.-]*+")?+>'
+    r"(?:\s*+<\1pair>\s*+<\1ingress>\d{1,9}+</\1ingress>"
+    r"\s*+<\1egress>\d{1,9}+</\1egress>\s*+</\1pair>)*+"
+    r"\s*+</\1cross-connects>\s*+\z"
+)
+_PLAIN_NAMESPACE = r'<(?:(\w++):cross-connects xmlns:\1|cross-connects xmlns)="([^"]*+)"'
 
 
 def read_pairs(document: Column, namespace: Column | None = None) -> Column:
@@ -28,9 +41,21 @@ def read_pairs(document: Column, namespace: Column | None = None) -> Column:
     With ``namespace``, only elements in it count, under whichever prefix the root binds to it.
     The result is null if the document is not well-formed or a pair lacks an integer port.
     """
+    # A plain document is well-formed by its very shape, and its numbers can be picked out in a
+    # fifth of the time that the XML parser takes.
+    is_plain, general = document.rlike(_PLAIN_DOCUMENT), document
     if namespace is not None:
-        document = _localize(document, namespace)
+        is_plain &= F.regexp_extract(document, _PLAIN_NAMESPACE, 2) == namespace
+        general = _localize(document, namespace)
+    ingress, egress = (
+        F.regexp_extract_all(document, F.lit(rf"{tag}>(\d++)")).cast("array<int>")
+        for tag in ("ingress", "egress")
+    )
+    picked = F.arrays_zip(ingress, egress).cast(f"array<{FIBER_SWITCH.element_type}>")
+    return F.when(is_plain, picked).otherwise(bind(general, _parse_pairs))
+
 
+def _parse_pairs(document: Column) -> Column:
     def checked(parsed: Column) -> Column:
         pairs = F.transform(
             F.coalesce(parsed["pair"], F.array()),
@@ -40,7 +65,7 @@ def read_pairs(document: Column, namespace: Column | None = None) -> Column:
             ),
         )
         well_formed = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-        return F.when(well_formed, bind(pairs, _if_complete))
+        return F.when(well_formed & _declares_its_prefixes(document), bind(pairs, _if_complete))
 
     return bind(F.from_xml(_sole_root(document), _SCHEMA), checked)
 
@@ -53,17 +78,19 @@ def has_both_ports(pair: Column) -> Column:
     return pair["port_in"].isNotNull() & pair["port_out"].isNotNull()
 
 
+def _declares_its_prefixes(document: Column) -> Column:
+    used = F.array_remove(F.regexp_extract_all(document, F.lit(_USED_PREFIX)), "")
+    return F.size(F.array_except(used, F.regexp_extract_all(document, F.lit(_DECLARED_PREFIX)))) == 0
+
+
 def _sole_root(document: Column) -> Column:
     """Make ``from_xml``, which stops reading where the root ends, reject what follows the root.
 
     The first and last tags get a name of their own, so they only pair up if one element spans the
-    document. Text that does not end with its root's end tag is emptied.
+    document. Text that does not end with its root's end tag becomes null.
     """
-    renamed = "$1<sole-root$3>$4</sole-root>"
-    return bind(
-        document,
-        lambda text: F.when(text.rlike(_DOCUMENT), F.regexp_replace(text, _DOCUMENT, renamed)),
-    )
+    renamed = F.regexp_replace(document, _DOCUMENT, "$1<sole-root$3>$4</sole-root>")
+    return F.when(document.rlike(_DOCUMENT), renamed)
 
 
 def _localize(document: Column, namespace: Column) -> Column:

@@ -12,10 +12,6 @@ FIRST_BAND_SLOT = 15304
 LAST_BAND_SLOT = 15687
 
 _INTEGER = r"(?U)\A\s*+([+-]?[0-9]++)\s*+\z"
-_DECIMAL = (
-    r"(?iU)\A\s*+(?:[+-](?=nan))?"
-    r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|[+-]?inf(?:inity)?|nan)\s*+\z"
-)
 
 
 def integer_text(text: Column) -> Column:
@@ -23,11 +19,6 @@ def integer_text(text: Column) -> Column:
     return F.regexp_extract(text, _INTEGER, 1).try_cast("int")
 
 
-def decimal_text(text: Column) -> Column:
-    """A decimal number, ``nan`` or ``inf``; null for anything else, such as ``1.5d``."""
-    return F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-
-
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return value.isNotNull() & (value > float("-inf")) & (value < float("inf"))

@@ -34,7 +34,7 @@ def controller_logs_to_table(
     quarantine = BatchTable(spark, f"{folder}/quarantine/log_lines", TABLES["controller_logs"])
     side_by_side(
         spark,
-        lambda: table.append_missing(logs.records(lines), logs.LINE),
+        lambda: table.append_missing(logs.with_poll_fields(logs.records(lines)), logs.LINE),
         lambda: quarantine.append_missing(logs.other_lines(lines), logs.LINE),
     )
     return table.read()

@@ -28,8 +28,7 @@ CONTROLLER_OUTPUTS = {"console": "DEBUG", "file": "INFO"}
 # What controllers write: "2024-05-06 12:00:00,250 - INFO - message", a marker before and after
 # every poll, and one error message per kind of device when a poll fails.
 _RECORD_HEAD = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [A-Z]++ - "
-_TIME_LENGTH = len("2024-05-06 12:00:00,250")
-_MARKER = r"(?s)\A(Start|Finish) Retrieving: ([^ ]++)( from .*)?\z"
+_MARKER = r"\A(?:Start|Finish) Retrieving: [^ ]++(?: from |\z)"
 _POLL_ERRORS = {
     "Error retrieving cross-connects:": FIBER_SWITCH.topic,
     "Error retrieving wsp_data:": WAVE_SHAPER.topic,
@@ -45,27 +44,24 @@ def _lookup(table: Mapping[str, object], key: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the fields of a record to each line. ``logged_at`` is null if the line is no record."""
-    head, message = F.col("head"), F.col("message")
-    time = F.replace(F.substring(head, 1, _TIME_LENGTH), F.lit(","), F.lit("."))
+    parts = F.when(F.col("line_text").rlike(_RECORD_HEAD), F.split("line_text", " - ", 3))
+    time = F.replace(F.col("parts")[0], F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    return lines.withColumn("parts", once(parts)).select(
+        *lines.columns,
+        once(time).alias("logged_at"),
+        F.col("parts")[1].alias("log_level"),
+        F.col("parts")[2].alias("message"),
+    )
 
-    def marker_part(group: int) -> Column:
-        return F.nullif(F.regexp_extract(message, _MARKER, group), F.lit(""))
 
-    return (
-        lines.withColumn("head", once(F.regexp_extract("line_text", _RECORD_HEAD, 0)))
-        .select(
-            *lines.columns,
-            time.try_cast("timestamp_ntz").alias("logged_at"),
-            F.split_part(head, F.lit(" - "), F.lit(2)).alias("log_level"),
-            F.substr("line_text", F.length(head) + 1).alias("message"),
-        )
-        .withColumns(
-            {
-                "poll_phase": marker_part(1),
-                "operation_name": marker_part(2),
-                "device_name": F.substr(marker_part(3), F.lit(len(" from ") + 1)),
-            }
-        )
+def with_poll_fields(log_records: DataFrame) -> DataFrame:
+    """Add the phase, operation and device that a record names if it marks a poll's start or end."""
+    words = F.when(F.col("message").rlike(_MARKER), F.split("message", " ", 5))
+    return log_records.withColumn("words", once(words)).select(
+        *log_records.columns,
+        F.get("words", 0).alias("poll_phase"),
+        F.get("words", 2).alias("operation_name"),
+        F.get("words", 4).alias("device_name"),
     )
 
 
@@ -101,7 +97,7 @@ def route_by_level(log_records: DataFrame, outputs: Mapping[str, str]) -> DataFr
 def markers(lines: DataFrame) -> DataFrame:
     """The records that mark the start or the finish of a poll."""
     return (
-        records(lines)
+        with_poll_fields(records(lines))
         .where(F.col("poll_phase").isNotNull())
         .select(*_POLL, "line_no", "controller_id", "poll_phase", "logged_at")
     )

@@ -118,7 +118,7 @@ def dry_run(plan_rows: DataFrame, state: DataFrame, devices: DataFrame) -> DataF
     defect = (
         F.when(~has_required(CONNECTION), "invalid")
         .when(F.col("kind").isNull(), "unknown_device")
-        .when(~fits, "out_of_range")
+        .when(size.isNotNull() & ~fits, "out_of_range")
     )
     checked = typed_plan(plan_rows).join(switches, "device_id", "left").withColumn("defect", defect)
 

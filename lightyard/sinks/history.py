@@ -32,12 +32,6 @@ def history_schema(feed: Feed) -> str:
     return f"{IDENTITY_SCHEMA}, {values}, id bigint, batch_id bigint, created_at timestamp_ntz"
 
 
-def quarantine_table(spark: SparkSession, path: str, feed: Feed) -> BatchTable:
-    """The table for elements that lack a required field."""
-    schema = f"{IDENTITY_SCHEMA}, {feed.element_schema}, missing_fields string"
-    return BatchTable(spark, path, schema)
-
-
 class History(ABC):
     """A history table that takes each batch exactly once, wholly or not at all.
 

@@ -150,7 +150,5 @@ class SeenKeys(_Table):
         touched = keys.agg(F.collect_set("day")).first()[0] if filed else []
         seen = self._read(*(f"{self.folder.path}/day={day}" for day in filed.intersection(touched)))
         # A plain append is enough: what a failed attempt left behind carries this batch's own id.
-        keys.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(
-            self.folder.path
-        )
+        keys.hint("rebalance").write.mode("append").partitionBy("day").parquet(self.folder.path)
         return rows.join(seen.where(F.col("batch_id") < batch_id), self._key, "left_anti")

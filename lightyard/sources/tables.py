@@ -10,8 +10,12 @@ from lightyard.storage import Folder
 MAX_BATCH_BYTES = 64 * 2**30
 
 # Tables of documents, which compress so well and take so long to parse that a small file is far
-# more work than the single task its size earns it.
-_DOCUMENT_TABLES = ("telemetry_messages", "poll_responses", "switch_commands")
+# more work than the single task its size earns it; each with a column that spreads its rows evenly.
+_DOCUMENT_TABLES = {
+    "telemetry_messages": "message_id",
+    "poll_responses": "response_id",
+    "controller_logs": "line_no",
+}
 _SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
 
 
@@ -43,5 +47,5 @@ def _spread(rows: DataFrame, table: Folder, name: str) -> DataFrame:
     """Hand a small table of documents to all cores. A large one fills them without a shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if name in _DOCUMENT_TABLES and table.size() < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
+        return rows.repartition(cores, _DOCUMENT_TABLES[name])
     return rows

@@ -12,13 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lightyard.feeds import Feed
 from lightyard.operators import messages, quality
 from lightyard.session import pin
-from lightyard.sinks.history import (
-    IDENTITY_SCHEMA,
-    History,
-    ParquetHistory,
-    element_columns,
-    quarantine_table,
-)
+from lightyard.sinks.history import IDENTITY_SCHEMA, History, ParquetHistory, element_columns
 from lightyard.sinks.tables import BatchTable
 from lightyard.streaming.base import KEEP_RUNNING, BatchWriter, Trigger, start_batches
 
@@ -29,10 +23,16 @@ def parquet_target(
     spark: SparkSession, folder: str, feed: Feed, writer: str = "consumer"
 ) -> ParquetHistory:
     """A feed's history table below ``folder``, with a quarantine for incomplete elements."""
-    quarantine = quarantine_table(spark, f"{folder}/quarantine/{feed.table}", feed)
+    quarantine = quarantine_table(spark, folder, feed)
     return ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine, writer)
 
 
+def quarantine_table(spark: SparkSession, folder: str, feed: Feed) -> BatchTable:
+    """Where a consumer that works in ``folder`` keeps the elements that lack a required field."""
+    schema = f"{IDENTITY_SCHEMA}, {feed.element_schema}, missing_fields string"
+    return BatchTable(spark, f"{folder}/quarantine/{feed.table}", schema)
+
+
 def dead_letter_table(spark: SparkSession, folder: str, feed: Feed) -> BatchTable:
     """Where a consumer that works in ``folder`` keeps the batches that it could not store."""
     schema = f"{IDENTITY_SCHEMA}, {feed.element_schema}, batch_id bigint, error_text string"
