@@ -9,7 +9,7 @@ from lightyard.feeds import FIBER_SWITCH
 from lightyard.functions.numbers import is_finite
 from lightyard.session import pin, pin_and_count
 
-_LINKS_PER_PASS = 8
+_LINKS_PER_PASS = 4
 
 
 def current_links(fiber_links: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def least_loss_routes(links: DataFrame, sources: DataFrame) -> DataFrame:
     centi_db = (F.col("loss_db").try_cast("decimal(15,2)") * 100).cast("bigint")
     fibers = pin(
         links.where(is_finite(F.col("loss_db")) & (F.col("loss_db") >= 0) & centi_db.isNotNull())
-        .groupBy(F.col("from_device").alias("device_id"), "to_device")
+        .groupBy("from_device", "to_device")
         .agg(F.min(centi_db).alias("loss"))
     )
     routes = sources.selectExpr("device_id", "0L AS loss_centi_db", "0 AS n_links", "true AS is_new")
@@ -108,11 +108,11 @@ def least_loss_routes(links: DataFrame, sources: DataFrame) -> DataFrame:
 def _extend_routes(routes: DataFrame, fibers: DataFrame) -> DataFrame:
     """Keep each device's best of its known route and the offers; on a tie, the known one."""
     return (
-        routes.join(fibers, "device_id", "left")
+        routes.join(fibers, F.expr("device_id = from_device AND is_new"), "left")
         .selectExpr(
             """stack(2,
                 device_id, loss_centi_db, n_links, false,
-                IF(is_new, to_device, NULL), loss_centi_db + loss, n_links + 1, true
+                to_device, loss_centi_db + loss, n_links + 1, true
             ) AS (device_id, loss_centi_db, n_links, is_new)"""
         )
         .where(F.col("device_id").isNotNull())

@@ -38,13 +38,15 @@ def spectrum_fault_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn faults from operators' verdicts, and score the labeled spectra of the last two days."""
+    folder = work_folder(spark, out_dir)
     labels = read_table(spark, data_dir, "spectrum_labels")
     inputs = baselines.model_inputs(read_table(spark, data_dir, "wss_profile"))
+    normal = write_table(baselines.fit(inputs), f"{folder}/baselines")
     return classifiers.predict_after(
-        pin(classifiers.fault_examples(inputs, labels)),
+        pin(classifiers.fault_examples(inputs, normal, labels)),
         "faulty",
         _before_last_poll(labels, days=2),
-        f"{work_folder(spark, out_dir)}/fault_model",
+        f"{folder}/fault_model",
     )
 
 

@@ -29,12 +29,12 @@ def _features(columns: Sequence[Column]) -> Column:
     return F.array(*(column.cast("double") for column in columns)).alias("features")
 
 
-def fault_examples(inputs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labeled snapshots, with ``features`` that tell how they deviate from their baselines."""
+def fault_examples(inputs: DataFrame, normal: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labeled snapshots, with ``features`` that tell how they deviate from ``normal``."""
     verdicts = baselines.verdicts(labels)
     labeled = inputs.join(verdicts, list(SNAPSHOT), "left_semi")
     return (
-        baselines.deviations(labeled, baselines.fit(inputs))
+        baselines.deviations(labeled, normal)
         .join(verdicts, list(SNAPSHOT))
         .select(*SNAPSHOT, "faulty", _features([F.log1p(name) for name in baselines.FEATURES]))
     )
@@ -72,7 +72,7 @@ def poll_examples(responses: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, label: str, path: str) -> None:
     """Fit a logistic regression to the examples' ``features`` and save it as a new folder."""
-    learner = LogisticRegression(labelCol=label, family="binomial", regParam=1e-3, tol=1e-5)
+    learner = LogisticRegression(labelCol=label, family="binomial", regParam=1e-3, tol=1e-4)
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
     with Folder(examples.sparkSession, path).drafted() as draft:
         model.save(draft.path)

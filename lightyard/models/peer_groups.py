@@ -16,23 +16,19 @@ FEATURES = ["mean_attenuation", "attenuation_range", "readings_per_poll", "n_por
 
 # Differences below this are noise from the order of summing, not differences between devices.
 _DIGITS = 9
+_DEVICES_PER_PARTITION = 20_000
 
 
 def usage_features(wss_profile: DataFrame) -> DataFrame:
     """The :data:`FEATURES` of each wave shaper that has any finite attenuation."""
-    per_poll = (
-        history.measured_readings(wss_profile)
-        .repartition(*history.SNAPSHOT)
-        .groupBy(*history.SNAPSHOT)
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("attenuation").alias("total"),
-            F.min("attenuation").alias("low"),
-            F.max("attenuation").alias("high"),
-            F.collect_set("port_number").alias("ports"),
-        )
-        .select("*", F.posexplode("ports").alias("place", "port"))
-    )
+    per_poll = history.fold_snapshots(
+        history.measured_readings(wss_profile),
+        n=F.count("*"),
+        total=F.sum("attenuation"),
+        low=F.min("attenuation"),
+        high=F.max("attenuation"),
+        ports=F.collect_set("port_number"),
+    ).select("*", F.posexplode("ports").alias("place", "port"))
 
     def once_per_poll(name: str) -> Column:
         return F.when(F.col("place") == 0, F.col(name))
@@ -50,10 +46,10 @@ def with_clusters(devices: DataFrame, n_clusters: int = 4, n_starts: int = 6) ->
 
     Clusters are numbered from 0 by their lowest device id.
     """
-    # Seeding samples per partition, so the layout of the rows must not depend on the input files.
+    # Seeding samples per partition, so the layout must depend on neither files nor cluster size.
     points = (
         devices.withColumn("point", _standardized(devices))
-        .repartition(devices.sparkSession.sparkContext.defaultParallelism, "device_id")
+        .repartition(devices.count() // _DEVICES_PER_PARTITION + 1, "device_id")
         .sortWithinPartitions("device_id")
         .withColumn("features", array_to_vector("point"))
     )

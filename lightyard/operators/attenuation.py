@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from lightyard.functions.arrays import bind
 from lightyard.functions.numbers import finite, is_finite, zero_below
 from lightyard.functions.times import (
     DAY,
@@ -32,7 +31,7 @@ def hourly_summary(wss_profile: DataFrame) -> DataFrame:
     loss = finite(F.col("attenuation"))
     per_poll = (
         history.clean_readings(wss_profile)
-        .groupBy("device_id", "port_number", "polled_at")
+        .groupBy(*history.GATHERED_SNAPSHOT, "port_number")
         .agg(
             F.count("*").alias("n"),
             F.count(loss).alias("n_finite"),
@@ -64,13 +63,12 @@ def outliers(
 ) -> DataFrame:
     """Readings further than ``tolerance_db`` from the median of their slot's recent readings."""
 
-    def lower_median(ordered: Column) -> Column:
-        count = F.size(ordered)
-        return F.when(count >= min_history, F.get(ordered, F.shiftright(count - 1, 1)))
-
     def baseline(window: WindowSpec) -> Column:
-        recent = F.collect_list("attenuation").over(window.rowsBetween(-lookback, -1))
-        return bind(F.sort_array(recent), lower_median)
+        recent = (F.lag("attenuation", back).over(window) for back in range(1, lookback + 1))
+        count = F.least(F.row_number().over(window) - 1, F.lit(lookback))
+        # In falling order missing values come last, and the lower middle one is at count // 2.
+        falling = F.sort_array(F.array(*recent), asc=False)
+        return F.when(count >= min_history, F.get(falling, F.shiftright(count, 1)))
 
     deviation = F.col("attenuation") - F.col("baseline")
     return with_neighbors(

@@ -116,11 +116,9 @@ def port_conflicts(ofs_profile: DataFrame) -> DataFrame:
     def repeats(port: str) -> Column:
         return F.size(F.array_distinct(pairs[port])) < F.size(pairs)
 
+    readings = history.clean_readings(ofs_profile)
     return (
-        history.clean_readings(ofs_profile)
-        .repartition(*SNAPSHOT)
-        .groupBy(*SNAPSHOT)
-        .agg(F.collect_set(F.struct("port1", "port2")).alias("pairs"))
+        history.fold_snapshots(readings, pairs=F.collect_set(F.struct("port1", "port2")))
         .where(repeats("port1") | repeats("port2"))
         .select(*SNAPSHOT, F.inline(pairs).alias("ingress", "egress"))
         .unpivot(list(SNAPSHOT), ["ingress", "egress"], "side", "port_no")
@@ -141,10 +139,7 @@ def daily_utilization(ofs_profile: DataFrame, devices: DataFrame) -> DataFrame:
     """How many ingress ports each switch used per day, at its peak and on average."""
     # A snapshot is counted with the first of its ports, so one pass yields loads and ports alike.
     per_port = (
-        history.clean_readings(ofs_profile)
-        .repartition(*SNAPSHOT)
-        .groupBy(*SNAPSHOT)
-        .agg(F.collect_set("port1").alias("ports"))
+        history.fold_snapshots(history.clean_readings(ofs_profile), ports=F.collect_set("port1"))
         .withColumn("load", F.size("ports"))
         .select("device_id", history.poll_date(), "load", F.posexplode("ports").alias("i", "port"))
         .groupBy("device_id", "poll_date", "port")

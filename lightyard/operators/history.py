@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lightyard.feeds import Feed
@@ -13,8 +13,14 @@ from lightyard.operators.series import STRETCH_SECONDS, Series, with_neighbors
 from lightyard.schemas import UNKNOWN_DEVICE
 
 SNAPSHOT = ("device_id", "polled_at")
+# The same, for clean readings: they are partitioned by its first two columns.
+GATHERED_SNAPSHOT = ("device_id", "stretch", "polled_at")
 PLAUSIBLE_THZ = (0, 1000)
 
+# A snapshot with this many rows has been stored over and over. One row in a hundred tells.
+_FLOOD_ROWS = 20_000
+_FLOOD_PROBE_SHARE = 0.01
+
 
 def is_identified() -> Column:
     """Whether a row can be told to belong to one poll of one device."""
@@ -29,15 +35,26 @@ def usable_rows(history: DataFrame) -> DataFrame:
     return rows
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Of each reading that was stored more than once, the row with the lowest id."""
+    key = [name for name in rows.columns if name in (*GATHERED_SNAPSHOT, "pos")]
+    return rows.groupBy(*key).agg(*(F.min_by(c, "id").alias(c) for c in rows.columns if c not in key))
+
+
 def clean_readings(history: DataFrame) -> DataFrame:
-    """The usable rows, without repeats: of a reading stored more than once, the lowest id.
+    """The first copies of the usable rows, partitioned by device and ``stretch`` of poll time.
 
-    After this step a snapshot has at most as many rows as one message has elements, however often
-    it was stored, which makes it safe to handle a snapshot as a group.
+    That one shuffle serves both to drop repeats and for all later work on a snapshot or on
+    consecutive ones, and it spreads a busy device over many tasks. A cleaned snapshot has no more
+    rows than a message has elements. Should a quick probe find one that was stored a great many
+    times, its repeats are dropped where they lie before the rows are gathered.
     """
-    key = [*SNAPSHOT, "pos"]
-    values = [name for name in history.columns if name not in key]
-    return usable_rows(history).groupBy(*key).agg(*(F.min_by(v, "id").alias(v) for v in values))
+    rows = usable_rows(history)
+    probed = rows.select(*SNAPSHOT).sample(_FLOOD_PROBE_SHARE, seed=0).groupBy(*SNAPSHOT).count()
+    if not probed.where(F.col("count") > _FLOOD_ROWS * _FLOOD_PROBE_SHARE).isEmpty():
+        rows = first_copies(rows)
+    stretch = time_cell(F.col("polled_at"), STRETCH_SECONDS)
+    return first_copies(rows.withColumn("stretch", stretch).repartition("device_id", "stretch"))
 
 
 def measured_readings(wss_profile: DataFrame) -> DataFrame:
@@ -54,17 +71,18 @@ def last_snapshot_of_day(history: DataFrame) -> DataFrame:
     """The clean readings of each device's last snapshot of every day, with its ``poll_date``."""
     rows = usable_rows(history)
     closing = rows.groupBy("device_id", poll_date()).agg(F.max("polled_at").alias("polled_at"))
-    return clean_readings(rows.join(closing, list(SNAPSHOT), "left_semi")).select("*", poll_date())
+    return first_copies(rows.join(closing, list(SNAPSHOT), "left_semi")).select("*", poll_date())
 
 
 def fold_snapshots(readings: DataFrame, **aggregates: Column) -> DataFrame:
-    """Aggregate clean readings per snapshot, already partitioned for :func:`device_timeline`."""
-    return (
-        readings.withColumn("stretch", time_cell(F.col("polled_at"), STRETCH_SECONDS))
-        .repartition("device_id", "stretch")
-        .groupBy("device_id", "stretch", "polled_at")
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    )
+    """Aggregate clean readings per snapshot, without a shuffle."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return readings.groupBy(*GATHERED_SNAPSHOT).agg(*named)
+
+
+def within_snapshot(*subgroups: str) -> WindowSpec:
+    """A window over the clean readings of one snapshot, which needs no shuffle."""
+    return Window.partitionBy(*GATHERED_SNAPSHOT, *subgroups)
 
 
 def device_timeline() -> Series:
@@ -101,9 +119,4 @@ def pack_snapshots(history: DataFrame, feed: Feed) -> DataFrame:
     """Each stored snapshot as the ``profile`` that its message had, in order of pos."""
     element = F.struct(*(F.col(field.column).alias(field.name) for field in feed.fields))
     ordered = F.sort_array(F.collect_list(F.struct("pos", element.alias("element"))))
-    return (
-        clean_readings(history)
-        .repartition(*SNAPSHOT)
-        .groupBy(*SNAPSHOT)
-        .agg(ordered["element"].alias("profile"))
-    )
+    return fold_snapshots(clean_readings(history), profile=ordered["element"]).drop("stretch")

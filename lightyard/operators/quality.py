@@ -11,7 +11,7 @@ from lightyard.feeds import Feed
 from lightyard.functions.times import HOUR, cell_start, seconds_between
 from lightyard.operators import history, messages
 from lightyard.operators.history import SNAPSHOT
-from lightyard.operators.series import Series, with_running
+from lightyard.operators.series import with_running
 from lightyard.schemas import UNKNOWN_DEVICE
 
 # HyperLogLog sketches of 2**14 buckets: at most 16 KB each, with a standard error below 1%.
@@ -22,10 +22,8 @@ def ingest_lag(table: DataFrame, late_seconds: int = 60) -> DataFrame:
     """Per hour of storing: how long snapshots took, and how many were overtaken by newer ones."""
     stored_at = F.col("stored_at")
     snapshots = with_running(
-        history.clean_readings(table)
-        .groupBy(*SNAPSHOT)
-        .agg(F.min("created_at").alias("stored_at")),
-        Series.by_time(["device_id"], "polled_at"),
+        history.fold_snapshots(history.clean_readings(table), stored_at=F.min("created_at")),
+        history.device_timeline(),
         {"newer_stored_at": (F.min, stored_at)},
         backward=True,
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from lightyard.feeds import WAVE_SHAPER
@@ -18,14 +18,14 @@ from lightyard.functions.numbers import (
     zero_below,
 )
 from lightyard.operators import history
-from lightyard.operators.history import SNAPSHOT
+from lightyard.operators.history import GATHERED_SNAPSHOT, SNAPSHOT
 from lightyard.operators.series import from_first, merge_runs
 
 _FLATNESS_NOISE = 1e-5
 
 
 def _by_slot(*tie_breakers: str) -> WindowSpec:
-    return Window.partitionBy(*SNAPSHOT).orderBy("slot", *tie_breakers)
+    return history.within_snapshot().orderBy("slot", *tie_breakers)
 
 
 def slot_readings(wss_profile: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def slot_readings(wss_profile: DataFrame) -> DataFrame:
         .withColumn("slot", slot_of(F.col("frequency")))
         .withColumn("next_slot", F.lead("slot").over(_by_slot("pos")))
         .where(~F.col("slot").eqNullSafe(F.col("next_slot")))
-        .select(*SNAPSHOT, "slot", "attenuation", "phase", "port_number")
+        .select(*GATHERED_SNAPSHOT, "slot", "attenuation", "phase", "port_number")
     )
 
 
@@ -74,12 +74,12 @@ def changes(wss_profile: DataFrame, retune_db: float = 0.5) -> DataFrame:
 def channels(wss_profile: DataFrame) -> DataFrame:
     """The runs of neighboring slots that a snapshot routes to one port."""
     # Along such a run, the slot and its rank among the port's slots rise together.
-    rank = F.row_number().over(Window.partitionBy(*SNAPSHOT, "port_number").orderBy("slot"))
+    rank = F.row_number().over(history.within_snapshot("port_number").orderBy("slot"))
     first, last, loss = F.min("slot"), F.max("slot"), finite(F.col("attenuation"))
     return (
         slot_readings(wss_profile)
         .withColumn("run", F.col("slot") - rank)
-        .groupBy(*SNAPSHOT, F.col("port_number").alias("port"), "run")
+        .groupBy(*GATHERED_SNAPSHOT, F.col("port_number").alias("port"), "run")
         .agg(
             first.alias("first_slot"),
             last.alias("last_slot"),
@@ -89,7 +89,7 @@ def channels(wss_profile: DataFrame) -> DataFrame:
             F.avg(loss).alias("mean_attenuation"),
             F.max(loss).alias("max_attenuation"),
         )
-        .drop("port", "run")
+        .drop("stretch", "port", "run")
     )
 
 
@@ -127,7 +127,7 @@ def fragmentation(wss_profile: DataFrame, wanted_slots: int = 4) -> DataFrame:
 
 def tilt_and_ripple(wss_profile: DataFrame) -> DataFrame:
     """The slope of attenuation over frequency, and the spread of what that line leaves."""
-    snapshot = Window.partitionBy(*SNAPSHOT)
+    snapshot = history.within_snapshot()
     frequency, attenuation = F.col("frequency"), F.col("attenuation")
     fitted = history.measured_readings(wss_profile).withColumns(
         {
@@ -139,7 +139,7 @@ def tilt_and_ripple(wss_profile: DataFrame) -> DataFrame:
     residual = attenuation - F.col("tilt") * (frequency - F.col("lowest"))
     is_inner = (frequency > F.col("lowest")) & (frequency < F.col("highest"))
     return (
-        fitted.groupBy(*SNAPSHOT)
+        fitted.groupBy(*GATHERED_SNAPSHOT)
         .agg(
             F.count("*").alias("n_readings"),
             F.avg(attenuation).alias("mean_attenuation"),
@@ -148,7 +148,7 @@ def tilt_and_ripple(wss_profile: DataFrame) -> DataFrame:
             F.bool_or(is_inner).alias("has_three_frequencies"),
         )
         .where("has_three_frequencies")
-        .drop("has_three_frequencies")
+        .drop("stretch", "has_three_frequencies")
     )
 
 
