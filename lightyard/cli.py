@@ -74,7 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the fleet's tables")
-    run.add_argument("--files", help="folder of raw configs, plans or logs, for jobs that load them")
+    run.add_argument(
+        "--files", help="folder of raw configs, plans or logs, for jobs that load them"
+    )
     run.add_argument("--out", help="folder for the tables that the job writes, or for its result")
 
     produce, consume = command("produce", _produce), command("consume", _consume)

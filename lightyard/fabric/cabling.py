@@ -9,7 +9,7 @@ from lightyard.feeds import FIBER_SWITCH
 from lightyard.functions.numbers import is_finite
 from lightyard.session import pin, pin_and_count
 
-_LINKS_PER_PASS = 4
+_STEPS_PER_PASS = 4
 
 
 def current_links(fiber_links: DataFrame) -> DataFrame:
@@ -18,6 +18,29 @@ def current_links(fiber_links: DataFrame) -> DataFrame:
     return fiber_links.groupBy("from_device", "from_port").agg(*newest)
 
 
+def defects(links: DataFrame, devices: DataFrame) -> DataFrame:
+    """One row per link and thing that is wrong with it."""
+    inlet = ["to_device", "to_port"]
+    crowded = links.groupBy(*inlet).count().where("count > 1")
+    inventory = devices.select("device_id", "kind", F.col("port_count").cast("bigint"))
+    checks = {
+        "unknown_device": "from_kind IS NULL OR to_kind IS NULL",
+        "no_such_egress": "from_port <= from_size OR from_port > 2 * from_size",
+        "no_such_inlet": "to_port < 1 OR to_port > to_size",
+        "shared_inlet": "count > 1",
+        "same_device": "from_device = to_device",
+    }
+    found = [F.when(F.expr(check), name) for name, check in checks.items()]
+    unmeasured = F.when(~is_finite(F.col("loss_db")) | (F.col("loss_db") < 0), "unmeasured")
+    return (
+        links.join(inventory.toDF("from_device", "from_kind", "from_size"), "from_device", "left")
+        .join(inventory.toDF("to_device", "to_kind", "to_size"), "to_device", "left")
+        .join(crowded, inlet, "left")
+        .withColumn("defect", F.explode(F.array_compact(F.array(*found, unmeasured))))
+        .select("from_device", "from_port", *inlet, "defect")
+    )
+
+
 def islands(links: DataFrame, devices: DataFrame) -> DataFrame:
     """Each device's connected component, named by its lowest device id."""
     ends = links.selectExpr("stack(2, from_device, 1, to_device, 0) AS (device_id, n_links)")
@@ -40,7 +63,7 @@ def islands(links: DataFrame, devices: DataFrame) -> DataFrame:
 def _component_labels(links: DataFrame) -> DataFrame:
     """A ``label`` that the linked devices of a component share, by randomized contraction.
 
-    In each pass every node merges into whichever of itself and its neighbors has the lowest hash.
+    In each pass the nodes draw fresh hashes, and each merges into a nearby one with a low hash.
     The graph is expected to shrink by a fixed share, so the number of passes is logarithmic even
     for a long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
@@ -51,7 +74,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
     )
     merges: list[DataFrame] = []
     while remaining:
-        merge = _lowest_hash_nearby(edges, salt=len(merges))
+        merge = pin(_lowest_hash_nearby(edges, salt=len(merges)))
         merges.append(merge)
         edges, remaining = pin_and_count(
             edges.join(merge, "device_id")
@@ -70,11 +93,19 @@ def _component_labels(links: DataFrame) -> DataFrame:
 
 
 def _lowest_hash_nearby(edges: DataFrame, salt: int) -> DataFrame:
+    """Label each node with the one that has the lowest hash within a few links of it."""
+
     def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(salt))
 
-    label = F.when(F.min(rank("peer")) < rank("device_id"), F.min_by("peer", rank("peer")))
-    return edges.groupBy("device_id").agg(label.otherwise(F.col("device_id")).alias("label"))
+    def choose(offers: DataFrame) -> DataFrame:
+        best = F.when(F.min(rank("label")) < rank("device_id"), F.min_by("label", rank("label")))
+        return offers.groupBy("device_id").agg(best.otherwise(F.col("device_id")).alias("label"))
+
+    labels = choose(edges.withColumnRenamed("peer", "label"))
+    for _ in range(_STEPS_PER_PASS - 1):
+        labels = choose(edges.join(labels.toDF("peer", "label"), "peer"))
+    return labels
 
 
 def core_switches(devices: DataFrame) -> DataFrame:
@@ -96,10 +127,12 @@ def least_loss_routes(links: DataFrame, sources: DataFrame) -> DataFrame:
         .groupBy("from_device", "to_device")
         .agg(F.min(centi_db).alias("loss"))
     )
-    routes = sources.selectExpr("device_id", "0L AS loss_centi_db", "0 AS n_links", "true AS is_new")
+    routes = sources.selectExpr(
+        "device_id", "0L AS loss_centi_db", "0 AS n_links", "true AS is_new"
+    )
     n_improved = 1
     while n_improved:
-        for _ in range(_LINKS_PER_PASS):
+        for _ in range(_STEPS_PER_PASS):
             routes = _extend_routes(routes, fibers)
         routes, n_improved = pin_and_count(routes, F.col("is_new"))
     return routes.drop("is_new")

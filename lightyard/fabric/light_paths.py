@@ -44,17 +44,25 @@ def single_hops(state: DataFrame, links: DataFrame) -> DataFrame:
         ).alias("end"),
         _hop("device_id", "port_in").alias("lowest"),
         F.lit(0).cast("bigint").alias("steps_to_lowest"),
+        F.lit(False).alias("has_lapped"),
     )
 
 
+def _goes_on() -> Column:
+    return F.col("next").isNotNull()
+
+
 def _lengthen(legs: DataFrame, onward: DataFrame) -> DataFrame:
-    """Append to each unfinished leg the leg of ``onward`` that starts where it stops."""
+    """Append to each unfinished leg the leg of ``onward`` that starts where it stops.
+
+    If both have the same lowest hop, that hop was passed twice, so the leg has lapped its ring.
+    """
     far = onward.select(F.col("hop").alias("joint"), F.struct(*onward.columns[1:]).alias("far"))
     # Finished legs look up themselves, in vain, because null keys would all meet in one task.
     return (
         legs.withColumn("joint", F.coalesce("next", "hop"))
         .join(far, "joint", "left")
-        .withColumn("far", F.when(F.col("next").isNotNull(), F.col("far")))
+        .withColumn("far", F.when(_goes_on(), F.col("far")))
         .selectExpr(
             "hop",
             "far.next",
@@ -65,34 +73,26 @@ def _lengthen(legs: DataFrame, onward: DataFrame) -> DataFrame:
             "least(lowest, far.lowest) AS lowest",
             """IF(far.lowest < lowest, n_hops + far.steps_to_lowest, steps_to_lowest)
                 AS steps_to_lowest""",
+            "coalesce(far.has_lapped OR far.lowest = lowest, has_lapped) AS has_lapped",
         )
     )
 
 
-def _follow(legs: DataFrame, n_unfinished: int) -> DataFrame:
-    """Lengthen all legs until each has ended or has surely been all the way around its ring.
+def _follow(legs: DataFrame, n_undecided: int) -> DataFrame:
+    """Lengthen pinned legs until each has ended or lapped.
 
-    The legs that keep a ``next`` are those that never end, and their ``next`` is on the ring.
+    Legs that never end all grow alike, so their ``next`` hops are exactly the hops on rings.
     """
-    unfinished = F.col("next").isNotNull()
-    length = 1
-    while n_unfinished:
-        # No path has more distinct hops than this, counting the lap of its ring.
-        longest_possible = length + n_unfinished
-        longer = legs.where(unfinished)
+    while n_undecided:
+        longer = legs.where(_goes_on())
         for _ in range(_LEGS_PER_PASS - 1):
             longer = _lengthen(longer, legs)
-        legs, n_unfinished = pin_and_count(
-            longer.union(legs.where(~unfinished)).hint("rebalance"), unfinished
-        )
-        length *= _LEGS_PER_PASS
-        if length >= longest_possible:
-            break
+        legs, n_undecided = _pin_legs(longer.union(legs.where(~_goes_on())).hint("rebalance"))
     return legs
 
 
 def _pin_legs(legs: DataFrame) -> tuple[DataFrame, int]:
-    return pin_and_count(legs, F.col("next").isNotNull())
+    return pin_and_count(legs, _goes_on() & ~F.col("has_lapped"))
 
 
 def _on_rings(followed: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def rings(state: DataFrame, links: DataFrame) -> DataFrame:
 
 def trace(state: DataFrame, links: DataFrame) -> DataFrame:
     """The whole path from each hop that no light is fed into: its length, loss and end."""
-    hops, n_unfinished = _pin_legs(single_hops(state, links))
-    followed = _follow(hops, n_unfinished)
+    hops, n_undecided = _pin_legs(single_hops(state, links))
+    followed = _follow(hops, n_undecided)
 
     # Paths into a ring are followed again, with every ring hop as an end worth one full lap.
     sums = ["n_hops", "loss_db", "n_unmeasured"]
@@ -130,7 +130,7 @@ def trace(state: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.struct(*(F.sum(name).alias(name) for name in sums)).alias("lap"))
     )
     trapped = (
-        hops.join(followed.where(F.col("next").isNotNull()), "hop", "left_semi")
+        hops.join(followed.where(_goes_on()), "hop", "left_semi")
         .join(ring_of.join(laps, "ring"), "hop", "left")
         .withColumns(
             {
@@ -141,7 +141,7 @@ def trace(state: DataFrame, links: DataFrame) -> DataFrame:
         )
         .select(*hops.columns)
     )
-    paths = followed.where(F.col("next").isNull()).union(_follow(*_pin_legs(trapped)))
+    paths = followed.where(~_goes_on()).union(_follow(*_pin_legs(trapped)))
     return paths.join(_successors(hops), "hop", "left_anti").select(
         F.col("hop.device_id").alias("start_device"),
         F.col("hop.port_in").alias("start_port"),

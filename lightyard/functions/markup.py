@@ -80,7 +80,8 @@ def has_both_ports(pair: Column) -> Column:
 
 def _declares_its_prefixes(document: Column) -> Column:
     used = F.array_remove(F.regexp_extract_all(document, F.lit(_USED_PREFIX)), "")
-    return F.size(F.array_except(used, F.regexp_extract_all(document, F.lit(_DECLARED_PREFIX)))) == 0
+    declared = F.regexp_extract_all(document, F.lit(_DECLARED_PREFIX))
+    return F.size(F.array_except(used, declared)) == 0
 
 
 def _sole_root(document: Column) -> Column:

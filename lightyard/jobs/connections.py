@@ -50,13 +50,18 @@ def plan_files_to_patch_requests(
 ) -> DataFrame:
     """Turn each CSV plan into one PATCH request, and quarantine what is wrong with it.
 
-    The requests that can be sent are the partition ``outcome=ready`` of the stored table.
+    Stores the requests that are ready to be sent, and returns the outcome of every file.
     """
     folder = work_folder(spark, out_dir)
     with cached(_parsed_plans(spark, data_dir, files_dir)) as parsed:
         write_table(files.rejects(parsed), f"{folder}/quarantine/plan_records")
         requests = files.patch_requests(parsed, read_table(spark, data_dir, "devices"))
-        return write_table(requests, f"{folder}/patch_requests", partition_by=["outcome"])
+        outcomes = write_table(requests, f"{folder}/plan_outcomes")
+    ready = outcomes.where("outcome = 'ready'").select(
+        "plan_id", "device_id", F.lit("PATCH").alias("http_method"), "url", "payload"
+    )
+    write_table(ready, f"{folder}/patch_requests")
+    return outcomes
 
 
 def plan_files_to_connection_state(

@@ -72,7 +72,9 @@ def dead_letter_failed_batches(
     """Consume into a table without a quarantine, keep the batches it refuses, and return both."""
     folder, feed = work_folder(spark, out_dir), FIBER_SWITCH
     strict = ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine=None)
-    replay = Replay.of_table(spark, data_dir, "telemetry_messages", f"{folder}/replay")
+    replay = Replay.of_table(
+        spark, data_dir, "telemetry_messages", f"{folder}/replay", min_batches=3
+    )
     replay.play(*start_consumer(replay.stream, [strict], folder, stop_on_error=False))
 
     shown = ["message_id", "pos", *feed.columns, "batch_id"]
@@ -96,7 +98,9 @@ def audit_messages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         ),
         f"{folder}/message_audit",
     )
-    raw = audited.where(corrupt).select("message_id", "topic", "msg_key", "msg_value", "appended_at")
+    raw = audited.where(corrupt).select(
+        "message_id", "topic", "msg_key", "msg_value", "appended_at"
+    )
     write_table(raw, f"{folder}/quarantine/corrupt_messages")
     return audited.drop("msg_key", "msg_value", "appended_at")
 

@@ -61,6 +61,16 @@ def controller_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.error_digest(_lines(spark, data_dir))
 
 
+def logged_plan_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans that switches refused, which a controller only logs and never reports."""
+    return logs.plan_results(_lines(spark, data_dir))
+
+
+def controller_clock_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where a log's time runs backward, around which durations cannot be trusted."""
+    return logs.clock_steps(_lines(spark, data_dir))
+
+
 def explain_empty_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which empty snapshots stem from a failed poll rather than from an idle device."""
     return logs.explain_empty_snapshots(

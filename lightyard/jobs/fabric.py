@@ -32,6 +32,11 @@ def switch_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return light_paths.outage_impact(members)
 
 
+def cabling_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cabling entries to check on site, such as two fibers into one port."""
+    return cabling.defects(_links(spark, data_dir), read_table(spark, data_dir, "devices"))
+
+
 def fabric_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of devices that fibers join, directly or not."""
     return cabling.islands(_links(spark, data_dir), read_table(spark, data_dir, "devices"))

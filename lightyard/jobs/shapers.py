@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lightyard.operators import attenuation, messages, spectrum
 from lightyard.session import work_folder
 from lightyard.sinks.tables import write_table
-from lightyard.sources.replay import batches_for, range_ends
+from lightyard.sources.replay import range_ends
 from lightyard.sources.tables import read_table
 from lightyard.streaming.rollup import HourlyRollup
 
@@ -55,12 +55,15 @@ def compact_spectrum_history(
 
 
 def attenuation_hourly_rollup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Bring the stored hourly summary up to date, in increments of bounded size, and return it."""
+    """Bring the stored hourly summary of attenuation up to date, and return it.
+
+    Rows are taken in by time of writing, in increments, so a run that is stopped keeps its work.
+    """
     history = _history(spark, data_dir)
     rollup = HourlyRollup(spark, f"{work_folder(spark, out_dir)}/hourly_attenuation")
-    for until in range_ends(history, "created_at", batches_for(spark, data_dir, "wss_profile")):
+    for until in range_ends(history, "created_at", increments):
         rollup.refresh(history, until)
     return rollup.read()
 

@@ -1,5 +1,6 @@
 WITH rendered AS (
-    SELECT plan_id, count(*) FILTER (is_valid) AS n_valid, count(*) FILTER (NOT is_valid) AS n_other,
+    SELECT plan_id, count(*) FILTER (is_valid) AS n_valid,
+           count(*) FILTER (NOT is_valid) AS n_other,
            string_agg(format('<pair><ingress>{}</ingress><egress>{}</egress></pair>',
                              port_in, port_out), '' ORDER BY record_no) FILTER (is_valid) AS pairs
     FROM plan_records

@@ -1,6 +1,7 @@
 WITH objects AS (
     SELECT device_id, kind,
-           CASE WHEN json_valid(config) AND regexp_matches(config, '^\s*\{') THEN config END AS config
+           CASE WHEN json_valid(config) AND regexp_matches(config, '^\s*\{')
+                THEN config END AS config
     FROM devices
 )
 SELECT device_id, kind, config,
@@ -8,5 +9,6 @@ SELECT device_id, kind, config,
        config ->> '$.namespace.ns' AS xml_namespace,
        config ->> '$.HEADERS."Content-Type"' AS content_type,
        CASE kind WHEN 'ofs' THEN config ->> 'API_URL'
-                 WHEN 'wss' THEN replace(config ->> 'url', '{{ip}}', config ->> 'ip') END AS poll_url
+                 WHEN 'wss' THEN replace(config ->> 'url', '{{ip}}', config ->> 'ip')
+       END AS poll_url
 FROM objects

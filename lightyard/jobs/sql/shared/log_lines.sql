@@ -4,7 +4,8 @@ WITH split AS (
                              ['stamp', 'log_level', 'message']) AS record
     FROM controller_logs
 ), marked AS (
-    SELECT *, regexp_extract(record.message, '(?s)^(Start|Finish) Retrieving: ([^ ]+)( from (.*))?$',
+    SELECT *, regexp_extract(record.message,
+                             '(?s)^(Start|Finish) Retrieving: ([^ ]+)( from (.*))?$',
                              ['phase', 'operation', 'suffix', 'name']) AS marker
     FROM split
 )

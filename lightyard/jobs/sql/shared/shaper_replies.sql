@@ -1,6 +1,8 @@
 WITH split AS (
-    SELECT *, [[trim(regexp_replace(field, '^"(.*)"$', '\1')) FOR field IN string_split(line, chr(9))]
-               FOR line IN regexp_split_to_array(regexp_replace(body, '^\s+|\s+$', '', 'g'), '\r?\n')
+    SELECT *, [[trim(regexp_replace(field, '^"(.*)"$', '\1'))
+                FOR field IN string_split(line, chr(9))]
+               FOR line IN regexp_split_to_array(regexp_replace(body, '^\s+|\s+$', '', 'g'),
+                                                 '\r?\n')
                IF len(string_split(line, chr(9))) = 4] AS lines
     FROM distinct_polls
     WHERE kind = 'wss'
@@ -12,7 +14,8 @@ WITH split AS (
                FOR f IN lines] AS readings
     FROM split
 )
-SELECT response_id, device_id, kind, polled_at, [r FOR r IN readings IF r.port_number > 0] AS active,
+SELECT response_id, device_id, kind, polled_at,
+       [r FOR r IN readings IF r.port_number > 0] AS active,
        CASE WHEN failure IS NOT NULL THEN failure
             WHEN NOT regexp_matches(coalesce(body, ''), '\S') THEN 'empty_body'
             WHEN len([r FOR r IN readings

@@ -1,7 +1,8 @@
 WITH fresh AS (
     SELECT * FROM message_snapshots
     WHERE side = 'ofs'
-    QUALIFY polled_at = max(polled_at) OVER (PARTITION BY device_id ORDER BY appended_at, message_id)
+    QUALIFY polled_at = max(polled_at) OVER (PARTITION BY device_id
+                                             ORDER BY appended_at, message_id)
 ), steps AS (
     SELECT *, lag(message_id) OVER (PARTITION BY device_id ORDER BY polled_at) AS previous_id
     FROM fresh

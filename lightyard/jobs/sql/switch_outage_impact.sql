@@ -4,7 +4,8 @@ WITH paths AS (
     WHERE is_path
     GROUP BY ALL
 )
-SELECT device_id, count(*) AS n_paths, count(*) FILTER (start_device <> device_id) AS n_transit_paths,
+SELECT device_id, count(*) AS n_paths,
+       count(*) FILTER (start_device <> device_id) AS n_transit_paths,
        len(list_distinct(flatten(list(crossed)))) - 1 AS n_other_devices,
        CAST(max(n_hops) AS INTEGER) AS longest_path
 FROM (SELECT *, unnest(crossed) AS device_id FROM paths)

@@ -41,7 +41,7 @@ def fault_examples(inputs: DataFrame, normal: DataFrame, labels: DataFrame) -> D
 
 
 def poll_examples(responses: DataFrame) -> DataFrame:
-    """Each poll, whether it ``failed``, and ``features`` from its device's strictly earlier ones."""
+    """Each poll, whether it ``failed``, and ``features`` from its device's earlier polls."""
     polls = poll_outcomes(responses).withColumn("failed", (F.col("outcome") != OK).cast("int"))
     instants = polls.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("n"), F.sum("failed").alias("n_failed")

@@ -16,7 +16,8 @@ from lightyard.operators import history
 
 PERIOD_SECONDS = 10 * MINUTE
 PERIODS_REMEMBERED = 3
-SCHEMA = "device_id bigint, slot int, period bigint, n bigint, total bigint, low bigint, high bigint"
+SCHEMA = """device_id bigint, slot int, period bigint,
+    n bigint, total bigint, low bigint, high bigint"""
 
 _KEY = ["device_id", "slot", "period"]
 

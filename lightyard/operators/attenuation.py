@@ -26,27 +26,16 @@ def hour_start() -> Column:
     return cell_start(F.col("polled_at"), HOUR).alias("hour_start")
 
 
-def hourly_summary(wss_profile: DataFrame) -> DataFrame:
-    """Readings, polls and attenuation per wave shaper port and hour of poll time."""
+def hourly_summary(readings: DataFrame) -> DataFrame:
+    """Clean readings summed up per wave shaper port and hour of poll time."""
     loss = finite(F.col("attenuation"))
-    per_poll = (
-        history.clean_readings(wss_profile)
-        .groupBy(*history.GATHERED_SNAPSHOT, "port_number")
-        .agg(
-            F.count("*").alias("n"),
-            F.count(loss).alias("n_finite"),
-            F.min(loss).alias("low"),
-            F.sum(loss).alias("total"),
-            F.max(loss).alias("high"),
-        )
-    )
-    return per_poll.groupBy("device_id", "port_number", hour_start()).agg(
-        F.sum("n").alias("n_readings"),
-        F.count("*").alias("n_polls"),
-        (F.sum("n") - F.sum("n_finite")).alias("n_missing"),
-        F.min("low").alias("min_attenuation"),
-        F.try_divide(F.sum("total"), F.sum("n_finite")).alias("mean_attenuation"),
-        F.max("high").alias("max_attenuation"),
+    return readings.groupBy("device_id", "port_number", hour_start()).agg(
+        F.count("*").alias("n_readings"),
+        F.count_distinct("polled_at").alias("n_polls"),
+        F.count_if(loss.isNull()).alias("n_missing"),
+        F.min(loss).alias("min_attenuation"),
+        F.avg(loss).alias("mean_attenuation"),
+        F.max(loss).alias("max_attenuation"),
     )
 
 

@@ -38,7 +38,8 @@ def usable_rows(history: DataFrame) -> DataFrame:
 def first_copies(rows: DataFrame) -> DataFrame:
     """Of each reading that was stored more than once, the row with the lowest id."""
     key = [name for name in rows.columns if name in (*GATHERED_SNAPSHOT, "pos")]
-    return rows.groupBy(*key).agg(*(F.min_by(c, "id").alias(c) for c in rows.columns if c not in key))
+    values = (F.min_by(name, "id").alias(name) for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*values)
 
 
 def clean_readings(history: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lightyard.feeds import FIBER_SWITCH, WAVE_SHAPER
 from lightyard.functions.arrays import once
 from lightyard.functions.numbers import floor_divide
-from lightyard.functions.times import micros_between
+from lightyard.functions.times import micros_between, seconds_between
 from lightyard.operators import messages
 from lightyard.operators.series import (
     Series,
@@ -26,13 +26,14 @@ LEVEL_RANKS = {"DEBUG": 10, "INFO": 20, "WARNING": 30, "ERROR": 40, "CRITICAL":
 CONTROLLER_OUTPUTS = {"console": "DEBUG", "file": "INFO"}
 
 # What controllers write: "2024-05-06 12:00:00,250 - INFO - message", a marker before and after
-# every poll, and one error message per kind of device when a poll fails.
+# every poll, one error message per kind of device when a poll fails, and the result of a plan.
 _RECORD_HEAD = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [A-Z]++ - "
 _MARKER = r"\A(?:Start|Finish) Retrieving: [^ ]++(?: from |\z)"
 _POLL_ERRORS = {
     "Error retrieving cross-connects:": FIBER_SWITCH.topic,
     "Error retrieving wsp_data:": WAVE_SHAPER.topic,
 }
+_PLAN_RESULT = r"\APATCH request sent\. Status Code: (\d{3}), Response:"
 
 LINE = ("log_file", "line_no")
 _POLL = ("log_file", "operation_name", "device_name")
@@ -205,6 +206,35 @@ def error_digest(lines: DataFrame) -> DataFrame:
     )
 
 
+def plan_results(lines: DataFrame) -> DataFrame:
+    """Per controller and day, the plans it sent and how many of them the switch refused."""
+    status = F.regexp_extract("message", _PLAN_RESULT, 1).cast("int")
+    refused = status.between(400, 599)
+    return (
+        records(lines.where(F.col("line_text").contains("PATCH")))
+        .where(F.col("message").rlike(_PLAN_RESULT))
+        .groupBy("controller_id", F.col("logged_at").cast("date").alias("log_date"))
+        .agg(
+            F.count("*").alias("n_sent"),
+            F.count_if(refused).alias("n_refused"),
+            F.max(F.when(refused, F.col("logged_at"))).alias("last_refused_at"),
+        )
+    )
+
+
+def clock_steps(lines: DataFrame) -> DataFrame:
+    """The records that are timed earlier than the record before them in their file."""
+    time, before = F.col("logged_at"), F.col("previous_logged_at")
+    return with_neighbors(
+        records(lines).select(*LINE, "controller_id", time),
+        Series.by_number(["log_file"], "line_no"),
+        "previous_logged_at",
+        lambda window: F.lag(time).over(window),
+        reach=-1,
+        keep=time < before,
+    ).withColumn("step_seconds", seconds_between(before, time))
+
+
 def explain_empty_snapshots(
     telemetry: DataFrame, lines: DataFrame, devices: DataFrame, within_seconds: int = 1
 ) -> DataFrame:

@@ -111,7 +111,9 @@ def resulting_state(live: DataFrame) -> DataFrame:
     )
 
 
-def confirmations(commands: DataFrame, ofs_profile: DataFrame, wait_seconds: int = 300) -> DataFrame:
+def confirmations(
+    commands: DataFrame, ofs_profile: DataFrame, wait_seconds: int = 300
+) -> DataFrame:
     """Whether the polls within ``wait_seconds`` of a command showed each pair it asked for."""
     wanted = (
         accepted_pairs(commands)

@@ -70,7 +70,9 @@ def rejects(parsed: DataFrame) -> DataFrame:
     records = (
         plan_records(parsed)
         .where("NOT is_valid")
-        .select("plan_id", "device_id", "record_no", "record_text", F.lit("bad_port").alias("reason"))
+        .select(
+            "plan_id", "device_id", "record_no", "record_text", F.lit("bad_port").alias("reason")
+        )
     )
     headers = parsed.where(F.col("bad_header").isNotNull()).select(
         "plan_id", "device_id", F.lit(0), "bad_header", F.lit("bad_header")

@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 from lightyard.storage import Draft, Folder
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as a new table, wholly or not at all, and return them as read from there."""
     spark = rows.sparkSession
     with Folder(spark, path).drafted() as draft:
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        rows.write.parquet(draft.path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class _Table:

@@ -13,8 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lightyard.sources.tables import MAX_BATCH_BYTES, read_table, table_folder
 from lightyard.storage import Folder
 
-MIN_BATCHES = 3
-
 # The column by which the rows of each table once arrived.
 _ARRIVAL_ORDER = {
     "telemetry_messages": "appended_at",
@@ -32,12 +30,6 @@ def range_ends(rows: DataFrame, column: str, parts: int) -> list[int] | list[dat
     return sorted({min(end, greatest) for end in ends[:-1]} | {greatest})
 
 
-def batches_for(spark: SparkSession, data_dir: str, name: str) -> int:
-    """How many batches a table needs so that none is too large."""
-    size = table_folder(spark, data_dir, name).size()
-    return max(MIN_BATCHES, math.ceil(size / MAX_BATCH_BYTES))
-
-
 class Replay:
     """Cuts rows into consecutive ranges of one column and lets ``stream`` see them one by one.
 
@@ -58,9 +50,13 @@ class Replay:
         self.stream = reader.parquet(self._arrived.path)
 
     @classmethod
-    def of_table(cls, spark: SparkSession, data_dir: str, name: str, folder: str) -> Replay:
+    def of_table(
+        cls, spark: SparkSession, data_dir: str, name: str, folder: str, min_batches: int = 2
+    ) -> Replay:
+        """Replay one of the fleet's tables, in as many batches as keep each to a bounded size."""
+        needed = math.ceil(table_folder(spark, data_dir, name).size() / MAX_BATCH_BYTES)
         rows = read_table(spark, data_dir, name)
-        return cls(rows, _ARRIVAL_ORDER[name], batches_for(spark, data_dir, name), folder)
+        return cls(rows, _ARRIVAL_ORDER[name], max(needed, min_batches), folder)
 
     def release(self) -> bool:
         """Let the next range arrive. False if none is left."""

@@ -1,6 +1,7 @@
 """Time as the broker tells it. No streaming job reads the wall clock, so replays are exact.
 
-Jobs that use this clock expect their messages in order of ``appended_at``.
+Jobs that use this clock expect their messages in order of ``appended_at``, give or take
+``GRACE_SECONDS`` for partitions that are read unevenly.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from lightyard.functions.times import MINUTE, moment, seconds
 
 MAX_DELAY_SECONDS = 10 * MINUTE
+GRACE_SECONDS = MINUTE
 
 
 def broker_clock(rows: DataFrame, time: str = "appended_at") -> Column:
@@ -18,6 +20,11 @@ def broker_clock(rows: DataFrame, time: str = "appended_at") -> Column:
     return moment(rows.agg(F.max(time)).first()[0])
 
 
+def horizon(rows: DataFrame, lookback_seconds: int) -> Column:
+    """The time that no message after these rows can reach back to, if it looks back so far."""
+    return broker_clock(rows) - seconds(lookback_seconds + GRACE_SECONDS)
+
+
 def delay() -> Column:
     """From poll to broker. Negative if the sender's clock runs ahead."""
     return F.col("appended_at") - F.col("polled_at")

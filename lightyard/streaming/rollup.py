@@ -7,9 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lightyard.functions.times import moment
+from lightyard.functions.times import HOUR, cell_start, moment
 from lightyard.operators import attenuation, history
-from lightyard.session import cached
 from lightyard.sinks.tables import BatchTable
 
 _SCHEMA = """device_id bigint, port_number int, hour_start timestamp_ntz, n_readings bigint,
@@ -38,21 +37,20 @@ class HourlyRollup:
         since = self.refreshed_until()
         if since is not None and until <= since:
             return
-        batch = (until - datetime.min) // _TICK
-        known = history.usable_rows(wss_profile).where(F.col("created_at") <= moment(until))
-        if since is None:
-            self._table.append(attenuation.hourly_summary(known), batch)
-            return
-
-        hourly = known.select("*", attenuation.hour_start())
-        added = hourly.where(F.col("created_at") > moment(since))
-        with cached(added.select(*_DEVICE_HOUR).distinct()) as touched:
+        rows = history.usable_rows(wss_profile).where(F.col("created_at") <= moment(until))
+        if since is not None:
+            added = rows.where(F.col("created_at") > moment(since))
+            touched = added.select("device_id", attenuation.hour_start()).distinct()
             # A literal bound, so that the scan skips the files that hold older polls only.
-            earliest = touched.agg(F.min("hour_start")).first()[0]
-            affected = hourly.where(F.col("polled_at") >= moment(earliest)).join(
-                touched, _DEVICE_HOUR, "left_semi"
+            earliest = moment(added.agg(cell_start(F.min("polled_at"), HOUR)).first()[0])
+            rows = (
+                rows.where(F.col("polled_at") >= earliest)
+                .select("*", attenuation.hour_start())
+                .join(touched, _DEVICE_HOUR, "left_semi")
+                .drop("hour_start")
             )
-            self._table.append(attenuation.hourly_summary(affected.drop("hour_start")), batch)
+        summary = attenuation.hourly_summary(history.first_copies(rows))
+        self._table.append(summary, (until - datetime.min) // _TICK)
 
     def read(self) -> DataFrame:
         return self._table.read_latest(_DEVICE_HOUR)

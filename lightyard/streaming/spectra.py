@@ -13,7 +13,7 @@ from lightyard.operators import messages
 from lightyard.session import cached
 from lightyard.sinks.tables import SeenKeys
 from lightyard.streaming.base import Monitor
-from lightyard.streaming.clock import MAX_DELAY_SECONDS, broker_clock, delay, is_timely
+from lightyard.streaming.clock import MAX_DELAY_SECONDS, delay, horizon, is_timely
 
 
 def _spectra(stream: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ class AttenuationWindows(Monitor):
             "polled_at", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
         )
         with cached(batch) as spectra:
-            horizon = broker_clock(spectra) - max_delay
+            last_closed = horizon(spectra, self.max_delay_seconds + self.window_seconds)
             # A snapshot that came too early has no readings, but still rules out its repeats.
             arrived = (
                 spectra.where(delay() <= max_delay)
@@ -87,7 +87,7 @@ class AttenuationWindows(Monitor):
                 ["device_id", "polled_at", "window_start"],
                 *messages.ARRIVAL_ORDER,
             )
-            over = (F.col("window_start") + seconds(self.window_seconds) <= horizon).eqNullSafe(True)
+            over = (F.col("window_start") <= last_closed).eqNullSafe(True)
             self.store(
                 batch_id,
                 {

@@ -20,7 +20,7 @@ from lightyard.operators import messages
 from lightyard.schemas import TABLES, UNKNOWN_DEVICE
 from lightyard.session import cached
 from lightyard.streaming.base import Monitor
-from lightyard.streaming.clock import MAX_DELAY_SECONDS, broker_clock, is_timely
+from lightyard.streaming.clock import MAX_DELAY_SECONDS, broker_clock, horizon, is_timely
 
 
 class ResendFilter(Monitor):
@@ -39,7 +39,7 @@ class ResendFilter(Monitor):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         memory = seconds(self.memory_seconds)
         with cached(batch) as arrivals:
-            oldest_useful = broker_clock(arrivals) - memory
+            oldest_useful = horizon(arrivals, self.memory_seconds)
             sightings = arrivals.select(
                 "digest",
                 F.col("appended_at").alias("last_at"),
@@ -164,10 +164,10 @@ class PollRounds(Monitor):
             self.waiting.read(before=batch_id)
         )
         with cached(messages.first_arrivals(known)) as snapshots:
-            horizon = broker_clock(snapshots) - seconds(self.max_delay_seconds)
+            complete_until = horizon(snapshots, self.max_delay_seconds)
             reach, polled_at = seconds(self.reach_seconds), F.col("polled_at")
-            settled = polled_at + reach < horizon
-            still_needed = snapshots.where(polled_at + reach + reach >= horizon)
+            settled = polled_at + reach < complete_until
+            still_needed = snapshots.where(polled_at + reach + reach >= complete_until)
             self.store(
                 batch_id,
                 {

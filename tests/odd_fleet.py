@@ -180,7 +180,9 @@ class _OddFleet(random.Random):
                 )
                 level = self.pick("INFO", "INFO", "DEBUG", "ERROR", "CRITICAL", "NOTICE", "info")
                 record = f"{stamp:%Y-%m-%d %H:%M:%S,%f}"[:-3] + f" - {level} - {message}"
-                other = ["", f"  frame {line_no % 3}", "Boom", record[5:], f"2024-02-30{record[10:]}"]
+                other = [
+                    "", f"  frame {line_no % 3}", "Boom", record[5:], f"2024-02-30{record[10:]}"
+                ]
                 yield f"agent-{log}.log", line_no, log // 2, self.pick(*[record] * 8, *other)
 
     def marker_tail(self):

@@ -29,13 +29,14 @@ def fleet():
 
 def area_under_roc(rows):
     labels, scores = np.array([row for row in rows.collect() if row[0] is not None]).T
-    n_positive = labels.sum()
+    n_positive, n_negative = labels.sum(), (1 - labels).sum()
     rank_sum = pd.Series(scores).rank()[labels == 1].sum()
-    return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * (len(labels) - n_positive))
+    return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
 def test_quantiles_are_close_in_rank(spark, fleet):
-    exact = """SELECT polled_at::DATE, floor(frequency * 2) * 500, list(attenuation ORDER BY attenuation)
+    exact = """SELECT polled_at::DATE, floor(frequency * 2) * 500,
+            list(attenuation ORDER BY attenuation)
         FROM wss_profile
         WHERE polled_at IS NOT NULL AND isfinite(attenuation) AND frequency BETWEEN 0 AND 1000
         GROUP BY ALL"""
@@ -96,7 +97,8 @@ def test_later_labels_never_reach_the_model(spark, folder, training):
             "polled_at timestamp_ntz, label int, features array<double>",
         )
         path = f"{folder}/{later_label}"
-        return classifiers.predict_after(examples, "label", moment(at(50)), path).first().probability
+        scored = classifiers.predict_after(examples, "label", moment(at(50)), path)
+        return scored.first().probability
 
     assert 0 <= probability(0) == probability(1) <= 1
 
@@ -107,8 +109,7 @@ def test_poll_failures_are_predicted_better_than_by_any_constant(spark, fleet):
         FROM distinct_polls QUALIFY polled_at > max(polled_at) OVER () - INTERVAL 24 HOUR"""
     assert_matches_sql(scored.drop("probability"), fleet, with_shared(recent))
     assert area_under_roc(scored.select("failed", "probability")) >= 0.7
-    error, variance = scored.selectExpr("avg(pow(failed - probability, 2))", "var_pop(failed)").first()
-    assert error < variance
+    assert scored.selectExpr("avg(pow(failed - probability, 2)) < var_pop(failed)").first()[0]
 
 
 def test_poll_features_use_strictly_earlier_polls_only(spark, odd_fleet):
@@ -125,7 +126,8 @@ def test_the_forecast_beats_the_last_mean_without_seeing_its_target(spark, fleet
     result = predictions.attenuation_forecast(spark, fleet)
     means = """
         WITH days AS (
-            SELECT device_id, slot, polled_at::DATE AS d, avg(loss) AS mean, max(d) OVER () AS target
+            SELECT device_id, slot, polled_at::DATE AS d, avg(loss) AS mean,
+                   max(d) OVER () AS target
             FROM clean_spectra WHERE loss IS NOT NULL GROUP BY 1, 2, 3
         )
         SELECT device_id, slot, target AS target_date,
@@ -141,7 +143,9 @@ def test_the_forecast_beats_the_last_mean_without_seeing_its_target(spark, fleet
         ours, naive = rows.agg(*errors).first()
         assert ours < naive
 
-    hidden = {c: F.when(F.col("poll_date") < target, F.col(c)).otherwise(99.0) for c in ("mean", "median")}
+    hidden = {
+        c: F.when(F.col("poll_date") < target, F.col(c)).otherwise(99.0) for c in ("mean", "median")
+    }
     blind = forecast.forecast(levels.withColumns(hidden), target)
     assert_rows(blind.drop("actual_mean"), result.drop("actual_mean"))
 

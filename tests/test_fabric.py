@@ -1,6 +1,7 @@
-"""The graph jobs on shapes that need many passes: a long chain, a long ring and a tail into it."""
+"""The graph jobs on shapes that need many passes: a long chain, and rings with tails into them."""
 
 import random
+from itertools import islice, pairwise
 
 import pytest
 
@@ -12,9 +13,13 @@ from tests.support import assert_matches_sql
 
 @pytest.fixture(scope="module")
 def long_haul(tmp_path_factory):
-    ids = random.Random(0).sample(range(1, 10**12), 400)
-    chain, ring, tail = ids[:270], ids[270:335], ids[335:]
-    steps = [*zip(chain, chain[1:]), *zip(tail + ring, tail[1:] + ring + ring[:1])]
+    ids = random.Random(0).sample(range(1, 10**12), 600)
+    unused = iter(ids)
+    chain = list(islice(unused, 270))
+    steps = list(pairwise(chain))
+    for size in (1, 2, 3, 4, 5, 6, 7, 9, 13, 16, 17, 65):
+        tail, ring = list(islice(unused, size)), list(islice(unused, size))
+        steps += pairwise(tail + ring + ring[:1])
     return write_tables(
         str(tmp_path_factory.mktemp("long_haul")),
         devices=[(chain[0], "ofs", None, None, 8, None)],

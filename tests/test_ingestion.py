@@ -47,8 +47,11 @@ def unpacked(published, feed):
 
 def test_published_replies_decode_to_what_was_extracted(spark, odd_fleet):
     published = producer.publish_poll_responses(spark, odd_fleet)
-    outcomes = f"SELECT response_id, outcome, n_elements FROM ({load_sql('classify_poll_responses')})"
-    assert_matches_sql(published.select("response_id", "outcome", "n_elements"), odd_fleet, outcomes)
+    outcomes = f"""SELECT response_id, outcome, n_elements
+        FROM ({load_sql("classify_poll_responses")})"""
+    assert_matches_sql(
+        published.select("response_id", "outcome", "n_elements"), odd_fleet, outcomes
+    )
     for feed, name in [(FIBER_SWITCH, "extract_cross_connects"), (WAVE_SHAPER, "extract_spectrum")]:
         _, extracted = run_sql(odd_fleet, load_sql(name))
         expected = [(device, time, pos, *values) for _, pos, device, time, *values in extracted]
@@ -95,13 +98,17 @@ def test_a_topic_streams_into_its_table(spark, odd_fleet, folder, feed):
     values = ", ".join(f"{field.name} AS {field.column}" for field in feed.fields)
     storable = f"""SELECT message_id, pos, device_id, polled_at, {values}
         FROM storable_elements WHERE topic = '{feed.topic}'"""
-    assert_matches_sql(stored.drop("id", "batch_id", "created_at"), odd_fleet, with_shared(storable))
+    assert_matches_sql(
+        stored.drop("id", "batch_id", "created_at"), odd_fleet, with_shared(storable)
+    )
     assert sorted(row.id for row in stored.collect()) == list(range(1, stored.count() + 1))
 
     quarantine = spark.read.parquet(f"{folder}/quarantine/{feed.table}")
     rejected = f"""SELECT message_id, pos, missing_fields
         FROM ({load_sql("quarantine_missing_fields")}) WHERE topic = '{feed.topic}'"""
-    assert_matches_sql(quarantine.select("message_id", "pos", "missing_fields"), odd_fleet, rejected)
+    assert_matches_sql(
+        quarantine.select("message_id", "pos", "missing_fields"), odd_fleet, rejected
+    )
 
 
 class CrashesAfterWriting(ParquetHistory):
@@ -116,10 +123,8 @@ def test_a_crash_of_either_stream_is_reported_and_doubles_nothing(spark, folder,
     telemetry += [shaper_message(10 + n, 2, n, [(193.1, 1.0, 0.0, 1)]) for n in range(4)]
     replay = Replay(table(spark, "telemetry_messages", telemetry), "appended_at", 2, folder)
     replay.release()
-    targets = [
-        (CrashesAfterWriting if each is feed else ParquetHistory)(spark, f"{folder}/{each.table}", each)
-        for each in FEEDS
-    ]
+    crashing = CrashesAfterWriting(spark, f"{folder}/{feed.table}", feed)
+    targets = [crashing if each is feed else parquet_target(spark, folder, each) for each in FEEDS]
     queries = start_consumer(replay.stream, targets, folder)
     with pytest.raises(StreamingQueryException, match="power cut"):
         await_all(queries)
@@ -149,14 +154,16 @@ def test_a_refused_batch_is_dead_lettered_or_stops_the_stream(spark, folder):
     )
 
     strict = ParquetHistory(spark, f"{folder}/strict", FIBER_SWITCH)
-    replay = Replay.of_table(spark, folder, "telemetry_messages", f"{folder}/replay")
+    replay = Replay.of_table(spark, folder, "telemetry_messages", f"{folder}/replay", min_batches=3)
     with pytest.raises(StreamingQueryException, match="BatchRefused"):
         replay.play(*start_consumer(replay.stream, [strict], folder))
     assert_rows(strict.read().select("port1"), [(1,)])
 
 
 def test_appended_rows_continue_the_ids_in_order_of_arrival(spark, folder):
-    late = [switch_message(n, 1, 0, [(n, 1), (0, None), (n, 2)], 100 - n // 2) for n in range(1, 60)]
+    late = [
+        switch_message(n, 1, 0, [(n, 1), (0, None), (n, 2)], 100 - n // 2) for n in range(1, 60)
+    ]
     write_tables(
         folder,
         ofs_profile=[(500, 1, at(0), 0, 1, 17, 8, at(10))],
@@ -189,4 +196,6 @@ def test_corrupt_messages_are_kept_byte_for_byte(spark, odd_fleet, folder):
     consumer.audit_messages(spark, odd_fleet, folder)
     corrupt = f"""SELECT * FROM telemetry_messages WHERE message_id IN (
         SELECT message_id FROM ({load_sql("audit_messages")}) WHERE verdict = 'corrupt')"""
-    assert_matches_sql(spark.read.parquet(f"{folder}/quarantine/corrupt_messages"), odd_fleet, corrupt)
+    assert_matches_sql(
+        spark.read.parquet(f"{folder}/quarantine/corrupt_messages"), odd_fleet, corrupt
+    )

@@ -9,6 +9,7 @@ from lightyard.sources.replay import Replay
 from lightyard.sources.tables import read_table
 from lightyard.streaming import polls, spectra, switches, traffic
 from lightyard.streaming.base import UNTIL_CAUGHT_UP, await_all
+from lightyard.streaming.clock import GRACE_SECONDS
 from lightyard.streaming.rollup import HourlyRollup
 from tests.support import (
     assert_matches_sql,
@@ -89,9 +90,9 @@ def test_a_poll_round_waits_just_long_enough_for_its_partner(spark, folder):
     devices = table(spark, "devices", [(n, "ofs", 7, None, None, None) for n in (1, 2)])
     monitor = feed(
         traffic.PollRounds(spark, folder, devices),
-        [switch_message(1, 1, 0, []), switch_message(2, 1, 604, [])],
-        [shaper_message(3, 2, 4, [], appended=604), switch_message(4, 1, 605, [])],
-        [switch_message(5, 1, 609, [])],
+        [switch_message(1, 1, 0, []), switch_message(2, 1, 604 + GRACE_SECONDS, [])],
+        [shaper_message(3, 2, 4, [], appended=604), switch_message(4, 1, 605 + GRACE_SECONDS, [])],
+        [switch_message(5, 1, 609 + GRACE_SECONDS, [])],
         [switch_message(6, 1, 9000, [])],
     )
     lone = [(n, None) for n in (2, 4, 5, 6)]
@@ -107,14 +108,18 @@ def test_late_spectra_are_set_aside_and_closed_windows_forgotten(spark, odd_flee
     untimely = """SELECT message_id FROM decoded_messages
         WHERE topic LIKE 'WSS%' AND device_id <> 0 AND profile IS NOT NULL
           AND abs(epoch_us(appended_at - polled_at)) > 600e6"""
-    assert_matches_sql(monitor.untimely.read().select("message_id"), odd_fleet, with_shared(untimely))
+    assert_matches_sql(
+        monitor.untimely.read().select("message_id"), odd_fleet, with_shared(untimely)
+    )
     assert monitor.open.read().isEmpty()
 
 
 def test_live_anomalies_flag_a_fault_and_learn_a_retune(spark, folder):
     stored = [(n, 2, at(-9000 + n), 0, 193.1, 5.0, 0.0, 1, 0, at(0)) for n in range(1, 4)]
     levels = [5.1, 9.0, 5.0, 5.0, 5.0, 8.0, 8.0, 8.0, float("nan")]
-    telemetry = [shaper_message(n, 2, n * 600, [(193.1, db, 0.0, 1)]) for n, db in enumerate(levels)]
+    telemetry = [
+        shaper_message(n, 2, n * 600, [(193.1, db, 0.0, 1)]) for n, db in enumerate(levels)
+    ]
     resent = (99, *telemetry[1][1:4], at(9000))
 
     def scores(name, *batches):

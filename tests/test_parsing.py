@@ -81,7 +81,9 @@ def test_epoch_seconds_round_to_the_microsecond(spark):
 
 def test_message_keys(spark):
     cases = {b"17": 17, b"007": 7, b"9223372036854775807": 2**63 - 1}
-    cases |= dict.fromkeys([b"9223372036854775808", b"-1", b"+1", b" 1", b"1\n", b"", b"\xff", None], 0)
+    cases |= dict.fromkeys(
+        [b"9223372036854775808", b"-1", b"+1", b" 1", b"1\n", b"", b"\xff", None], 0
+    )
     assert_agrees(spark, envelopes.read_key, cases.get, list(cases), "binary")
 
 
@@ -104,7 +106,9 @@ def test_envelopes_agree_with_the_json_module(spark, feed):
 
     def actual(value):
         envelope = envelopes.read_envelope(value, feed.element_type)
-        fields = F.transform(envelope["profile"], lambda e: F.struct(*(e[f.name] for f in feed.fields)))
+        fields = F.transform(
+            envelope["profile"], lambda e: F.struct(*(e[f.name] for f in feed.fields))
+        )
         return F.struct(envelope.isNotNull(), fields)
 
     sound = (
@@ -191,7 +195,9 @@ def test_spectra_agree_with_python_numbers(spark):
         lines = [line.split("\t") for line in re.split(r"\r?\n", body.strip())]
         bare = [[re.sub(r'(?s)\A"(.*)"\Z', r"\1", v) for v in line] for line in lines]
         try:
-            readings = [[*map(float, line[:3]), as_port(line[3])] for line in bare if len(line) == 4]
+            readings = [
+                [*map(float, line[:3]), as_port(line[3])] for line in bare if len(line) == 4
+            ]
             return [reading for reading in readings if reading[3] > 0]
         except (TypeError, ValueError):
             return None
@@ -212,7 +218,9 @@ def test_plans_agree_with_the_csv_module(spark):
         if {"source_port", "destination_port"} <= places.keys():
             for record_no, record in enumerate(records, 1):
                 fields = dict(enumerate(record))
-                ports = (as_port(fields.get(places[n])) for n in ("source_port", "destination_port"))
+                ports = (
+                    as_port(fields.get(places[n])) for n in ("source_port", "destination_port")
+                )
                 expected.append((plan_id, record_no, *ports))
     plans = table(spark, "plan_files", [(i, 1, START, text) for i, text in enumerate(texts)])
     records = files.plan_records(files.parse_files(plans))

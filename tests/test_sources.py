@@ -56,10 +56,14 @@ def test_plan_files_become_requests_state_and_a_quarantine(spark, tmp_path, fold
     for age, (name, text) in enumerate(plans.items()):
         os.utime(put(tmp_path / "in" / name, text), (1000 + age, 1000 + age))
 
-    requests = connections.plan_files_to_patch_requests(spark, folder, f"{folder}/a", f"{folder}/in")
-    assert_rows(requests.groupBy("outcome").count(), [("ready", 2), ("empty", 1), ("bad_header", 1)])
+    requests = connections.plan_files_to_patch_requests(
+        spark, folder, f"{folder}/a", f"{folder}/in"
+    )
+    assert_rows(
+        requests.groupBy("outcome").count(), [("ready", 2), ("empty", 1), ("bad_header", 1)]
+    )
     assert_rows(
-        spark.read.parquet(f"{folder}/a/patch_requests/outcome=ready").select("url", "payload"),
+        spark.read.parquet(f"{folder}/a/patch_requests").select("url", "payload"),
         [(URL, payload([(2, 19), (3, 21)])), (URL, payload([(3, 22)]))],
     )
     assert_rows(
