@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lightyard import jobs
 from lightyard.feeds import FEEDS, Feed
-from lightyard.operators.messages import TOPICS
+from lightyard.operators.messages import TOPICS, with_default_key
 from lightyard.session import build_session
 from lightyard.sinks.history import History
 from lightyard.sinks.jdbc import JdbcHistory
@@ -88,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     watch.add_argument("monitor", choices=_MONITORS)
     watch.add_argument("--data", help="folder of the fleet's tables, for monitors that need one")
+    for reader in (consume, watch):
+        reader.add_argument("--default-device", type=int, help="device of messages without a key")
     for streaming in (produce, consume, watch):
         topics = streaming.add_mutually_exclusive_group(required=True)
         topics.add_argument("--brokers", help="Kafka bootstrap servers")
@@ -167,8 +169,12 @@ def _watch(arguments: argparse.Namespace) -> None:
 
 def _telemetry(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.brokers:
-        return stream_kafka(spark, arguments.brokers, TOPICS)
-    return FolderTopics(spark, arguments.topics).stream()
+        telemetry = stream_kafka(spark, arguments.brokers, TOPICS)
+    else:
+        telemetry = FolderTopics(spark, arguments.topics).stream()
+    if arguments.default_device is None:
+        return telemetry
+    return with_default_key(telemetry, arguments.default_device)
 
 
 def _trigger(arguments: argparse.Namespace) -> Trigger:

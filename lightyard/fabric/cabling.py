@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lightyard.feeds import FIBER_SWITCH
 from lightyard.functions.numbers import is_finite
+from lightyard.operators.lookups import lookup
 from lightyard.session import pin, pin_and_count
 
 _STEPS_PER_PASS = 4
@@ -44,20 +45,20 @@ def defects(links: DataFrame, devices: DataFrame) -> DataFrame:
 def islands(links: DataFrame, devices: DataFrame) -> DataFrame:
     """Each device's connected component, named by its lowest device id."""
     ends = links.selectExpr("stack(2, from_device, 1, to_device, 0) AS (device_id, n_links)")
-    members = (
+    members = pin(
         ends.union(devices.select("device_id", F.lit(0)))
         .groupBy("device_id")
         .agg(F.sum("n_links").alias("n_links"))
         .join(_component_labels(links), "device_id", "left")
         .withColumn("label", F.coalesce("label", "device_id"))
     )
-    members = pin(members)
     totals = members.groupBy("label").agg(
         F.min("device_id").alias("island_id"),
         F.count("*").alias("n_devices"),
         F.sum("n_links").alias("n_links"),
     )
-    return members.select("device_id", "label").join(totals, "label").drop("label")
+    labeled = members.select("device_id", "label")
+    return lookup(labeled, totals, ["label"], "left", spread_by="device_id").drop("label")
 
 
 def _component_labels(links: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def _lowest_hash_nearby(edges: DataFrame, salt: int) -> DataFrame:
 
     labels = choose(edges.withColumnRenamed("peer", "label"))
     for _ in range(_STEPS_PER_PASS - 1):
-        labels = choose(edges.join(labels.toDF("peer", "label"), "peer"))
+        of_peer = labels.toDF("peer", "label")
+        labels = choose(lookup(edges, of_peer, ["peer"], "left", spread_by="device_id"))
     return labels
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lightyard.functions.numbers import finite
+from lightyard.operators.lookups import lookup
 from lightyard.session import pin, pin_and_count
 
 _LEGS_PER_PASS = 4
@@ -107,7 +108,7 @@ def rings(state: DataFrame, links: DataFrame) -> DataFrame:
     """Every hop that lies on a ring, with the ring's lowest hop and the steps from there."""
     members = _on_rings(_follow(*_pin_legs(single_hops(state, links))))
     sizes = members.groupBy("lowest").agg(F.count("*").cast("int").alias("ring_size"))
-    return members.join(sizes, "lowest").select(
+    return lookup(members, sizes, ["lowest"], "left", spread_by="hop").select(
         "hop.*",
         F.col("lowest.device_id").alias("ring_device"),
         F.col("lowest.port_in").alias("ring_port"),
@@ -131,7 +132,7 @@ def trace(state: DataFrame, links: DataFrame) -> DataFrame:
     )
     trapped = (
         hops.join(followed.where(_goes_on()), "hop", "left_semi")
-        .join(ring_of.join(laps, "ring"), "hop", "left")
+        .join(lookup(ring_of, laps, ["ring"], "left", spread_by="hop"), "hop", "left")
         .withColumns(
             {
                 "next": F.when(F.col("lap").isNull(), F.col("next")),
@@ -176,32 +177,47 @@ def path_members(state: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def outage_impact(members: DataFrame) -> DataFrame:
-    """For each switch: the paths that cross it, and how many other switches they touch.
-
-    The devices of a path are packed into words of 64 bits and merged by bitwise OR, so that the
-    pairs of devices that share a path are never listed.
-    """
-    visits = members.groupBy("start", F.col("hop.device_id")).agg(F.count("*").alias("n_hops"))
-    lengths = visits.groupBy("start").agg(F.sum("n_hops").cast("int").alias("length"))
-    crossing = (
-        visits.join(lengths, "start")
+    """For each switch: the paths that cross it, and how many other switches they touch."""
+    visits = pin(members.groupBy("start", F.col("hop.device_id")).agg(F.count("*").alias("n_hops")))
+    paths = visits.groupBy("start").agg(
+        F.sum("n_hops").cast("int").alias("length"), F.count("*").alias("n_devices")
+    )
+    switches = pin(
+        lookup(visits, paths, ["start"], "left", spread_by="device_id")
         .groupBy("device_id")
         .agg(
             F.count("*").alias("n_paths"),
             F.count_if(F.col("start.device_id") != F.col("device_id")).alias("n_transit_paths"),
             F.max("length").alias("longest_path"),
+            F.max(F.struct("n_devices", "start")).alias("widest"),
         )
     )
+    return switches.join(_off_widest_path(visits, switches), "device_id", "left").select(
+        "device_id",
+        "n_paths",
+        "n_transit_paths",
+        (F.col("widest.n_devices") - 1 + F.zeroifnull("n_further")).alias("n_other_devices"),
+        "longest_path",
+    )
+
+
+def _off_widest_path(visits: DataFrame, switches: DataFrame) -> DataFrame:
+    """How many devices a switch's other paths add to those on its widest.
+
+    The widest path counts by its size alone, so a very long one is not expanded for each of its
+    switches. The others are merged as sets of 64 devices to a word, not as pairs of devices.
+    """
     words = visits.groupBy("start", F.shiftright("device_id", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(device_id & 63 AS INT))")).alias("bits")
     )
-    reached = (
-        visits.join(words, "start")
-        .groupBy("device_id", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("n"))
+    widest = switches.select("device_id", F.col("widest.start").alias("widest"))
+    return (
+        lookup(visits, widest, ["device_id"], "left", spread_by="start")
+        .where("start <> widest")
+        .join(words, "start")
+        .groupBy("device_id", "widest", "word")
+        .agg(F.bit_or("bits").alias("reached"))
+        .join(words.withColumnRenamed("start", "widest"), ["widest", "word"], "left")
         .groupBy("device_id")
-        .agg((F.sum("n") - 1).alias("n_other_devices"))
-    )
-    return crossing.join(reached, "device_id").select(
-        "device_id", "n_paths", "n_transit_paths", "n_other_devices", "longest_path"
+        .agg(F.expr("sum(bit_count(reached & ~zeroifnull(bits))) AS n_further"))
     )

@@ -79,7 +79,7 @@ def write_key(device_id: Column) -> Column:
     return device_id.cast("string").cast("binary")
 
 
-def read_key(key: Column, default: int = UNKNOWN_DEVICE) -> Column:
-    """The device that a message key names, or ``default`` if it is not a 64-bit decimal."""
+def read_key(key: Column) -> Column:
+    """The device that a message key names; unknown unless the key is a 64-bit decimal."""
     digits = F.regexp_extract(key.cast("string"), r"\A[0-9]++\z", 0)
-    return F.coalesce(digits.try_cast("bigint"), F.lit(default))
+    return F.coalesce(digits.try_cast("bigint"), F.lit(UNKNOWN_DEVICE))

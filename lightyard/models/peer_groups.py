@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lightyard.operators import history
-from lightyard.session import cached, side_by_side
 
 FEATURES = ["mean_attenuation", "attenuation_range", "readings_per_poll", "n_ports"]
 
 # Differences below this are noise from the order of summing, not differences between devices.
 _DIGITS = 9
 _DEVICES_PER_PARTITION = 20_000
+_FINE_CLUSTERS = 64
+_STARTS = 200
+_ITERATIONS = 12
 
 
 def usage_features(wss_profile: DataFrame) -> DataFrame:
@@ -41,28 +42,28 @@ def usage_features(wss_profile: DataFrame) -> DataFrame:
     )
 
 
-def with_clusters(devices: DataFrame, n_clusters: int = 4, n_starts: int = 6) -> DataFrame:
-    """Add ``cluster_id``: the tightest of several seeded k-means runs on standardized features.
+def with_clusters(devices: DataFrame, n_clusters: int = 4) -> DataFrame:
+    """Add ``cluster_id``, by k-means on standardized features, numbered by lowest device id.
 
-    Clusters are numbered from 0 by their lowest device id.
+    One run of k-means often ends in a poor grouping, and many runs over all devices are costly. So
+    Spark first condenses the devices into a fixed number of fine clusters, and the many runs are
+    made on the centers of those (Guha et al., "Clustering data streams", 2003).
     """
-    # Seeding samples per partition, so the layout must depend on neither files nor cluster size.
-    points = (
-        devices.withColumn("point", _standardized(devices))
-        .repartition(devices.count() // _DEVICES_PER_PARTITION + 1, "device_id")
-        .sortWithinPartitions("device_id")
-        .withColumn("features", array_to_vector("point"))
-    )
-    with cached(points):
-        if points.select("point").distinct().count() <= n_clusters:
-            grouped = points.withColumn("group", F.col("point").cast("string"))
-        else:
-            grouped = _best_model(points, n_clusters, n_starts).transform(points)
-        lowest = grouped.groupBy("group").agg(F.min("device_id").alias("lowest")).collect()
-    in_order = [row.group for row in sorted(lowest, key=lambda row: row.lowest)]
-    groups = F.lit(in_order).cast(f"array<{dict(grouped.dtypes)['group']}>")
-    cluster_id = (F.array_position(groups, F.col("group")) - 1).cast("int")
-    return grouped.select(*devices.columns, cluster_id.alias("cluster_id"))
+    n_devices = devices.count()
+    if not n_devices:
+        return devices.withColumn("cluster_id", F.lit(0))
+    points = devices.withColumn("point", _standardized(devices))
+    centers = _tightest_centers(*_condense(points, n_devices), n_clusters)
+
+    distances = F.array(*(_squared_distance(F.col("point"), center) for center in centers))
+    grouped = points.withColumn("group", F.array_position(distances, F.array_min(distances)))
+    lowest = dict(grouped.groupBy("group").agg(F.min("device_id")).collect())
+    cluster_id = F.array_position(F.lit(sorted(lowest, key=lowest.get)), F.col("group")) - 1
+    return grouped.select(*devices.columns, cluster_id.cast("int").alias("cluster_id"))
+
+
+def _squared_distance(point: Column, center: np.ndarray) -> Column:
+    return sum((point[axis] - value) ** 2 for axis, value in enumerate(center.tolist()))
 
 
 def _standardized(devices: DataFrame) -> Column:
@@ -77,11 +78,37 @@ def _standardized(devices: DataFrame) -> Column:
     )
 
 
-def _best_model(points: DataFrame, n_clusters: int, n_starts: int) -> KMeansModel:
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, seed=seed, initSteps=3, predictionCol="group").fit(points)
-
-    models = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(n_starts)))
-    models.sort(key=lambda model: round(model.summary.trainingCost, _DIGITS - 3))
-    complete = (m for m in models if sum(size > 0 for size in m.summary.clusterSizes) == n_clusters)
-    return next(complete, models[0])
+def _condense(points: DataFrame, n_devices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centers and sizes of the fine clusters."""
+    # Seeding samples per partition, so the layout must depend on neither files nor cluster size.
+    laid_out = (
+        points.repartition(n_devices // _DEVICES_PER_PARTITION + 1, "device_id")
+        .sortWithinPartitions("device_id")
+        .select(array_to_vector("point").alias("features"))
+    )
+    model = KMeans(k=_FINE_CLUSTERS, seed=0, initSteps=4, maxIter=5).fit(laid_out)
+    sizes = np.array(model.summary.clusterSizes)
+    used = np.flatnonzero(sizes)
+    return np.array(model.clusterCenters())[used], sizes[used]
+
+
+def _tightest_centers(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
+    """The best of many runs of weighted k-means with k-means++ seeding."""
+    dice = np.random.default_rng(0)
+
+    def distances(centers: list[np.ndarray]) -> np.ndarray:
+        return ((points[:, None] - np.array(centers)) ** 2).sum(axis=2)
+
+    def run() -> list[np.ndarray]:
+        centers, odds = [], weights
+        while len(centers) < n_clusters and odds.any():
+            centers.append(dice.choice(points, p=odds / odds.sum()))
+            odds = weights * distances(centers).min(axis=1)
+        for _ in range(_ITERATIONS):
+            nearest = distances(centers).argmin(axis=1)
+            for group in np.unique(nearest):
+                centers[group] = np.average(points, axis=0, weights=weights * (nearest == group))
+        return centers
+
+    runs = (run() for _ in range(_STARTS))
+    return np.array(min(runs, key=lambda centers: weights @ distances(centers).min(axis=1)))

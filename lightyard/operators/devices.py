@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lightyard.feeds import FIBER_SWITCH, WAVE_SHAPER
 from lightyard.functions.arrays import once
 from lightyard.functions.envelopes import json_object
+from lightyard.operators.lookups import lookup_device
 
 # The config keys that are read. User names, passwords and other headers are never parsed.
 _CONFIG_TYPE = """struct<device:string, namespace:struct<ns:string>, API_URL:string,
@@ -42,13 +43,13 @@ def parse_configs(devices: DataFrame) -> DataFrame:
 
 
 def resolve_endpoints(requests: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the ``url`` of requests given by ``device_id``, ``http_method`` and ``pair_id``."""
+    """Add the ``url`` of requests given by ``request_id, device_id, http_method, pair_id``."""
     single_pair = F.when(
         F.col("http_method") == "DELETE",
         F.concat(F.lit(_PAIR_PATH), F.col("pair_id").cast("string")),
     )
     addresses = parse_configs(devices).select("device_id", "poll_url")
-    return requests.join(addresses, "device_id", "left").select(
+    return lookup_device(requests, addresses, "left", spread_by="request_id").select(
         *requests.columns, F.concat("poll_url", F.coalesce(single_pair, F.lit(""))).alias("url")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lightyard.feeds import Feed
 from lightyard.functions.arrays import differences, entry, last_per_key
 from lightyard.functions.numbers import is_finite, slot_of
-from lightyard.functions.times import time_cell
+from lightyard.functions.times import epoch_micros, time_cell
 from lightyard.operators.series import STRETCH_SECONDS, Series, with_neighbors
 from lightyard.schemas import UNKNOWN_DEVICE
 
@@ -17,9 +17,12 @@ SNAPSHOT = ("device_id", "polled_at")
 GATHERED_SNAPSHOT = ("device_id", "stretch", "polled_at")
 PLAUSIBLE_THZ = (0, 1000)
 
-# A snapshot with this many rows has been stored over and over. One row in a hundred tells.
-_FLOOD_ROWS = 20_000
-_FLOOD_PROBE_SHARE = 0.01
+# A snapshot with more rows than this has been stored over and over.
+_MAX_SNAPSHOT_ROWS = 20_000
+# Stretches are made narrow enough that the busiest has about this many rows at most.
+_MAX_STRETCH_ROWS = 200_000
+# The share of rows that is enough to tell either. It steers the plan only, never the result.
+_PROBE_SHARE = 0.01
 
 
 def is_identified() -> Column:
@@ -46,18 +49,37 @@ def clean_readings(history: DataFrame) -> DataFrame:
     """The first copies of the usable rows, partitioned by device and ``stretch`` of poll time.
 
     That one shuffle serves both to drop repeats and for all later work on a snapshot or on
-    consecutive ones, and it spreads a busy device over many tasks. A cleaned snapshot has no more
-    rows than a message has elements. Should a quick probe find one that was stored a great many
-    times, its repeats are dropped where they lie before the rows are gathered.
+    consecutive ones. A cleaned snapshot has no more rows than a message has elements.
+
+    A quick probe of the table keeps tasks small. The busier the busiest device, the narrower the
+    stretches; and if a snapshot was stored a great many times, repeats are dropped where they lie
+    before the rows are gathered.
     """
     rows = usable_rows(history)
-    probed = rows.select(*SNAPSHOT).sample(_FLOOD_PROBE_SHARE, seed=0).groupBy(*SNAPSHOT).count()
-    if not probed.where(F.col("count") > _FLOOD_ROWS * _FLOOD_PROBE_SHARE).isEmpty():
+    largest_snapshot, largest_stretch = _probe_group_sizes(rows)
+    if largest_snapshot > _MAX_SNAPSHOT_ROWS:
         rows = first_copies(rows)
-    stretch = time_cell(F.col("polled_at"), STRETCH_SECONDS)
+    width = max(STRETCH_SECONDS // (1 + largest_stretch // _MAX_STRETCH_ROWS), 1)
+    stretch = time_cell(F.col("polled_at"), width)
     return first_copies(rows.withColumn("stretch", stretch).repartition("device_id", "stretch"))
 
 
+def _probe_group_sizes(rows: DataFrame) -> list[int]:
+    """Estimates of the most rows that one device has in a snapshot and in a full-width stretch."""
+    time = F.col("polled_at")
+    groups = F.posexplode(F.array(epoch_micros(time), time_cell(time, STRETCH_SECONDS)))
+    largest = (
+        rows.select(*SNAPSHOT)
+        .sample(_PROBE_SHARE, seed=0)
+        .select("device_id", groups.alias("grain", "group"))
+        .groupBy("device_id", "grain", "group")
+        .count()
+        .agg(*(F.max(F.when(F.col("grain") == grain, F.col("count"))) for grain in (0, 1)))
+        .first()
+    )
+    return [round((count or 0) / _PROBE_SHARE) for count in largest]
+
+
 def measured_readings(wss_profile: DataFrame) -> DataFrame:
     """The clean spectrum readings that have a finite attenuation, with their ``slot``."""
     readings = clean_readings(wss_profile).where(is_finite(F.col("attenuation")))

@@ -13,6 +13,7 @@ from lightyard.functions.arrays import once
 from lightyard.functions.numbers import floor_divide
 from lightyard.functions.times import micros_between, seconds_between
 from lightyard.operators import messages
+from lightyard.operators.lookups import lookup_device
 from lightyard.operators.series import (
     Series,
     from_first,
@@ -239,10 +240,11 @@ def explain_empty_snapshots(
     telemetry: DataFrame, lines: DataFrame, devices: DataFrame, within_seconds: int = 1
 ) -> DataFrame:
     """For each empty snapshot, the poll error that its controller logged at that moment, if any."""
-    empty = (
-        messages.first_arrivals(messages.counted_snapshots(telemetry))
-        .where("n_elements = 0")
-        .join(devices.select("device_id", "controller_id"), "device_id", "left")
+    empty = lookup_device(
+        messages.first_arrivals(messages.counted_snapshots(telemetry)).where("n_elements = 0"),
+        devices.select("device_id", "controller_id"),
+        "left",
+        spread_by="message_id",
     )
     errors = (
         records(lines.where(F.col("line_text").contains(" - Error ")))

@@ -40,6 +40,13 @@ def decode(messages: DataFrame, feed: Feed | None = None) -> DataFrame:
     )
 
 
+def with_default_key(messages: DataFrame, device_id: int) -> DataFrame:
+    """Put messages without a key down to one device, for producers that send none."""
+    return messages.withColumn(
+        "msg_key", F.coalesce("msg_key", envelopes.write_key(F.lit(device_id)))
+    )
+
+
 def on_telemetry_topics(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("topic").isin(TOPICS))
 

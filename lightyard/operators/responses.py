@@ -13,6 +13,7 @@ from lightyard.functions.delimited import read_spectrum
 from lightyard.functions.markup import read_pairs
 from lightyard.functions.outcomes import EMPTY_BODY, MALFORMED, OK, poll_outcome
 from lightyard.operators.devices import parse_configs
+from lightyard.operators.lookups import lookup_device
 from lightyard.operators.messages import encode
 
 # The namespace assumed for a fiber switch whose config names none.
@@ -26,9 +27,15 @@ def read_switch_replies(
 
     An empty body says nothing about the connections, so its profile is null.
     """
-    namespaces = parse_configs(devices).select("device_id", "xml_namespace")
+    exceptions = (
+        parse_configs(devices)
+        .where(F.col("xml_namespace") != default_namespace)
+        .select("device_id", "xml_namespace")
+    )
     expected = F.coalesce("xml_namespace", F.lit(default_namespace))
-    replies = _of_kind(responses, FIBER_SWITCH).join(namespaces, "device_id", "left")
+    replies = lookup_device(
+        _of_kind(responses, FIBER_SWITCH), exceptions, "left", spread_by="response_id"
+    )
     return _judge(
         replies.select(
             "*",

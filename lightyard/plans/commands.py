@@ -9,6 +9,7 @@ from lightyard.functions.markup import read_pairs
 from lightyard.functions.outcomes import HTTP_ERROR, OK, command_outcome
 from lightyard.functions.times import HOUR, MICROS_PER_SECOND, seconds, seconds_between
 from lightyard.operators import history
+from lightyard.operators.lookups import lookup
 from lightyard.operators.messages import least_per_key
 from lightyard.operators.series import Series, with_events_within, with_running
 from lightyard.plans.state import CONNECTION, INGRESS
@@ -93,8 +94,9 @@ def live_steps(all_steps: DataFrame) -> DataFrame:
 
     def not_before(candidates: DataFrame, limits: DataFrame, key: list[str]) -> DataFrame:
         overruled = F.col("turn") < F.col("limit")
+        per_key = limits.select(*key, F.col("turn").alias("limit"))
         return (
-            candidates.join(limits.select(*key, F.col("turn").alias("limit")), key, "left")
+            lookup(candidates, per_key, key, "left", spread_by="turn")
             .where(~overruled.eqNullSafe(True))
             .drop("limit")
         )
@@ -120,11 +122,14 @@ def confirmations(
         .groupBy("command_id", "port_in", "device_id", "issued_at")
         .agg(F.max_by("port_out", "place").alias("port_out"))
     )
-    polls = history.usable_rows(ofs_profile).select(*history.SNAPSHOT).distinct()
-    sightings = (
-        history.clean_readings(ofs_profile)
-        .withColumnsRenamed({"port1": "port_in", "port2": "port_out"})
-        .join(wanted.select(*CONNECTION).distinct(), CONNECTION, "left_semi")
+    stored = history.usable_rows(ofs_profile)
+    polls = stored.select(*history.SNAPSHOT).distinct()
+    sightings = lookup(
+        history.first_copies(stored).withColumnsRenamed({"port1": "port_in", "port2": "port_out"}),
+        wanted.select(*CONNECTION).distinct(),
+        CONNECTION,
+        "left_semi",
+        spread_by="polled_at",
     )
 
     def look_ahead(probes: DataFrame, events: DataFrame, key: list[str]) -> DataFrame:

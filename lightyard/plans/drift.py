@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lightyard.feeds import FIBER_SWITCH
 from lightyard.operators import messages
+from lightyard.operators.lookups import lookup_device
 from lightyard.plans.state import INGRESS, render_payloads
 
 
@@ -20,6 +21,7 @@ def compare(state: DataFrame, telemetry: DataFrame) -> DataFrame:
     """A verdict on every ingress that is desired or that its switch last reported."""
     latest = messages.latest_snapshots(switch_snapshots(telemetry))
     reported = latest.select("device_id", F.inline("state").alias("port_in", "observed_port_out"))
+    polled = latest.selectExpr("device_id", "polled_at AS observed_at")
     desired, observed = F.col("desired_port_out"), F.col("observed_port_out")
     verdict = (
         F.when(F.col("observed_at").isNull(), "unobserved")
@@ -31,7 +33,7 @@ def compare(state: DataFrame, telemetry: DataFrame) -> DataFrame:
     return (
         state.withColumnRenamed("port_out", "desired_port_out")
         .join(reported, INGRESS, "full")
-        .join(latest.selectExpr("device_id", "polled_at AS observed_at"), "device_id", "left")
+        .transform(lookup_device, polled, "left", spread_by="port_in")
         .withColumn("verdict", verdict)
     )
 
@@ -81,7 +83,7 @@ def drifted_snapshots(snapshots: DataFrame, state: DataFrame) -> DataFrame:
             F.count("port_out").alias("n_shared"),
             F.count_if(F.col("reported") != F.col("port_out")).alias("n_differing"),
         )
-        .join(n_desired, "device_id", "left")
+        .transform(lookup_device, n_desired, "left", spread_by="message_id")
         .select(*snapshot, *(count.cast("int").alias(name) for name, count in counts.items()))
         .where(F.greatest(*counts) > 0)
     )

@@ -11,6 +11,7 @@ from lightyard.functions.delimited import csv_fields, csv_records
 from lightyard.functions.markup import has_both_ports, pair_markup, payload_markup
 from lightyard.functions.numbers import integer_text
 from lightyard.operators.devices import parse_configs
+from lightyard.operators.lookups import lookup_device
 
 # The header names of a plan's two ports.
 INGRESS_HEADER = "source_port"
@@ -97,7 +98,7 @@ def patch_requests(parsed: DataFrame, devices: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("pairs", F.filter("records", has_both_ports))
         .withColumn("n_rejected", F.size("records") - n_pairs)
-        .join(endpoints, "device_id", "left")
+        .transform(lookup_device, endpoints, "left", spread_by="plan_id")
         .select(
             "plan_id",
             "device_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lightyard.feeds import FIBER_SWITCH
 from lightyard.functions.markup import pair_markup, payload_markup
 from lightyard.functions.numbers import floor_divide, integer_text
+from lightyard.operators.lookups import lookup_device
 from lightyard.operators.messages import has_required
 from lightyard.plans.files import EGRESS_HEADER, INGRESS_HEADER
 
@@ -105,7 +106,8 @@ def delete_connections(state: DataFrame, ingresses: DataFrame) -> DataFrame:
 
 def clear_connections(state: DataFrame, devices: DataFrame) -> DataFrame:
     """The state without any connection of the given devices."""
-    return state.join(devices.select("device_id").distinct(), "device_id", "left_anti")
+    cleared = devices.select("device_id").distinct()
+    return lookup_device(state, cleared, "left_anti", spread_by="port_in")
 
 
 def dry_run(plan_rows: DataFrame, state: DataFrame, devices: DataFrame) -> DataFrame:
@@ -120,7 +122,8 @@ def dry_run(plan_rows: DataFrame, state: DataFrame, devices: DataFrame) -> DataF
         .when(F.col("kind").isNull(), "unknown_device")
         .when(size.isNotNull() & ~fits, "out_of_range")
     )
-    checked = typed_plan(plan_rows).join(switches, "device_id", "left").withColumn("defect", defect)
+    lines = lookup_device(typed_plan(plan_rows), switches, "left", spread_by="seq")
+    checked = lines.withColumn("defect", defect)
 
     merged = merge_connections(state, checked.where(F.col("defect").isNull()))
     shared = merged.groupBy("device_id", "port_out").count().where("count > 1")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lightyard.functions.times import HOUR, cell_start, moment
 from lightyard.operators import attenuation, history
+from lightyard.operators.lookups import lookup
 from lightyard.sinks.tables import BatchTable
 
 _SCHEMA = """device_id bigint, port_number int, hour_start timestamp_ntz, n_readings bigint,
@@ -46,7 +47,7 @@ class HourlyRollup:
             rows = (
                 rows.where(F.col("polled_at") >= earliest)
                 .select("*", attenuation.hour_start())
-                .join(touched, _DEVICE_HOUR, "left_semi")
+                .transform(lookup, touched, _DEVICE_HOUR, "left_semi", spread_by="id")
                 .drop("hour_start")
             )
         summary = attenuation.hourly_summary(history.first_copies(rows))

@@ -17,6 +17,7 @@ from lightyard.functions.times import (
     time_cell,
 )
 from lightyard.operators import messages
+from lightyard.operators.lookups import lookup_device
 from lightyard.schemas import TABLES, UNKNOWN_DEVICE
 from lightyard.session import cached
 from lightyard.streaming.base import Monitor
@@ -160,9 +161,8 @@ class PollRounds(Monitor):
         return switches.union(shapers).withColumn("settled", F.lit(False))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(self.controllers, "device_id").unionByName(
-            self.waiting.read(before=batch_id)
-        )
+        arrived = lookup_device(batch, self.controllers, "inner", spread_by="message_id")
+        known = arrived.unionByName(self.waiting.read(before=batch_id))
         with cached(messages.first_arrivals(known)) as snapshots:
             complete_until = horizon(snapshots, self.max_delay_seconds)
             reach, polled_at = seconds(self.reach_seconds), F.col("polled_at")

@@ -202,8 +202,12 @@ def test_spectra_agree_with_python_numbers(spark):
         except (TypeError, ValueError):
             return None
 
-    sound = '193.1\t2.5\t0\t1\r\n"193.2"\t -NaN \t1e2\t"+2"\n\n193.3\tinf\t.5\t0\n# note\n1.\t2\t3\t4\t\n'
-    odd = ["1\t2\t3\t1.0", "1.5d\t2\t3\t1", "0x1p3\t2\t3\t1", "1\t2\t3\t99999999999", "1\t-Infinity\t3\t1"]
+    sound = (
+        '193.1\t2.5\t0\t1\r\n"193.2"\t -NaN \t1e2\t"+2"\n\n'
+        "193.3\tinf\t.5\t0\n# note\n1.\t2\t3\t4\t\n"
+    )
+    odd = [f"{number}\t2\t3\t1" for number in ("1.5d", "0x1p3", "-Infinity")]
+    odd += [f"1\t2\t3\t{port}" for port in ("1.0", "99999999999")]
     assert_agrees(spark, delimited.read_spectrum, expected, odd + damaged(sound, '\t\n\r" .e-+1n'))
 
 

@@ -101,7 +101,12 @@ def test_with_events_within(spark, moments):
     probes, events = moments
     time = F.col("time")
     result = series.with_events_within(
-        timed(spark, probes), timed(spark, events), ["key"], start=time, event_time=time, span_seconds=4
+        timed(spark, probes),
+        timed(spark, events),
+        ["key"],
+        start=time,
+        event_time=time,
+        span_seconds=4,
     )
     expected = []
     for key, start, tag in probes:

@@ -6,13 +6,14 @@ from datetime import timezone
 
 from lightyard import cli
 from lightyard.jobs import connections, controllers, producer
+from lightyard.operators.messages import decode, with_default_key
 from lightyard.sinks.topics import to_kafka_records
 from lightyard.sources.folders import read_log_folder
 from lightyard.sources.kafka import from_kafka_records
 from lightyard.sources.replay import Replay
 from lightyard.streaming.base import start_batches
 from tests.odd_fleet import payload, write_tables
-from tests.support import START, assert_rows, at
+from tests.support import START, assert_rows, at, table
 
 URL = "http://switch.example.invalid/connects"
 
@@ -111,6 +112,12 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert_rows(to_kafka_records(messages), records.select("topic", "key", "value"))
 
 
+def test_messages_without_a_key_can_be_put_down_to_one_device(spark):
+    rows = [(1, "t", None, b"{}", START), (2, "t", b"3", b"{}", START)]
+    keyed = with_default_key(table(spark, "telemetry_messages", rows), 7)
+    assert_rows(decode(keyed).select("message_id", "device_id"), [(1, 7), (2, 3)])
+
+
 def test_a_replay_delivers_consecutive_ranges_and_can_be_resumed(spark, folder):
     rows = spark.createDataFrame([(at(n * 7 % 30),) for n in range(60)], "time timestamp_ntz")
     batches = []
@@ -137,9 +144,10 @@ def test_command_line_from_replies_to_history(spark, odd_fleet, folder, capsys):
     cli.main(["watch", "current_cross_connects", *topics, "--out", f"{folder}/current"])
     cli.main(["run", "extract_cross_connects", "--data", odd_fleet, "--out", folder])
     cli.main(["list"])
+    extracted = spark.read.parquet(f"{folder}/extract_cross_connects")
     assert_rows(
         spark.read.parquet(f"{folder}/history/ofs_profile").select("message_id", "pos", "port2"),
-        spark.read.parquet(f"{folder}/extract_cross_connects").select("response_id", "pos", "port_out"),
+        extracted.select("response_id", "pos", "port_out"),
     )
     printed = capsys.readouterr().out
     assert "pairs_text" in printed
