@@ -145,13 +145,15 @@ def _consume(arguments: argparse.Namespace) -> None:
         quarantine = quarantine_table(spark, arguments.out, feed)
         return JdbcHistory(spark, arguments.jdbc_url, feed, quarantine, properties=login)
 
-    queries = start_consumer(
-        _telemetry(spark, arguments),
-        [target(feed) for feed in FEEDS],
-        arguments.out,
-        _trigger(arguments),
-        stop_on_error=not arguments.dead_letters,
-    )
+    queries = []
+    for feed in FEEDS:
+        queries += start_consumer(
+            _telemetry(spark, arguments, [feed.topic]),
+            [target(feed)],
+            arguments.out,
+            _trigger(arguments),
+            stop_on_error=not arguments.dead_letters,
+        )
     await_all(queries)
 
 
@@ -163,13 +165,16 @@ def _watch(arguments: argparse.Namespace) -> None:
     spark = build_session()
     tables = [read_table(spark, arguments.data, table)] if table else []
     monitor = monitor_type(spark, arguments.out, *tables)
-    await_all([monitor.start(_telemetry(spark, arguments), _trigger(arguments))])
+    telemetry = _telemetry(spark, arguments, monitor.topics or TOPICS)
+    await_all([monitor.start(telemetry, _trigger(arguments))])
     monitor.read().show(truncate=60)
 
 
-def _telemetry(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _telemetry(
+    spark: SparkSession, arguments: argparse.Namespace, topics: Sequence[str]
+) -> DataFrame:
     if arguments.brokers:
-        telemetry = stream_kafka(spark, arguments.brokers, TOPICS)
+        telemetry = stream_kafka(spark, arguments.brokers, topics)
     else:
         telemetry = FolderTopics(spark, arguments.topics).stream()
     if arguments.default_device is None:

@@ -1,4 +1,9 @@
-"""Connection plans, switch commands and the table of desired connections."""
+"""Connection plans, switch commands and the table of desired connections.
+
+Jobs that change the connections do so in a stored copy, ``connection_state`` below ``out_dir``. It
+starts from the table in the data folder, and each job that is given the same ``out_dir`` adds a
+version to it, wholly or not at all.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,17 @@ from pyspark.sql import functions as F
 
 from lightyard.operators import cross_connects
 from lightyard.plans import commands, drift, files, state
-from lightyard.plans.state import CONNECTION
-from lightyard.session import cached, work_folder
-from lightyard.sinks.tables import write_table
+from lightyard.plans.state import INGRESS
+from lightyard.schemas import TABLES
+from lightyard.session import cached, pin, work_folder
+from lightyard.sinks.tables import BatchTable, StateTable
 from lightyard.sources.folders import read_plan_folder
 from lightyard.sources.tables import read_table
 
+_PLAN = "plan_id bigint, device_id bigint"
+_REJECT_SCHEMA = f"{_PLAN}, record_no bigint, record_text string, reason string"
+_REQUEST_SCHEMA = f"{_PLAN}, http_method string, url string, payload string"
+
 
 def _parsed_plans(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
     if files_dir:
@@ -32,8 +42,18 @@ def _commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "switch_commands")
 
 
-def _write_state(rows: DataFrame, out_dir: str | None) -> DataFrame:
-    return write_table(rows, f"{work_folder(rows.sparkSession, out_dir)}/connection_state")
+def _stored_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None, *notes: str
+) -> StateTable:
+    """The stored connections, with further columns in which a job notes what it did."""
+    schema = ", ".join([TABLES["connection_state"], *notes])
+    path = f"{work_folder(spark, out_dir)}/connection_state"
+    return StateTable(spark, path, schema, initial=_desired(spark, data_dir))
+
+
+def _quarantine(parsed: DataFrame, folder: str) -> None:
+    table = BatchTable(parsed.sparkSession, f"{folder}/quarantine/plan_records", _REJECT_SCHEMA)
+    table.append_missing(files.rejects(parsed), ["plan_id", "record_no"])
 
 
 def read_connection_plans(
@@ -50,29 +70,28 @@ def plan_files_to_patch_requests(
 ) -> DataFrame:
     """Turn each CSV plan into one PATCH request, and quarantine what is wrong with it.
 
-    Stores the requests that are ready to be sent, and returns the outcome of every file.
+    Queues each request that is ready in a table, once, and returns the outcome of every file.
     """
     folder = work_folder(spark, out_dir)
     with cached(_parsed_plans(spark, data_dir, files_dir)) as parsed:
-        write_table(files.rejects(parsed), f"{folder}/quarantine/plan_records")
-        requests = files.patch_requests(parsed, read_table(spark, data_dir, "devices"))
-        outcomes = write_table(requests, f"{folder}/plan_outcomes")
-    ready = outcomes.where("outcome = 'ready'").select(
-        "plan_id", "device_id", F.lit("PATCH").alias("http_method"), "url", "payload"
-    )
-    write_table(ready, f"{folder}/patch_requests")
+        _quarantine(parsed, folder)
+        outcomes = pin(files.patch_requests(parsed, read_table(spark, data_dir, "devices")))
+    ready = outcomes.where("outcome = 'ready'").withColumn("http_method", F.lit("PATCH"))
+    queue = BatchTable(spark, f"{folder}/patch_requests", _REQUEST_SCHEMA)
+    queue.append_missing(ready, ["plan_id"])
     return outcomes
 
 
 def plan_files_to_connection_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Upsert all CSV plans, in order of submission, into a new copy of the desired connections."""
+    """Upsert all CSV plans, in order of submission, into the stored connections."""
     folder = work_folder(spark, out_dir)
+    stored = _stored_state(spark, data_dir, folder, "plan_id bigint", "previous_port_out int")
     with cached(_parsed_plans(spark, data_dir, files_dir)) as parsed:
-        write_table(files.rejects(parsed), f"{folder}/quarantine/plan_records")
-        merged = state.merge_connections(_desired(spark, data_dir), files.as_plan(parsed))
-        return _write_state(merged.select(*CONNECTION, "seq.plan_id", "previous_port_out"), folder)
+        _quarantine(parsed, folder)
+        merged = state.merge_connections(stored.read(), files.as_plan(parsed))
+        return stored.update(merged.withColumn("plan_id", F.col("seq.plan_id")))
 
 
 def render_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,39 +109,43 @@ def plan_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_connections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the desired connections with the pending plan upserted."""
-    merged = state.merge_connections(_desired(spark, data_dir), _pending(spark, data_dir))
-    return _write_state(merged.select(*CONNECTION, "effect"), out_dir)
+    """Upsert the pending plan into the stored connections."""
+    stored = _stored_state(spark, data_dir, out_dir, "effect string")
+    return stored.update(state.merge_connections(stored.read(), _pending(spark, data_dir)))
 
 
 def create_connections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert the pending plan where ingress ports are free; store the state and the conflicts."""
+    """Insert the pending plan where ingress ports are free, and store the conflicts apart."""
     folder = work_folder(spark, out_dir)
-    created, conflicts = state.create_connections(
-        _desired(spark, data_dir), _pending(spark, data_dir)
-    )
-    return _write_state(created, folder).union(write_table(conflicts, f"{folder}/conflicts"))
+    stored = _stored_state(spark, data_dir, folder, "effect string", "seq bigint")
+    refused = StateTable(spark, f"{folder}/conflicts", stored.schema.simpleString())
+    created, conflicts = state.create_connections(stored.read(), _pending(spark, data_dir))
+    both = refused.update(conflicts).union(stored.update(created))
+    return both.select(*INGRESS, "effect", "port_out", "seq")
 
 
 def delete_connections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the desired connections without the pairs whose deletion a switch accepted."""
+    """Remove from the stored connections the pairs whose deletion a switch accepted."""
+    stored = _stored_state(spark, data_dir, out_dir)
     deleted = commands.accepted_deletes(_commands(spark, data_dir)).dropna(subset="port_in")
-    return _write_state(state.delete_connections(_desired(spark, data_dir), deleted), out_dir)
+    return stored.update(state.delete_connections(stored.read(), deleted))
 
 
 def clear_connections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the desired connections without the switches that accepted a delete-all."""
+    """Remove from the stored connections the switches that accepted a delete-all."""
+    stored = _stored_state(spark, data_dir, out_dir)
     cleared = commands.accepted_deletes(_commands(spark, data_dir)).where(F.isnull("port_in"))
-    return _write_state(state.clear_connections(_desired(spark, data_dir), cleared), out_dir)
+    return stored.update(state.clear_connections(stored.read(), cleared))
 
 
 def replay_switch_commands(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the connections that all accepted commands lead to, each with the one that set it."""
+    """Rebuild the stored connections from the initial ones and all accepted commands."""
+    stored = _stored_state(spark, data_dir, out_dir, "command_id bigint", "set_at timestamp_ntz")
     initial = commands.initial_steps(_desired(spark, data_dir))
     with cached(initial.unionByName(commands.steps(_commands(spark, data_dir)))) as steps:
-        return _write_state(commands.resulting_state(commands.live_steps(steps)), out_dir)
+        return stored.update(commands.resulting_state(commands.live_steps(steps)))
 
 
 def classify_command_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def dead_letter_failed_batches(
     folder, feed = work_folder(spark, out_dir), FIBER_SWITCH
     strict = ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine=None)
     replay = Replay.of_table(
-        spark, data_dir, "telemetry_messages", f"{folder}/replay", min_batches=3
+        spark, data_dir, "telemetry_messages", f"{folder}/replay", [feed.topic], min_batches=3
     )
     replay.play(*start_consumer(replay.stream, [strict], folder, stop_on_error=False))
 

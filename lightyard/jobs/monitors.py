@@ -13,7 +13,9 @@ from lightyard.streaming.base import UNTIL_CAUGHT_UP, Monitor
 
 
 def _replayed(monitor: Monitor, data_dir: str, table: str = "telemetry_messages") -> DataFrame:
-    replay = Replay.of_table(monitor.spark, data_dir, table, f"{monitor.folder}/replay")
+    replay = Replay.of_table(
+        monitor.spark, data_dir, table, f"{monitor.folder}/replay", monitor.topics
+    )
     replay.play(monitor.start(replay.stream))
     return monitor.read()
 

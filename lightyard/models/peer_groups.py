@@ -86,7 +86,8 @@ def _condense(points: DataFrame, n_devices: int) -> tuple[np.ndarray, np.ndarray
         .sortWithinPartitions("device_id")
         .select(array_to_vector("point").alias("features"))
     )
-    model = KMeans(k=_FINE_CLUSTERS, seed=0, initSteps=4, maxIter=5).fit(laid_out)
+    # Unlike the default solver, "row" copes with fewer distinct points than clusters.
+    model = KMeans(k=_FINE_CLUSTERS, seed=0, initSteps=4, maxIter=5, solver="row").fit(laid_out)
     sizes = np.array(model.summary.clusterSizes)
     used = np.flatnonzero(sizes)
     return np.array(model.clusterCenters())[used], sizes[used]

@@ -70,7 +70,8 @@ def merge_connections(state: DataFrame, plan: DataFrame) -> DataFrame:
         .when(planned == previous, "confirmed")
         .otherwise("updated")
     )
-    return state.join(winners, INGRESS, "full").select(
+    both = state.select(*CONNECTION).join(winners, INGRESS, "full")
+    return both.select(
         *INGRESS,
         F.coalesce(planned, previous).alias("port_out"),
         effect.alias("effect"),
@@ -92,7 +93,7 @@ def create_connections(state: DataFrame, plan: DataFrame) -> tuple[DataFrame, Da
         .fillna({"effect": "created"})
         .select(*INGRESS, "effect", "port_out", "seq")
     )
-    existing = state.withColumn("effect", F.lit("existing"))
+    existing = state.select(*CONNECTION, F.lit("existing").alias("effect"))
     return (
         offered.where("effect = 'created'").unionByName(existing, allowMissingColumns=True),
         offered.where("effect = 'conflict'"),

@@ -88,7 +88,7 @@ class BatchTable(_Table):
 
 
 class StateTable(_Table):
-    """A table that each batch replaces as a whole, by adding the next version.
+    """A table that each batch or run replaces as a whole, by adding the next version.
 
     A batch reads the version before its own, so a retry starts from what the first attempt saw.
     Before its first version the table holds the ``initial`` rows. Versions that this object wrote
@@ -113,7 +113,13 @@ class StateTable(_Table):
         version = self.version(before)
         if version is not None:
             return self._read(self._folder_of(version).path)
-        return self._read() if self._initial is None else self._conformed(self._initial)
+        return self._read() if self._initial is None else self._initial.to(self.schema)
+
+    def update(self, rows: DataFrame) -> DataFrame:
+        """Store rows as the next version, and return them as read from there."""
+        newest = self.version()
+        self.replace(rows, 0 if newest is None else newest + 1)
+        return self.read()
 
     def replace(self, rows: DataFrame, version: int) -> None:
         if self._folder_of(version).exists():

@@ -36,10 +36,10 @@ def read_plan_folder(
 ) -> DataFrame:
     """CSV plans such as ``switch-17/monday.csv`` in the shape of ``plan_files``.
 
-    A plan counts as submitted when its file was last changed. Its id is a hash of its path.
+    A plan counts as submitted when its file was last changed, and each change is a new plan.
     """
     return _read_text(spark, path, "*.csv", whole=True).select(
-        F.xxhash64("_metadata.file_path").alias("plan_id"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("plan_id"),
         _id_in_path(device_pattern).alias("device_id"),
         from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("submitted_at"),
         F.col("value").alias("csv_text"),

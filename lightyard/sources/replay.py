@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,19 @@ class Replay:
 
     @classmethod
     def of_table(
-        cls, spark: SparkSession, data_dir: str, name: str, folder: str, min_batches: int = 2
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        folder: str,
+        topics: Sequence[str] | None = None,
+        min_batches: int = 2,
     ) -> Replay:
         """Replay one of the fleet's tables, in as many batches as keep each to a bounded size."""
         needed = math.ceil(table_folder(spark, data_dir, name).size() / MAX_BATCH_BYTES)
         rows = read_table(spark, data_dir, name)
+        if topics:
+            rows = rows.where(F.col("topic").isin(*topics))
         return cls(rows, _ARRIVAL_ORDER[name], max(needed, min_batches), folder)
 
     def release(self) -> bool:

@@ -83,6 +83,9 @@ class Monitor(StreamJob):
     visible without waiting for a watermark.
     """
 
+    # The only topics that the monitor looks at, so that a source can leave out the others.
+    topics: Sequence[str] | None = None
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The findings so far."""

@@ -35,6 +35,8 @@ class AttenuationWindows(Monitor):
     side table. A window is appended and forgotten once nothing can reach it in time any more.
     """
 
+    topics = (WAVE_SHAPER.topic,)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -123,6 +125,8 @@ class SpectrumAnomalies(Monitor):
     lasting retune becomes the new normal after a few periods.
     """
 
+    topics = (WAVE_SHAPER.topic,)
+
     def __init__(
         self, spark: SparkSession, folder: str, wss_profile: DataFrame, threshold_db: float = 1.0
     ):

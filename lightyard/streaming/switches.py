@@ -19,6 +19,8 @@ from lightyard.streaming.base import Monitor
 class CurrentCrossConnects(Monitor):
     """Keeps each switch's most recently polled connections, in whichever order they arrive."""
 
+    topics = (FIBER_SWITCH.topic,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{messages.SNAPSHOT_SCHEMA}, n_pairs int, pairs_text string"
@@ -47,6 +49,8 @@ class CurrentCrossConnects(Monitor):
 class ConnectionChanges(Monitor):
     """Appends an event per changed ingress. Snapshots that a newer one overtook are ignored."""
 
+    topics = (FIBER_SWITCH.topic,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.last_states = self.state_table(
@@ -85,6 +89,8 @@ class ConnectionChanges(Monitor):
 class DriftAlerts(Monitor):
     """Appends one alert per snapshot that differs from the desired connections."""
 
+    topics = (FIBER_SWITCH.topic,)
+
     def __init__(self, spark: SparkSession, folder: str, desired: DataFrame):
         super().__init__(spark, folder)
         self.desired = desired

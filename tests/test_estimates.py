@@ -183,7 +183,12 @@ def test_clusters_are_nearly_as_tight_as_possible(spark, scale):
 
 @pytest.mark.parametrize(
     ("levels", "expected"),
-    [([], []), ([7, 3, 7], [0, 1, 0]), ([900, 0, 1, 10, 20, 900, 900], [0, 1, 1, 2, 3, 0, 0])],
+    [
+        ([], []),
+        ([5], [0]),
+        ([7, 3, 7], [0, 1, 0]),
+        ([900, 0, 1, 10, 20, 900, 900], [0, 1, 1, 2, 3, 0, 0]),
+    ],
 )
 def test_few_distinct_devices(spark, levels, expected):
     rows = [(device, float(level), 1.0, 1.0, 1.0) for device, level in enumerate(levels)]

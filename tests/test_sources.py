@@ -68,7 +68,7 @@ def test_plan_files_become_requests_state_and_a_quarantine(spark, tmp_path, fold
         [(URL, payload([(2, 19), (3, 21)])), (URL, payload([(3, 22)]))],
     )
     assert_rows(
-        spark.read.parquet(f"{folder}/a/quarantine/plan_records").drop("plan_id"),
+        spark.read.parquet(f"{folder}/a/quarantine/plan_records").drop("plan_id", "batch"),
         [(7, 2, "x,20", "bad_port"), (8, 0, "from,to", "bad_header")],
     )
     state = connections.plan_files_to_connection_state(spark, folder, f"{folder}/b", f"{folder}/in")
