@@ -33,10 +33,12 @@ def defects(links: DataFrame, devices: DataFrame) -> DataFrame:
     }
     found = [F.when(F.expr(check), name) for name, check in checks.items()]
     unmeasured = F.when(~is_finite(F.col("loss_db")) | (F.col("loss_db") < 0), "unmeasured")
+    outlet = F.struct("from_device", "from_port")
+    for end in ("from", "to"):
+        at_end = inventory.toDF(f"{end}_device", f"{end}_kind", f"{end}_size")
+        links = lookup(links, at_end, [f"{end}_device"], "left", spread_by=outlet)
     return (
-        links.join(inventory.toDF("from_device", "from_kind", "from_size"), "from_device", "left")
-        .join(inventory.toDF("to_device", "to_kind", "to_size"), "to_device", "left")
-        .join(crowded, inlet, "left")
+        lookup(links, crowded, inlet, "left", spread_by=outlet)
         .withColumn("defect", F.explode(F.array_compact(F.array(*found, unmeasured))))
         .select("from_device", "from_port", *inlet, "defect")
     )

@@ -20,6 +20,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "controller_logs")
 
 
+def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "poll_responses", spread=False)
+
+
 def controller_logs_to_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
@@ -83,19 +87,19 @@ def explain_empty_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_availability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of answered polls per device, per site and for the fleet."""
     return availability.daily_rollup(
-        read_table(spark, data_dir, "poll_responses"), read_table(spark, data_dir, "devices")
+        _polls(spark, data_dir), read_table(spark, data_dir, "devices")
     )
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's runs of failed polls, and how long it took to recover."""
-    return availability.outage_episodes(read_table(spark, data_dir, "poll_responses"))
+    return availability.outage_episodes(_polls(spark, data_dir))
 
 
 def site_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts in which several devices of one site were unreachable together."""
     return availability.site_outages(
-        read_table(spark, data_dir, "poll_responses"), read_table(spark, data_dir, "devices")
+        _polls(spark, data_dir), read_table(spark, data_dir, "devices")
     )
 
 

@@ -54,7 +54,7 @@ def poll_failure_prediction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The chance that each poll of the last day fails, from its device's record up to then."""
-    responses = read_table(spark, data_dir, "poll_responses")
+    responses = read_table(spark, data_dir, "poll_responses", spread=False)
     return classifiers.predict_after(
         pin(classifiers.poll_examples(responses)),
         "failed",

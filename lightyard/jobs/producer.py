@@ -38,7 +38,7 @@ def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address that every poll and switch command went to."""
     requests = devices.sent_requests(
         read_table(spark, data_dir, "switch_commands"),
-        read_table(spark, data_dir, "poll_responses"),
+        read_table(spark, data_dir, "poll_responses", spread=False),
     )
     inventory = read_table(spark, data_dir, "devices")
     return devices.resolve_endpoints(requests, inventory).drop("pair_id")

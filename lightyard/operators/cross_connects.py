@@ -88,7 +88,7 @@ def intervals(ofs_profile: DataFrame) -> DataFrame:
 def at_day_end(ofs_profile: DataFrame, max_age_days: int = 30) -> DataFrame:
     """Each switch's last known connections for every day, carried over days without a poll."""
     closing = (
-        history.last_snapshot_of_day(ofs_profile)
+        history.last_snapshot_of_day(ofs_profile, "port1", "port2")
         .groupBy(*SNAPSHOT, "poll_date")
         .agg(_routes().alias("state"))
     )

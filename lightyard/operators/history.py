@@ -9,6 +9,7 @@ from lightyard.feeds import Feed
 from lightyard.functions.arrays import differences, entry, last_per_key
 from lightyard.functions.numbers import is_finite, slot_of
 from lightyard.functions.times import epoch_micros, time_cell
+from lightyard.operators.lookups import least_per_key
 from lightyard.operators.series import STRETCH_SECONDS, Series, with_neighbors
 from lightyard.schemas import UNKNOWN_DEVICE
 
@@ -90,11 +91,19 @@ def poll_date() -> Column:
     return F.col("polled_at").cast("date").alias("poll_date")
 
 
-def last_snapshot_of_day(history: DataFrame) -> DataFrame:
-    """The clean readings of each device's last snapshot of every day, with its ``poll_date``."""
-    rows = usable_rows(history)
-    closing = rows.groupBy("device_id", poll_date()).agg(F.max("polled_at").alias("polled_at"))
-    return first_copies(rows.join(closing, list(SNAPSHOT), "left_semi")).select("*", poll_date())
+def last_snapshot_of_day(history: DataFrame, *values: str) -> DataFrame:
+    """The clean readings of each device's last snapshot of every day, with its ``poll_date``.
+
+    Only the day's newest row for each pos is shuffled, however often the device was polled.
+    """
+    day, time = ["device_id", "poll_date"], F.col("polled_at")
+    dated = usable_rows(history).select(*SNAPSHOT, poll_date(), "pos", "id", *values)
+    return (
+        least_per_key(dated, [*day, "pos"], -epoch_micros(time), "id")
+        .withColumn("last_poll", F.max(time).over(Window.partitionBy(*day)))
+        .where(time == F.col("last_poll"))
+        .drop("last_poll")
+    )
 
 
 def fold_snapshots(readings: DataFrame, **aggregates: Column) -> DataFrame:

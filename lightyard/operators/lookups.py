@@ -1,17 +1,24 @@
-"""Joins of many rows with one row per key, where one key may hold much of the data."""
+"""Picking and joining one row per key, where one key may hold much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
 
 
+def least_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each key. An aggregate, so a hot key shrinks before it is shuffled."""
+    others = [name for name in rows.columns if name not in keys]
+    least = F.min_by(F.struct(*others), F.struct(*order))
+    return rows.groupBy(*keys).agg(least.alias("least")).select(*keys, "least.*")
+
+
 def lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, *, spread_by: str
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, *, spread_by: Column | str
 ) -> DataFrame:
     """``rows.join(per_key, keys, how)``, with each key's rows split by the column ``spread_by``.
 

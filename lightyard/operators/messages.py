@@ -13,6 +13,7 @@ from lightyard.functions.arrays import entry, last_per_key, once
 from lightyard.functions.markup import has_both_ports
 from lightyard.functions.numbers import through_float32
 from lightyard.functions.times import epoch_micros, from_epoch_seconds
+from lightyard.operators.lookups import least_per_key
 from lightyard.schemas import UNKNOWN_DEVICE
 
 TOPICS = [feed.topic for feed in FEEDS]
@@ -103,13 +104,6 @@ def counted_snapshots(messages: DataFrame) -> DataFrame:
     return snapshots.withColumn("n_elements", F.array_size("profile")).drop("profile")
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """The first row of each key. An aggregate, so a hot key shrinks before it is shuffled."""
-    others = [name for name in rows.columns if name not in keys]
-    least = F.min_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(least.alias("least")).select(*keys, "least.*")
-
-
 def first_arrivals(snapshots: DataFrame) -> DataFrame:
     """Of snapshots that were sent more than once, keep the first to arrive."""
     return least_per_key(snapshots, ["topic", "device_id", "polled_at"], *ARRIVAL_ORDER)

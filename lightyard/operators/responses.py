@@ -13,7 +13,7 @@ from lightyard.functions.delimited import read_spectrum
 from lightyard.functions.markup import read_pairs
 from lightyard.functions.outcomes import EMPTY_BODY, MALFORMED, OK, poll_outcome
 from lightyard.operators.devices import parse_configs
-from lightyard.operators.lookups import lookup_device
+from lightyard.operators.lookups import lookup
 from lightyard.operators.messages import encode
 
 # The namespace assumed for a fiber switch whose config names none.
@@ -33,8 +33,10 @@ def read_switch_replies(
         .select("device_id", "xml_namespace")
     )
     expected = F.coalesce("xml_namespace", F.lit(default_namespace))
-    replies = lookup_device(
-        _of_kind(responses, FIBER_SWITCH), exceptions, "left", spread_by="response_id"
+    # Copies of a reply differ in nothing but the partition that they were read into.
+    origin = F.struct("response_id", F.spark_partition_id())
+    replies = lookup(
+        _of_kind(responses, FIBER_SWITCH), exceptions, ["device_id"], "left", spread_by=origin
     )
     return _judge(
         replies.select(

@@ -108,7 +108,7 @@ def fragmentation(wss_profile: DataFrame, wanted_slots: int = 4) -> DataFrame:
     n_free = LAST_BAND_SLOT - FIRST_BAND_SLOT + 1 - F.size("used")
     fitting = F.filter(blocks, lambda block: block["width"] >= wanted_slots)
     return (
-        history.last_snapshot_of_day(wss_profile)
+        history.last_snapshot_of_day(wss_profile, "frequency")
         .groupBy("device_id", "poll_date", "polled_at")
         .agg(F.sort_array(F.collect_set(in_band)).alias("used"))
         .withColumn("blocks", F.filter(gaps, lambda gap: gap["width"] > 0))

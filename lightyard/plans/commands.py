@@ -9,8 +9,7 @@ from lightyard.functions.markup import read_pairs
 from lightyard.functions.outcomes import HTTP_ERROR, OK, command_outcome
 from lightyard.functions.times import HOUR, MICROS_PER_SECOND, seconds, seconds_between
 from lightyard.operators import history
-from lightyard.operators.lookups import lookup
-from lightyard.operators.messages import least_per_key
+from lightyard.operators.lookups import least_per_key, lookup
 from lightyard.operators.series import Series, with_events_within, with_running
 from lightyard.plans.state import CONNECTION, INGRESS
 
@@ -96,7 +95,7 @@ def live_steps(all_steps: DataFrame) -> DataFrame:
         overruled = F.col("turn") < F.col("limit")
         per_key = limits.select(*key, F.col("turn").alias("limit"))
         return (
-            lookup(candidates, per_key, key, "left", spread_by="turn")
+            lookup(candidates, per_key, key, "left", spread_by=F.struct("port_in", "turn"))
             .where(~overruled.eqNullSafe(True))
             .drop("limit")
         )

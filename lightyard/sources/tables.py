@@ -9,12 +9,12 @@ from lightyard.storage import Folder
 
 MAX_BATCH_BYTES = 64 * 2**30
 
-# Tables of documents, which compress so well and take so long to parse that a small file is far
-# more work than the single task its size earns it; each with a column that spreads its rows evenly.
-_DOCUMENT_TABLES = {
-    "telemetry_messages": "message_id",
-    "poll_responses": "response_id",
-    "controller_logs": "line_no",
+# Tables of documents compress so well and take so long to parse that a small file is far more work
+# than the single task its size earns it. Their rows are spread by these columns, or else in turn.
+_SPREAD_BY = {
+    "telemetry_messages": ["message_id"],
+    "controller_logs": ["log_file", "line_no"],
+    "poll_responses": [],
 }
 _SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
 
@@ -23,10 +23,11 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read a table with its declared schema. Turn ``spread`` off if no document will be parsed."""
     table = table_folder(spark, data_dir, name)
-    return _spread(spark.read.schema(TABLES[name]).parquet(table.path), table, name)
+    rows = spark.read.schema(TABLES[name]).parquet(table.path)
+    return _spread(rows, table, name) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +47,6 @@ def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _spread(rows: DataFrame, table: Folder, name: str) -> DataFrame:
     """Hand a small table of documents to all cores. A large one fills them without a shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if name in _DOCUMENT_TABLES and table.size() < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, _DOCUMENT_TABLES[name])
+    if name in _SPREAD_BY and table.size() < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        return rows.repartition(cores, *_SPREAD_BY[name])
     return rows

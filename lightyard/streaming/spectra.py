@@ -10,6 +10,7 @@ from lightyard.functions.numbers import is_finite, slot_of
 from lightyard.functions.times import MINUTE, seconds, time_cell
 from lightyard.models import recent_levels
 from lightyard.operators import messages
+from lightyard.operators.lookups import least_per_key
 from lightyard.session import cached
 from lightyard.sinks.tables import SeenKeys
 from lightyard.streaming.base import Monitor
@@ -84,7 +85,7 @@ class AttenuationWindows(Monitor):
                 .withColumn("window_start", window["start"])
                 .drop("profile")
             )
-            members = messages.least_per_key(
+            members = least_per_key(
                 arrived.unionByName(self.open.read(before=batch_id)),
                 ["device_id", "polled_at", "window_start"],
                 *messages.ARRIVAL_ORDER,
