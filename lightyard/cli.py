@@ -58,7 +58,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except FileExistsError as taken:
+        raise SystemExit(f"{taken} exists and is not replaced. Choose another --out.") from None
 
 
 def _parser() -> argparse.ArgumentParser:

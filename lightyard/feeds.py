@@ -45,6 +45,7 @@ class Feed:
         return [field.column for field in self.fields]
 
 
+# The topic, field and column names that the fleet's producers and history tables use.
 FIBER_SWITCH = Feed(
     kind="ofs",
     topic="OFS_telemetry",

@@ -12,7 +12,7 @@ from lightyard.schemas import UNKNOWN_DEVICE
 _STRICT = {"allowSingleQuotes": "false"}
 # Spark writes non-finite numbers as strings and reads such strings as numbers. Envelopes spell
 # them bare, and a string in a numeric field is a wrongly typed value.
-_QUOTED_NON_FINITE = r'"(NaN|[+-]?Infinity|[+-]INF)"'
+_QUOTED_NON_FINITE = r':\s*+"(NaN|[+-]?Infinity|[+-]INF)"'
 
 
 def json_object(text: Column, struct_type: str) -> Column:
@@ -38,7 +38,7 @@ def read_envelope(value: Column, element_type: str) -> Column:
     """A message value as ``(profile, timestamp)``; null unless it is a UTF-8 JSON object."""
     text = F.try_validate_utf8(value.cast("string"))
     if "double" in element_type:
-        text = bind(text, _without_quoted_numbers)
+        text = _replace_quoted_numbers(text, "null")
 
     # One element that is no object makes Spark give up the whole list. Only such rare messages
     # are parsed a second time, element by element.
@@ -52,16 +52,20 @@ def read_envelope(value: Column, element_type: str) -> Column:
     )
 
 
-def _without_quoted_numbers(text: Column) -> Column:
-    suspect = text.contains('NaN"') | text.contains("I")
-    replaced = F.regexp_replace(text, rf":\s*+{_QUOTED_NON_FINITE}", ":null")
-    return F.when(suspect, replaced).otherwise(text)
+def _replace_quoted_numbers(document: Column, replacement: str) -> Column:
+    def replace(text: Column) -> Column:
+        # Looking for two letters is much quicker than the pattern, and rules out nearly all texts.
+        suspect = text.contains("N") | text.contains("I")
+        replaced = F.regexp_replace(text, _QUOTED_NON_FINITE, f":{replacement}")
+        return F.when(suspect, replaced).otherwise(text)
+
+    return bind(document, replace)
 
 
 def profile_json(profile: Column) -> Column:
     """A profile as JSON text, with nulls spelled out; ``null`` for a null profile."""
-    text = F.to_json(profile, {"ignoreNullFields": "false"})
-    return F.coalesce(F.regexp_replace(text, _QUOTED_NON_FINITE, "$1"), F.lit("null"))
+    text = F.coalesce(F.to_json(profile, {"ignoreNullFields": "false"}), F.lit("null"))
+    return _replace_quoted_numbers(text, "$1")
 
 
 def write_envelope(profile_text: Column, polled_at: Column) -> Column:

@@ -7,14 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lightyard.functions.numbers import floor_divide
-
 MICROS_PER_SECOND = 1_000_000
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _CALENDAR = (-62_135_596_800, 253_402_300_799)
@@ -63,10 +62,10 @@ def from_epoch_seconds(text: Column) -> Column:
 
 
 def time_cell(time: Column, width_seconds: int) -> Column:
-    """The number of the fixed-width slice of time that holds ``time``."""
-    return floor_divide(epoch_micros(time), width_seconds * MICROS_PER_SECOND)
+    """The number of the fixed-width slice of time that holds ``time``, counted from the year 1."""
+    return F.call_function("div", time - F.expr(_YEAR_ONE), seconds(width_seconds))
 
 
 def cell_start(time: Column, width_seconds: int) -> Column:
     """``time`` cut down to a multiple of ``width_seconds``."""
-    return F.expr(_EPOCH) + seconds(width_seconds) * time_cell(time, width_seconds)
+    return F.expr(_YEAR_ONE) + seconds(width_seconds) * time_cell(time, width_seconds)

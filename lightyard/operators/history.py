@@ -41,7 +41,7 @@ def usable_rows(history: DataFrame) -> DataFrame:
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Of each reading that was stored more than once, the row with the lowest id."""
-    key = [name for name in rows.columns if name in (*GATHERED_SNAPSHOT, "pos")]
+    key = [*SNAPSHOT, "pos"]
     values = (F.min_by(name, "id").alias(name) for name in rows.columns if name not in key)
     return rows.groupBy(*key).agg(*values)
 
@@ -61,8 +61,13 @@ def clean_readings(history: DataFrame) -> DataFrame:
     if largest_snapshot > _MAX_SNAPSHOT_ROWS:
         rows = first_copies(rows)
     width = max(STRETCH_SECONDS // (1 + largest_stretch // _MAX_STRETCH_ROWS), 1)
-    stretch = time_cell(F.col("polled_at"), width)
-    return first_copies(rows.withColumn("stretch", stretch).repartition("device_id", "stretch"))
+    return (
+        rows.withColumn("stretch", time_cell(F.col("polled_at"), width))
+        .repartition("device_id", "stretch")
+        .withColumn("previous_pos", F.lag("pos").over(within_snapshot().orderBy("pos", "id")))
+        .where(~F.col("pos").eqNullSafe(F.col("previous_pos")))
+        .drop("previous_pos")
+    )
 
 
 def _probe_group_sizes(rows: DataFrame) -> list[int]:

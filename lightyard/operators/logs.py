@@ -22,6 +22,7 @@ from lightyard.operators.series import (
     with_neighbors,
 )
 
+# The levels of Python's logging module, which the controllers use.
 LEVEL_RANKS = {"DEBUG": 10, "INFO": 20, "WARNING": 30, "ERROR": 40, "CRITICAL": 50}
 # The outputs of a controller, and the lowest level that each takes.
 CONTROLLER_OUTPUTS = {"console": "DEBUG", "file": "INFO"}

@@ -100,6 +100,17 @@ def _id_gaps(rows: DataFrame) -> DataFrame:
     )
 
 
+def rows_per_device(table: DataFrame, feed: Feed) -> DataFrame:
+    """What the consumer has stored for each device, to reconcile a table with the broker."""
+    return table.groupBy(F.lit(feed.table).alias("target_table"), "device_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("id").alias("n_ids"),
+        F.count_distinct("message_id").alias("n_messages"),
+        F.min("polled_at").alias("first_polled_at"),
+        F.max("polled_at").alias("last_polled_at"),
+    )
+
+
 def heavy_devices(table: DataFrame, min_percent: int = 1) -> DataFrame:
     """The devices that hold at least ``min_percent`` of a table's rows.
 

@@ -15,20 +15,34 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Streams build and compile the same large plans for every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The tables shrink more than tenfold in Parquet, so a byte stands for much more work than
+    # Spark assumes.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """Start a session; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("lightyard").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            **settings,
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, tuned for these jobs wherever ``spark-submit`` or the caller is silent."""
+    builder = SparkSession.builder.appName("lightyard").config(map={**_AT_START, **settings})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in _DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from lightyard.functions.times import utc_now
 from lightyard.operators.messages import has_required, split_required
 from lightyard.operators.serial_ids import count_per_partition, serial_id
 from lightyard.session import cached
-from lightyard.sinks.tables import BatchTable
+from lightyard.sinks.tables import BatchTable, in_few_files
 
 IDENTITY = ("message_id", "pos", "device_id", "polled_at")
 IDENTITY_SCHEMA = "message_id bigint, pos int, device_id bigint, polled_at timestamp_ntz"
@@ -59,7 +59,7 @@ class History(ABC):
                     f"which {n_rejected} rows of batch {batch_id} lack"
                 )
             if n_rejected:
-                self.quarantine.append(rejected.hint("rebalance"), f"{self.writer}-{batch_id}")
+                self.quarantine.append(in_few_files(rejected), f"{self.writer}-{batch_id}")
             last_id = self.last_id()
             rows = valid.select(
                 *IDENTITY,

@@ -24,6 +24,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Regroup rows that are spread thinly over many partitions, for writing."""
+    return rows.hint("rebalance")
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -156,5 +161,5 @@ class SeenKeys(_Table):
         touched = keys.agg(F.collect_set("day")).first()[0] if filed else []
         seen = self._read(*(f"{self.folder.path}/day={day}" for day in filed.intersection(touched)))
         # A plain append is enough: what a failed attempt left behind carries this batch's own id.
-        keys.hint("rebalance").write.mode("append").partitionBy("day").parquet(self.folder.path)
+        in_few_files(keys).write.mode("append").partitionBy("day").parquet(self.folder.path)
         return rows.join(seen.where(F.col("batch_id") < batch_id), self._key, "left_anti")

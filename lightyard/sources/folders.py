@@ -21,12 +21,20 @@ NUMBER_IN_FOLDER_NAME = r"([0-9]+)/[^/]*$"
 def read_config_folder(
     spark: SparkSession, path: str, device_pattern: str = NUMBER_IN_FILE_NAME
 ) -> DataFrame:
-    """JSON configs such as ``ofs-17.json`` or ``wss/18.json`` as ``device_id, kind, config``."""
+    """JSON configs such as ``ofs-17.json`` or ``wss/18.json`` as ``device_id, kind, config``.
+
+    Where the path names no kind, a config with a fiber switch's address key is taken for one.
+    """
     kinds = f"{FIBER_SWITCH.kind}|{WAVE_SHAPER.kind}"
-    kind = F.regexp_extract("_metadata.file_path", rf"(?i).*/({kinds})(?:/[^/]*|[^/]*)$", 1)
+    named = F.regexp_extract("_metadata.file_path", rf"(?i).*/({kinds})/?[^/]*$", 1)
+    kind = (
+        F.when(named != "", F.lower(named))
+        .when(F.col("value").contains('"API_URL"'), FIBER_SWITCH.kind)
+        .otherwise(WAVE_SHAPER.kind)
+    )
     return _read_text(spark, path, "*.json", whole=True).select(
         _id_in_path(device_pattern).alias("device_id"),
-        F.lower(kind).alias("kind"),
+        kind.alias("kind"),
         F.col("value").alias("config"),
     )
 

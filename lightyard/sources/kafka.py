@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lightyard.functions.times import from_epoch_micros
 
+MAX_BATCH_RECORDS = 100_000_000
+
 _OFFSET_BITS = 48
 
 
@@ -23,6 +25,7 @@ def stream_kafka(
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(MAX_BATCH_RECORDS),
         **(options or {}),
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())

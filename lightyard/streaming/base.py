@@ -97,8 +97,7 @@ class Monitor(StreamJob):
         return StateTable(self.spark, f"{self.folder}/{name}", schema, initial)
 
     def store(self, batch_id: int, writes: Mapping[BatchWriter, DataFrame]) -> None:
-        """Make a batch's writes at the same time, each in as few files as its size allows."""
+        """Make a batch's writes at the same time."""
         side_by_side(
-            self.spark,
-            *(partial(write, rows.hint("rebalance"), batch_id) for write, rows in writes.items()),
+            self.spark, *(partial(write, rows, batch_id) for write, rows in writes.items())
         )

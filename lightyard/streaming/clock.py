@@ -6,6 +6,8 @@ Jobs that use this clock expect their messages in order of ``appended_at``, give
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ GRACE_SECONDS = MINUTE
 
 
 def broker_clock(rows: DataFrame, time: str = "appended_at") -> Column:
-    """The latest arrival among the rows as a literal; null if there are none."""
-    return moment(rows.agg(F.max(time)).first()[0])
+    """The latest arrival among the rows as a literal. Without rows, no time has passed at all."""
+    return moment(rows.agg(F.max(time)).first()[0] or datetime.min)
 
 
 def horizon(rows: DataFrame, lookback_seconds: int) -> Column:

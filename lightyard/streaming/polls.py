@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lightyard.operators import logs
 from lightyard.session import cached
+from lightyard.sinks.tables import in_few_files
 from lightyard.streaming.base import Monitor
 
 _ALERT_SCHEMA = """log_file string, line_no bigint, device_name string, started_at timestamp_ntz,
@@ -42,8 +43,8 @@ class SlowPollAlerts(Monitor):
             self.store(
                 batch_id,
                 {
-                    self.decided.append: alerts.where("alert_kind <> 'pending'"),
-                    self.pending.replace: alerts.where("alert_kind = 'pending'"),
+                    self.decided.append: in_few_files(alerts.where("alert_kind <> 'pending'")),
+                    self.pending.replace: in_few_files(alerts.where("alert_kind = 'pending'")),
                 },
             )
 

@@ -10,12 +10,14 @@ from lightyard.functions.numbers import is_finite, slot_of
 from lightyard.functions.times import MINUTE, seconds, time_cell
 from lightyard.models import recent_levels
 from lightyard.operators import messages
-from lightyard.operators.lookups import least_per_key
 from lightyard.session import cached
-from lightyard.sinks.tables import SeenKeys
+from lightyard.sinks.tables import SeenKeys, in_few_files
 from lightyard.streaming.base import Monitor
 from lightyard.streaming.clock import MAX_DELAY_SECONDS, delay, horizon, is_timely
 
+_WINDOW_SCHEMA = """device_id bigint, port_number int, window_start timestamp_ntz,
+    n_readings bigint, min_attenuation double, mean_attenuation double, max_attenuation double"""
+
 
 def _spectra(stream: DataFrame) -> DataFrame:
     return messages.snapshot_messages(messages.decode(stream, WAVE_SHAPER))
@@ -53,67 +55,64 @@ class AttenuationWindows(Monitor):
         self.untimely = self.batch_table(
             "untimely", f"{messages.SNAPSHOT_SCHEMA}, profile array<{WAVE_SHAPER.element_type}>"
         )
-        self.open = self.state_table(
-            "open",
-            f"""{messages.SNAPSHOT_SCHEMA}, window_start timestamp_ntz,
-            readings array<struct<port_number: int, attenuation: double>>""",
-        )
-        self.closed = self.batch_table(
-            "closed",
-            """device_id bigint, port_number int, window_start timestamp_ntz, n_readings bigint,
-            min_attenuation double, mean_attenuation double, max_attenuation double""",
-        )
+        self.counted = self.state_table("counted", "device_id bigint, polled_at timestamp_ntz")
+        self.open = self.state_table("open", _WINDOW_SCHEMA)
+        self.closed = self.batch_table("closed", _WINDOW_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _spectra(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        max_delay, timely = seconds(self.max_delay_seconds), is_timely(self.max_delay_seconds)
-        readings = F.transform(
-            _measured(F.col("profile")),
-            lambda r: F.struct(*(r[name].alias(name) for name in ("port_number", "attenuation"))),
-        )
-        window = F.window(
-            "polled_at", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
-        )
+        timely, counted = is_timely(self.max_delay_seconds), self.counted.read(before=batch_id)
         with cached(batch) as spectra:
-            last_closed = horizon(spectra, self.max_delay_seconds + self.window_seconds)
-            # A snapshot that came too early has no readings, but still rules out its repeats.
-            arrived = (
-                spectra.where(delay() <= max_delay)
-                .withColumn("readings", F.when(timely, readings))
-                .withColumn("window_start", window["start"])
-                .drop("profile")
-            )
-            members = least_per_key(
-                arrived.unionByName(self.open.read(before=batch_id)),
-                ["device_id", "polled_at", "window_start"],
-                *messages.ARRIVAL_ORDER,
-            )
-            over = (F.col("window_start") <= last_closed).eqNullSafe(True)
-            self.store(
-                batch_id,
-                {
-                    self.untimely.append: spectra.where(~timely),
-                    self.closed.append: self._summarize(members.where(over)),
-                    self.open.replace: members.where(~over),
-                },
+            complete_until = horizon(spectra, self.max_delay_seconds)
+            # A snapshot that came too early adds nothing, but still rules out its repeats.
+            not_late = spectra.where(delay() <= seconds(self.max_delay_seconds))
+            fresh = messages.first_arrivals(not_late).join(counted, counted.columns, "left_anti")
+            repeatable = (
+                counted.union(not_late.select(*counted.columns))
+                .where(F.col("polled_at") >= complete_until)
+                .distinct()
             )
+            is_over = F.col("window_start") + seconds(self.window_seconds) <= complete_until
+            updated = self._add(fresh.where(timely), self.open.read(before=batch_id))
+            with cached(updated) as windows:
+                self.store(
+                    batch_id,
+                    {
+                        self.untimely.append: in_few_files(spectra.where(~timely)),
+                        self.counted.replace: repeatable,
+                        self.closed.append: in_few_files(windows.where(is_over)),
+                        self.open.replace: in_few_files(windows.where(~is_over)),
+                    },
+                )
 
     def read(self) -> DataFrame:
         """The closed windows, and the open ones as they stand."""
-        return self.closed.read().union(self._summarize(self.open.read()))
+        return self.closed.read().union(self.open.read())
 
-    @staticmethod
-    def _summarize(members: DataFrame) -> DataFrame:
+    def _add(self, spectra: DataFrame, windows: DataFrame) -> DataFrame:
+        """Merge the readings of spectra into windows, each reading as a summary of itself."""
+        window = F.window(
+            "polled_at", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
+        )
+        n = F.col("n_readings")
         return (
-            members.select("device_id", "window_start", F.inline("readings"))
+            spectra.select("device_id", "polled_at", F.inline(_measured(F.col("profile"))))
+            .select(
+                "device_id",
+                "port_number",
+                window["start"].alias("window_start"),
+                F.lit(1).alias("n_readings"),
+                *(F.col("attenuation").alias(f"{of}_attenuation") for of in ("min", "mean", "max")),
+            )
+            .unionByName(windows)
             .groupBy("device_id", "port_number", "window_start")
             .agg(
-                F.count("*").alias("n_readings"),
-                F.min("attenuation").alias("min_attenuation"),
-                F.avg("attenuation").alias("mean_attenuation"),
-                F.max("attenuation").alias("max_attenuation"),
+                F.sum(n).alias("n_readings"),
+                F.min("min_attenuation").alias("min_attenuation"),
+                (F.sum(n * F.col("mean_attenuation")) / F.sum(n)).alias("mean_attenuation"),
+                F.max("max_attenuation").alias("max_attenuation"),
             )
         )
 

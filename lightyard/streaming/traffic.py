@@ -20,6 +20,7 @@ from lightyard.operators import messages
 from lightyard.operators.lookups import lookup_device
 from lightyard.schemas import TABLES, UNKNOWN_DEVICE
 from lightyard.session import cached
+from lightyard.sinks.tables import in_few_files
 from lightyard.streaming.base import Monitor
 from lightyard.streaming.clock import MAX_DELAY_SECONDS, broker_clock, horizon, is_timely
 
@@ -47,7 +48,8 @@ class ResendFilter(Monitor):
                 F.struct(*messages.ARRIVAL_ORDER).alias("first"),
             ).unionByName(self.recent.read(before=batch_id), allowMissingColumns=True)
             # In a cell as wide as the memory only the first new copy can pass, so a flood of
-            # copies shrinks to one row per cell before it is shuffled. A remembered one has none.
+            # copies shrinks to one row per cell before it is shuffled. What is remembered from
+            # earlier batches has a null cell, and so comes first.
             cell = time_cell(F.col("first.appended_at"), self.memory_seconds)
             copy_before = F.lag("last_at").over(Window.partitionBy("digest").orderBy("cell"))
             passing = (
@@ -58,7 +60,7 @@ class ResendFilter(Monitor):
                 .select("digest", "first.message_id")
             )
             remembered = (
-                sightings.where(~(F.col("last_at") < oldest_useful).eqNullSafe(True))
+                sightings.where(F.col("last_at") >= oldest_useful)
                 .groupBy("digest")
                 .agg(F.max("last_at").alias("last_at"))
             )
@@ -167,14 +169,15 @@ class PollRounds(Monitor):
             complete_until = horizon(snapshots, self.max_delay_seconds)
             reach, polled_at = seconds(self.reach_seconds), F.col("polled_at")
             settled = polled_at + reach < complete_until
-            still_needed = snapshots.where(polled_at + reach + reach >= complete_until)
+            rounds = self._unsettled_rounds(snapshots).where(settled)
+            still_needed = snapshots.where(polled_at + reach + reach >= complete_until).withColumn(
+                "settled", F.col("settled") | settled
+            )
             self.store(
                 batch_id,
                 {
-                    self.rounds.append: self._unsettled_rounds(snapshots).where(settled),
-                    self.waiting.replace: still_needed.withColumn(
-                        "settled", F.col("settled") | settled
-                    ),
+                    self.rounds.append: in_few_files(rounds),
+                    self.waiting.replace: in_few_files(still_needed),
                 },
             )
 
@@ -260,7 +263,8 @@ class TopicHealth(Monitor):
         if self.counts.holds(batch_id):
             # The state store only commits a batch whose rows have all been consumed.
             batch.write.format("noop").mode("append").save()
-        self.counts.append(batch, batch_id)
+        # A batch has just one row per window, topic and verdict.
+        self.counts.append(batch.repartition(1), batch_id)
 
     def read(self) -> DataFrame:
         return self.counts.read_latest(self._KEY)

@@ -27,6 +27,11 @@ def fleet():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(params=["fleet", "odd_fleet"])
+def any_fleet(request):
+    return request.getfixturevalue(request.param)
+
+
 def area_under_roc(rows):
     labels, scores = np.array([row for row in rows.collect() if row[0] is not None]).T
     n_positive, n_negative = labels.sum(), (1 - labels).sum()
@@ -34,14 +39,15 @@ def area_under_roc(rows):
     return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
-def test_quantiles_are_close_in_rank(spark, fleet):
+def test_quantiles_are_close_in_rank(spark, any_fleet):
     exact = """SELECT polled_at::DATE, floor(frequency * 2) * 500,
             list(attenuation ORDER BY attenuation)
         FROM wss_profile
         WHERE polled_at IS NOT NULL AND isfinite(attenuation) AND frequency BETWEEN 0 AND 1000
         GROUP BY ALL"""
-    groups = {(day, band): values for day, band, values in run_sql(fleet, exact)[1]}
-    for day, band, n, *estimates in shapers.approx_attenuation_quantiles(spark, fleet).collect():
+    groups = {(day, band): values for day, band, values in run_sql(any_fleet, exact)[1]}
+    result = shapers.approx_attenuation_quantiles(spark, any_fleet)
+    for day, band, n, *estimates in result.collect():
         values = groups.pop((day, band))
         assert n == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -50,20 +56,20 @@ def test_quantiles_are_close_in_rank(spark, fleet):
     assert not groups
 
 
-def test_distinct_connections_are_estimated_from_stored_sketches(spark, fleet, folder):
+def test_distinct_connections_are_estimated_from_stored_sketches(spark, any_fleet, folder):
     listed = """SELECT polled_at::DATE, device_id, port1, port2 FROM ofs_profile
         WHERE polled_at IS NOT NULL AND device_id <> 0"""
-    rows = run_sql(fleet, listed)[1]
+    rows = run_sql(any_fleet, listed)[1]
 
     def about(first, last):
         return pytest.approx(len({row[1:] for row in rows if first <= row[0] <= last}), rel=0.05)
 
-    days = sorted(upkeep.approx_distinct_connections(spark, fleet, folder).collect())
+    days = sorted(upkeep.approx_distinct_connections(spark, any_fleet, folder).collect())
     assert sum(day.n_rows for day in days) == len(rows)
     for day in days:
         assert day.connections_on_day == about(day.poll_date, day.poll_date)
         assert day.connections_so_far == about(date.min, day.poll_date)
-    span = days[2].poll_date, days[4].poll_date
+    span = days[1].poll_date, days[-2].poll_date
     sketches = spark.read.parquet(f"{folder}/connection_sketches")
     assert quality.connections_between(sketches, *span).first().connections == about(*span)
 
@@ -88,6 +94,15 @@ def test_the_fault_classifier_generalizes_to_later_polls(spark, fleet):
     assert area_under_roc(scored.select("faulty", "probability")) >= 0.85
 
 
+@pytest.mark.parametrize(
+    "job", [predictions.spectrum_fault_classifier, predictions.poll_failure_prediction]
+)
+def test_odd_rows_get_a_probability(spark, odd_fleet, job):
+    scored = job(spark, odd_fleet).collect()
+    assert scored
+    assert all(0 <= row.probability <= 1 for row in scored)
+
+
 @pytest.mark.parametrize("training", [[], [0, 0], [1, 1], [0, 1, 0, 1]])
 def test_later_labels_never_reach_the_model(spark, folder, training):
     def probability(later_label):
@@ -122,8 +137,8 @@ def test_poll_features_use_strictly_earlier_polls_only(spark, odd_fleet):
     assert_rows(original, altered)
 
 
-def test_the_forecast_beats_the_last_mean_without_seeing_its_target(spark, fleet):
-    result = predictions.attenuation_forecast(spark, fleet)
+def test_every_slot_with_enough_days_gets_a_finite_forecast(spark, any_fleet):
+    result = predictions.attenuation_forecast(spark, any_fleet)
     means = """
         WITH days AS (
             SELECT device_id, slot, polled_at::DATE AS d, avg(loss) AS mean,
@@ -134,8 +149,12 @@ def test_the_forecast_beats_the_last_mean_without_seeing_its_target(spark, fleet
                arg_max(mean, d) FILTER (d < target) AS last_mean,
                max(mean) FILTER (d = target) AS actual_mean
         FROM days GROUP BY ALL HAVING count(*) FILTER (d < target) >= 3"""
-    assert_matches_sql(result.drop("forecast"), fleet, with_shared(means))
+    assert_matches_sql(result.drop("forecast"), any_fleet, with_shared(means))
+    assert np.isfinite([row.forecast for row in result.collect()]).all()
+
 
+def test_the_forecast_beats_the_last_mean_without_seeing_its_target(spark, fleet):
+    result = predictions.attenuation_forecast(spark, fleet)
     target = result.first().target_date
     levels = forecast.daily_levels(read_table(spark, fleet, "wss_profile"))
     for rows in (result, forecast.forecast(levels, target - timedelta(days=1))):
@@ -165,18 +184,19 @@ def best_spread(points, starts=300):
     return min(spreads)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_clusters_are_nearly_as_tight_as_possible(spark, scale):
-    clustered = predictions.cluster_wave_shapers(spark, data_folder(scale))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", None])
+def test_clusters_are_nearly_as_tight_as_possible(spark, odd_fleet, scale):
+    data = data_folder(scale) if scale else odd_fleet
+    clustered = predictions.cluster_wave_shapers(spark, data)
     features = """SELECT device_id, avg(loss) AS mean_attenuation,
             max(loss) - min(loss) AS attenuation_range,
             count(*) / count(DISTINCT polled_at) AS readings_per_poll,
             count(DISTINCT port_number) AS n_ports
         FROM clean_spectra WHERE loss IS NOT NULL GROUP BY ALL"""
-    assert_matches_sql(clustered.drop("cluster_id"), data_folder(scale), with_shared(features))
+    assert_matches_sql(clustered.drop("cluster_id"), data, with_shared(features))
     rows = np.array(sorted(clustered.collect()))
     points, groups = rows[:, 1:5], rows[:, 5]
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    points = (points - points.mean(axis=0)) / np.maximum(points.std(axis=0), 1e-9)
     assert list(dict.fromkeys(groups)) == [0, 1, 2, 3]
     assert spread_of(points, groups) <= 1.1 * best_spread(points)
 

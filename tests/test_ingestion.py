@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from lightyard.feeds import FEEDS, FIBER_SWITCH, WAVE_SHAPER
 from lightyard.jobs import consumer, producer
 from lightyard.jobs.sql import load_sql, with_shared
+from lightyard.operators.quality import rows_per_device
 from lightyard.sinks.history import ParquetHistory
 from lightyard.sinks.topics import FolderTopics
 from lightyard.sources.replay import Replay
@@ -136,6 +137,10 @@ def test_a_crash_of_either_stream_is_reported_and_doubles_nothing(spark, folder,
     for target, first in zip(targets, (0, 10)):
         assert_rows(target.read().select("message_id"), [(first + n,) for n in range(4)])
         assert_rows(target.read().select("id"), [(n,) for n in range(1, 5)])
+        assert_rows(
+            rows_per_device(target.read(), target.feed).drop("device_id"),
+            [(target.feed.table, 4, 4, 4, at(0), at(3))],
+        )
 
 
 def test_a_refused_batch_is_dead_lettered_or_stops_the_stream(spark, folder):

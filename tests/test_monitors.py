@@ -73,7 +73,7 @@ def test_dropped_copies_prolong_the_memory_and_old_messages_are_forgotten(spark,
     hours = [0, 6, 12, 18.001]
     copies = [[switch_message(n, 1, 0, [], appended=h * 3600)] for n, h in enumerate(hours)]
     copies[0].append(switch_message(9, 3, 0, []))
-    monitor = feed(traffic.ResendFilter(spark, folder), *copies)
+    monitor = feed(traffic.ResendFilter(spark, folder), copies[0], [], *copies[1:])
     assert_rows(monitor.read(), [*copies[0], *copies[3]])
     assert monitor.recent.read().count() == 1
 
@@ -114,6 +114,20 @@ def test_late_spectra_are_set_aside_and_closed_windows_forgotten(spark, odd_flee
     assert monitor.open.read().isEmpty()
 
 
+def test_windows_count_only_the_first_arrival_of_a_snapshot(spark, folder):
+    def spectrum(message_id, polled, appended):
+        return shaper_message(message_id, 2, polled, [(193.1, message_id, 0.0, 1)], appended)
+
+    too_early = spectrum(1, 100, -501)
+    monitor = feed(
+        spectra.AttenuationWindows(spark, folder),
+        [too_early, spectrum(2, 60, 60)],
+        [],
+        [spectrum(3, 100, 100), spectrum(4, 60, 660), spectrum(8, 359, 959)],
+    )
+    assert_rows(monitor.read(), [(2, 1, at(start), 2, 2.0, 5.0, 8.0) for start in (-240, 60)])
+
+
 def test_live_anomalies_flag_a_fault_and_learn_a_retune(spark, folder):
     stored = [(n, 2, at(-9000 + n), 0, 193.1, 5.0, 0.0, 1, 0, at(0)) for n in range(1, 4)]
     levels = [5.1, 9.0, 5.0, 5.0, 5.0, 8.0, 8.0, 8.0, float("nan")]

@@ -29,15 +29,15 @@ def test_config_files_load_without_their_credentials(spark, tmp_path):
     login = {"USERNAME": "made-up-user", "PASSWORD": "made-up-password"}
     headers = {"Content-Type": "application/xml", "Authorization": "made-up-token"}
     switch = {"device": "väst", "API_URL": URL, "HEADERS": headers, **login}
-    put(tmp_path / "in/ofs-1.json", json.dumps(switch, indent=2))
+    put(tmp_path / "in/hall-b/device-1.json", json.dumps(switch, indent=2))
     put(tmp_path / "in/wss/2.json", '{\n"ip": "192.0.2.1",\n"url": "http://{{ip}}/{{ip}}"\n}')
-    put(tmp_path / "in/wss/3.json", '{"device": "cut off"')
+    put(tmp_path / "in/OFS-3.json", '{"device": "cut off"')
     assert_rows(
         producer.load_device_configs(spark, "", f"{tmp_path}/out", f"{tmp_path}/in"),
         [
             (1, "ofs", "väst", None, "application/xml", URL, "ok"),
             (2, "wss", None, None, None, "http://192.0.2.1/192.0.2.1", "no_name"),
-            (3, "wss", None, None, None, None, "unreadable"),
+            (3, "ofs", None, None, None, None, "unreadable"),
         ],
     )
 
