@@ -1,11 +1,10 @@
-"""What the fibers alone allow: islands of devices, and routes of least loss."""
+"""The cabling by itself: its current links, their defects, and the islands that they form."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightyard.feeds import FIBER_SWITCH
 from lightyard.functions.numbers import is_finite
 from lightyard.operators.lookups import lookup
 from lightyard.session import pin, pin_and_count
@@ -110,50 +109,3 @@ def _lowest_hash_nearby(edges: DataFrame, salt: int) -> DataFrame:
         of_peer = labels.toDF("peer", "label")
         labels = choose(lookup(edges, of_peer, ["peer"], "left", spread_by="device_id"))
     return labels
-
-
-def core_switches(devices: DataFrame) -> DataFrame:
-    """The fiber switches with the most ports."""
-    switches = devices.where(F.col("kind") == FIBER_SWITCH.kind)
-    most = switches.agg(F.max("port_count")).scalar()
-    return switches.where(F.col("port_count") == most).select("device_id")
-
-
-def least_loss_routes(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least loss from any source to each reachable device, and the fewest links that give it.
-
-    This is Bellman-Ford in whole hundredths of a dB, so that ties are exact. Only devices whose
-    route just improved pass it on, and the work ends when none does.
-    """
-    centi_db = (F.col("loss_db").try_cast("decimal(15,2)") * 100).cast("bigint")
-    fibers = pin(
-        links.where(is_finite(F.col("loss_db")) & (F.col("loss_db") >= 0) & centi_db.isNotNull())
-        .groupBy("from_device", "to_device")
-        .agg(F.min(centi_db).alias("loss"))
-    )
-    routes = sources.selectExpr(
-        "device_id", "0L AS loss_centi_db", "0 AS n_links", "true AS is_new"
-    )
-    n_improved = 1
-    while n_improved:
-        for _ in range(_STEPS_PER_PASS):
-            routes = _extend_routes(routes, fibers)
-        routes, n_improved = pin_and_count(routes, F.col("is_new"))
-    return routes.drop("is_new")
-
-
-def _extend_routes(routes: DataFrame, fibers: DataFrame) -> DataFrame:
-    """Keep each device's best of its known route and the offers; on a tie, the known one."""
-    return (
-        routes.join(fibers, F.expr("device_id = from_device AND is_new"), "left")
-        .selectExpr(
-            """stack(2,
-                device_id, loss_centi_db, n_links, false,
-                to_device, loss_centi_db + loss, n_links + 1, true
-            ) AS (device_id, loss_centi_db, n_links, is_new)"""
-        )
-        .where(F.col("device_id").isNotNull())
-        .groupBy("device_id")
-        .agg(F.min(F.struct("loss_centi_db", "n_links", "is_new")).alias("best"))
-        .select("device_id", "best.*")
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lightyard.fabric import cabling, light_paths
+from lightyard.fabric import cabling, light_paths, routes
 from lightyard.sources.tables import read_table
 
 
@@ -44,5 +44,5 @@ def fabric_islands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def least_loss_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest fiber loss from the core switches to every device that they can reach."""
-    core = cabling.core_switches(read_table(spark, data_dir, "devices"))
-    return cabling.least_loss_routes(_links(spark, data_dir), core)
+    core = routes.core_switches(read_table(spark, data_dir, "devices"))
+    return routes.least_loss_routes(_links(spark, data_dir), core)

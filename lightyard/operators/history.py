@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lightyard.feeds import Feed
@@ -20,10 +20,11 @@ PLAUSIBLE_THZ = (0, 1000)
 
 # A snapshot with more rows than this has been stored over and over.
 _MAX_SNAPSHOT_ROWS = 20_000
-# Stretches are made narrow enough that the busiest has about this many rows at most.
+# A busy device's stretches are made narrow enough to have about this many rows at most.
 _MAX_STRETCH_ROWS = 200_000
 # The share of rows that is enough to tell either. It steers the plan only, never the result.
 _PROBE_SHARE = 0.01
+_MAX_BUSY_DEVICES = 100
 
 
 def is_identified() -> Column:
@@ -52,17 +53,26 @@ def clean_readings(history: DataFrame) -> DataFrame:
     That one shuffle serves both to drop repeats and for all later work on a snapshot or on
     consecutive ones. A cleaned snapshot has no more rows than a message has elements.
 
-    A quick probe of the table keeps tasks small. The busier the busiest device, the narrower the
-    stretches; and if a snapshot was stored a great many times, repeats are dropped where they lie
-    before the rows are gathered.
+    A quick probe of the table keeps tasks small. The busier a device, the narrower its stretches;
+    and if a snapshot was stored a great many times, repeats are dropped where they lie before the
+    rows are gathered.
     """
     rows = usable_rows(history)
-    largest_snapshot, largest_stretch = _probe_group_sizes(rows)
-    if largest_snapshot > _MAX_SNAPSHOT_ROWS:
+    busy = _busiest_devices(rows)
+    others_busy_too = len(busy) == _MAX_BUSY_DEVICES
+    if others_busy_too or any(device.snapshot_rows > _MAX_SNAPSHOT_ROWS for device in busy):
         rows = first_copies(rows)
-    width = max(STRETCH_SECONDS // (1 + largest_stretch // _MAX_STRETCH_ROWS), 1)
+
+    def stretch_for(n_rows: float) -> Column:
+        width = STRETCH_SECONDS // (1 + int(n_rows) // _MAX_STRETCH_ROWS)
+        return time_cell(F.col("polled_at"), max(width, 1))
+
+    stretch = F.coalesce(
+        *(F.when(F.col("device_id") == d.device_id, stretch_for(d.stretch_rows)) for d in busy),
+        stretch_for(busy[-1].stretch_rows if others_busy_too else 0),
+    )
     return (
-        rows.withColumn("stretch", time_cell(F.col("polled_at"), width))
+        rows.withColumn("stretch", stretch)
         .repartition("device_id", "stretch")
         .withColumn("previous_pos", F.lag("pos").over(within_snapshot().orderBy("pos", "id")))
         .where(~F.col("pos").eqNullSafe(F.col("previous_pos")))
@@ -70,20 +80,25 @@ def clean_readings(history: DataFrame) -> DataFrame:
     )
 
 
-def _probe_group_sizes(rows: DataFrame) -> list[int]:
-    """Estimates of the most rows that one device has in a snapshot and in a full-width stretch."""
-    time = F.col("polled_at")
+def _busiest_devices(rows: DataFrame) -> list[Row]:
+    """Estimates of the most rows that busy devices have in a snapshot and in a full stretch."""
+    time, n_rows = F.col("polled_at"), F.col("count") / _PROBE_SHARE
     groups = F.posexplode(F.array(epoch_micros(time), time_cell(time, STRETCH_SECONDS)))
-    largest = (
+    return (
         rows.select(*SNAPSHOT)
         .sample(_PROBE_SHARE, seed=0)
         .select("device_id", groups.alias("grain", "group"))
         .groupBy("device_id", "grain", "group")
         .count()
-        .agg(*(F.max(F.when(F.col("grain") == grain, F.col("count"))) for grain in (0, 1)))
-        .first()
+        .where(n_rows > _MAX_SNAPSHOT_ROWS)
+        .groupBy("device_id")
+        .agg(
+            F.max(F.when(F.col("grain") == 0, n_rows).otherwise(0)).alias("snapshot_rows"),
+            F.max(n_rows).alias("stretch_rows"),
+        )
+        .orderBy(F.desc("stretch_rows"))
+        .take(_MAX_BUSY_DEVICES)
     )
-    return [round((count or 0) / _PROBE_SHARE) for count in largest]
 
 
 def measured_readings(wss_profile: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from lightyard.jobs import fabric
 from lightyard.jobs.sql import load_sql
 from tests.odd_fleet import write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +40,14 @@ def long_haul(tmp_path_factory):
 )
 def test_long_chains_and_rings(spark, long_haul, job):
     assert_matches_sql(job(spark, long_haul), long_haul, load_sql(job.__name__))
+
+
+def test_a_long_two_way_ring_is_taken_in_the_cheaper_direction(spark, folder):
+    size = 600
+    onward = [(n, n, 1, (n + 1) % size, 1, 0.01) for n in range(size)]
+    back = [(size + n, (n + 1) % size, 2, n, 2, 0.02) for n in range(size)]
+    write_tables(folder, devices=[(0, "ofs", None, None, 8, None)], fiber_links=onward + back)
+    assert_rows(
+        fabric.least_loss_routes(spark, folder),
+        [(n, *min((n, n), (2 * (size - n), size - n))) for n in range(size)],
+    )
