@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lightyard.functions.numbers import is_finite
+from lightyard.operators.graphs import component_labels
 from lightyard.operators.lookups import lookup
-from lightyard.session import pin, pin_and_count
-
-_STEPS_PER_PASS = 4
+from lightyard.session import pin
 
 
 def current_links(fiber_links: DataFrame) -> DataFrame:
@@ -46,11 +45,12 @@ def defects(links: DataFrame, devices: DataFrame) -> DataFrame:
 def islands(links: DataFrame, devices: DataFrame) -> DataFrame:
     """Each device's connected component, named by its lowest device id."""
     ends = links.selectExpr("stack(2, from_device, 1, to_device, 0) AS (device_id, n_links)")
+    labels = component_labels(links.select("from_device", "to_device")).toDF("device_id", "label")
     members = pin(
         ends.union(devices.select("device_id", F.lit(0)))
         .groupBy("device_id")
         .agg(F.sum("n_links").alias("n_links"))
-        .join(_component_labels(links), "device_id", "left")
+        .join(labels, "device_id", "left")
         .withColumn("label", F.coalesce("label", "device_id"))
     )
     totals = members.groupBy("label").agg(
@@ -60,52 +60,3 @@ def islands(links: DataFrame, devices: DataFrame) -> DataFrame:
     )
     labeled = members.select("device_id", "label")
     return lookup(labeled, totals, ["label"], "left", spread_by="device_id").drop("label")
-
-
-def _component_labels(links: DataFrame) -> DataFrame:
-    """A ``label`` that the linked devices of a component share, by randomized contraction.
-
-    In each pass the nodes draw fresh hashes, and each merges into a nearby one with a low hash.
-    The graph is expected to shrink by a fixed share, so the number of passes is logarithmic even
-    for a long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    edges, remaining = pin_and_count(
-        links.where("from_device <> to_device")
-        .selectExpr("stack(2, from_device, to_device, to_device, from_device) AS (device_id, peer)")
-        .distinct()
-    )
-    merges: list[DataFrame] = []
-    while remaining:
-        merge = pin(_lowest_hash_nearby(edges, salt=len(merges)))
-        merges.append(merge)
-        edges, remaining = pin_and_count(
-            edges.join(merge, "device_id")
-            .join(merge.toDF("peer", "peer_label"), "peer")
-            .where("label <> peer_label")
-            .selectExpr("label AS device_id", "peer_label AS peer")
-            .distinct()
-        )
-
-    labels = edges.toDF("device_id", "label")
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("label", "final"), "label", "left").select(
-            "device_id", F.coalesce("final", "label").alias("label")
-        )
-    return labels
-
-
-def _lowest_hash_nearby(edges: DataFrame, salt: int) -> DataFrame:
-    """Label each node with the one that has the lowest hash within a few links of it."""
-
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(salt))
-
-    def choose(offers: DataFrame) -> DataFrame:
-        best = F.when(F.min(rank("label")) < rank("device_id"), F.min_by("label", rank("label")))
-        return offers.groupBy("device_id").agg(best.otherwise(F.col("device_id")).alias("label"))
-
-    labels = choose(edges.withColumnRenamed("peer", "label"))
-    for _ in range(_STEPS_PER_PASS - 1):
-        of_peer = labels.toDF("peer", "label")
-        labels = choose(lookup(edges, of_peer, ["peer"], "left", spread_by="device_id"))
-    return labels

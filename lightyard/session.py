@@ -13,7 +13,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lightyard.storage import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -62,13 +65,13 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark).rstrip('/')}/lightyard/{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the planner
     the true size of the rows, whereas estimates grow without bound over repeated self-joins.
     """
-    path = work_folder(rows.sparkSession)
+    path = work_folder(rows.sparkSession, path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -80,6 +83,50 @@ def pin_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[Dat
     return pin(rows.observe(seen, counted.alias("n"))), seen.get["n"]
 
 
+class Scratch:
+    """The intermediate tables of a job of many steps, which go when the ``with`` block ends.
+
+    Inside the block, Spark also frees each step's shuffle files as soon as the step is over. A
+    result that is to outlive the block must be stored with the plain :func:`pin`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        self._freed_before = self.spark.conf.get(_FREE_SHUFFLES_SETTING)
+        self.spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.spark.conf.set(_FREE_SHUFFLES_SETTING, self._freed_before)
+        self.release(*self._folders)
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(self.spark, f"{shared_folder(self.spark).rstrip('/')}/lightyard/")
+        try:
+            pinned = pin(rows, folder.path)
+        except BaseException:
+            folder.discard()
+            raise
+        self._folders[pinned] = folder
+        return pinned
+
+    def pin_and_count(
+        self, rows: DataFrame, condition: Column | None = None
+    ) -> tuple[DataFrame, int]:
+        """Pin ``rows`` and, in the same pass, count those that meet ``condition``."""
+        seen = Observation()
+        counted = F.count("*") if condition is None else F.count_if(condition)
+        return self.pin(rows.observe(seen, counted.alias("n"))), seen.get["n"]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that were pinned here and that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block."""

@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -75,17 +79,23 @@ class Folder:
             raise
 
 
-class Draft(Folder):
-    """A new folder with a unique hidden name. Only folders made this way are ever removed."""
+class OwnFolder(Folder):
+    """A new folder with a unique name. Only folders made this way are ever removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        self._files.delete(self._location, True)
+
+
+class Draft(OwnFolder):
+    """A hidden folder beside ``target`` that takes its name when it is published."""
 
     def __init__(self, target: Folder):
-        parent = target._files.makeQualified(target._location).getParent().toString()
-        super().__init__(target.spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+        super().__init__(target.spark, f"{target.uri().rpartition('/')[0]}/_draft-")
         self._target = target
 
     def publish(self) -> None:
         self.move_to(self._target)
         self.path, self._location = self._target.path, self._target._location
-
-    def discard(self) -> None:
-        self._files.delete(self._location, True)
