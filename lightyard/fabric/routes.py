@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from lightyard.feeds import FIBER_SWITCH
 from lightyard.functions.numbers import is_finite
-from lightyard.session import pin, pin_and_count
+from lightyard.operators.lookups import least_per_key
+from lightyard.session import Scratch, pin
 
+_COST = ("loss_centi_db", "n_links")
+_PASSES_PER_MERGE = 16
 _STEPS_PER_PASS = 4
 # Shortcuts cost passes of their own, so they are only made once routes prove to be long.
 _PASSES_WITHOUT_SHORTCUTS = 8
@@ -27,29 +30,52 @@ def core_switches(devices: DataFrame) -> DataFrame:
 def least_loss_routes(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The least loss from any source to each reachable device, and the fewest links that give it.
 
-    This is Bellman-Ford in whole hundredths of a dB, so that ties are exact. Only devices whose
-    route just improved pass it on, and the work ends when none does.
+    This is Bellman-Ford in whole hundredths of a dB, so that ties are exact; a loss that does not
+    fit 64 bits then is an error. Only devices whose route just improved pass it on, only their
+    routes are written, and the work ends when there are none.
     """
-    centi_db = (F.col("loss_db").try_cast("decimal(15,2)") * 100).cast("bigint")
-    fibers = pin(
-        links.where(is_finite(F.col("loss_db")) & (F.col("loss_db") >= 0) & centi_db.isNotNull())
-        .where("from_device <> to_device")
-        .groupBy("from_device", "to_device")
-        .agg(F.min(centi_db).alias("loss"), F.lit(1).alias("length"))
+    loss = F.col("loss_db")
+    centi_db = F.coalesce(
+        (loss.try_cast("decimal(20,2)") * 100).try_cast("bigint"),
+        F.raise_error(F.format_string("A loss of %s dB is too large to add up.", loss)),
     )
-    shortcuts = _shortcuts(fibers)
-    routes = sources.selectExpr(
-        "device_id", "0L AS loss_centi_db", "0 AS n_links", "true AS is_new"
+    with Scratch(links.sparkSession) as scratch:
+        fibers = scratch.pin(
+            links.where(is_finite(loss) & (loss >= 0))
+            .where("from_device <> to_device")
+            .groupBy("from_device", "to_device")
+            .agg(F.min(centi_db).alias("loss"), F.lit(1).alias("length"))
+        )
+        shortcuts = _shortcuts(scratch, fibers)
+        improved = scratch.pin(
+            sources.selectExpr("device_id", "0L AS loss_centi_db", "0 AS n_links", "true AS is_new")
+        )
+        known = improved
+        for n_passes in count(1):
+            offers = improved.where("is_new")
+            for _ in range(_STEPS_PER_PASS):
+                offers = _extend_routes(offers, fibers)
+            offers = scratch.pin(offers)
+            improved, n_open = scratch.pin_and_count(_better(offers, known), F.col("is_new"))
+            scratch.release(offers)
+            known = known.union(improved)
+            if not n_open:
+                return pin(least_per_key(known.drop("is_new"), ["device_id"], *_COST))
+            if n_passes % _PASSES_PER_MERGE == 0:
+                known = scratch.pin(least_per_key(known, ["device_id"], *_COST))
+            if n_passes >= _PASSES_WITHOUT_SHORTCUTS and (spans := next(shortcuts, None)) is not None:
+                fibers = fibers.union(spans)
+
+
+def _better(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The offers that beat all known routes to their device. Other known routes are only scanned."""
+    best = (
+        known.join(offers, "device_id", "semi")
+        .groupBy("device_id")
+        .agg(F.min(F.struct(*_COST)).alias("best"))
     )
-    for n_passes in count(1):
-        for _ in range(_STEPS_PER_PASS):
-            routes = _extend_routes(routes, fibers)
-        routes, n_improved = pin_and_count(routes, F.col("is_new"))
-        if not n_improved:
-            break
-        if n_passes >= _PASSES_WITHOUT_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
-            fibers = pin(fibers.union(longer).hint("rebalance"))
-    return routes.drop("is_new")
+    beats = F.col("best").isNull() | (F.struct(*_COST) < F.col("best"))
+    return offers.join(best, "device_id", "left").where(beats).drop("best")
 
 
 def _extend_routes(routes: DataFrame, fibers: DataFrame) -> DataFrame:
@@ -69,21 +95,21 @@ def _extend_routes(routes: DataFrame, fibers: DataFrame) -> DataFrame:
     )
 
 
-def _shortcuts(fibers: DataFrame) -> Iterator[DataFrame]:
+def _shortcuts(scratch: Scratch, fibers: DataFrame) -> Iterator[DataFrame]:
     """Spans of 2, 4, 8... fibers through relays, devices with no more than two neighbors.
 
     Each is a real route, so it changes no result, but a long line of relays is then crossed in
     about log n steps. A span can go on in one way only, so their number never grows.
     """
     both_ways = "stack(2, from_device, to_device, to_device, from_device) AS (joint, peer)"
-    relays, n_relays = pin_and_count(
+    relays, n_relays = scratch.pin_and_count(
         fibers.selectExpr(both_ways).distinct().groupBy("joint").count().where("count <= 2")
     )
     spans = fibers.selectExpr("*", "to_device AS second", "from_device AS next_to_last")
     goes_on = F.expr("to_device = joint AND far.second <> next_to_last")
     for _ in range(n_relays.bit_length()):
         onward = spans.selectExpr("from_device AS joint", "struct(*) AS far").join(relays, "joint")
-        spans, n_spans = pin_and_count(
+        spans, n_spans = scratch.pin_and_count(
             spans.join(onward, goes_on).selectExpr(
                 "from_device",
                 "far.to_device",

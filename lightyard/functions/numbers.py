@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def saturated(size: Column) -> Column:
+    """A non-negative measure as a finite number: 0 if null, the largest double if it overflowed."""
+    return F.least(F.zeroifnull(size), F.lit(sys.float_info.max))
+
+
 def zero_below(value: Column, noise: float) -> Column:
     """Zero for values so small that they can only be rounding noise."""
     return F.when(F.abs(value) < noise, 0.0).otherwise(value)

@@ -21,7 +21,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "poll_responses", spread=False)
+    return read_table(spark, data_dir, "poll_responses")
 
 
 def controller_logs_to_table(

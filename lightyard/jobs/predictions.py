@@ -24,7 +24,7 @@ def spectrum_anomaly_scores(
 
     Operators' verdicts are attached afterward, only to judge the scores by.
     """
-    inputs = baselines.model_inputs(read_table(spark, data_dir, "wss_profile"))
+    inputs = pin(baselines.model_inputs(read_table(spark, data_dir, "wss_profile")))
     normal = write_table(baselines.fit(inputs), f"{work_folder(spark, out_dir)}/baselines")
     verdicts = baselines.verdicts(read_table(spark, data_dir, "spectrum_labels"))
     return (
@@ -40,7 +40,7 @@ def spectrum_fault_classifier(
     """Learn faults from operators' verdicts, and score the labeled spectra of the last two days."""
     folder = work_folder(spark, out_dir)
     labels = read_table(spark, data_dir, "spectrum_labels")
-    inputs = baselines.model_inputs(read_table(spark, data_dir, "wss_profile"))
+    inputs = pin(baselines.model_inputs(read_table(spark, data_dir, "wss_profile")))
     normal = write_table(baselines.fit(inputs), f"{folder}/baselines")
     return classifiers.predict_after(
         pin(classifiers.fault_examples(inputs, normal, labels)),
@@ -54,7 +54,7 @@ def poll_failure_prediction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The chance that each poll of the last day fails, from its device's record up to then."""
-    responses = read_table(spark, data_dir, "poll_responses", spread=False)
+    responses = read_table(spark, data_dir, "poll_responses")
     return classifiers.predict_after(
         pin(classifiers.poll_examples(responses)),
         "failed",

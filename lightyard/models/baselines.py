@@ -5,62 +5,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightyard.functions.numbers import is_finite, slot_of
+from lightyard.functions.numbers import finite, saturated, slot_of
 from lightyard.operators import history
 from lightyard.operators.history import SNAPSHOT
 
-CENTI = 100
 FEATURES = ["score", "peak_db", "rms_db", "swing_db"]
 
-_LIMIT_DB = 100.0
+_STEPS_PER_DB = 128
 # Added to a slot's own spread, so that a slot that has been very steady is not judged too harshly.
 _NOISE_DB = 0.5
 
 
-def centi_db(attenuation: Column) -> Column:
-    """Finite attenuation in whole hundredths of a dB, held within what hardware can show.
+def rounded_db(attenuation: Column) -> Column:
+    """Finite attenuation of any size, to the nearest 128th of a dB.
 
-    Sums of such values do not depend on row order. And as there are few of them, an exact median
-    is a small histogram that tasks can merge, however many readings a slot has.
+    Sums of such values do not depend on row order. And as hardware shows few of them, an exact
+    median is a small histogram that tasks can merge, however many readings a slot has.
     """
-    held = F.least(F.greatest(attenuation, F.lit(-_LIMIT_DB)), F.lit(_LIMIT_DB))
-    return F.when(is_finite(attenuation), F.floor(held * CENTI + 0.5))
+    rounded = finite(F.rint(attenuation * _STEPS_PER_DB)) / _STEPS_PER_DB
+    return F.coalesce(rounded, finite(attenuation))
 
 
 def model_inputs(wss_profile: DataFrame) -> DataFrame:
-    """All clean readings as ``slot`` and ``centi_db``, which is null where not measured."""
+    """All clean readings as ``slot`` and ``db``, which is null where not measured."""
     return history.clean_readings(wss_profile).select(
         *SNAPSHOT,
         slot_of(F.col("frequency")).alias("slot"),
-        centi_db(F.col("attenuation")).alias("centi_db"),
+        rounded_db(F.col("attenuation")).alias("db"),
     )
 
 
 def fit(inputs: DataFrame) -> DataFrame:
     """The median and interquartile range of each device's slots. Rare faults move neither."""
-    quartiles = F.percentile("centi_db", [0.25, 0.5, 0.75])
+    quartiles = F.percentile("db", [0.25, 0.5, 0.75])
     return inputs.groupBy("device_id", "slot").agg(
-        (quartiles[1] / CENTI).alias("level_db"),
-        ((quartiles[2] - quartiles[0]) / CENTI).alias("spread_db"),
+        quartiles[1].alias("level_db"), saturated(quartiles[2] - quartiles[0]).alias("spread_db")
     )
 
 
 def deviations(inputs: DataFrame, baselines: DataFrame) -> DataFrame:
-    """The :data:`FEATURES` of each snapshot; all are 0 if it has nothing to compare.
+    """The :data:`FEATURES` of each snapshot: always finite, and 0 if it has nothing to compare.
 
     ``score`` is the largest deviation of any slot, in units of that slot's usual spread.
     """
-    residual = F.col("centi_db") - F.floor(F.col("level_db") * CENTI + 0.5)
+    residual = F.col("db") - F.col("level_db")
+    features = {
+        "score": F.max(F.abs(residual) / (F.col("spread_db") + _NOISE_DB)),
+        "peak_db": F.max(F.abs(residual)),
+        "rms_db": F.sqrt(F.avg(residual * residual)),
+        "swing_db": F.max(residual) - F.min(residual),
+    }
     return (
         inputs.join(baselines, ["device_id", "slot"], "left")
         .groupBy(*SNAPSHOT)
-        .agg(
-            F.max(F.abs(residual) / CENTI / (F.col("spread_db") + _NOISE_DB)).alias("score"),
-            (F.max(F.abs(residual)) / CENTI).alias("peak_db"),
-            (F.sqrt(F.avg(residual * residual)) / CENTI).alias("rms_db"),
-            ((F.max(residual) - F.min(residual)) / CENTI).alias("swing_db"),
-        )
-        .fillna(0.0, FEATURES)
+        .agg(*(saturated(features[name]).alias(name) for name in FEATURES))
     )
 
 

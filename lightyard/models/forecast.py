@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightyard.models.baselines import CENTI, centi_db
+from lightyard.functions.numbers import finite
+from lightyard.models.baselines import rounded_db
 from lightyard.operators import history
 
 MIN_DAYS = 3
@@ -28,7 +29,7 @@ def daily_levels(wss_profile: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n"),
             F.avg("attenuation").alias("mean"),
-            (F.median(centi_db(F.col("attenuation"))) / CENTI).alias("median"),
+            F.median(rounded_db(F.col("attenuation"))).alias("median"),
         )
     )
 
@@ -52,13 +53,14 @@ def forecast(levels: DataFrame, target: date | None) -> DataFrame:
     slope = (mean(x * y) - mean(x) * mean(y)) / (
         mean(x * x) - mean(x) * mean(x) + _SLOPE_PENALTY / F.sum(weight)
     )
+    last_median = F.max_by(y, F.when(past, day))
     return (
         levels.groupBy("device_id", "slot")
         .agg(
             target_date.alias("target_date"),
             F.max_by("mean", F.when(past, day)).alias("last_mean"),
             F.max(F.when(day == 0, F.col("mean"))).alias("actual_mean"),
-            (mean(y) - slope * mean(x)).alias("forecast"),
+            F.coalesce(finite(mean(y) - slope * mean(x)), last_median).alias("forecast"),
             F.count_if(past).alias("n_days"),
         )
         .where(F.col("n_days") >= MIN_DAYS)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from lightyard.functions.arrays import bind
 from lightyard.functions.times import MINUTE, time_cell
-from lightyard.models.baselines import CENTI, centi_db
+from lightyard.models.baselines import rounded_db
 from lightyard.operators import history
 
 PERIOD_SECONDS = 10 * MINUTE
 PERIODS_REMEMBERED = 3
 SCHEMA = """device_id bigint, slot int, period bigint,
-    n bigint, total bigint, low bigint, high bigint"""
+    n bigint, total double, low double, high double"""
 
 _KEY = ["device_id", "slot", "period"]
 
@@ -55,12 +55,12 @@ def with_deviation(readings: DataFrame, model: DataFrame) -> DataFrame:
         lambda levels: F.get(levels, F.shiftright(F.size(levels) - 1, 1)),
     )
     expected = model.select(*_KEY, median.alias("expected"))
-    deviation = (centi_db(F.col("attenuation")) - F.col("expected")) / CENTI
+    deviation = rounded_db(F.col("attenuation")) - F.col("expected")
     return readings.join(expected, _KEY, "left").withColumn("deviation", deviation)
 
 
 def _summaries(readings: DataFrame) -> DataFrame:
-    value = centi_db(F.col("attenuation"))
+    value = rounded_db(F.col("attenuation"))
     return readings.where(F.col("slot").isNotNull() & value.isNotNull()).select(
         *_KEY, F.lit(1).alias("n"), value.alias("total"), value.alias("low"), value.alias("high")
     )

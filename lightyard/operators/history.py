@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lightyard.feeds import Feed
 from lightyard.functions.arrays import differences, entry, last_per_key
 from lightyard.functions.numbers import is_finite, slot_of
-from lightyard.functions.times import epoch_micros, time_cell
+from lightyard.functions.times import MINUTE, epoch_micros, time_cell
 from lightyard.operators.lookups import least_per_key
-from lightyard.operators.series import STRETCH_SECONDS, Series, with_neighbors
+from lightyard.operators.series import Series, with_neighbors
 from lightyard.schemas import UNKNOWN_DEVICE
 
 SNAPSHOT = ("device_id", "polled_at")
@@ -18,14 +18,6 @@ SNAPSHOT = ("device_id", "polled_at")
 GATHERED_SNAPSHOT = ("device_id", "stretch", "polled_at")
 PLAUSIBLE_THZ = (0, 1000)
 
-# A snapshot with more rows than this has been stored over and over.
-_MAX_SNAPSHOT_ROWS = 20_000
-# A busy device's stretches are made narrow enough to have about this many rows at most.
-_MAX_STRETCH_ROWS = 200_000
-# The share of rows that is enough to tell either. It steers the plan only, never the result.
-_PROBE_SHARE = 0.01
-_MAX_BUSY_DEVICES = 100
-
 
 def is_identified() -> Column:
     """Whether a row can be told to belong to one poll of one device."""
@@ -47,32 +39,17 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*key).agg(*values)
 
 
-def clean_readings(history: DataFrame) -> DataFrame:
+def clean_readings(history: DataFrame, stretch_seconds: int = MINUTE) -> DataFrame:
     """The first copies of the usable rows, partitioned by device and ``stretch`` of poll time.
 
     That one shuffle serves both to drop repeats and for all later work on a snapshot or on
-    consecutive ones. A cleaned snapshot has no more rows than a message has elements.
-
-    A quick probe of the table keeps tasks small. The busier a device, the narrower its stretches;
-    and if a snapshot was stored a great many times, repeats are dropped where they lie before the
-    rows are gathered.
+    consecutive ones. A busy device is split by ``stretch_seconds``, which never changes a result.
+    A table in which one snapshot was stored millions of times should go through
+    :func:`first_copies` first, which drops repeats where they lie.
     """
-    rows = usable_rows(history)
-    busy = _busiest_devices(rows)
-    others_busy_too = len(busy) == _MAX_BUSY_DEVICES
-    if others_busy_too or any(device.snapshot_rows > _MAX_SNAPSHOT_ROWS for device in busy):
-        rows = first_copies(rows)
-
-    def stretch_for(n_rows: float) -> Column:
-        width = STRETCH_SECONDS // (1 + int(n_rows) // _MAX_STRETCH_ROWS)
-        return time_cell(F.col("polled_at"), max(width, 1))
-
-    stretch = F.coalesce(
-        *(F.when(F.col("device_id") == d.device_id, stretch_for(d.stretch_rows)) for d in busy),
-        stretch_for(busy[-1].stretch_rows if others_busy_too else 0),
-    )
     return (
-        rows.withColumn("stretch", stretch)
+        usable_rows(history)
+        .withColumn("stretch", time_cell(F.col("polled_at"), stretch_seconds))
         .repartition("device_id", "stretch")
         .withColumn("previous_pos", F.lag("pos").over(within_snapshot().orderBy("pos", "id")))
         .where(~F.col("pos").eqNullSafe(F.col("previous_pos")))
@@ -80,27 +57,6 @@ def clean_readings(history: DataFrame) -> DataFrame:
     )
 
 
-def _busiest_devices(rows: DataFrame) -> list[Row]:
-    """Estimates of the most rows that busy devices have in a snapshot and in a full stretch."""
-    time, n_rows = F.col("polled_at"), F.col("count") / _PROBE_SHARE
-    groups = F.posexplode(F.array(epoch_micros(time), time_cell(time, STRETCH_SECONDS)))
-    return (
-        rows.select(*SNAPSHOT)
-        .sample(_PROBE_SHARE, seed=0)
-        .select("device_id", groups.alias("grain", "group"))
-        .groupBy("device_id", "grain", "group")
-        .count()
-        .where(n_rows > _MAX_SNAPSHOT_ROWS)
-        .groupBy("device_id")
-        .agg(
-            F.max(F.when(F.col("grain") == 0, n_rows).otherwise(0)).alias("snapshot_rows"),
-            F.max(n_rows).alias("stretch_rows"),
-        )
-        .orderBy(F.desc("stretch_rows"))
-        .take(_MAX_BUSY_DEVICES)
-    )
-
-
 def measured_readings(wss_profile: DataFrame) -> DataFrame:
     """The clean spectrum readings that have a finite attenuation, with their ``slot``."""
     readings = clean_readings(wss_profile).where(is_finite(F.col("attenuation")))

@@ -73,12 +73,14 @@ def changes(wss_profile: DataFrame, retune_db: float = 0.5) -> DataFrame:
 
 def channels(wss_profile: DataFrame) -> DataFrame:
     """The runs of neighboring slots that a snapshot routes to one port."""
-    # Along such a run, the slot and its rank among the port's slots rise together.
-    rank = F.row_number().over(history.within_snapshot("port_number").orderBy("slot"))
+    follows = (F.lag("slot").over(_by_slot()) == F.col("slot") - 1) & (
+        F.lag("port_number").over(_by_slot()) == F.col("port_number")
+    )
     first, last, loss = F.min("slot"), F.max("slot"), finite(F.col("attenuation"))
     return (
         slot_readings(wss_profile)
-        .withColumn("run", F.col("slot") - rank)
+        .withColumn("opens", ~follows.eqNullSafe(True))
+        .withColumn("run", F.count_if("opens").over(_by_slot()))
         .groupBy(*GATHERED_SNAPSHOT, F.col("port_number").alias("port"), "run")
         .agg(
             first.alias("first_slot"),

@@ -1,52 +1,51 @@
-"""The fleet's tables: ``NAME.parquet`` in a data folder, as one file or as a folder of files."""
+"""The fleet's tables, by name.
+
+A data folder holds a table either as it was delivered, in the file or folder ``NAME.parquet``, or as
+jobs have stored it, in the folder ``NAME``. Several data folders can be given, separated by commas;
+the first that has a table counts. So ``"/data/history,/data/fleet"`` reads the history that the
+consumer writes, and everything else from the fleet's folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lightyard.schemas import TABLES
 from lightyard.storage import Folder
 
 MAX_BATCH_BYTES = 64 * 2**30
 
-# Tables of documents compress so well and take so long to parse that a small file is far more work
-# than the single task its size earns it. Their rows are spread by these columns, or else in turn.
-_SPREAD_BY = {
-    "telemetry_messages": ["message_id"],
-    "controller_logs": ["log_file", "line_no"],
-    "poll_responses": [],
-}
-_SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
-
 
-def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    return Folder(spark, f"{data_dir}/{name}.parquet")
+def table_folder(spark: SparkSession, data_dir: str, name: str, delivered: bool = False) -> Folder:
+    """Where a table is. Within a folder the stored one counts, unless ``delivered`` is preferred."""
+    endings = (".parquet", "") if delivered else ("", ".parquet")
+    places = [Folder(spark, f"{top}/{name}{end}") for top in data_dir.split(",") for end in endings]
+    found = [place for place in places if place.exists()]
+    if not found:
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    table = next((place for place in found[:-1] if place.names()), found[-1])
+    versions = [] if table.path.endswith(".parquet") else table.numbered("version=")
+    return table / f"version={versions[-1]}" if versions else table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read a table with its declared schema. Turn ``spread`` off if no document will be parsed."""
-    table = table_folder(spark, data_dir, name)
-    rows = spark.read.schema(TABLES[name]).parquet(table.path)
-    return _spread(rows, table, name) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str, delivered: bool = False) -> DataFrame:
+    """Read a table with its declared schema; of a versioned one, the newest version."""
+    schema = StructType.fromDDL(TABLES[name])
+    path = table_folder(spark, data_dir, name, delivered).path
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table where it lies, file by file and in no particular order of rows."""
     table = table_folder(spark, data_dir, name)
     # The file source takes a folder or a pattern, but not the plain path of a file.
-    path = f"{data_dir}/{{{name}.parquet}}" if table.is_file() else table.path
-    return _spread(stream_folder(spark, path, TABLES[name]), table, name)
+    parent, _, own_name = table.path.rpartition("/")
+    path = f"{parent}/{{{own_name}}}" if table.is_file() else table.path
+    return stream_folder(spark, path, TABLES[name])
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files that are in a folder or arrive there, in batches of bounded size."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.parquet(path)
-
-
-def _spread(rows: DataFrame, table: Folder, name: str) -> DataFrame:
-    """Hand a small table of documents to all cores. A large one fills them without a shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if name in _SPREAD_BY and table.size() < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores, *_SPREAD_BY[name])
-    return rows

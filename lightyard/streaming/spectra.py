@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightyard.feeds import WAVE_SHAPER
-from lightyard.functions.numbers import is_finite, slot_of
+from lightyard.functions.numbers import is_finite, saturated, slot_of
 from lightyard.functions.times import MINUTE, seconds, time_cell
 from lightyard.models import recent_levels
 from lightyard.operators import messages
@@ -166,7 +166,7 @@ class SpectrumAnomalies(Monitor):
                     .agg(
                         F.count("attenuation").alias("n_readings"),
                         F.count(size).alias("n_compared"),
-                        F.zeroifnull(F.max(size)).alias("score"),
+                        saturated(F.max(size)).alias("score"),
                         F.max(worst)["slot"].alias("worst_slot"),
                     )
                     .withColumn("is_anomaly", F.col("score") > self.threshold_db)

@@ -82,14 +82,17 @@ def test_a_hot_key_is_split_in_a_lookup(cluster):
     assert joined.where("count = 9000").count() == 9000
 
 
-def test_a_burst_of_polls_is_cut_into_narrower_stretches(cluster):
+def test_a_busy_device_is_cut_into_stretches(cluster):
     within_five_minutes = one_switch(cluster, 1_000_000, "id div 10 * 3000", "id % 10")
     assert largest_share(history.clean_readings(within_five_minutes)) < 0.5
+    assert largest_share(history.clean_readings(within_five_minutes, stretch_seconds=1)) < 0.1
 
 
 def test_a_snapshot_stored_over_and_over_shrinks_before_it_is_gathered(cluster, capsys):
     flooded = one_switch(cluster, 100_000, "id div 99998", "id % 2")
-    assert len(re.findall(r"\) Exchange", plan_of(history.clean_readings(flooded), capsys))) == 2
+    shrunk = history.clean_readings(history.first_copies(flooded))
+    assert len(re.findall(r"\) Exchange", plan_of(shrunk, capsys))) == 2
+    assert_rows(shrunk, history.clean_readings(flooded).select(*shrunk.columns))
     assert_rows(
         cross_connects.changes(flooded).select("port_in", "old_port_out", "new_port_out"),
         [(0, 0, 99998), (1, 1, 99999)],
