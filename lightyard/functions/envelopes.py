@@ -13,24 +13,23 @@ _STRICT = {"allowSingleQuotes": "false"}
 # Spark writes non-finite numbers as strings and reads such strings as numbers. Envelopes spell
 # them bare, and a string in a numeric field is a wrongly typed value.
 _QUOTED_NON_FINITE = r':\s*+"(NaN|[+-]?Infinity|[+-]INF)"'
+_ESCAPED_QUOTE = r'(\\\\)|\\"|\\u0022'
 
 
 def json_object(text: Column, struct_type: str) -> Column:
     """Parse text that must be exactly one JSON object; null otherwise.
 
     A wrongly typed field becomes null and spares the others. ``from_json`` alone ignores whatever
-    follows an object and cannot tell a broken one from a mistyped one, so the text is embedded in
-    an outer object whose last field is only reached if all of it was sound. While it reads fields,
-    Spark also forgives some syntax errors, so after any complaint the syntax is checked by itself.
+    follows an object, so the text is embedded in an outer object whose last field is only reached
+    if all of it was sound. It is embedded once as a member and once in a list: only a single value
+    fits both. The second pass reads no field, during which Spark would forgive syntax errors.
     """
-    outer = F.concat(F.lit('{"inner":'), text, F.lit(',"complete":true}'))
-    outer_type = f"struct<inner:{struct_type},complete:boolean,_corrupt_record:string>"
-    well_formed = F.from_json(outer, "complete boolean", _STRICT)["complete"]
+    as_member = F.concat(F.lit('{"inner":'), text, F.lit(',"complete":true}'))
+    in_list = F.concat(F.lit('{"inner":['), text, F.lit('],"complete":true}'))
+    well_formed = F.from_json(in_list, "complete boolean", _STRICT)["complete"]
     return bind(
-        F.from_json(outer, outer_type, _STRICT),
-        lambda parsed: F.when(
-            parsed["complete"] & (parsed["_corrupt_record"].isNull() | well_formed), parsed["inner"]
-        ),
+        F.from_json(as_member, f"struct<inner:{struct_type},complete:boolean>", _STRICT),
+        lambda parsed: F.when(parsed["complete"] & well_formed, parsed["inner"]),
     )
 
 
@@ -41,9 +40,11 @@ def read_envelope(value: Column, element_type: str) -> Column:
         text = _replace_quoted_numbers(text, "null")
 
     # One element that is no object makes Spark give up the whole list. Only such rare messages
-    # are parsed a second time, element by element.
+    # are parsed a second time, element by element. That takes the quotes off an element that is
+    # a string, so the quotes inside strings are spoiled first, lest one pass for an object.
+    spoiled = F.regexp_replace(text, _ESCAPED_QUOTE, "$1_")
     one_by_one = F.transform(
-        F.from_json(text, "profile array<string>", _STRICT)["profile"],
+        F.from_json(spoiled, "profile array<string>", _STRICT)["profile"],
         lambda element: F.from_json(element, element_type, _STRICT),
     )
     return bind(

@@ -15,6 +15,8 @@ PAIR_FORMAT = "<pair><ingress>%s</ingress><egress>%s</egress></pair>"
 
 _SCHEMA = "pair array<struct<ingress:array<string>,egress:array<string>>>, _corrupt_record string"
 _TAGS = r"(?=(?:pair|ingress|egress)[\s/>])"
+# Tags that `from_xml`, which ignores case, would take for a field of the schema.
+_LOOKALIKE = rf"<(/?)(?=(?iu:pair|ingress|egress|_corrupt_record)[\s/>])(?!{_TAGS})"
 
 _ASIDE = r"\s++|(?><!--.*?-->)|(?><\?.*?\?>)"
 _PROLOG = rf"(?s)\A(\uFEFF?(?:{_ASIDE}|<!DOCTYPE[^\[>]*+(?>\[.*?\]\s*+>|>))*+)"
@@ -22,7 +24,10 @@ _ROOT_TAG = rf"""{_PROLOG}<([^\s/>]++)((?:[^"'/>]++|"[^"]*+"|'[^']*+')*+)"""
 _DOCUMENT = rf"{_ROOT_TAG}(?:/>|>(.*)</\2\s*+>)(?:{_ASIDE})*+\z"
 _DECLARATION = r"""\sxmlns(?::[^\s=]++)?\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 _DECLARED_PREFIX = r"\sxmlns:([^\s=]++)"
-_USED_PREFIX = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<([^\s:/>!?]++):"
+_USED_PREFIX = r"[<\s]([^\s:=<]++):"
+_BUILT_IN_PREFIXES = ["xml", "xmlns"]
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_START_TAG = rf"""(?s)<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>|(<[^!/](?:[^"'>]++|{_QUOTED})*+)"""
 
 # The layout of nearly all documents: nothing but pairs of bare numbers, all under one prefix.
 _PLAIN_DOCUMENT = (
@@ -67,7 +72,8 @@ def _parse_pairs(document: Column) -> Column:
         well_formed = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
         return F.when(well_formed & _declares_its_prefixes(document), bind(pairs, _if_complete))
 
-    return bind(F.from_xml(_sole_root(document), _SCHEMA), checked)
+    exact = F.regexp_replace(_sole_root(document), _LOOKALIKE, "<$1lookalike-")
+    return bind(F.from_xml(exact, _SCHEMA), checked)
 
 
 def _if_complete(pairs: Column) -> Column:
@@ -79,9 +85,14 @@ def has_both_ports(pair: Column) -> Column:
 
 
 def _declares_its_prefixes(document: Column) -> Column:
-    used = F.array_remove(F.regexp_extract_all(document, F.lit(_USED_PREFIX)), "")
-    declared = F.regexp_extract_all(document, F.lit(_DECLARED_PREFIX))
-    return F.size(F.array_except(used, declared)) == 0
+    tags = F.array_join(F.regexp_extract_all(document, F.lit(_START_TAG)), "")
+
+    def check(names: Column) -> Column:
+        used = F.regexp_extract_all(names, F.lit(_USED_PREFIX))
+        declared = F.regexp_extract_all(names, F.lit(_DECLARED_PREFIX))
+        return F.size(F.array_except(used, F.concat(declared, F.lit(_BUILT_IN_PREFIXES)))) == 0
+
+    return bind(F.regexp_replace(tags, _QUOTED, ""), check)
 
 
 def _sole_root(document: Column) -> Column:

@@ -52,6 +52,23 @@ def damaged(text, alphabet, count=1500):
     return variants
 
 
+def recased(text):
+    """Copies in which one letter, or one name at its first two or all places, changes case."""
+    variants = [text[:i] + text[i].swapcase() + text[i + 1 :] for i in range(len(text))]
+    for name in set(re.findall(r"[A-Za-z_]{3,}", text)):
+        variants += [text.replace(name, new, n) for new in (name.title(), name.upper()) for n in (2, -1)]
+    return variants
+
+
+def with_moved_brackets(text):
+    """Copies with one brace or bracket moved to before any comma."""
+    variants = []
+    for bracket in re.finditer(r"[][{}]", text):
+        rest = text[: bracket.start()] + text[bracket.end() :]
+        variants += [rest[:i] + bracket[0] + rest[i:] for i in range(len(rest)) if rest[i] == ","]
+    return variants
+
+
 def as_port(text):
     if text is None or not re.fullmatch(r"[+-]?[0-9]+", text.strip()):
         return None
@@ -120,8 +137,15 @@ def test_envelopes_agree_with_the_json_module(spark, feed):
         '{"profile": [{"port_in": 2147483648, "PORT_OUT": 1, "phase": -Infinity}]}',
         '{"profile": {"port_in": 1}}',
         "{'profile': []}",
+        '{"profile":[{"port_in":1,"port_out":17}]},"timestamp":1715000000',
+        '{"profile": []},"complete":true}',
+        '{"profile": []}],"complete":true}',
+        json.dumps({"profile": [json.dumps({"port_in": 1, "phase": 2}), "\\", {"port_in": 3}]}),
+        '{"profile": ["{\\u0022port_in\\u0022: 1}", {"port\\u005fin": 2, "ph\\"ase": 1}]}',
+        '{"profile": [[{"port_in": 1, "phase": 2}], 7]}',
         *("{} {}", "{} x", "[{}]", "42", "null", " {} "),
     ]
+    odd += recased(sound) + with_moved_brackets(sound)
     values = [text.encode() for text in odd + damaged(sound, '{}[]",:. 0e\\x')]
     assert_agrees(spark, actual, expected, [*values, b'{"note": "\xff"}'], "binary")
 
@@ -172,6 +196,13 @@ def test_replies_agree_with_element_tree(spark):
         payload([(1, "x")], ' xmlns="urn:example:other"'),
         payload([(1, 17)]),
         " \n",
+        root(f"{PAIR}<PAIR/><_corrupt_record>x</_corrupt_record>"),
+        root(PAIR.replace("<ingress>", "<Ingress>9</Ingress><ingress>")),
+        f'<c xmlns="urn:other" xmlns:n="{NAMESPACE}">{PAIR.replace("pair", "Pair")}{prefixed}</c>',
+        root(PAIR.replace("<pair>", '<pair x:a="1">')),
+        root(PAIR.replace("<pair>", '<pair xmlns:x="urn:x" x:a="1" xml:lang="en" b=" y:c=">')),
+        root(f"<xml:note/>{PAIR}<note>see x:y</note>"),
+        *recased(root(PAIR * 2)),
         *damaged(root(PAIR * 2), '<>/"& x1'),
     ]
     assert_agrees(
