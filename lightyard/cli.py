@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -76,7 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the fleet's tables")
+    run.add_argument("--data", required=True, help="folders of the fleet's tables, with commas")
+    run.add_argument("--options", type=json.loads, default={}, help="the job's parameters, as JSON")
     run.add_argument(
         "--files", help="folder of raw configs, plans or logs, for jobs that load them"
     )
@@ -86,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch)
     produce.add_argument("--data", required=True, help="folder of poll_responses and devices")
     consume.add_argument("--jdbc-url", help="database for the history, in place of Parquet")
+    consume.add_argument("--jdbc-connections", type=int, default=8, help="tasks that load a batch")
     consume.add_argument(
         "--dead-letters", action="store_true", help="set failed batches aside instead of stopping"
     )
@@ -116,10 +119,11 @@ def _run(arguments: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if arguments.files and "files_dir" not in accepted:
         raise SystemExit(f"{arguments.job} does not read raw files")
-    options = {"out_dir": arguments.out, "files_dir": arguments.files}
-    result = job(
-        build_session(), arguments.data, **{k: v for k, v in options.items() if k in accepted}
-    )
+    if unknown := set(arguments.options) - set(accepted):
+        raise SystemExit(f"{arguments.job} has no parameter {', '.join(sorted(unknown))}")
+    folders = {"out_dir": arguments.out, "files_dir": arguments.files}
+    options = {name: folder for name, folder in folders.items() if name in accepted}
+    result = job(build_session(), arguments.data, **options | arguments.options)
     if arguments.out and "out_dir" not in accepted:
         result = write_table(result, f"{arguments.out}/{arguments.job}")
     result.show(truncate=60)
@@ -146,7 +150,8 @@ def _consume(arguments: argparse.Namespace) -> None:
             return parquet_target(spark, arguments.out, feed)
         login = {key: os.environ[name] for key, name in _JDBC_LOGIN.items() if name in os.environ}
         quarantine = quarantine_table(spark, arguments.out, feed)
-        return JdbcHistory(spark, arguments.jdbc_url, feed, quarantine, properties=login)
+        url, connections = arguments.jdbc_url, arguments.jdbc_connections
+        return JdbcHistory(spark, url, feed, quarantine, properties=login, connections=connections)
 
     queries = []
     for feed in FEEDS:

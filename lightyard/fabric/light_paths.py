@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lightyard.feeds import WAVE_SHAPER
 from lightyard.functions.numbers import finite
+from lightyard.operators.history import SNAPSHOT, latest_polls
 from lightyard.operators.lookups import lookup
-from lightyard.session import pin, pin_and_count
+from lightyard.operators.spectrum import channels
+from lightyard.session import Scratch, pin
 
 _LEGS_PER_PASS = 4
+# The columns that add up along a path, where legs have them.
+_SUMS = ("n_hops", "loss_db", "n_unmeasured", "n_broken", "n_unobserved")
 
 
 def _hop(device: str, port: str) -> Column:
@@ -59,6 +64,10 @@ def _lengthen(legs: DataFrame, onward: DataFrame) -> DataFrame:
     If both have the same lowest hop, that hop was passed twice, so the leg has lapped its ring.
     """
     far = onward.select(F.col("hop").alias("joint"), F.struct(*onward.columns[1:]).alias("far"))
+    added = [f"{name} + zeroifnull(far.{name}) AS {name}" for name in _SUMS if name in legs.columns]
+    if "break_hop" in legs.columns:
+        added.append("coalesce(break_hop, n_hops + far.break_hop) AS break_hop")
+        added.append("coalesce(break_at, far.break_at) AS break_at")
     # Finished legs look up themselves, in vain, because null keys would all meet in one task.
     return (
         legs.withColumn("joint", F.coalesce("next", "hop"))
@@ -67,35 +76,34 @@ def _lengthen(legs: DataFrame, onward: DataFrame) -> DataFrame:
         .selectExpr(
             "hop",
             "far.next",
-            "n_hops + zeroifnull(far.n_hops) AS n_hops",
-            "loss_db + zeroifnull(far.loss_db) AS loss_db",
-            "n_unmeasured + zeroifnull(far.n_unmeasured) AS n_unmeasured",
+            *added,
             "coalesce(far.end, end) AS end",
             "least(lowest, far.lowest) AS lowest",
             """IF(far.lowest < lowest, n_hops + far.steps_to_lowest, steps_to_lowest)
                 AS steps_to_lowest""",
             "coalesce(far.has_lapped OR far.lowest = lowest, has_lapped) AS has_lapped",
         )
+        .select(*legs.columns)
     )
 
 
-def _follow(legs: DataFrame, n_undecided: int) -> DataFrame:
-    """Lengthen pinned legs until each has ended or lapped.
+def _follow(scratch: Scratch, legs: DataFrame) -> DataFrame:
+    """Lengthen legs until each has ended or lapped.
 
     Legs that never end all grow alike, so their ``next`` hops are exactly the hops on rings.
     """
+    undecided = _goes_on() & ~F.col("has_lapped")
+    legs, n_undecided = scratch.pin_and_count(legs, undecided)
     while n_undecided:
-        longer = legs.where(_goes_on())
+        before, longer = legs, legs.where(_goes_on())
         for _ in range(_LEGS_PER_PASS - 1):
             longer = _lengthen(longer, legs)
-        legs, n_undecided = _pin_legs(longer.union(legs.where(~_goes_on())).hint("rebalance"))
+        both = longer.union(legs.where(~_goes_on())).hint("rebalance")
+        legs, n_undecided = scratch.pin_and_count(both, undecided)
+        scratch.release(before)
     return legs
 
 
-def _pin_legs(legs: DataFrame) -> tuple[DataFrame, int]:
-    return pin_and_count(legs, _goes_on() & ~F.col("has_lapped"))
-
-
 def _on_rings(followed: DataFrame) -> DataFrame:
     return followed.join(_successors(followed), "hop", "left_semi")
 
@@ -104,9 +112,15 @@ def _successors(legs: DataFrame) -> DataFrame:
     return legs.select(F.col("next").alias("hop")).dropna().distinct()
 
 
+def path_starts(hops: DataFrame) -> DataFrame:
+    """The hops that no light is fed into."""
+    return hops.join(_successors(hops), "hop", "left_anti")
+
+
 def rings(state: DataFrame, links: DataFrame) -> DataFrame:
     """Every hop that lies on a ring, with the ring's lowest hop and the steps from there."""
-    members = _on_rings(_follow(*_pin_legs(single_hops(state, links))))
+    with Scratch(state.sparkSession) as scratch:
+        members = pin(_on_rings(_follow(scratch, single_hops(state, links))))
     sizes = members.groupBy("lowest").agg(F.count("*").cast("int").alias("ring_size"))
     return lookup(members, sizes, ["lowest"], "left", spread_by="hop").select(
         "hop.*",
@@ -117,35 +131,45 @@ def rings(state: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _whole_paths(hops: DataFrame) -> DataFrame:
+    """From single hops, the leg of each path: from its start over every hop it reaches, once."""
+    sums = [name for name in _SUMS if name in hops.columns]
+    firsts = [name for name in hops.columns if name.startswith("break_")]
+    with Scratch(hops.sparkSession) as scratch:
+        hops = scratch.pin(hops)
+        followed = _follow(scratch, hops)
+
+        # Paths into a ring are followed again, with every ring hop as an end worth one full lap.
+        ring_of = _on_rings(followed).select("hop", F.col("lowest").alias("ring"), F.struct("*"))
+        ring_of = ring_of.toDF("hop", "ring", "around")
+        laps = (
+            hops.join(ring_of, "hop")
+            .groupBy("ring")
+            .agg(F.struct(*(F.sum(name).alias(name) for name in sums)).alias("lap"))
+        )
+        trapped = (
+            hops.join(followed.where(_goes_on()), "hop", "left_semi")
+            .join(lookup(ring_of, laps, ["ring"], "left", spread_by="hop"), "hop", "left")
+            .withColumns(
+                {
+                    "next": F.when(F.col("lap").isNull(), F.col("next")),
+                    "end": F.lit(None).cast(hops.schema["end"].dataType),
+                    **{name: F.coalesce(F.col("lap")[name], name) for name in sums},
+                    **{name: F.coalesce(F.col("around")[name], name) for name in firsts},
+                }
+            )
+            .select(*hops.columns)
+        )
+        legs = followed.where(~_goes_on()).union(_follow(scratch, trapped))
+        paths = pin(legs.join(_successors(hops), "hop", "left_anti"))
+    return paths.selectExpr("hop.device_id AS start_device", "hop.port_in AS start_port", "*")
+
+
 def trace(state: DataFrame, links: DataFrame) -> DataFrame:
     """The whole path from each hop that no light is fed into: its length, loss and end."""
-    hops, n_undecided = _pin_legs(single_hops(state, links))
-    followed = _follow(hops, n_undecided)
-
-    # Paths into a ring are followed again, with every ring hop as an end worth one full lap.
-    sums = ["n_hops", "loss_db", "n_unmeasured"]
-    ring_of = _on_rings(followed).select("hop", F.col("lowest").alias("ring"))
-    laps = (
-        hops.join(ring_of, "hop")
-        .groupBy("ring")
-        .agg(F.struct(*(F.sum(name).alias(name) for name in sums)).alias("lap"))
-    )
-    trapped = (
-        hops.join(followed.where(_goes_on()), "hop", "left_semi")
-        .join(lookup(ring_of, laps, ["ring"], "left", spread_by="hop"), "hop", "left")
-        .withColumns(
-            {
-                "next": F.when(F.col("lap").isNull(), F.col("next")),
-                "end": F.lit(None).cast(hops.schema["end"].dataType),
-                **{name: F.coalesce(F.col("lap")[name], name) for name in sums},
-            }
-        )
-        .select(*hops.columns)
-    )
-    paths = followed.where(~_goes_on()).union(_follow(*_pin_legs(trapped)))
-    return paths.join(_successors(hops), "hop", "left_anti").select(
-        F.col("hop.device_id").alias("start_device"),
-        F.col("hop.port_in").alias("start_port"),
+    return _whole_paths(single_hops(state, links)).select(
+        "start_device",
+        "start_port",
         F.col("n_hops").cast("int"),
         F.coalesce("end.ending", F.lit("loop")).alias("ending"),
         "end.end_device",
@@ -155,69 +179,48 @@ def trace(state: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def path_members(state: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per ``start`` of a path and ``hop`` on it."""
-    hops = pin(single_hops(state, links).select("hop", "next"))
-    jumps = hops.dropna()
-    members = hops.join(_successors(hops), "hop", "left_anti").selectExpr("hop AS start", "hop")
-    n_before, n_members = -1, 0
-    while n_members > n_before:
-        # The members cover the first k hops of each path, and a jump skips exactly k hops.
-        shifted, farther = members, jumps
-        for _ in range(_LEGS_PER_PASS - 1):
-            shifted = shifted.join(jumps, "hop").selectExpr("start", "next AS hop")
-            members = members.union(shifted)
-            farther = farther.join(jumps.toDF("next", "beyond"), "next").selectExpr(
-                "hop", "beyond AS next"
-            )
-        n_before = n_members
-        members, n_members = pin_and_count(members.distinct())
-        jumps = pin(farther) if n_members > n_before else jumps
-    return members
-
-
-def outage_impact(members: DataFrame) -> DataFrame:
-    """For each switch: the paths that cross it, and how many other switches they touch."""
-    visits = pin(members.groupBy("start", F.col("hop.device_id")).agg(F.count("*").alias("n_hops")))
-    paths = visits.groupBy("start").agg(
-        F.sum("n_hops").cast("int").alias("length"), F.count("*").alias("n_devices")
-    )
-    switches = pin(
-        lookup(visits, paths, ["start"], "left", spread_by="device_id")
-        .groupBy("device_id")
-        .agg(
-            F.count("*").alias("n_paths"),
-            F.count_if(F.col("start.device_id") != F.col("device_id")).alias("n_transit_paths"),
-            F.max("length").alias("longest_path"),
-            F.max(F.struct("n_devices", "start")).alias("widest"),
-        )
-    )
-    return switches.join(_off_widest_path(visits, switches), "device_id", "left").select(
-        "device_id",
-        "n_paths",
-        "n_transit_paths",
-        (F.col("widest.n_devices") - 1 + F.zeroifnull("n_further")).alias("n_other_devices"),
-        "longest_path",
+def breaks(state: DataFrame, links: DataFrame, drift: DataFrame) -> DataFrame:
+    """Each planned path with its broken and unobserved hops, by the ``verdict`` in ``drift``."""
+    verdicts = drift.select(_hop("device_id", "port_in").alias("hop"), "verdict")
+    broken = F.col("verdict").isin("missing", "misrouted")
+    findings = {
+        "n_broken": broken.cast("bigint"),
+        "n_unobserved": (F.col("verdict") == "unobserved").cast("bigint"),
+        "break_hop": F.when(broken, F.col("n_hops")),
+        "break_at": F.when(broken, F.struct("hop", "verdict")),
+    }
+    hops = single_hops(state, links).join(verdicts, "hop").withColumns(findings).drop("verdict")
+    status = F.when(F.col("n_broken") > 0, "broken").when(F.col("n_unobserved") > 0, "unverified")
+    return _whole_paths(hops).select(
+        "start_device",
+        "start_port",
+        *(F.col(name).cast("int") for name in ("n_hops", "n_broken", "n_unobserved", "break_hop")),
+        F.col("break_at.hop.device_id").alias("break_device"),
+        F.col("break_at.hop.port_in").alias("break_port"),
+        F.col("break_at.verdict").alias("break_kind"),
+        status.otherwise("intact").alias("path_status"),
     )
 
 
-def _off_widest_path(visits: DataFrame, switches: DataFrame) -> DataFrame:
-    """How many devices a switch's other paths add to those on its widest.
+def loss_budget(paths: DataFrame, devices: DataFrame, wss_profile: DataFrame) -> DataFrame:
+    """The traced paths into a wave shaper, with each channel that it last had on their port.
 
-    The widest path counts by its size alone, so a very long one is not expanded for each of its
-    switches. The others are merged as sets of 64 devices to a word, not as pairs of devices.
+    A path without a channel gets one row, whose ``first_slot`` is -1.
     """
-    words = visits.groupBy("start", F.shiftright("device_id", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(device_id & 63 AS INT))")).alias("bits")
-    )
-    widest = switches.select("device_id", F.col("widest.start").alias("widest"))
+    latest, end = pin(latest_polls(wss_profile)), {"device_id": "end_device", "port_number": "end_port"}
+    shapers = devices.where(F.col("kind") == WAVE_SHAPER.kind).select("device_id")
+    shapers = shapers.join(latest, "device_id", "left").withColumnsRenamed(end)
+    lit = channels(lookup(wss_profile, latest, SNAPSHOT, "left_semi", spread_by="id"))
+    lit, start = lit.drop("polled_at").withColumnsRenamed(end), F.struct("start_device", "start_port")
     return (
-        lookup(visits, widest, ["device_id"], "left", spread_by="start")
-        .where("start <> widest")
-        .join(words, "start")
-        .groupBy("device_id", "widest", "word")
-        .agg(F.bit_or("bits").alias("reached"))
-        .join(words.withColumnRenamed("start", "widest"), ["widest", "word"], "left")
-        .groupBy("device_id")
-        .agg(F.expr("sum(bit_count(reached & ~zeroifnull(bits))) AS n_further"))
+        lookup(paths.where("ending = 'fiber'"), shapers, ["end_device"], "inner", spread_by=start)
+        .transform(lookup, lit, list(end.values()), "left", spread_by=start)
+        .selectExpr(
+            *("start_device", "start_port", "coalesce(first_slot, -1) AS first_slot", "last_slot"),
+            *("end_device", "end_port", "polled_at", "n_unmeasured"),
+            "loss_db AS fiber_loss_db",
+            "mean_attenuation AS channel_loss_db",
+            "loss_db + mean_attenuation AS total_loss_db",
+            "loss_db + max_attenuation AS worst_loss_db",
+        )
     )

@@ -10,18 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lightyard.feeds import FIBER_SWITCH
 from lightyard.operators import cross_connects
+from lightyard.operators.devices import address_commands
 from lightyard.plans import commands, drift, files, state
 from lightyard.plans.state import INGRESS
 from lightyard.schemas import TABLES
 from lightyard.session import cached, pin, work_folder
-from lightyard.sinks.tables import BatchTable, StateTable
+from lightyard.sinks.tables import BatchTable, Outbox, StateTable
 from lightyard.sources.folders import read_plan_folder
 from lightyard.sources.tables import read_table
 
 _PLAN = "plan_id bigint, device_id bigint"
 _REJECT_SCHEMA = f"{_PLAN}, record_no bigint, record_text string, reason string"
-_REQUEST_SCHEMA = f"{_PLAN}, http_method string, url string, payload string"
+_SENDING = "url string, accept_header string, content_type string"
+_REQUEST_SCHEMA = f"{_PLAN}, http_method string, payload string, {_SENDING}"
+_ROLLOUT_SCHEMA = f"""device_id bigint, step_no int, http_method string, pair_id int,
+    payload string, {_SENDING}"""
 
 
 def _parsed_plans(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
@@ -34,6 +39,10 @@ def _desired(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "connection_state")
 
 
+def _initial(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "connection_state", delivered=True)
+
+
 def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.valid_plan(read_table(spark, data_dir, "plan_rows"))
 
@@ -48,7 +57,7 @@ def _stored_state(
     """The stored connections, with further columns in which a job notes what it did."""
     schema = ", ".join([TABLES["connection_state"], *notes])
     path = f"{work_folder(spark, out_dir)}/connection_state"
-    return StateTable(spark, path, schema, initial=_desired(spark, data_dir))
+    return StateTable(spark, path, schema, initial=_initial(spark, data_dir))
 
 
 def _quarantine(parsed: DataFrame, folder: str) -> None:
@@ -72,26 +81,37 @@ def plan_files_to_patch_requests(
 
     Queues each request that is ready in a table, once, and returns the outcome of every file.
     """
-    folder = work_folder(spark, out_dir)
+    folder, devices = work_folder(spark, out_dir), read_table(spark, data_dir, "devices")
     with cached(_parsed_plans(spark, data_dir, files_dir)) as parsed:
         _quarantine(parsed, folder)
-        outcomes = pin(files.patch_requests(parsed, read_table(spark, data_dir, "devices")))
-    ready = outcomes.where("outcome = 'ready'").withColumn("http_method", F.lit("PATCH"))
+        outcomes = pin(files.patch_requests(parsed, devices))
+    ready = outcomes.where("outcome = 'ready'").selectExpr(
+        "plan_id", "device_id", "'PATCH' AS http_method", "int(NULL) AS pair_id", "payload"
+    )
     queue = BatchTable(spark, f"{folder}/patch_requests", _REQUEST_SCHEMA)
-    queue.append_missing(ready, ["plan_id"])
+    queue.append_missing(address_commands(ready, devices, "plan_id"), ["plan_id"])
     return outcomes
 
 
 def plan_files_to_connection_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Upsert all CSV plans, in order of submission, into the stored connections."""
+    """Upsert all CSV plans, in order of submission, into the stored connections.
+
+    ``previous_port_out`` is the egress from before ``plan_id`` was first applied.
+    """
     folder = work_folder(spark, out_dir)
     stored = _stored_state(spark, data_dir, folder, "plan_id bigint", "previous_port_out int")
     with cached(_parsed_plans(spark, data_dir, files_dir)) as parsed:
         _quarantine(parsed, folder)
         merged = state.merge_connections(stored.read(), files.as_plan(parsed))
-        return stored.update(merged.withColumn("plan_id", F.col("seq.plan_id")))
+        applied = stored.read().selectExpr(*INGRESS, "plan_id", "struct(previous_port_out) AS noted")
+        previous = F.expr("IF(noted IS NULL, previous_port_out, noted.previous_port_out)")
+        return stored.update(
+            merged.withColumn("plan_id", F.col("seq.plan_id"))
+            .join(applied, [*INGRESS, "plan_id"], "left")
+            .withColumn("previous_port_out", previous)
+        )
 
 
 def render_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +134,31 @@ def merge_connections(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.update(state.merge_connections(stored.read(), _pending(spark, data_dir)))
 
 
+def roll_out_pending_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the pending plan's sound lines, and queue the requests that bring each switch to it.
+
+    Lines that are refused or blocked go to a quarantine. The requests that have an address go to the
+    table ``requests``, unless the run before already found them outstanding. All are returned.
+    """
+    folder, devices = work_folder(spark, out_dir), read_table(spark, data_dir, "devices")
+    stored, plan_rows = _stored_state(spark, data_dir, folder), read_table(spark, data_dir, "plan_rows")
+    lines, verdict = state.check_rollout(plan_rows, stored.read(), devices), F.col("verdict")
+    refused = lines.where(~verdict.isin("no_change", *state.SOUND_VERDICTS))
+    quarantine = Outbox(spark, f"{folder}/quarantine/plan_rows", f"{TABLES['plan_rows']}, reason string")
+    quarantine.post(plan_rows.join(refused.select("seq", verdict.alias("reason")), "seq"))
+
+    sound = lines.where(verdict.isin(*state.SOUND_VERDICTS))
+    merged = stored.update(state.merge_connections(stored.read(), sound))
+    telemetry = read_table(spark, data_dir, "telemetry_messages")
+    needed = drift.restore_requests(merged, telemetry, assumed=_initial(spark, data_dir))
+    switches = devices.where(F.col("kind") == FIBER_SWITCH.kind)
+    requests = pin(address_commands(needed, switches, "step_no"))
+    Outbox(spark, f"{folder}/requests", _ROLLOUT_SCHEMA).post(requests.dropna(subset="url"))
+    return requests
+
+
 def create_connections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert the pending plan where ingress ports are free, and store the conflicts apart."""
     folder = work_folder(spark, out_dir)
@@ -143,7 +188,7 @@ def replay_switch_commands(
 ) -> DataFrame:
     """Rebuild the stored connections from the initial ones and all accepted commands."""
     stored = _stored_state(spark, data_dir, out_dir, "command_id bigint", "set_at timestamp_ntz")
-    initial = commands.initial_steps(_desired(spark, data_dir))
+    initial = commands.initial_steps(_initial(spark, data_dir))
     with cached(initial.unionByName(commands.steps(_commands(spark, data_dir)))) as steps:
         return stored.update(commands.resulting_state(commands.live_steps(steps)))
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightyard.feeds import FEEDS, FIBER_SWITCH, WAVE_SHAPER, Feed
-from lightyard.functions.times import moment
+from lightyard.functions.times import HOUR
 from lightyard.jobs import producer
 from lightyard.operators import messages
+from lightyard.operators.quality import daily_activity
 from lightyard.session import side_by_side, work_folder
 from lightyard.sinks.history import ParquetHistory
 from lightyard.sinks.tables import write_table
@@ -23,6 +26,7 @@ from lightyard.streaming.consumer import (
     dead_letter_table,
     parquet_target,
     start_consumer,
+    start_in_order,
 )
 
 
@@ -67,14 +71,17 @@ def responses_to_history_tables(
 
 
 def dead_letter_failed_batches(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_seconds: int = 2 * HOUR
 ) -> DataFrame:
-    """Consume into a table without a quarantine, keep the batches it refuses, and return both."""
+    """Consume into a table without a quarantine, keep the batches it refuses, and return both.
+
+    A batch holds what arrived within ``batch_seconds``, like that of a live consumer with this
+    trigger. The shorter it is, the fewer sound rows a bad one takes with it to the dead letters.
+    """
     folder, feed = work_folder(spark, out_dir), FIBER_SWITCH
     strict = ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine=None)
-    replay = Replay.of_table(
-        spark, data_dir, "telemetry_messages", f"{folder}/replay", [feed.topic], min_batches=3
-    )
+    telemetry = read_table(spark, data_dir, "telemetry_messages").where(F.col("topic") == feed.topic)
+    replay = Replay(telemetry, "appended_at", timedelta(seconds=batch_seconds), f"{folder}/replay")
     replay.play(*start_consumer(replay.stream, [strict], folder, stop_on_error=False))
 
     shown = ["message_id", "pos", *feed.columns, "batch_id"]
@@ -130,26 +137,43 @@ def append_with_serial_ids(
 ) -> DataFrame:
     """Take over the cross-connect history and append what has arrived since its last write.
 
-    The new rows form one batch, whose ids continue the table's own in order of arrival.
+    The new rows form one batch, whose ids continue the table's own in order of arrival. A later
+    run appends what has arrived since. Returns the last batch, so a retry gives the same rows.
     """
-    stored = read_table(spark, data_dir, FIBER_SWITCH.table)
     target = parquet_target(spark, work_folder(spark, out_dir), FIBER_SWITCH, writer="catch_up")
-    target.adopt(stored)
-
-    last_write, last_batch = stored.agg(F.max("created_at"), F.max("batch_id")).first()
-    telemetry, batch_id = read_table(spark, data_dir, "telemetry_messages"), 0
-    if last_write is not None:
-        telemetry = telemetry.where(F.col("appended_at") > moment(last_write))
-        batch_id = last_batch + 1
-    in_order = telemetry.orderBy(*messages.ARRIVAL_ORDER)
-    target.append(messages.feed_elements(in_order, FIBER_SWITCH), batch_id)
+    target.adopt(read_table(spark, data_dir, FIBER_SWITCH.table))
+    target.append_arrivals(read_table(spark, data_dir, "telemetry_messages"))
     return (
         target.read()
-        .where(F.col("batch_id") == batch_id)
+        .where(F.col("batch_id") == target.newest_batch_id())
         .select("message_id", "pos", "id", "device_id", "polled_at", "port1", "port2", "created_at")
     )
 
 
+def continue_history_and_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take over both history tables, stream new messages into them, and report each device's days.
+
+    The tables keep their columns, rows and serial ids. Every other report finds them in ``out_dir``.
+    """
+    folder, this_run = work_folder(spark, out_dir), work_folder(spark)
+    targets = [parquet_target(spark, folder, f, "catch_up", with_message_id=False) for f in FEEDS]
+    for target in targets:
+        target.adopt(read_table(spark, data_dir, target.feed.table))
+
+    wanted = reduce(or_, ((F.col("topic") == t.feed.topic) & t.is_new() for t in targets))
+    replay = Replay.of_table(spark, data_dir, "telemetry_messages", this_run, wanted)
+    replay.play(start_in_order(replay.stream, targets, f"{this_run}/checkpoint"))
+    reports = (
+        daily_activity(target.read(), target.feed, target.last_adopted_id()).select(
+            F.lit(target.feed.table).alias("source_table"), "*"
+        )
+        for target in targets
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def backfill_lost_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -160,7 +184,7 @@ def backfill_lost_messages(
     def fill(feed: Feed) -> DataFrame:
         target = parquet_target(spark, folder, feed, writer="backfill")
         target.adopt(read_table(spark, data_dir, feed.table))
-        inserted = backfill(telemetry, target, target.next_batch_id())
+        inserted = backfill(telemetry, target)
         return inserted.select(F.lit(feed.table).alias("target_table"), "*")
 
     return reduce(DataFrame.union, side_by_side(spark, *(partial(fill, feed) for feed in FEEDS)))

@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lightyard.operators import availability, logs
-from lightyard.schemas import TABLES
-from lightyard.session import side_by_side, work_folder
-from lightyard.sinks.tables import BatchTable
+from lightyard.session import work_folder
+from lightyard.sinks.logs import LogStore
 from lightyard.sources.folders import read_log_folder
 from lightyard.sources.tables import read_table
 
-_RECORD_SCHEMA = """log_file string, line_no bigint, controller_id bigint, logged_at timestamp_ntz,
-    log_level string, message string, poll_phase string, operation_name string,
-    device_name string"""
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "controller_logs")
@@ -30,18 +25,14 @@ def controller_logs_to_table(
     """Load log records into a table and all other lines into a quarantine.
 
     Reads the text files in ``files_dir`` if given. Lines that an earlier run loaded are skipped,
-    so the job can be run again as files grow.
+    so the job can be run again as files grow and are rotated.
     """
-    folder = work_folder(spark, out_dir)
-    lines = read_log_folder(spark, files_dir) if files_dir else _lines(spark, data_dir)
-    table = BatchTable(spark, f"{folder}/log_records", _RECORD_SCHEMA)
-    quarantine = BatchTable(spark, f"{folder}/quarantine/log_lines", TABLES["controller_logs"])
-    side_by_side(
-        spark,
-        lambda: table.append_missing(logs.with_poll_fields(logs.records(lines)), logs.LINE),
-        lambda: quarantine.append_missing(logs.other_lines(lines), logs.LINE),
-    )
-    return table.read()
+    store = LogStore(spark, work_folder(spark, out_dir))
+    if files_dir:
+        store.load_files(read_log_folder(spark, files_dir))
+    else:
+        store.load_table(_lines(spark, data_dir))
+    return store.records.read()
 
 
 def filter_log_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lightyard.fabric import cabling, light_paths, routes
+from lightyard.fabric import cabling, light_paths, outages, routes
+from lightyard.plans import drift
 from lightyard.sources.tables import read_table
 
 
@@ -28,8 +29,23 @@ def find_light_loops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def switch_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light paths and other switches that taking each switch down would affect."""
-    members = light_paths.path_members(_desired(spark, data_dir), _links(spark, data_dir))
-    return light_paths.outage_impact(members)
+    return outages.impact(_desired(spark, data_dir), _links(spark, data_dir))
+
+
+def broken_light_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned light path against what the switches last reported, and where it first breaks."""
+    desired = _desired(spark, data_dir)
+    verdicts = drift.compare(desired, read_table(spark, data_dir, "telemetry_messages"))
+    return light_paths.breaks(desired, _links(spark, data_dir), verdicts)
+
+
+def light_path_loss_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fiber loss of each light path into a wave shaper, plus the loss of its channels there."""
+    return light_paths.loss_budget(
+        trace_light_paths(spark, data_dir),
+        read_table(spark, data_dir, "devices"),
+        read_table(spark, data_dir, "wss_profile"),
+    )
 
 
 def cabling_defects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lightyard.operators import messages
 from lightyard.session import work_folder
@@ -13,9 +14,8 @@ from lightyard.streaming.base import UNTIL_CAUGHT_UP, Monitor
 
 
 def _replayed(monitor: Monitor, data_dir: str, table: str = "telemetry_messages") -> DataFrame:
-    replay = Replay.of_table(
-        monitor.spark, data_dir, table, f"{monitor.folder}/replay", monitor.topics
-    )
+    wanted = monitor.topics and F.col("topic").isin(*monitor.topics)
+    replay = Replay.of_table(monitor.spark, data_dir, table, f"{monitor.folder}/replay", wanted)
     replay.play(monitor.start(replay.stream))
     return monitor.read()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from lightyard.feeds import FIBER_SWITCH, WAVE_SHAPER, Feed
 from lightyard.functions.envelopes import profile_json
 from lightyard.operators import devices, history, messages, responses
 from lightyard.session import work_folder
-from lightyard.sinks.tables import write_table
+from lightyard.sinks.tables import StateTable
 from lightyard.sinks.topics import FolderTopics
-from lightyard.sources.folders import read_config_folder
+from lightyard.sources.folders import NUMBER_IN_FILE_NAME, read_config_folder
 from lightyard.sources.tables import read_table, stream_table
 from lightyard.streaming.base import UNTIL_CAUGHT_UP
 from lightyard.streaming.producer import HEADERS, Producer
@@ -20,18 +22,25 @@ _REPLY_ELEMENT = ["response_id", "pos", "device_id", "polled_at"]
 
 
 def load_device_configs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    id_pattern: str = NUMBER_IN_FILE_NAME,
+    device_ids: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Store a checked table of device names, namespaces and poll addresses, without credentials.
 
-    Reads the JSON files in ``files_dir`` if given, else the configs in the inventory.
+    Reads the files in ``files_dir`` if given, else the configs in the inventory. A file's device is
+    that of its name in ``device_ids``, or else the number that ``id_pattern`` finds in its path. If
+    a file has none, or two have the same, nothing is stored. Each run adds a version of the table.
     """
     if files_dir:
-        configs = read_config_folder(spark, files_dir)
+        configs = read_config_folder(spark, files_dir, id_pattern, device_ids)
     else:
         configs = read_table(spark, data_dir, "devices")
-    path = f"{work_folder(spark, out_dir)}/device_configs"
-    return write_table(devices.parse_configs(configs), path)
+    parsed, path = devices.parse_configs(configs), f"{work_folder(spark, out_dir)}/device_configs"
+    return StateTable(spark, path, parsed.schema.simpleString()).update(parsed)
 
 
 def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +124,12 @@ def republish_wss_history(
 
 
 def _republish(snapshots: DataFrame, feed: Feed, folder: str) -> DataFrame:
-    """Publish snapshots with their other columns as headers, and read them back."""
+    """Publish the snapshots not sent yet, with their other columns as headers, and read all back."""
     encoded = messages.encode(snapshots, feed)
     headers = ", ".join(map(" ".join, encoded.drop("topic", "msg_key", "msg_value").dtypes))
     topics = FolderTopics(encoded.sparkSession, f"{folder}/{feed.table}_replay", headers)
-    topics.publish(encoded.withColumn("message_id", F.monotonically_increasing_id()), 0)
+    named = encoded.withColumn("message_id", F.xxhash64(*history.SNAPSHOT))
+    topics.publish_unsent(named, history.SNAPSHOT)
     notes = snapshots.drop(*history.SNAPSHOT, "profile").columns
     return _as_text(topics.read()).select(
         *history.SNAPSHOT, "topic", "msg_key", "n_elements", *notes, "msg_value"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lightyard.feeds import WAVE_SHAPER
 from lightyard.operators import attenuation, messages, spectrum
 from lightyard.session import work_folder
 from lightyard.sinks.tables import write_table
+from lightyard.sources.history import read_changed_days
 from lightyard.sources.replay import range_ends
 from lightyard.sources.tables import read_table
 from lightyard.streaming.rollup import HourlyRollup
@@ -61,8 +63,8 @@ def attenuation_hourly_rollup(
 
     Rows are taken in by time of writing, in increments, so a run that is stopped keeps its work.
     """
-    history = _history(spark, data_dir)
     rollup = HourlyRollup(spark, f"{work_folder(spark, out_dir)}/hourly_attenuation")
+    history = read_changed_days(spark, data_dir, WAVE_SHAPER, rollup.refreshed_until())
     for until in range_ends(history, "created_at", increments):
         rollup.refresh(history, until)
     return rollup.read()

@@ -8,9 +8,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lightyard.feeds import FEEDS
+from lightyard.feeds import FEEDS, Feed
 from lightyard.operators import quality
-from lightyard.session import work_folder
+from lightyard.session import side_by_side, work_folder
+from lightyard.sinks.archive import Archive
+from lightyard.sinks.history import ParquetHistory
 from lightyard.sinks.tables import write_table
 from lightyard.sources.tables import read_table
 
@@ -52,3 +54,29 @@ def approx_distinct_connections(
         f"{work_folder(spark, out_dir)}/connection_sketches",
     )
     return quality.connections_per_day(sketches)
+
+
+def archive_old_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retention_days: int = 3
+) -> DataFrame:
+    """Move rows past their retention to an archive, but keep each device's last known state.
+
+    Works on the history tables in ``out_dir``, which start as copies of those in ``data_dir``.
+    Returns how many rows each tier has per device and date.
+    """
+    folder = work_folder(spark, out_dir)
+
+    def tiers(feed: Feed) -> DataFrame:
+        live = ParquetHistory(spark, f"{folder}/{feed.table}", feed)
+        live.adopt(read_table(spark, data_dir, feed.table))
+        archive = Archive(spark, f"{folder}/archive/{feed.table}", feed)
+        archive.take_from(live, retention_days)
+        return (
+            live.read_dated()
+            .withColumn("tier", F.lit("live"))
+            .union(archive.read().withColumn("tier", F.lit("archive")))
+            .groupBy(F.lit(feed.table).alias("source_table"), "tier", "device_id", "row_date")
+            .agg(F.count("*").alias("n_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(tiers, feed) for feed in FEEDS)))

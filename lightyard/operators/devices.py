@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lightyard.feeds import FIBER_SWITCH, WAVE_SHAPER
@@ -12,7 +12,7 @@ from lightyard.operators.lookups import lookup_device
 
 # The config keys that are read. User names, passwords and other headers are never parsed.
 _CONFIG_TYPE = """struct<device:string, namespace:struct<ns:string>, API_URL:string,
-    HEADERS:struct<`Content-Type`:string>, ip:string, url:string>"""
+    HEADERS:struct<Accept:string, `Content-Type`:string>, ip:string, url:string>"""
 # How addresses are formed: a placeholder in a wave shaper's url, and the path of a single pair.
 _ADDRESS_PLACEHOLDER = "{{ip}}"
 _PAIR_PATH = "/pair="
@@ -42,15 +42,32 @@ def parse_configs(devices: DataFrame) -> DataFrame:
     )
 
 
-def resolve_endpoints(requests: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the ``url`` of requests given by ``request_id, device_id, http_method, pair_id``."""
+def _request_url(address: str) -> Column:
     single_pair = F.when(
         F.col("http_method") == "DELETE",
         F.concat(F.lit(_PAIR_PATH), F.col("pair_id").cast("string")),
     )
+    return F.concat(address, F.coalesce(single_pair, F.lit(""))).alias("url")
+
+
+def resolve_endpoints(requests: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add the ``url`` of requests given by ``request_id, device_id, http_method, pair_id``."""
     addresses = parse_configs(devices).select("device_id", "poll_url")
     return lookup_device(requests, addresses, "left", spread_by="request_id").select(
-        *requests.columns, F.concat("poll_url", F.coalesce(single_pair, F.lit(""))).alias("url")
+        *requests.columns, _request_url("poll_url")
+    )
+
+
+def address_commands(commands: DataFrame, switches: DataFrame, spread_by: str) -> DataFrame:
+    """Add what a sender needs but for the login: ``url``, ``accept_header`` and ``content_type``."""
+    configs = switches.withColumn("parsed", once(json_object(F.col("config"), _CONFIG_TYPE))).select(
+        "device_id",
+        "parsed.API_URL",
+        F.col("parsed.HEADERS.Accept").alias("accept_header"),
+        F.col("parsed.HEADERS")["Content-Type"].alias("content_type"),
+    )
+    return lookup_device(commands, configs, "left", spread_by=spread_by).select(
+        *commands.columns, _request_url("API_URL"), "accept_header", "content_type"
     )
 
 

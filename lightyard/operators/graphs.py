@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size and shape."""
+"""Connected components and reachability, in a number of passes that grows with log n."""
 
 from __future__ import annotations
 
@@ -47,6 +47,30 @@ def component_labels(links: DataFrame) -> DataFrame:
         return pin(labels)
 
 
+def walks(scratch: Scratch, origins: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each ``(start, node)`` that is reached from one in ``origins``, these included.
+
+    ``steps`` has ``(node, next)``, at most one for each node. Walks may merge or run into a ring.
+    """
+    members, n_members = scratch.pin_and_count(origins.toDF("start", "node").distinct())
+    jumps = scratch.pin(steps.toDF("node", "next").dropna())
+    while True:
+        # The members cover the first k nodes of each walk, and a jump skips exactly k nodes.
+        reached, shifted, farther = members, members, jumps
+        for _ in range(_STEPS_PER_PASS):
+            shifted = shifted.join(jumps, "node").selectExpr("start", "next AS node")
+            reached = reached.union(shifted)
+            farther = farther.join(jumps.toDF("next", "beyond"), "next").selectExpr(
+                "node", "beyond AS next"
+            )
+        done, n_before = (members, jumps), n_members
+        members, n_members = scratch.pin_and_count(reached.distinct())
+        if n_members == n_before:
+            return members
+        jumps = scratch.pin(farther)
+        scratch.release(*done)
+
+
 def _lowest_hash_nearby(edges: DataFrame, salt: int) -> DataFrame:
     """Label each node with the one that has the lowest hash within a few links of it."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -67,6 +69,32 @@ def poll_date() -> Column:
     return F.col("polled_at").cast("date").alias("poll_date")
 
 
+def with_row_date(history: DataFrame) -> DataFrame:
+    """Add ``row_date``, by which stored tables are partitioned, unless the rows have it already.
+
+    It is the date of the poll or, if that is unknown, of the write.
+    """
+    if "row_date" in history.columns:
+        return history
+    return history.withColumn("row_date", F.coalesce("polled_at", "created_at").cast("date"))
+
+
+def distinct_days(rows: DataFrame, time: str) -> list[str]:
+    """The dates in a column. They are few, however many rows there are."""
+    days = rows.select(F.col(time).cast("date").cast("string")).dropna().distinct()
+    return [row[0] for row in days.collect()]
+
+
+def on_days(history: DataFrame, days: Collection[str]) -> DataFrame:
+    """The rows with one of these row dates. Of a stored table, no others are read."""
+    return with_row_date(history).where(F.col("row_date").isin([F.lit(d).cast("date") for d in days]))
+
+
+def latest_polls(history: DataFrame) -> DataFrame:
+    """The ``polled_at`` of each device's latest stored snapshot."""
+    return usable_rows(history).groupBy("device_id").agg(F.max("polled_at").alias("polled_at"))
+
+
 def last_snapshot_of_day(history: DataFrame, *values: str) -> DataFrame:
     """The clean readings of each device's last snapshot of every day, with its ``poll_date``.
 

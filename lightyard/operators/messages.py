@@ -18,6 +18,7 @@ from lightyard.schemas import UNKNOWN_DEVICE
 
 TOPICS = [feed.topic for feed in FEEDS]
 ARRIVAL_ORDER = ("appended_at", "message_id")
+SNAPSHOT_KEY = ("topic", "device_id", "polled_at")
 SNAPSHOT_SCHEMA = """topic string, device_id bigint, polled_at timestamp_ntz,
     appended_at timestamp_ntz, message_id bigint"""
 
@@ -106,7 +107,7 @@ def counted_snapshots(messages: DataFrame) -> DataFrame:
 
 def first_arrivals(snapshots: DataFrame) -> DataFrame:
     """Of snapshots that were sent more than once, keep the first to arrive."""
-    return least_per_key(snapshots, ["topic", "device_id", "polled_at"], *ARRIVAL_ORDER)
+    return least_per_key(snapshots, SNAPSHOT_KEY, *ARRIVAL_ORDER)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:

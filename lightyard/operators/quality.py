@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lightyard.feeds import Feed
+from lightyard.feeds import WAVE_SHAPER, Feed
+from lightyard.functions.numbers import finite, slot_of
 from lightyard.functions.times import HOUR, cell_start, seconds_between
 from lightyard.operators import history, messages
 from lightyard.operators.history import SNAPSHOT
-from lightyard.operators.series import with_running
+from lightyard.operators.series import with_neighbors, with_running
 from lightyard.schemas import UNKNOWN_DEVICE
 
 # HyperLogLog sketches of 2**14 buckets: at most 16 KB each, with a standard error below 1%.
@@ -42,17 +43,27 @@ def daily_defects(table: DataFrame, devices: DataFrame) -> DataFrame:
     rows = table.withColumn("load_date", F.col("created_at").cast("date"))
     anonymous = F.col("device_id") == UNKNOWN_DEVICE
     unlisted = ~anonymous & F.col("kind").isNull()
+    of_device, of_batch = F.col("device_id").isNotNull(), F.col("batch_id").isNotNull()
+    # One pass counts by device, lists the batches, and finds the lowest id, which follows no gap.
+    groups = [["load_date", "device_id"], ["load_date", "batch_id"], []]
     counts = (
-        rows.groupBy("load_date", "device_id")
-        .agg(F.count("*").alias("n"), F.count("polled_at").alias("n_timed"))
+        rows.withColumn("day", F.col("load_date"))
+        .groupingSets(groups, "load_date", "device_id", "batch_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.count("polled_at").alias("n_timed"),
+            F.min_by("day", "id").alias("first_day"),
+        )
         .join(devices.select("device_id", "kind"), "device_id", "left")
         .select(
-            "load_date",
-            F.col("n").alias("n_rows"),
-            (F.col("n") - F.col("n_timed")).alias("n_no_time"),
+            F.col("first_day").alias("load_date"),
+            F.when(of_device, F.col("n")).alias("n_rows"),
+            F.when(of_device, F.col("n") - F.col("n_timed")).alias("n_no_time"),
             F.when(anonymous, F.col("n")).alias("n_no_device"),
             F.when(unlisted, F.col("n")).alias("n_unknown_device"),
             F.when(~anonymous, F.col("n_timed")).alias("n_repeats"),
+            F.when(of_batch, 1).alias("n_batches"),
+            F.when(~of_device & ~of_batch, -1).alias("n_id_gaps"),
         )
     )
     # Every identified row was counted as a repeat above. The first of each reading is taken back.
@@ -62,12 +73,7 @@ def daily_defects(table: DataFrame, devices: DataFrame) -> DataFrame:
         .agg(F.min_by("load_date", "id").alias("load_date"))
         .select("load_date", F.lit(-1).alias("n_repeats"))
     )
-    batches = (
-        rows.select("load_date", "batch_id")
-        .distinct()
-        .select("load_date", F.lit(1).alias("n_batches"))
-    )
-    for part in (originals, batches, _id_gaps(rows)):
+    for part in (originals, _id_gaps(rows)):
         counts = counts.unionByName(part, allowMissingColumns=True)
     headings = ("rows", "batches", "no_time", "no_device", "unknown_device", "repeats", "id_gaps")
     return counts.groupBy("load_date").agg(
@@ -92,12 +98,7 @@ def _id_gaps(rows: DataFrame) -> DataFrame:
     )
     preceded = F.bit_or("preceded").over(Window.partitionBy("word"))
     after_gap = F.bit_count(F.col("present").bitwiseAND(F.bitwise_not(preceded)))
-    lowest = rows.agg(F.min_by("load_date", "id").alias("load_date"), F.lit(-1).alias("n_id_gaps"))
-    return (
-        with_carry.select("load_date", after_gap.alias("n_id_gaps"))
-        .unionByName(lowest)
-        .where(F.col("load_date").isNotNull())
-    )
+    return with_carry.select("load_date", after_gap.alias("n_id_gaps")).dropna(subset="load_date")
 
 
 def rows_per_device(table: DataFrame, feed: Feed) -> DataFrame:
@@ -156,18 +157,45 @@ def connections_between(sketches: DataFrame, first: date, last: date) -> DataFra
     )
 
 
-def absent_snapshots(telemetry: DataFrame, table: DataFrame, feed: Feed) -> DataFrame:
-    """The snapshots on the broker that should have rows in a history table but have none.
-
-    The ``reason`` is ``lost`` if the table has been written to since they arrived.
-    """
+def storable_snapshots(telemetry: DataFrame, feed: Feed) -> DataFrame:
+    """The snapshots on the broker that should have ``n_rows`` rows in a history table."""
     n_rows = F.size(F.filter("profile", lambda element: messages.is_storable(element, feed)))
-    last_write = table.agg(F.max("created_at")).scalar()
-    reason = F.when(F.col("appended_at") <= last_write, "lost").otherwise("pending")
     return (
         messages.first_arrivals(messages.snapshot_messages(messages.decode(telemetry, feed)))
         .withColumn("n_rows", n_rows.cast("bigint"))
         .where("n_rows > 0")
-        .join(table.select(*SNAPSHOT).distinct(), list(SNAPSHOT), "left_anti")
-        .withColumn("reason", reason)
+    )
+
+
+def daily_activity(table: DataFrame, feed: Feed, last_old_id: int) -> DataFrame:
+    """Per device and day: its snapshots, readings, mean attenuation and changes of routing.
+
+    Readings with an id above ``last_old_id`` count as new.
+    """
+    if feed is WAVE_SHAPER:
+        route, loss = F.array(slot_of(F.col("frequency")), "port_number"), F.col("attenuation")
+    else:
+        route, loss = F.array(*feed.columns), F.lit(None).cast("double")
+    snapshots = history.fold_snapshots(
+        history.clean_readings(table),
+        n_readings=F.count("*"),
+        n_new_readings=F.count_if(F.col("id") > last_old_id),
+        n_measured=F.count(finite(loss)),
+        total_db=F.sum(finite(loss)),
+        routing=F.sha2(F.sort_array(F.collect_set(route)).cast("string"), 256),
+    )
+    compared = with_neighbors(
+        snapshots,
+        history.device_timeline(),
+        "routing_before",
+        lambda window: F.lag("routing").over(window),
+        reach=-1,
+        keep=F.lit(True),
+    )
+    return compared.groupBy("device_id", history.poll_date()).agg(
+        F.count("*").alias("n_snapshots"),
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("n_new_readings").alias("n_new_readings"),
+        F.try_divide(F.sum("total_db"), F.sum("n_measured")).alias("mean_attenuation"),
+        F.count_if(F.col("routing") != F.col("routing_before")).alias("n_changes"),
     )

@@ -38,19 +38,25 @@ def compare(state: DataFrame, telemetry: DataFrame) -> DataFrame:
     )
 
 
-def restore_requests(state: DataFrame, telemetry: DataFrame) -> DataFrame:
+def restore_requests(
+    state: DataFrame, telemetry: DataFrame, assumed: DataFrame | None = None
+) -> DataFrame:
     """The requests that bring drifted switches back: their deletes in turn, then one PATCH.
 
-    Switches without any desired connection are taken to be unmanaged and left alone.
+    Switches without any desired connection are taken to be unmanaged and left alone. A switch
+    that has not reported is taken to be in sync or, if given, to have its connections in ``assumed``.
     """
-    drift = compare(state, telemetry)
+    drift, wrong = compare(state, telemetry), F.col("verdict").isin("missing", "misrouted")
+    if assumed is not None:
+        drift = drift.join(assumed.selectExpr(*INGRESS, "port_out AS assumed"), INGRESS, "left")
+        wrong |= F.expr("verdict = 'unobserved' AND NOT assumed <=> desired_port_out")
     deletes = (
         drift.where("verdict = 'unexpected'")
         .join(state.select("device_id").distinct(), "device_id", "left_semi")
         .selectExpr("device_id", "'DELETE' AS http_method", "port_in AS pair_id")
     )
     patches = render_payloads(
-        drift.where("verdict IN ('missing', 'misrouted')").selectExpr(
+        drift.where(wrong).selectExpr(
             *INGRESS, "desired_port_out AS port_out", "port_in AS seq"
         )
     ).selectExpr("device_id", "'PATCH' AS http_method", "payload")

@@ -76,13 +76,6 @@ def pin(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def pin_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Pin ``rows`` and, in the same pass, count those that meet ``condition``."""
-    seen = Observation()
-    counted = F.count("*") if condition is None else F.count_if(condition)
-    return pin(rows.observe(seen, counted.alias("n"))), seen.get["n"]
-
-
 class Scratch:
     """The intermediate tables of a job of many steps, which go when the ``with`` block ends.
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import re
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightyard.feeds import Feed
-from lightyard.functions.times import utc_now
-from lightyard.operators.messages import has_required, split_required
+from lightyard.functions.times import epoch_micros, from_epoch_micros
+from lightyard.operators.history import on_days, with_row_date
+from lightyard.operators.messages import ARRIVAL_ORDER, feed_elements, has_required, split_required
 from lightyard.operators.serial_ids import count_per_partition, serial_id
+from lightyard.schemas import TABLES
 from lightyard.session import cached
 from lightyard.sinks.tables import BatchTable, in_few_files
 
@@ -22,6 +29,13 @@ class BatchRefused(ValueError):
     """A batch broke a constraint of its table. None of its rows were stored."""
 
 
+def plain_name(name: str) -> str:
+    """``name``, if it is safe in SQL and in a folder's name."""
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+        raise ValueError(f"Not a plain name: {name!r}")
+    return name
+
+
 def element_columns(feed: Feed) -> list[str]:
     """The columns of the flattened elements that a history table takes."""
     return [*IDENTITY, *(field.name for field in feed.fields)]
@@ -32,6 +46,22 @@ def history_schema(feed: Feed) -> str:
     return f"{IDENTITY_SCHEMA}, {values}, id bigint, batch_id bigint, created_at timestamp_ntz"
 
 
+class Progress(NamedTuple):
+    """The greatest values that a table has had. Times are microseconds since 1970.
+
+    ``last_arrival`` is the time and id of the last message, if it was appended in order of arrival.
+    """
+
+    last_id: int | None = None
+    last_batch_id: int | None = None
+    last_write: int | None = None
+    last_arrival: list[int] | None = None
+
+    def merged(self, other: Progress) -> Progress:
+        known = ([value for value in pair if value is not None] for pair in zip(self, other))
+        return Progress(*(max(values, default=None) for values in known))
+
+
 class History(ABC):
     """A history table that takes each batch exactly once, wholly or not at all.
 
@@ -43,9 +73,9 @@ class History(ABC):
     def __init__(self, feed: Feed, quarantine: BatchTable | None, writer: str):
         self.feed = feed
         self.quarantine = quarantine
-        self.writer = writer
+        self.writer = plain_name(writer)
 
-    def append(self, elements: DataFrame, batch_id: int) -> None:
+    def append(self, elements: DataFrame, batch_id: int, reached: Progress = Progress()) -> None:
         """Store flattened elements. Ids continue the table's own, in the order of the rows."""
         if self.holds(batch_id):
             return
@@ -60,15 +90,15 @@ class History(ABC):
                 )
             if n_rejected:
                 self.quarantine.append(in_few_files(rejected), f"{self.writer}-{batch_id}")
-            last_id = self.last_id()
+            last_id, now = self.last_id(), time.time_ns() // 1000
             rows = valid.select(
                 *IDENTITY,
                 *(F.col(field.name).alias(field.column) for field in self.feed.fields),
                 serial_id(sizes, last_id + 1).alias("id"),
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
-                utc_now().alias("created_at"),
+                from_epoch_micros(F.lit(now)).alias("created_at"),
             )
-            self._store(rows, batch_id, last_id + sum(sizes))
+            self._store(rows, batch_id, reached.merged(Progress(last_id + sum(sizes), batch_id, now)))
 
     @abstractmethod
     def holds(self, batch_id: int) -> bool:
@@ -83,14 +113,20 @@ class History(ABC):
         """All rows of the table."""
 
     @abstractmethod
-    def _store(self, rows: DataFrame, batch_id: int, last_id: int) -> None:
+    def _store(self, rows: DataFrame, batch_id: int, progress: Progress) -> None:
         """Make the rows, the batch id and the new highest id visible in one step."""
 
 
 class ParquetHistory(History):
-    """A history table in Parquet. Each batch's folder notes the highest id given out so far."""
+    """A history table in Parquet folders ``batch=WRITER-N/row_date=DATE``.
 
-    _LAST_ID = "_last_id"
+    Each batch notes the table's :class:`Progress`, so continuing it takes no scan. After every
+    ``merge_every`` batches, their small files are merged. Without ``with_message_id`` the table has
+    just the columns of the tables that the fleet's first consumer filled.
+    """
+
+    _PROGRESS, _REPLACES, _REPLACED = "_progress", "_replaces", "_replaced"
+    _ADOPTED, _REWRITTEN = "adopted", "rewritten"
 
     def __init__(
         self,
@@ -99,51 +135,129 @@ class ParquetHistory(History):
         feed: Feed,
         quarantine: BatchTable | None = None,
         writer: str = "consumer",
+        *,
+        with_message_id: bool = True,
+        merge_every: int = 720,
     ):
         super().__init__(feed, quarantine, writer)
-        self._table = BatchTable(spark, path, history_schema(feed))
-        self._last_id: int | None = None
+        columns = history_schema(feed) if with_message_id else TABLES[feed.table]
+        self._table = BatchTable(spark, path, f"{columns}, row_date date", ["row_date"])
+        self._merge_every = merge_every
+        self._set_replaced_aside()
+
+    def append_arrivals(self, telemetry: DataFrame) -> None:
+        """Append, as one batch and in order of arrival, the messages that came since the last such.
+
+        A table that another writer filled is continued with those later than its last write.
+        """
+        fresh = telemetry.where((F.col("topic") == self.feed.topic) & self.is_new())
+        if last := fresh.agg(F.max(_arrival())).first()[0]:
+            elements = feed_elements(fresh.orderBy(*ARRIVAL_ORDER), self.feed)
+            self.append(elements, self.next_batch_id(), Progress(last_arrival=last))
+
+    def is_new(self) -> Column:
+        """Whether :meth:`append_arrivals` would take a message of this table's topic."""
+        progress = self.progress()
+        if progress.last_arrival:
+            return _arrival() > F.lit(progress.last_arrival).cast("array<bigint>")
+        return F.coalesce(_arrival()[0] > progress.last_write, F.lit(True))
 
     def holds(self, batch_id: int) -> bool:
-        return self._table.holds(f"{self.writer}-{batch_id}")
+        newest = self.newest_batch_id()
+        return newest is not None and batch_id <= newest
 
-    def last_id(self) -> int:
-        if self._last_id is None:
-            notes = (
-                self._table.batch_folder(f"{writer}-{batch_id}").read_note(self._LAST_ID)
-                for writer, batch_id in self._newest_batches().items()
-            )
-            self._last_id = max(map(int, notes), default=0)
-        return self._last_id
+    def newest_batch_id(self) -> int | None:
+        """The id of this writer's last batch."""
+        return self._newest_batches().get(self.writer)
 
     def next_batch_id(self) -> int:
-        """A batch id that this writer has not used."""
-        return self._newest_batches().get(self.writer, -1) + 1
+        """A batch id above all in the table."""
+        last = self.progress().last_batch_id
+        return 0 if last is None else last + 1
+
+    def last_id(self) -> int:
+        return self.progress().last_id or 0
+
+    def last_adopted_id(self) -> int:
+        return self._progress_of(f"{self._ADOPTED}-0").last_id or 0
+
+    def progress(self) -> Progress:
+        batches = (f"{writer}-{number}" for writer, number in self._newest_batches().items())
+        return reduce(Progress.merged, map(self._progress_of, batches), Progress())
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.read_dated().drop("row_date")
+
+    def read_dated(self, written_after: int | None = None) -> DataFrame:
+        """The rows with their ``row_date``; all, or those of the dates written to after a time."""
+        if written_after is None:
+            return self._table.read()
+        batches = (b for b in self._batches() if (self._progress_of(b).last_write or 0) > written_after)
+        return on_days(self._table.read(), {day for batch in batches for day in self._days(batch)})
 
     def adopt(self, existing: DataFrame) -> None:
         """Start a new table as a copy of an existing history, whose rows keep their ids."""
-        if self._newest_batches():
-            return
-        seen = Observation()
-        rows = existing.observe(seen, F.max("id").alias("last_id")).to(self._table.schema)
-        with self._table.batch_folder("adopted-0").drafted() as draft:
-            rows.write.parquet(draft.path)
-            draft.write_note(self._LAST_ID, str(seen.get["last_id"] or 0))
-        self._last_id = None
-
-    def _store(self, rows: DataFrame, batch_id: int, last_id: int) -> None:
-        with self._table.batch_folder(f"{self.writer}-{batch_id}").drafted() as draft:
-            rows.write.parquet(draft.path)
-            draft.write_note(self._LAST_ID, str(last_id))
-        self._last_id = last_id
+        if not self._batches():
+            greatest = F.max("id"), F.max("batch_id"), epoch_micros(F.max("created_at"))
+            progress = Progress(*existing.agg(*greatest).first())
+            self._write(existing, f"{self._ADOPTED}-0", progress)
+
+    def merge_batches(self) -> None:
+        """Merge the files of all appended batches, date by date. No row is merged twice."""
+        small = (b for b in self._batches() if not b.startswith((self._ADOPTED, self._REWRITTEN)))
+        self._rewrite([(batch, day) for batch in small for day in self._days(batch)], lambda r: r)
+
+    def retain(self, days: Collection[str], kept: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some dates by ``kept`` of them."""
+        parts = [(batch, day) for batch in self._batches() for day in self._days(batch)]
+        self._rewrite([part for part in parts if part[1] in days], kept)
+
+    def _store(self, rows: DataFrame, batch_id: int, progress: Progress) -> None:
+        self._write(rows, f"{self.writer}-{batch_id}", self.progress().merged(progress))
+        if (batch_id + 1) % self._merge_every == 0:
+            self.merge_batches()
+
+    def _write(self, rows: DataFrame, batch: str, progress: Progress, **notes: object) -> None:
+        rows = with_row_date(rows).to(self._table.schema)
+        self._table.append(rows, batch, {self._PROGRESS: progress._asdict(), **notes})
+
+    def _rewrite(self, parts: list[tuple[str, str]], kept: Callable[[DataFrame], DataFrame]) -> None:
+        if parts:
+            paths = [f"{self._table.batch_folder(batch).path}/row_date={day}" for batch, day in parts]
+            stored = self._table.spark.read.schema(self._table.schema).parquet(*paths)
+            rows = kept(with_row_date(stored.drop("row_date")))
+            batch = f"{self._REWRITTEN}-{self._newest_batches().get(self._REWRITTEN, -1) + 1}"
+            self._write(rows.hint("rebalance", "row_date"), batch, self.progress(), _replaces=parts)
+            self._set_replaced_aside()
+
+    def _set_replaced_aside(self) -> None:
+        """Finish the last rewrite, also after a stop: move what it replaces out of readers' sight."""
+        newest = {f"{writer}-{number}" for writer, number in self._newest_batches().items()}
+        for rewrite in (batch for batch in newest if batch.startswith(self._REWRITTEN)):
+            aside = self._table.folder / self._REPLACED / rewrite
+            for batch, day in self._table.note(rewrite, self._REPLACES):
+                folder = self._table.batch_folder(batch)
+                if day in (days := self._days(batch)):
+                    whole = len(days) == 1 and batch not in newest
+                    aside.create()
+                    (folder if whole else folder / f"row_date={day}").move_to(aside / f"{batch}-{day}")
+
+    def _batches(self) -> list[str]:
+        return self._table.folder.suffixes("batch=")
+
+    def _days(self, batch: str) -> list[str]:
+        return self._table.batch_folder(batch).suffixes("row_date=")
+
+    def _progress_of(self, batch: str) -> Progress:
+        return Progress(**self._table.note(batch, self._PROGRESS) if self._table.holds(batch) else {})
 
     def _newest_batches(self) -> dict[str, int]:
         newest: dict[str, int] = {}
-        for name in self._table.folder.names():
-            if name.startswith("batch="):
-                writer, _, batch_id = name.removeprefix("batch=").rpartition("-")
-                newest[writer] = max(int(batch_id), newest.get(writer, 0))
+        for batch in self._batches():
+            writer, _, number = batch.partition("-")
+            newest[writer] = max(int(number), newest.get(writer, int(number)))
         return newest
+
+
+def _arrival() -> Column:
+    return F.array(epoch_micros(F.col("appended_at")), "message_id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lightyard.feeds import Feed
-from lightyard.sinks.history import History, history_schema
+from lightyard.sinks.history import History, Progress, history_schema, plain_name
 from lightyard.sinks.tables import BatchTable
 
 _SQL_TYPES = {
@@ -26,6 +25,9 @@ _SQL_TYPES = {
 class JdbcHistory(History):
     """A history table behind JDBC, created if it is absent.
 
+    A table that exists is continued as it is: after its highest id, and with only those columns
+    that it has. It must have ``id`` and the feed's values. A sequence behind its ids is not advanced.
+
     Spark commits each partition on its own, so executors load a batch into a staging table. One
     transaction then moves it into the history and notes it in ``<table>_batches``.
     """
@@ -44,16 +46,17 @@ class JdbcHistory(History):
     ):
         super().__init__(feed, quarantine, writer)
         self._spark, self._url, self._connections = spark, url, connections
-        self._table = table or feed.table
+        self._table = plain_name(table or feed.table)
         self._batches = f"{self._table}_batches"
         self._properties = dict(properties or {})
         self._schema = StructType.fromDDL(history_schema(feed))
-        for name in (self._table, writer):
-            if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-                raise ValueError(f"Not a plain SQL name: {name!r}")
 
         required = {"id", *(field.column for field in feed.fields if field.required)}
         self._create_if_absent(self._table, f'{self._columns(required)}, PRIMARY KEY ("id")')
+        self._spelled = self._column_names()
+        if lacking := [name for name in ("id", *feed.columns) if name not in self._spelled]:
+            raise ValueError(f"Cannot continue table {self._table}: it lacks {', '.join(lacking)}.")
+        self._schema = StructType([field for field in self._schema if field.name in self._spelled])
         self._create_if_absent(
             self._batches,
             "writer VARCHAR(128) NOT NULL, batch_id BIGINT NOT NULL, last_id BIGINT NOT NULL, "
@@ -65,7 +68,8 @@ class JdbcHistory(History):
         return self._number(f"SELECT COUNT(*) FROM {self._batches} WHERE {mine}") > 0
 
     def last_id(self) -> int:
-        return self._number(f"SELECT COALESCE(MAX(last_id), 0) FROM {self._batches}")
+        in_table = self._number(f'SELECT MAX("{self._spelled["id"]}") FROM {self._table}')
+        return max(in_table, self._number(f"SELECT MAX(last_id) FROM {self._batches}"))
 
     def read(self) -> DataFrame:
         return self._spark.read.jdbc(
@@ -78,18 +82,20 @@ class JdbcHistory(History):
             properties={**self._properties, "preferTimestampNTZ": "true"},
         )
 
-    def _store(self, rows: DataFrame, batch_id: int, last_id: int) -> None:
+    def _store(self, rows: DataFrame, batch_id: int, progress: Progress) -> None:
         staging = f"{self._table}_{uuid.uuid4().hex[:16]}"
         names = ", ".join(f'"{name}"' for name in self._schema.names)
+        targets = ", ".join(f'"{self._spelled[name]}"' for name in self._schema.names)
+        entry = f"'{self.writer}', {batch_id:d}, {progress.last_id:d}"
         self._execute(f"CREATE TABLE {staging} ({self._columns(set())})")
         try:
-            rows.repartition(self._connections).write.jdbc(
+            rows.select(*self._schema.names).repartition(self._connections).write.jdbc(
                 self._url, staging, "append", {"batchsize": "10000", **self._properties}
             )
             # DISTINCT, because a task that is lost right after its commit runs again.
             self._execute(
-                f"INSERT INTO {self._table} ({names}) SELECT DISTINCT {names} FROM {staging}",
-                f"INSERT INTO {self._batches} VALUES ('{self.writer}', {batch_id:d}, {last_id:d})",
+                f"INSERT INTO {self._table} ({targets}) SELECT DISTINCT {names} FROM {staging}",
+                f"INSERT INTO {self._batches} VALUES ({entry})",
             )
         finally:
             self._execute(f"DROP TABLE {staging}")
@@ -101,6 +107,13 @@ class JdbcHistory(History):
             for field in self._schema
         )
 
+    def _column_names(self) -> dict[str, str]:
+        """The table's columns as the database spells them, by their names in lower case."""
+        with self._transaction() as connection, closing(connection.createStatement()) as runner:
+            columns = runner.executeQuery(f"SELECT * FROM {self._table} WHERE 1 = 0").getMetaData()
+            names = [columns.getColumnName(i + 1) for i in range(columns.getColumnCount())]
+        return {name.lower(): name for name in names}
+
     def _create_if_absent(self, table: str, columns: str) -> None:
         with self._transaction() as connection:
             catalog = connection.getMetaData()

@@ -6,8 +6,10 @@ needs a file system with an atomic rename. A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,22 +66,41 @@ class BatchTable(_Table):
     def last_batch(self) -> int | None:
         return max(self.folder.numbered("batch="), default=None)
 
-    def append(self, rows: DataFrame, batch: int | str) -> None:
-        if not self.holds(batch):
-            with self.batch_folder(batch).drafted() as draft:
-                self._conformed(rows).write.partitionBy(*self._partition_by).parquet(draft.path)
+    def next_batch(self) -> int:
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
+    def append(
+        self, rows: DataFrame, batch: int | str, notes: Mapping[str, object] | None = None
+    ) -> Draft | None:
+        """Store a batch, and with it small ``notes`` whose names begin with an underscore."""
+        if self.holds(batch):
+            return None
+        with self.batch_folder(batch).drafted() as draft:
+            self._conformed(rows).write.partitionBy(*self._partition_by).parquet(draft.path)
+            for name, value in (notes or {}).items():
+                draft.write_note(name, json.dumps(value))
+        return draft
+
+    def note(self, batch: int | str, name: str) -> Any:
+        return json.loads(self.batch_folder(batch).read_note(name))
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append, as the next batch, the rows whose key the table does not have yet."""
-        last = self.last_batch()
-        if last is None:
-            self.append(rows, 0)
-        else:
-            self.append(rows.join(self.read(), list(key), "left_anti"), last + 1)
+        batch = self.next_batch()
+        self.append(rows.join(self.read(), list(key), "left_anti") if batch else rows, batch)
 
     def read(self) -> DataFrame:
         return self._read(self.folder.path)
 
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some numbered batches, each with its ``batch``. No others are even listed."""
+        if not batches:
+            return self._read().withColumn("batch", F.lit(None).cast("bigint"))
+        reader = self.spark.read.schema(StructType([*self.schema]).add("batch", "long"))
+        paths = (self.batch_folder(batch).path for batch in batches)
+        return reader.option("basePath", self.folder.path).parquet(*paths)
+
     def read_latest(self, key: Sequence[str]) -> DataFrame:
         """Treat numbered batches as upserts: each key's rows from the last batch that has any."""
         numbered = StructType([*self.schema]).add("batch", "long")
@@ -139,27 +160,21 @@ class StateTable(_Table):
         return self.folder / f"version={version}"
 
 
-class SeenKeys(_Table):
-    """The keys that a stream has handled, to recognize repeats however late they come.
+class Outbox(BatchTable):
+    """An append-only table to which each run posts all that is outstanding.
 
-    Keys are filed by the date of their ``polled_at``, and a batch only opens the dates it touches.
-    So nothing is ever forgotten, and yet a batch does not slow down as the stream grows old.
+    A row is appended when it becomes outstanding, and not again for as long as it stays so.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key_schema: str):
-        super().__init__(spark, path, f"{key_schema}, batch_id bigint")
-        self._key = self.schema.names[:-1]
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._outstanding = StateTable(spark, f"{path}_outstanding", schema)
+        self._append_new()
 
-    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Note the keys of ``rows`` and return those rows that no earlier batch had."""
-        keys = rows.select(
-            *self._key,
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.unix_date(F.col("polled_at").cast("date")).alias("day"),
-        )
-        filed = set(self.folder.numbered("day="))
-        touched = keys.agg(F.collect_set("day")).first()[0] if filed else []
-        seen = self._read(*(f"{self.folder.path}/day={day}" for day in filed.intersection(touched)))
-        # A plain append is enough: what a failed attempt left behind carries this batch's own id.
-        in_few_files(keys).write.mode("append").partitionBy("day").parquet(self.folder.path)
-        return rows.join(seen.where(F.col("batch_id") < batch_id), self._key, "left_anti")
+    def post(self, outstanding: DataFrame) -> None:
+        self._outstanding.update(outstanding)
+        self._append_new()
+
+    def _append_new(self) -> None:
+        if (run := self._outstanding.version()) is not None:
+            self.append(self._outstanding.read().subtract(self._outstanding.read(before=run)), run)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,10 @@ class FolderTopics:
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         self._table.append(messages.withColumn("appended_at", utc_now()), batch_id)
 
+    def publish_unsent(self, messages: DataFrame, key: Sequence[str]) -> None:
+        """Publish, as the next batch, the messages whose headers ``key`` are not on the topics yet."""
+        self._table.append_missing(messages.withColumn("appended_at", utc_now()), key)
+
     def read(self) -> DataFrame:
         return self._table.read()
 

@@ -1,11 +1,14 @@
 """Folders of raw files, read into the same shapes as the tables that hold such files.
 
-Ids come from each file's path, by a regular expression whose first group is the number. Files
-whose path does not match get id 0.
+All files below a path are read, whatever their names; to read only some, give a pattern such as
+``logs/*/*.log`` as the path. Ids come from each file's path, by a regular expression whose first group
+is the number. Plans and logs whose path does not match get id 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,16 @@ NUMBER_IN_FOLDER_NAME = r"([0-9]+)/[^/]*$"
 
 
 def read_config_folder(
-    spark: SparkSession, path: str, device_pattern: str = NUMBER_IN_FILE_NAME
+    spark: SparkSession,
+    path: str,
+    device_pattern: str = NUMBER_IN_FILE_NAME,
+    device_ids: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """JSON configs such as ``ofs-17.json`` or ``wss/18.json`` as ``device_id, kind, config``.
 
     Where the path names no kind, a config with a fiber switch's address key is taken for one.
+    ``device_ids`` gives ids by the end of a path, and goes before the pattern. A file without an id,
+    or with that of another, is an error.
     """
     kinds = f"{FIBER_SWITCH.kind}|{WAVE_SHAPER.kind}"
     named = F.regexp_extract("_metadata.file_path", rf"(?i).*/({kinds})/?[^/]*$", 1)
@@ -32,11 +40,18 @@ def read_config_folder(
         .when(F.col("value").contains('"API_URL"'), FIBER_SWITCH.kind)
         .otherwise(WAVE_SHAPER.kind)
     )
-    return _read_text(spark, path, "*.json", whole=True).select(
-        _id_in_path(device_pattern).alias("device_id"),
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    listed = (F.when(file.endswith(f"/{end}"), number) for end, number in (device_ids or {}).items())
+    configs = _read_text(spark, path, whole=True).select(
+        F.coalesce(*listed, _id_in_path(device_pattern)).alias("device_id"),
         kind.alias("kind"),
         F.col("value").alias("config"),
+        file.alias("file"),
     )
+    counts = configs.groupBy("device_id").agg(F.count("*").alias("n"), F.max("file").alias("file"))
+    if bad := counts.where((F.col("n") > 1) | (F.col("device_id") == UNKNOWN_DEVICE)).first():
+        raise ValueError(f"{bad.file} has no device id of its own. Give a pattern or a mapping.")
+    return configs.drop("file")
 
 
 def read_plan_folder(
@@ -46,7 +61,7 @@ def read_plan_folder(
 
     A plan counts as submitted when its file was last changed, and each change is a new plan.
     """
-    return _read_text(spark, path, "*.csv", whole=True).select(
+    return _read_text(spark, path, whole=True).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("plan_id"),
         _id_in_path(device_pattern).alias("device_id"),
         from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("submitted_at"),
@@ -62,7 +77,7 @@ def read_log_folder(
     A long file is read in many splits. Lines are numbered within each, on top of the number of
     lines in the splits before it.
     """
-    lines = _read_text(spark, path, "*.log*", whole=False).select(
+    lines = _read_text(spark, path, whole=False).select(
         F.col("_metadata.file_path").alias("log_file"),
         _id_in_path(controller_pattern).alias("controller_id"),
         F.col("value").alias("line_text"),
@@ -78,8 +93,8 @@ def read_log_folder(
     )
 
 
-def _read_text(spark: SparkSession, path: str, names: str, whole: bool) -> DataFrame:
-    return spark.read.text(path, wholetext=whole, recursiveFileLookup=True, pathGlobFilter=names)
+def _read_text(spark: SparkSession, path: str, whole: bool) -> DataFrame:
+    return spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
 
 
 def _id_in_path(pattern: str) -> Column:

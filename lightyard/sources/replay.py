@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lightyard.functions.times import time_cell
 from lightyard.sources.tables import MAX_BATCH_BYTES, read_table, table_folder
 from lightyard.storage import Folder
 
@@ -34,12 +34,13 @@ def range_ends(rows: DataFrame, column: str, parts: int) -> list[int] | list[dat
 class Replay:
     """Cuts rows into consecutive ranges of one column and lets ``stream`` see them one by one.
 
+    ``batches`` is the number of ranges or, for a column of times, the length of each.
     All executors write the ranges to ``folder`` in one pass. A range arrives when it is moved to
     where the stream looks, so a batch holds whole ranges, of however many files. A replay whose
     folder exists goes on where the last one stopped.
     """
 
-    def __init__(self, rows: DataFrame, order_by: str, batches: int, folder: str):
+    def __init__(self, rows: DataFrame, order_by: str, batches: int | timedelta, folder: str):
         spark = rows.sparkSession
         self._waiting = Folder(spark, f"{folder}/waiting")
         self._arrived = Folder(spark, f"{folder}/arrived")
@@ -57,14 +58,14 @@ class Replay:
         data_dir: str,
         name: str,
         folder: str,
-        topics: Sequence[str] | None = None,
+        wanted: Column | None = None,
         min_batches: int = 2,
     ) -> Replay:
         """Replay one of the fleet's tables, in as many batches as keep each to a bounded size."""
         needed = math.ceil(table_folder(spark, data_dir, name).size() / MAX_BATCH_BYTES)
         rows = read_table(spark, data_dir, name)
-        if topics:
-            rows = rows.where(F.col("topic").isin(*topics))
+        if wanted is not None:
+            rows = rows.where(wanted)
         return cls(rows, _ARRIVAL_ORDER[name], max(needed, min_batches), folder)
 
     def release(self) -> bool:
@@ -84,11 +85,14 @@ class Replay:
         finally:
             query.stop()
 
-    def _write_ranges(self, rows: DataFrame, order_by: str, batches: int) -> None:
-        texts = json.dumps([str(end) for end in range_ends(rows, order_by, batches)])
-        ends = F.from_json(F.lit(texts), "array<string>").cast(
-            f"array<{dict(rows.dtypes)[order_by]}>"
-        )
-        ranged = rows.withColumn("range", F.size(F.filter(ends, lambda end: end < F.col(order_by))))
+    def _write_ranges(self, rows: DataFrame, order_by: str, batches: int | timedelta) -> None:
+        if isinstance(batches, timedelta):
+            number = time_cell(F.col(order_by), batches.total_seconds())
+        else:
+            texts = json.dumps([str(end) for end in range_ends(rows, order_by, batches)])
+            ends = F.from_json(F.lit(texts), "array<string>").cast(
+                f"array<{dict(rows.dtypes)[order_by]}>"
+            )
+            number = F.size(F.filter(ends, lambda end: end < F.col(order_by)))
         with self._waiting.drafted() as draft:
-            ranged.write.partitionBy("range").parquet(draft.path)
+            rows.withColumn("range", number).write.partitionBy("range").parquet(draft.path)

@@ -41,9 +41,13 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def suffixes(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names of the entries that begin with it."""
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
     def numbered(self, prefix: str) -> list[int]:
         """The rising numbers ``n`` for which an entry ``{prefix}{n}`` exists."""
-        return sorted(int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix))
+        return sorted(map(int, self.suffixes(prefix)))
 
     def create(self) -> None:
         self._files.mkdirs(self._location)

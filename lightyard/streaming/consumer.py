@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lightyard.feeds import Feed
-from lightyard.operators import messages, quality
-from lightyard.session import pin
+from lightyard.functions.times import epoch_micros
+from lightyard.operators import history, messages, quality
+from lightyard.session import cached, pin, side_by_side
 from lightyard.sinks.history import IDENTITY_SCHEMA, History, ParquetHistory, element_columns
 from lightyard.sinks.tables import BatchTable
 from lightyard.streaming.base import KEEP_RUNNING, BatchWriter, Trigger, start_batches
@@ -20,11 +22,11 @@ _log = logging.getLogger(__name__)
 
 
 def parquet_target(
-    spark: SparkSession, folder: str, feed: Feed, writer: str = "consumer"
+    spark: SparkSession, folder: str, feed: Feed, writer: str = "consumer", **options: int
 ) -> ParquetHistory:
     """A feed's history table below ``folder``, with a quarantine for incomplete elements."""
     quarantine = quarantine_table(spark, folder, feed)
-    return ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine, writer)
+    return ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine, writer, **options)
 
 
 def quarantine_table(spark: SparkSession, folder: str, feed: Feed) -> BatchTable:
@@ -80,8 +82,37 @@ def start_consumer(
     return queries
 
 
-def backfill(telemetry: DataFrame, target: History, batch_id: int) -> DataFrame:
-    """Insert the snapshots that are among the messages but not in the table, and return them."""
-    absent = pin(quality.absent_snapshots(telemetry, target.read(), target.feed))
-    target.append(messages.active_ports(messages.flatten(absent), target.feed), batch_id)
+def start_in_order(
+    telemetry: DataFrame,
+    targets: Sequence[ParquetHistory],
+    checkpoint: str,
+    trigger: Trigger = KEEP_RUNNING,
+) -> StreamingQuery:
+    """Continue tables from a stream whose batches come in order of arrival, with ids in that order.
+
+    Each table knows the last message that it took, so even a new checkpoint doubles nothing.
+    """
+
+    def write(batch: DataFrame, _: int) -> None:
+        with cached(batch) as arrivals:
+            appends = (partial(target.append_arrivals, arrivals) for target in targets)
+            side_by_side(batch.sparkSession, *appends)
+
+    return start_batches(telemetry, write, checkpoint, trigger)
+
+
+def backfill(telemetry: DataFrame, target: ParquetHistory) -> DataFrame:
+    """Insert the snapshots that are among the messages but not in the table, and return them.
+
+    Only the dates of these snapshots are read. The ``reason`` is ``lost`` if the table has been
+    written to since a snapshot arrived.
+    """
+    last_write = F.lit(target.progress().last_write)
+    reason = F.when(epoch_micros(F.col("appended_at")) <= last_write, "lost").otherwise("pending")
+    with cached(quality.storable_snapshots(telemetry, target.feed)) as offered:
+        stored = history.on_days(target.read_dated(), history.distinct_days(offered, "polled_at"))
+        keys = stored.select(*history.SNAPSHOT).distinct()
+        absent = pin(offered.join(keys, keys.columns, "left_anti").withColumn("reason", reason))
+    elements = messages.active_ports(messages.flatten(absent), target.feed)
+    target.append(elements, target.next_batch_id())
     return absent.select("device_id", "polled_at", "message_id", "n_rows", "reason")

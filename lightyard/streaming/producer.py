@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lightyard.operators.responses import to_messages
 from lightyard.session import cached
-from lightyard.sinks.tables import SeenKeys
 from lightyard.sinks.topics import Topics
 from lightyard.streaming.base import StreamJob
+from lightyard.streaming.state import SeenKeys
 
 # What the producer knows about a message besides its key and value.
 HEADERS = "response_id bigint, outcome string, n_elements int, polled_at timestamp_ntz"

@@ -7,9 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lightyard.functions.times import HOUR, cell_start, moment
+from lightyard.functions.times import moment
 from lightyard.operators import attenuation, history
 from lightyard.operators.lookups import lookup
+from lightyard.session import Scratch
 from lightyard.sinks.tables import BatchTable
 
 _SCHEMA = """device_id bigint, port_number int, hour_start timestamp_ntz, n_readings bigint,
@@ -34,24 +35,27 @@ class HourlyRollup:
         return None if batch is None else datetime.min + batch * _TICK
 
     def refresh(self, wss_profile: DataFrame, until: datetime) -> None:
-        """Take in the rows created since the last refresh, up to and including ``until``."""
+        """Take in the rows created since the last refresh, up to and including ``until``.
+
+        One narrow scan finds the hours that they touch. If the table is partitioned by
+        ``row_date``, the readings are then taken from the dates of these hours only.
+        """
         since = self.refreshed_until()
         if since is not None and until <= since:
             return
         rows = history.usable_rows(wss_profile).where(F.col("created_at") <= moment(until))
-        if since is not None:
-            added = rows.where(F.col("created_at") > moment(since))
-            touched = added.select("device_id", attenuation.hour_start()).distinct()
-            # A literal bound, so that the scan skips the files that hold older polls only.
-            earliest = moment(added.agg(cell_start(F.min("polled_at"), HOUR)).first()[0])
-            rows = (
-                rows.where(F.col("polled_at") >= earliest)
-                .select("*", attenuation.hour_start())
-                .transform(lookup, touched, _DEVICE_HOUR, "left_semi", spread_by="id")
-                .drop("hour_start")
-            )
-        summary = attenuation.hourly_summary(history.first_copies(rows))
-        self._table.append(summary, (until - datetime.min) // _TICK)
+        with Scratch(rows.sparkSession) as scratch:
+            if since is not None:
+                added = rows.where(F.col("created_at") > moment(since))
+                touched = scratch.pin(added.select("device_id", attenuation.hour_start()).distinct())
+                rows = (
+                    history.on_days(rows, history.distinct_days(touched, "hour_start"))
+                    .select("*", attenuation.hour_start())
+                    .transform(lookup, touched, _DEVICE_HOUR, "left_semi", spread_by="id")
+                    .drop("hour_start")
+                )
+            summary = attenuation.hourly_summary(history.first_copies(rows))
+            self._table.append(summary, (until - datetime.min) // _TICK)
 
     def read(self) -> DataFrame:
         return self._table.read_latest(_DEVICE_HOUR)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from lightyard.functions.times import MINUTE, seconds, time_cell
 from lightyard.models import recent_levels
 from lightyard.operators import messages
 from lightyard.session import cached
-from lightyard.sinks.tables import SeenKeys, in_few_files
+from lightyard.sinks.tables import in_few_files
 from lightyard.streaming.base import Monitor
-from lightyard.streaming.clock import MAX_DELAY_SECONDS, delay, horizon, is_timely
+from lightyard.streaming.clock import GRACE_SECONDS, MAX_DELAY_SECONDS, delay, horizon, is_timely
+from lightyard.streaming.state import KeyedState, RecentRows, SeenKeys
 
+_SLOT = ["device_id", "slot"]
 _WINDOW_SCHEMA = """device_id bigint, port_number int, window_start timestamp_ntz,
     n_readings bigint, min_attenuation double, mean_attenuation double, max_attenuation double"""
 
@@ -55,7 +59,7 @@ class AttenuationWindows(Monitor):
         self.untimely = self.batch_table(
             "untimely", f"{messages.SNAPSHOT_SCHEMA}, profile array<{WAVE_SHAPER.element_type}>"
         )
-        self.counted = self.state_table("counted", "device_id bigint, polled_at timestamp_ntz")
+        self.counted = RecentRows(spark, f"{folder}/counted", messages.SNAPSHOT_SCHEMA, "polled_at")
         self.open = self.state_table("open", _WINDOW_SCHEMA)
         self.closed = self.batch_table("closed", _WINDOW_SCHEMA)
 
@@ -63,16 +67,17 @@ class AttenuationWindows(Monitor):
         return _spectra(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        timely, counted = is_timely(self.max_delay_seconds), self.counted.read(before=batch_id)
+        timely, key = is_timely(self.max_delay_seconds), list(messages.SNAPSHOT_KEY)
+        counted = self.counted.recent(self.max_delay_seconds + GRACE_SECONDS, before=batch_id)
         with cached(batch) as spectra:
             complete_until = horizon(spectra, self.max_delay_seconds)
             # A snapshot that came too early adds nothing, but still rules out its repeats.
             not_late = spectra.where(delay() <= seconds(self.max_delay_seconds))
-            fresh = messages.first_arrivals(not_late).join(counted, counted.columns, "left_anti")
+            fresh = messages.first_arrivals(not_late).join(counted, key, "left_anti")
             repeatable = (
-                counted.union(not_late.select(*counted.columns))
-                .where(F.col("polled_at") >= complete_until)
-                .distinct()
+                not_late.where(F.col("polled_at") >= complete_until)
+                .select(*self.counted.schema.names)
+                .transform(messages.first_arrivals)
             )
             is_over = F.col("window_start") + seconds(self.window_seconds) <= complete_until
             updated = self._add(fresh.where(timely), self.open.read(before=batch_id))
@@ -81,7 +86,7 @@ class AttenuationWindows(Monitor):
                     batch_id,
                     {
                         self.untimely.append: in_few_files(spectra.where(~timely)),
-                        self.counted.replace: repeatable,
+                        self.counted.add: repeatable,
                         self.closed.append: in_few_files(windows.where(is_over)),
                         self.open.replace: in_few_files(windows.where(~is_over)),
                     },
@@ -135,9 +140,8 @@ class SpectrumAnomalies(Monitor):
         self.scored = SeenKeys(
             spark, f"{folder}/scored", "device_id bigint, polled_at timestamp_ntz"
         )
-        self.model = self.state_table(
-            "model", recent_levels.SCHEMA, recent_levels.from_history(wss_profile)
-        )
+        start = recent_levels.from_history(wss_profile)
+        self.model = KeyedState(spark, f"{folder}/model", recent_levels.SCHEMA, _SLOT, start)
         self.scores = self.batch_table(
             "scores",
             """device_id bigint, polled_at timestamp_ntz, message_id bigint, n_readings bigint,
@@ -157,7 +161,9 @@ class SpectrumAnomalies(Monitor):
                 .select(*snapshot, "period", F.inline_outer("profile"))
                 .withColumn("slot", slot_of(F.col("frequency")))
             )
-            with cached(recent_levels.learn(self.model.read(before=batch_id), readings)) as model:
+            slots = readings.select(*_SLOT).distinct()
+            known = self.model.read(batch_id, only=lambda rows: rows.join(slots, _SLOT, "left_semi"))
+            with cached(readings), cached(recent_levels.learn(known, readings)) as model:
                 size = F.abs("deviation")
                 worst = F.when(size.isNotNull(), F.struct(size.alias("size"), "slot"))
                 scores = (
@@ -173,7 +179,10 @@ class SpectrumAnomalies(Monitor):
                 )
                 self.store(
                     batch_id,
-                    {self.scores.append: scores, self.model.replace: recent_levels.forget(model)},
+                    {
+                        self.scores.append: scores,
+                        partial(self.model.replace, slots.limit(0)): recent_levels.forget(model),
+                    },
                 )
 
     def read(self) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightyard.feeds import FIBER_SWITCH
 from lightyard.functions.markup import has_both_ports
 from lightyard.operators import cross_connects, messages
+from lightyard.operators.lookups import lookup_device
 from lightyard.operators.series import Series, with_running
 from lightyard.plans import commands, drift
+from lightyard.plans.state import INGRESS
 from lightyard.schemas import TABLES
-from lightyard.session import cached
-from lightyard.sinks.tables import SeenKeys
+from lightyard.session import Scratch, cached
 from lightyard.streaming.base import Monitor
+from lightyard.streaming.state import KeyedState, SeenKeys
 
 
 class CurrentCrossConnects(Monitor):
@@ -119,22 +123,42 @@ class CommandedState(Monitor):
     """Keeps the connections that switches should have after all commands received so far.
 
     A late command can decide whether a newer POST found its ingress free. So besides the
-    connections, the job keeps those steps that a late command could still bring to bear.
+    connections, the job keeps those steps that a late command could still bring to bear. A batch
+    reworks only the ingresses that its commands name, or all of a switch that it clears.
     """
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
         super().__init__(spark, folder)
-        self.connections = self.state_table("connections", TABLES["connection_state"], initial)
-        self.steps = self.state_table(
-            "live_steps", commands.STEP_SCHEMA, commands.initial_steps(initial)
+        self.connections = KeyedState(
+            spark, f"{folder}/connections", TABLES["connection_state"], INGRESS, initial
+        )
+        self.steps = KeyedState(
+            spark, f"{folder}/steps", commands.STEP_SCHEMA, INGRESS, commands.initial_steps(initial)
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = commands.steps(batch).unionByName(self.steps.read(before=batch_id))
-        with cached(known) as steps:
-            self.store(batch_id, {self.steps.replace: commands.live_steps(steps)})
-        live = self.steps.read(before=batch_id + 1)
-        self.connections.replace(commands.resulting_state(live), batch_id)
+        clears = F.col("port_in").isNull()
+        with Scratch(self.spark) as scratch:
+            new = scratch.pin(commands.steps(batch))
+            switches = new.groupBy("device_id").agg(F.max(clears).alias("is_cleared"))
+            named = new.select(*INGRESS, F.lit(True).alias("is_named")).distinct()
+
+            def touched(steps: DataFrame) -> DataFrame:
+                return (
+                    lookup_device(steps, switches, "inner", spread_by="port_in")
+                    .join(named, INGRESS, "left")
+                    .where(clears | F.col("is_cleared") | F.col("is_named"))
+                )
+
+            known = scratch.pin(new.unionByName(self.steps.read(batch_id, only=touched)))
+            keys, live = known.select(*INGRESS).distinct(), scratch.pin(commands.live_steps(known))
+            self.store(
+                batch_id,
+                {
+                    partial(self.steps.replace, keys): live,
+                    partial(self.connections.replace, keys): commands.resulting_state(live),
+                },
+            )
 
     def read(self) -> DataFrame:
         return self.connections.read()

@@ -22,7 +22,8 @@ from lightyard.schemas import TABLES, UNKNOWN_DEVICE
 from lightyard.session import cached
 from lightyard.sinks.tables import in_few_files
 from lightyard.streaming.base import Monitor
-from lightyard.streaming.clock import MAX_DELAY_SECONDS, broker_clock, horizon, is_timely
+from lightyard.streaming.clock import GRACE_SECONDS, MAX_DELAY_SECONDS, broker_clock, is_timely
+from lightyard.streaming.state import RecentRows
 
 
 class ResendFilter(Monitor):
@@ -31,7 +32,7 @@ class ResendFilter(Monitor):
     def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = 6 * HOUR):
         super().__init__(spark, folder)
         self.memory_seconds = memory_seconds
-        self.recent = self.state_table("recent", "digest binary, last_at timestamp_ntz")
+        self.recent = RecentRows(spark, f"{folder}/recent", "digest binary, appended_at timestamp_ntz")
         self.passed = self.batch_table("passed", TABLES["telemetry_messages"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,12 +42,14 @@ class ResendFilter(Monitor):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         memory = seconds(self.memory_seconds)
         with cached(batch) as arrivals:
-            oldest_useful = horizon(arrivals, self.memory_seconds)
+            digests = arrivals.select("digest", "appended_at")
+            remembered = self.recent.recent(self.memory_seconds + GRACE_SECONDS, before=batch_id)
+            copied = remembered.join(digests, "digest", "left_semi").toDF("digest", "last_at")
             sightings = arrivals.select(
                 "digest",
                 F.col("appended_at").alias("last_at"),
                 F.struct(*messages.ARRIVAL_ORDER).alias("first"),
-            ).unionByName(self.recent.read(before=batch_id), allowMissingColumns=True)
+            ).unionByName(copied, allowMissingColumns=True)
             # In a cell as wide as the memory only the first new copy can pass, so a flood of
             # copies shrinks to one row per cell before it is shuffled. What is remembered from
             # earlier batches has a null cell, and so comes first.
@@ -59,16 +62,11 @@ class ResendFilter(Monitor):
                 .where(F.col("pause").isNull() | (F.col("pause") > memory))
                 .select("digest", "first.message_id")
             )
-            remembered = (
-                sightings.where(F.col("last_at") >= oldest_useful)
-                .groupBy("digest")
-                .agg(F.max("last_at").alias("last_at"))
-            )
             self.store(
                 batch_id,
                 {
                     self.passed.append: arrivals.join(passing, passing.columns, "left_semi"),
-                    self.recent.replace: remembered,
+                    self.recent.add: digests,
                 },
             )
 
@@ -144,10 +142,8 @@ class PollRounds(Monitor):
         self.controllers = devices.select("device_id", "controller_id").dropna()
         self.reach_seconds = reach_seconds
         self.max_delay_seconds = max_delay_seconds
-        self.waiting = self.state_table(
-            "waiting",
-            f"{messages.SNAPSHOT_SCHEMA}, n_elements int, controller_id bigint, settled boolean",
-        )
+        schema = f"{messages.SNAPSHOT_SCHEMA}, n_elements int, controller_id bigint"
+        self.waiting = RecentRows(spark, f"{folder}/waiting", schema, time="polled_at")
         self.rounds = self.batch_table(
             "rounds",
             """controller_id bigint, ofs_message_id bigint, wss_message_id bigint,
@@ -160,32 +156,41 @@ class PollRounds(Monitor):
             messages.counted_snapshots(stream.where(F.col("topic") == feed.topic))
             for feed in (FIBER_SWITCH, WAVE_SHAPER)
         )
-        return switches.union(shapers).withColumn("settled", F.lit(False))
+        return switches.union(shapers)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = lookup_device(batch, self.controllers, "inner", spread_by="message_id")
-        known = arrived.unionByName(self.waiting.read(before=batch_id))
-        with cached(messages.first_arrivals(known)) as snapshots:
-            complete_until = horizon(snapshots, self.max_delay_seconds)
-            reach, polled_at = seconds(self.reach_seconds), F.col("polled_at")
-            settled = polled_at + reach < complete_until
-            rounds = self._unsettled_rounds(snapshots).where(settled)
-            still_needed = snapshots.where(polled_at + reach + reach >= complete_until).withColumn(
-                "settled", F.col("settled") | settled
-            )
-            self.store(
-                batch_id,
-                {
-                    self.rounds.append: in_few_files(rounds),
-                    self.waiting.replace: in_few_files(still_needed),
-                },
-            )
+        earlier = self.still_needed(before=batch_id)
+        fresh = messages.first_arrivals(arrived).join(earlier, list(messages.SNAPSHOT_KEY), "anti")
+        with cached(fresh) as snapshots:
+            self.waiting.add(snapshots, batch_id)
+            complete_until, polled_at = self._complete_until(batch_id + 1), F.col("polled_at")
+            known = snapshots.withColumn("settled", F.lit(False)).unionByName(earlier)
+            rounds = self._unsettled_rounds(known.where(polled_at < complete_until))
+            settled = rounds.where(polled_at + seconds(self.reach_seconds) < complete_until)
+            self.rounds.append(in_few_files(settled), batch_id)
 
     def read(self) -> DataFrame:
         """The settled rounds, and the latest ones as they stand."""
-        latest = self._unsettled_rounds(self.waiting.read())
+        latest = self._unsettled_rounds(self.still_needed(before=self.rounds.next_batch()))
         return self.rounds.read().union(latest.select(*self.rounds.schema.names))
 
+    def still_needed(self, before: int | None = None) -> DataFrame:
+        """The snapshots that are not ``settled`` yet, and their possible partners."""
+        reach, polled_at = seconds(self.reach_seconds), F.col("polled_at")
+        lookback = self.max_delay_seconds + GRACE_SECONDS + 2 * self.reach_seconds
+        complete_until = self._complete_until(before)
+        return (
+            self.waiting.recent(lookback, before)
+            .where(polled_at + reach + reach >= complete_until)
+            .withColumn("settled", polled_at + reach < complete_until)
+        )
+
+    def _complete_until(self, before: int | None) -> Column:
+        """The poll time before which no snapshot can arrive in time any more."""
+        clock = from_epoch_micros(F.lit(self.waiting.clock(before)).cast("bigint"))
+        return clock - seconds(self.max_delay_seconds + GRACE_SECONDS)
+
     def _unsettled_rounds(self, snapshots: DataFrame) -> DataFrame:
         """Matches and lone halves, each with the ``polled_at`` of its first snapshot."""
         timely = snapshots.where(is_timely(self.max_delay_seconds))

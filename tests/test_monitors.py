@@ -73,11 +73,36 @@ def test_dropped_copies_prolong_the_memory_and_old_messages_are_forgotten(spark,
     hours = [0, 6, 12, 18.001]
     copies = [[switch_message(n, 1, 0, [], appended=h * 3600)] for n, h in enumerate(hours)]
     copies[0].append(switch_message(9, 3, 0, []))
-    monitor = feed(traffic.ResendFilter(spark, folder), copies[0], [], *copies[1:])
-    assert_rows(monitor.read(), [*copies[0], *copies[3]])
+    later = [switch_message(10, 4, 0, [], appended=25 * 3600)]
+    monitor = feed(traffic.ResendFilter(spark, folder), copies[0], [], *copies[1:], later, [])
+    assert_rows(monitor.read(), [*copies[0], *copies[3], *later])
     assert monitor.recent.read().count() == 1
 
 
+def test_a_small_batch_after_a_large_one_writes_little_state(spark, folder):
+    def spectrum(device):
+        return shaper_message(device, device, 0, [(193.1, 1.0, 0.0, 1)])
+
+    def rows_written(state):
+        return state.read_batches([1]).count()
+
+    batches = [spectrum(device) for device in range(1, 200)], [spectrum(200)]
+    devices = table(spark, "devices", [(n, "wss", n, None, None, None) for n in range(201)])
+    anomalies = spectra.SpectrumAnomalies(spark, f"{folder}/a", table(spark, "wss_profile", []))
+    assert rows_written(feed(anomalies, *batches).model.changes) == 1
+    assert rows_written(feed(traffic.ResendFilter(spark, f"{folder}/b"), *batches).recent) == 1
+    assert rows_written(feed(traffic.PollRounds(spark, f"{folder}/c", devices), *batches).waiting) == 1
+    assert rows_written(feed(spectra.AttenuationWindows(spark, f"{folder}/d"), *batches).counted) == 1
+
+    initial = table(spark, "connection_state", [(1, port, 500 + port) for port in range(200)])
+    commanded = switches.CommandedState(spark, f"{folder}/e", initial)
+    for n in range(2):
+        delete = (n, 1, at(n), "DELETE", n, None, 204, "", None)
+        commanded.process(table(spark, "switch_commands", [delete]), n)
+    assert rows_written(commanded.steps.changes) + rows_written(commanded.connections.changes) == 3
+    assert_rows(commanded.read(), initial.where("port_in >= 2"))
+
+
 def test_a_silence_alert_is_raised_before_the_device_returns(spark, folder):
     quiet = [switch_message(1, 1, 0, []), switch_message(2, 0, 61, [])]
     monitor = feed(traffic.SilenceAlerts(spark, folder), quiet)
@@ -97,7 +122,7 @@ def test_a_poll_round_waits_just_long_enough_for_its_partner(spark, folder):
     )
     lone = [(n, None) for n in (2, 4, 5, 6)]
     assert_rows(monitor.read().select("ofs_message_id", "wss_message_id"), [(1, 3), *lone])
-    assert_rows(monitor.waiting.read().select("message_id"), [(6,)])
+    assert_rows(monitor.still_needed().select("message_id"), [(6,)])
 
 
 def test_late_spectra_are_set_aside_and_closed_windows_forgotten(spark, odd_fleet, folder):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from lightyard.feeds import FIBER_SWITCH
 from lightyard.sinks.history import IDENTITY_SCHEMA, BatchRefused, ParquetHistory
 from lightyard.sinks.jdbc import JdbcHistory
-from lightyard.sinks.tables import BatchTable, SeenKeys, StateTable, write_table
+from lightyard.sinks.tables import BatchTable, StateTable, write_table
 from lightyard.streaming.consumer import quarantine_table
+from lightyard.streaming.state import KeyedState, SeenKeys
 from tests.support import assert_rows, at, table
 
 
@@ -114,3 +115,34 @@ def test_an_adopted_history_keeps_its_rows_and_continues_its_ids(spark, folder):
     history.append(elements(spark, [(2, 18)]), 0)
     history.adopt(existing)
     assert_rows(history.read().select("id", "port1", "message_id"), [(41, 1, None), (42, 2, 0)])
+
+
+def test_small_batches_are_merged_and_still_count_as_stored(spark, folder):
+    history = ParquetHistory(spark, folder, FIBER_SWITCH, merge_every=3)
+    for batch_id in [*range(7), 1]:
+        history.append(elements(spark, [(batch_id, 0)]), batch_id)
+    assert_rows(history.read().select("id", "port1"), [(n + 1, n) for n in range(7)])
+    assert len(spark.read.parquet(folder).inputFiles()) == 3
+
+
+def test_a_database_table_of_another_writer_is_continued_as_it_is(spark, folder):
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    existing = spark.createDataFrame([(41, 1, 17)], "ID bigint, PORT1 int, PORT2 int").coalesce(1)
+    existing.write.jdbc(url, FIBER_SWITCH.table)
+    history = JdbcHistory(spark, url, FIBER_SWITCH, connections=1)
+    history.append(elements(spark, [(2, 18)]), 0)
+    assert_rows(history.read(), [(41, 1, 17), (42, 2, 18)])
+
+    existing.drop("PORT2").write.jdbc(url, "narrow")
+    with pytest.raises(ValueError, match="lacks port2"):
+        JdbcHistory(spark, url, FIBER_SWITCH, table="narrow")
+
+
+def test_keyed_state_is_right_before_and_after_changes_are_folded(spark, folder):
+    state = KeyedState(spark, folder, "id bigint", ["id"], spark.range(3), fold_every=2)
+    for batch_id in range(6):
+        state.replace(spark.range(batch_id, batch_id + 1), spark.range(batch_id + 3, batch_id + 4), batch_id)
+    assert_rows(state.read(), [(6,), (7,), (8,)])
+    assert_rows(state.read(before=4), [(4,), (5,), (6,)])
+    assert state.changes.folder.numbered("batch=") == [3, 5]
