@@ -175,6 +175,7 @@ class _OddFleet(random.Random):
                     *[f"{self.pick('Start', 'Finish')} Retrieving: {self.marker_tail()}"] * 4,
                     f"Error retrieving cross-connects: try {line_no}",
                     f"Error retrieving wsp_data: try - {line_no}",
+                    f"PATCH request sent. Status Code: {200 + line_no % 400}, Response: text",
                     " padded - text ",
                     "",
                 )

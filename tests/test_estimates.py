@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lightyard.functions.times import moment
-from lightyard.jobs import predictions, shapers, upkeep
+from lightyard.jobs import monitors, predictions, shapers, upkeep
 from lightyard.jobs.sql import with_shared
-from lightyard.models import classifiers, forecast, peer_groups
+from lightyard.models import baselines, classifiers, forecast, peer_groups
 from lightyard.operators import quality
 from lightyard.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, at, data_folder, run_sql
@@ -215,3 +215,11 @@ def test_few_distinct_devices(spark, levels, expected):
     schema = ", ".join(["device_id bigint", *(f"{name} double" for name in peer_groups.FEATURES)])
     clustered = peer_groups.with_clusters(spark.createDataFrame(rows, schema))
     assert_rows(clustered.select("device_id", "cluster_id"), enumerate(expected))
+
+
+def test_live_anomalies_find_faults_that_the_history_never_saw(spark, fleet):
+    verdicts = baselines.verdicts(spark.read.parquet(f"{fleet}/live_spectrum_labels.parquet"))
+    last_stored = read_table(spark, fleet, "wss_profile").agg(F.max("created_at")).first()[0]
+    unseen = verdicts.where(F.col("polled_at") > moment(last_stored))
+    scores = monitors.stream_spectrum_anomalies(spark, fleet).join(unseen, ["device_id", "polled_at"])
+    assert area_under_roc(scores.select("faulty", "score")) > 0.85

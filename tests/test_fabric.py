@@ -42,6 +42,24 @@ def test_long_chains_and_rings(spark, long_haul, job):
     assert_matches_sql(job(spark, long_haul), long_haul, load_sql(job.__name__))
 
 
+def test_many_feeders_into_a_long_trunk_are_not_expanded_hop_by_hop(spark, folder):
+    # Listing the devices of every path for each of its hops would take a billion rows.
+    size = 1000
+    ids = random.Random(0).sample(range(1, 10**12), 2 * size)
+    feeders, trunk = ids[:size], ids[size:]
+    steps = [*((feeder, trunk[0]) for feeder in feeders), *pairwise(trunk)]
+    write_tables(
+        folder,
+        connection_state=[(device, 1, 9) for device in ids],
+        fiber_links=[(n, a, 9, b, 1, 0.5) for n, (a, b) in enumerate(steps)],
+    )
+    assert_rows(
+        fabric.switch_outage_impact(spark, folder),
+        [(feeder, 1, 0, size, size + 1) for feeder in feeders]
+        + [(device, size, size, 2 * size - 1, size + 1) for device in trunk],
+    )
+
+
 def test_a_long_two_way_ring_is_taken_in_the_cheaper_direction(spark, folder):
     size = 600
     onward = [(n, n, 1, (n + 1) % size, 1, 0.01) for n in range(size)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lightyard.feeds import FEEDS
-from lightyard.jobs import controllers, switches
+from lightyard.jobs import controllers, shapers, switches, upkeep
 from lightyard.operators import cross_connects, history, logs, messages
 from lightyard.operators.lookups import lookup
 from lightyard.plans import files
@@ -75,6 +75,14 @@ def test_scans_read_only_what_is_needed(spark, odd_fleet, capsys):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
 
 
+def test_reports_repeat_no_scan_or_sort(spark, odd_fleet, capsys):
+    def count(step, job):
+        return len(re.findall(rf"^\(\d+\) {step}", plan_of(job(spark, odd_fleet), capsys), re.M))
+
+    assert count("Scan parquet", upkeep.history_quality_report) == len(FEEDS) * (3 + 1)
+    assert count("Sort", shapers.spectrum_channels) == 2
+
+
 def test_a_hot_key_is_split_in_a_lookup(cluster):
     rows = cluster.range(10_000).selectExpr("id", "IF(id < 9000, 0, id) AS key")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], "inner", spread_by="id")
