@@ -207,11 +207,13 @@ def loss_budget(paths: DataFrame, devices: DataFrame, wss_profile: DataFrame) ->
 
     A path without a channel gets one row, whose ``first_slot`` is -1.
     """
-    latest, end = pin(latest_polls(wss_profile)), {"device_id": "end_device", "port_number": "end_port"}
+    latest = pin(latest_polls(wss_profile))
+    end = {"device_id": "end_device", "port_number": "end_port"}
     shapers = devices.where(F.col("kind") == WAVE_SHAPER.kind).select("device_id")
     shapers = shapers.join(latest, "device_id", "left").withColumnsRenamed(end)
     lit = channels(lookup(wss_profile, latest, SNAPSHOT, "left_semi", spread_by="id"))
-    lit, start = lit.drop("polled_at").withColumnsRenamed(end), F.struct("start_device", "start_port")
+    lit = lit.drop("polled_at").withColumnsRenamed(end)
+    start = F.struct("start_device", "start_port")
     return (
         lookup(paths.where("ending = 'fiber'"), shapers, ["end_device"], "inner", spread_by=start)
         .transform(lookup, lit, list(end.values()), "left", spread_by=start)

@@ -27,11 +27,17 @@ def impact(state: DataFrame, links: DataFrame) -> DataFrame:
         visits = scratch.pin(hops.groupBy("segment", "hop.device_id").agg(F.count("*").alias("n")))
         # The switches that lie on one segment and on no other are alike, and form one group.
         single = F.count("*") == 1
-        group = F.struct(F.min("segment").alias("on"), F.when(~single, F.col("device_id")).alias("of"))
+        group = F.struct(
+            F.min("segment").alias("on"), F.when(~single, F.col("device_id")).alias("of")
+        )
         groups = scratch.pin(visits.groupBy("device_id").agg(group.alias("group")))
-        crossed = scratch.pin(visits.join(groups, "device_id").select("group", "segment").distinct())
+        crossed = scratch.pin(
+            visits.join(groups, "device_id").select("group", "segment").distinct()
+        )
 
-        sizes = visits.groupBy("segment").agg(F.sum("n").alias("n_hops"), F.count("*").alias("n_devices"))
+        sizes = visits.groupBy("segment").agg(
+            F.sum("n").alias("n_hops"), F.count("*").alias("n_devices")
+        )
         lengths = (
             lookup(members, sizes, ["segment"], "inner", spread_by="start")
             .groupBy("start")
@@ -66,7 +72,9 @@ def _with_segments(scratch: Scratch, hops: DataFrame) -> DataFrame:
     feeders = hops.dropna().groupBy("next").agg(F.min("hop").alias("hop"), F.count("*").alias("n"))
     labels = component_labels(feeders.where("n = 1").select("hop", "next")).toDF("hop", "label")
     return scratch.pin(
-        hops.join(labels, "hop", "left").selectExpr("hop", "next", "coalesce(label, hop) AS segment")
+        hops.join(labels, "hop", "left").selectExpr(
+            "hop", "next", "coalesce(label, hop) AS segment"
+        )
     )
 
 

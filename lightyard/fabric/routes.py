@@ -63,12 +63,13 @@ def least_loss_routes(links: DataFrame, sources: DataFrame) -> DataFrame:
                 return pin(least_per_key(known.drop("is_new"), ["device_id"], *_COST))
             if n_passes % _PASSES_PER_MERGE == 0:
                 known = scratch.pin(least_per_key(known, ["device_id"], *_COST))
-            if n_passes >= _PASSES_WITHOUT_SHORTCUTS and (spans := next(shortcuts, None)) is not None:
+            spans = next(shortcuts, None) if n_passes >= _PASSES_WITHOUT_SHORTCUTS else None
+            if spans is not None:
                 fibers = fibers.union(spans)
 
 
 def _better(offers: DataFrame, known: DataFrame) -> DataFrame:
-    """The offers that beat all known routes to their device. Other known routes are only scanned."""
+    """The offers that beat all known routes to their device. Others are only scanned."""
     best = (
         known.join(offers, "device_id", "semi")
         .groupBy("device_id")

@@ -105,7 +105,9 @@ def plan_files_to_connection_state(
     with cached(_parsed_plans(spark, data_dir, files_dir)) as parsed:
         _quarantine(parsed, folder)
         merged = state.merge_connections(stored.read(), files.as_plan(parsed))
-        applied = stored.read().selectExpr(*INGRESS, "plan_id", "struct(previous_port_out) AS noted")
+        applied = stored.read().selectExpr(
+            *INGRESS, "plan_id", "struct(previous_port_out) AS noted"
+        )
         previous = F.expr("IF(noted IS NULL, previous_port_out, noted.previous_port_out)")
         return stored.update(
             merged.withColumn("plan_id", F.col("seq.plan_id"))
@@ -139,14 +141,17 @@ def roll_out_pending_plan(
 ) -> DataFrame:
     """Merge the pending plan's sound lines, and queue the requests that bring each switch to it.
 
-    Lines that are refused or blocked go to a quarantine. The requests that have an address go to the
-    table ``requests``, unless the run before already found them outstanding. All are returned.
+    Lines that are refused or blocked go to a quarantine. The requests that have an address go to
+    the table ``requests``, unless the run before already found them outstanding. All are returned.
     """
     folder, devices = work_folder(spark, out_dir), read_table(spark, data_dir, "devices")
-    stored, plan_rows = _stored_state(spark, data_dir, folder), read_table(spark, data_dir, "plan_rows")
+    stored = _stored_state(spark, data_dir, folder)
+    plan_rows = read_table(spark, data_dir, "plan_rows")
     lines, verdict = state.check_rollout(plan_rows, stored.read(), devices), F.col("verdict")
     refused = lines.where(~verdict.isin("no_change", *state.SOUND_VERDICTS))
-    quarantine = Outbox(spark, f"{folder}/quarantine/plan_rows", f"{TABLES['plan_rows']}, reason string")
+    quarantine = Outbox(
+        spark, f"{folder}/quarantine/plan_rows", f"{TABLES['plan_rows']}, reason string"
+    )
     quarantine.post(plan_rows.join(refused.select("seq", verdict.alias("reason")), "seq"))
 
     sound = lines.where(verdict.isin(*state.SOUND_VERDICTS))

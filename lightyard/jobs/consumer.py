@@ -80,7 +80,9 @@ def dead_letter_failed_batches(
     """
     folder, feed = work_folder(spark, out_dir), FIBER_SWITCH
     strict = ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine=None)
-    telemetry = read_table(spark, data_dir, "telemetry_messages").where(F.col("topic") == feed.topic)
+    telemetry = read_table(spark, data_dir, "telemetry_messages").where(
+        F.col("topic") == feed.topic
+    )
     replay = Replay(telemetry, "appended_at", timedelta(seconds=batch_seconds), f"{folder}/replay")
     replay.play(*start_consumer(replay.stream, [strict], folder, stop_on_error=False))
 
@@ -155,7 +157,8 @@ def continue_history_and_report(
 ) -> DataFrame:
     """Take over both history tables, stream new messages into them, and report each device's days.
 
-    The tables keep their columns, rows and serial ids. Every other report finds them in ``out_dir``.
+    The tables keep their columns, rows and serial ids. Every other report finds them in
+    ``out_dir``.
     """
     folder, this_run = work_folder(spark, out_dir), work_folder(spark)
     targets = [parquet_target(spark, folder, f, "catch_up", with_message_id=False) for f in FEEDS]

@@ -33,7 +33,7 @@ def switch_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_light_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every planned light path against what the switches last reported, and where it first breaks."""
+    """Every planned light path against the switches' last reports, and where it first breaks."""
     desired = _desired(spark, data_dir)
     verdicts = drift.compare(desired, read_table(spark, data_dir, "telemetry_messages"))
     return light_paths.breaks(desired, _links(spark, data_dir), verdicts)

@@ -124,7 +124,7 @@ def republish_wss_history(
 
 
 def _republish(snapshots: DataFrame, feed: Feed, folder: str) -> DataFrame:
-    """Publish the snapshots not sent yet, with their other columns as headers, and read all back."""
+    """Publish the unsent snapshots, with their other columns as headers, and read all back."""
     encoded = messages.encode(snapshots, feed)
     headers = ", ".join(map(" ".join, encoded.drop("topic", "msg_key", "msg_value").dtypes))
     topics = FolderTopics(encoded.sparkSession, f"{folder}/{feed.table}_replay", headers)

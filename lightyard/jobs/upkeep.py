@@ -76,7 +76,11 @@ def archive_old_history(
             .withColumn("tier", F.lit("live"))
             .union(archive.read().withColumn("tier", F.lit("archive")))
             .groupBy(F.lit(feed.table).alias("source_table"), "tier", "device_id", "row_date")
-            .agg(F.count("*").alias("n_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.min("id").alias("min_id"),
+                F.max("id").alias("max_id"),
+            )
         )
 
     return reduce(DataFrame.union, side_by_side(spark, *(partial(tiers, feed) for feed in FEEDS)))

@@ -59,8 +59,9 @@ def resolve_endpoints(requests: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def address_commands(commands: DataFrame, switches: DataFrame, spread_by: str) -> DataFrame:
-    """Add what a sender needs but for the login: ``url``, ``accept_header`` and ``content_type``."""
-    configs = switches.withColumn("parsed", once(json_object(F.col("config"), _CONFIG_TYPE))).select(
+    """Add what a sender needs: ``url``, ``accept_header`` and ``content_type``."""
+    parsed = once(json_object(F.col("config"), _CONFIG_TYPE))
+    configs = switches.withColumn("parsed", parsed).select(
         "device_id",
         "parsed.API_URL",
         F.col("parsed.HEADERS.Accept").alias("accept_header"),

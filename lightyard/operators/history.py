@@ -87,7 +87,9 @@ def distinct_days(rows: DataFrame, time: str) -> list[str]:
 
 def on_days(history: DataFrame, days: Collection[str]) -> DataFrame:
     """The rows with one of these row dates. Of a stored table, no others are read."""
-    return with_row_date(history).where(F.col("row_date").isin([F.lit(d).cast("date") for d in days]))
+    return with_row_date(history).where(
+        F.col("row_date").isin([F.lit(d).cast("date") for d in days])
+    )
 
 
 def latest_polls(history: DataFrame) -> DataFrame:

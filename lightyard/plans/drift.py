@@ -43,8 +43,8 @@ def restore_requests(
 ) -> DataFrame:
     """The requests that bring drifted switches back: their deletes in turn, then one PATCH.
 
-    Switches without any desired connection are taken to be unmanaged and left alone. A switch
-    that has not reported is taken to be in sync or, if given, to have its connections in ``assumed``.
+    Switches without any desired connection are taken to be unmanaged and left alone. A switch that
+    has not reported is taken to be in sync or, if given, to have its connections in ``assumed``.
     """
     drift, wrong = compare(state, telemetry), F.col("verdict").isin("missing", "misrouted")
     if assumed is not None:

@@ -150,19 +150,25 @@ def dry_run(plan_rows: DataFrame, state: DataFrame, devices: DataFrame) -> DataF
 def check_rollout(plan_rows: DataFrame, state: DataFrame, devices: DataFrame) -> DataFrame:
     """:func:`dry_run`, with the verdict ``egress_taken`` for sound lines that cannot be applied.
 
-    A dry run takes all lines as applied. But an ingress whose line is refused keeps its egress, which
-    blocks the line that wanted it, whose ingress then keeps its own, and so on. Swaps go through.
+    A dry run takes all lines as applied. But an ingress whose line is refused keeps its egress,
+    which blocks the line that wanted it, whose ingress then keeps its own, and so on. Swaps go
+    through.
     """
     with Scratch(state.sparkSession) as scratch:
         lines = scratch.pin(dry_run(plan_rows, state, devices))
         sound = lines.where(F.col("verdict").isin(*SOUND_VERDICTS))
         in_the_way = scratch.pin(
             state.select(*CONNECTION)
-            .join(sound.selectExpr("device_id", "port_out", "seq AS waiting"), ["device_id", "port_out"])
+            .join(
+                sound.selectExpr("device_id", "port_out", "seq AS waiting"),
+                ["device_id", "port_out"],
+            )
             .join(sound.selectExpr(*INGRESS, "seq AS freeing"), INGRESS, "left")
         )
         stuck = in_the_way.where("freeing IS NULL").select(F.lit("egress_taken"), "waiting")
-        blocked = walks(scratch, stuck, in_the_way.select("freeing", "waiting")).toDF("blocked", "seq")
+        blocked = walks(scratch, stuck, in_the_way.select("freeing", "waiting")).toDF(
+            "blocked", "seq"
+        )
         return pin(
             lines.join(blocked, "seq", "left").select(
                 "seq", *CONNECTION, F.coalesce("blocked", "verdict").alias("verdict")

@@ -34,7 +34,9 @@ class Archive(BatchTable):
             def of_latest(some: DataFrame, how: str) -> DataFrame:
                 return lookup(some, latest, SNAPSHOT, how, spread_by="id")
 
-            old = rows.where(F.col("row_date") <= F.date_sub(last_write.cast("date"), retention_days))
+            old = rows.where(
+                F.col("row_date") <= F.date_sub(last_write.cast("date"), retention_days)
+            )
             leaving = of_latest(old, "anti")
             if days := distinct_days(leaving, "row_date"):
                 new = leaving.join(on_days(self.read(), days), "id", "anti")

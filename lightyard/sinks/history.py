@@ -98,7 +98,9 @@ class History(ABC):
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
                 from_epoch_micros(F.lit(now)).alias("created_at"),
             )
-            self._store(rows, batch_id, reached.merged(Progress(last_id + sum(sizes), batch_id, now)))
+            self._store(
+                rows, batch_id, reached.merged(Progress(last_id + sum(sizes), batch_id, now))
+            )
 
     @abstractmethod
     def holds(self, batch_id: int) -> bool:
@@ -192,7 +194,9 @@ class ParquetHistory(History):
         """The rows with their ``row_date``; all, or those of the dates written to after a time."""
         if written_after is None:
             return self._table.read()
-        batches = (b for b in self._batches() if (self._progress_of(b).last_write or 0) > written_after)
+        batches = (
+            b for b in self._batches() if (self._progress_of(b).last_write or 0) > written_after
+        )
         return on_days(self._table.read(), {day for batch in batches for day in self._days(batch)})
 
     def adopt(self, existing: DataFrame) -> None:
@@ -221,9 +225,13 @@ class ParquetHistory(History):
         rows = with_row_date(rows).to(self._table.schema)
         self._table.append(rows, batch, {self._PROGRESS: progress._asdict(), **notes})
 
-    def _rewrite(self, parts: list[tuple[str, str]], kept: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(
+        self, parts: list[tuple[str, str]], kept: Callable[[DataFrame], DataFrame]
+    ) -> None:
         if parts:
-            paths = [f"{self._table.batch_folder(batch).path}/row_date={day}" for batch, day in parts]
+            paths = [
+                f"{self._table.batch_folder(batch).path}/row_date={day}" for batch, day in parts
+            ]
             stored = self._table.spark.read.schema(self._table.schema).parquet(*paths)
             rows = kept(with_row_date(stored.drop("row_date")))
             batch = f"{self._REWRITTEN}-{self._newest_batches().get(self._REWRITTEN, -1) + 1}"
@@ -231,7 +239,7 @@ class ParquetHistory(History):
             self._set_replaced_aside()
 
     def _set_replaced_aside(self) -> None:
-        """Finish the last rewrite, also after a stop: move what it replaces out of readers' sight."""
+        """Finish the last rewrite, also after a stop: move what it replaces out of sight."""
         newest = {f"{writer}-{number}" for writer, number in self._newest_batches().items()}
         for rewrite in (batch for batch in newest if batch.startswith(self._REWRITTEN)):
             aside = self._table.folder / self._REPLACED / rewrite
@@ -240,7 +248,9 @@ class ParquetHistory(History):
                 if day in (days := self._days(batch)):
                     whole = len(days) == 1 and batch not in newest
                     aside.create()
-                    (folder if whole else folder / f"row_date={day}").move_to(aside / f"{batch}-{day}")
+                    (folder if whole else folder / f"row_date={day}").move_to(
+                        aside / f"{batch}-{day}"
+                    )
 
     def _batches(self) -> list[str]:
         return self._table.folder.suffixes("batch=")
@@ -249,7 +259,9 @@ class ParquetHistory(History):
         return self._table.batch_folder(batch).suffixes("row_date=")
 
     def _progress_of(self, batch: str) -> Progress:
-        return Progress(**self._table.note(batch, self._PROGRESS) if self._table.holds(batch) else {})
+        return Progress(
+            **self._table.note(batch, self._PROGRESS) if self._table.holds(batch) else {}
+        )
 
     def _newest_batches(self) -> dict[str, int]:
         newest: dict[str, int] = {}

@@ -26,7 +26,8 @@ class JdbcHistory(History):
     """A history table behind JDBC, created if it is absent.
 
     A table that exists is continued as it is: after its highest id, and with only those columns
-    that it has. It must have ``id`` and the feed's values. A sequence behind its ids is not advanced.
+    that it has. It must have ``id`` and the feed's values. A sequence behind its ids is not
+    advanced.
 
     Spark commits each partition on its own, so executors load a batch into a staging table. One
     transaction then moves it into the history and notes it in ``<table>_batches``.

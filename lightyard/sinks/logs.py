@@ -21,7 +21,7 @@ _MARK_SCHEMA = """name string, log_file string, first_hash bigint, last_line_no
 
 
 class LogStore:
-    """``records``, a ``quarantine`` for all other lines, and a mark for how far each file is loaded.
+    """``records``, a ``quarantine`` for all other lines, and how far each file is loaded.
 
     A load parses its lines once and commits them together with the new marks. They are then moved
     to the two tables, which the next load finishes if this one is stopped.
@@ -70,7 +70,12 @@ class LogStore:
                 ["folder", "first_hash"],
             )
             matches = _beginning_with(lines, candidates)
-            order = [F.col("log_file") != F.col("last_path"), -F.col("last_line_no"), "log_file", "name"]
+            order = [
+                F.col("log_file") != F.col("last_path"),
+                -F.col("last_line_no"),
+                "log_file",
+                "name",
+            ]
             matches = least_per_key(least_per_key(matches, ["log_file"], *order), ["name"], *order)
             taken = marks.select(
                 F.col("name").alias("log_file"),

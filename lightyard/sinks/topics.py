@@ -33,7 +33,7 @@ class FolderTopics:
         self._table.append(messages.withColumn("appended_at", utc_now()), batch_id)
 
     def publish_unsent(self, messages: DataFrame, key: Sequence[str]) -> None:
-        """Publish, as the next batch, the messages whose headers ``key`` are not on the topics yet."""
+        """Publish, as the next batch, the messages whose headers ``key`` are new."""
         self._table.append_missing(messages.withColumn("appended_at", utc_now()), key)
 
     def read(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Folders of raw files, read into the same shapes as the tables that hold such files.
 
 All files below a path are read, whatever their names; to read only some, give a pattern such as
-``logs/*/*.log`` as the path. Ids come from each file's path, by a regular expression whose first group
-is the number. Plans and logs whose path does not match get id 0.
+``logs/*/*.log`` as the path. Ids come from each file's path, by a regular expression whose first
+group is the number. Plans and logs whose path does not match get id 0.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def read_config_folder(
     """JSON configs such as ``ofs-17.json`` or ``wss/18.json`` as ``device_id, kind, config``.
 
     Where the path names no kind, a config with a fiber switch's address key is taken for one.
-    ``device_ids`` gives ids by the end of a path, and goes before the pattern. A file without an id,
-    or with that of another, is an error.
+    ``device_ids`` gives ids by the end of a path, and goes before the pattern. A file without an
+    id, or with that of another, is an error.
     """
     kinds = f"{FIBER_SWITCH.kind}|{WAVE_SHAPER.kind}"
     named = F.regexp_extract("_metadata.file_path", rf"(?i).*/({kinds})/?[^/]*$", 1)
@@ -41,7 +41,9 @@ def read_config_folder(
         .otherwise(WAVE_SHAPER.kind)
     )
     file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    listed = (F.when(file.endswith(f"/{end}"), number) for end, number in (device_ids or {}).items())
+    listed = (
+        F.when(file.endswith(f"/{end}"), number) for end, number in (device_ids or {}).items()
+    )
     configs = _read_text(spark, path, whole=True).select(
         F.coalesce(*listed, _id_in_path(device_pattern)).alias("device_id"),
         kind.alias("kind"),

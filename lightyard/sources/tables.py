@@ -1,9 +1,9 @@
 """The fleet's tables, by name.
 
-A data folder holds a table either as it was delivered, in the file or folder ``NAME.parquet``, or as
-jobs have stored it, in the folder ``NAME``. Several data folders can be given, separated by commas;
-the first that has a table counts. So ``"/data/history,/data/fleet"`` reads the history that the
-consumer writes, and everything else from the fleet's folder.
+A data folder holds a table either as it was delivered, in the file or folder ``NAME.parquet``, or
+as jobs have stored it, in the folder ``NAME``. Several data folders can be given, separated by
+commas; the first that has a table counts. So ``"/data/history,/data/fleet"`` reads the history that
+the consumer writes, and everything else from the fleet's folder.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str, delivered: bool = False) -> Folder:
-    """Where a table is. Within a folder the stored one counts, unless ``delivered`` is preferred."""
+    """Where a table is. If a folder has both, the stored one counts unless ``delivered``."""
     endings = (".parquet", "") if delivered else ("", ".parquet")
     places = [Folder(spark, f"{top}/{name}{end}") for top in data_dir.split(",") for end in endings]
     found = [place for place in places if place.exists()]

@@ -47,7 +47,9 @@ class HourlyRollup:
         with Scratch(rows.sparkSession) as scratch:
             if since is not None:
                 added = rows.where(F.col("created_at") > moment(since))
-                touched = scratch.pin(added.select("device_id", attenuation.hour_start()).distinct())
+                touched = scratch.pin(
+                    added.select("device_id", attenuation.hour_start()).distinct()
+                )
                 rows = (
                     history.on_days(rows, history.distinct_days(touched, "hour_start"))
                     .select("*", attenuation.hour_start())

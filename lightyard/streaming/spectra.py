@@ -162,7 +162,9 @@ class SpectrumAnomalies(Monitor):
                 .withColumn("slot", slot_of(F.col("frequency")))
             )
             slots = readings.select(*_SLOT).distinct()
-            known = self.model.read(batch_id, only=lambda rows: rows.join(slots, _SLOT, "left_semi"))
+            known = self.model.read(
+                batch_id, only=lambda rows: rows.join(slots, _SLOT, "left_semi")
+            )
             with cached(readings), cached(recent_levels.learn(known, readings)) as model:
                 size = F.abs("deviation")
                 worst = F.when(size.isNotNull(), F.struct(size.alias("size"), "slot"))

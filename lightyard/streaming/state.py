@@ -1,4 +1,4 @@
-"""State that a stream carries from batch to batch, and to which a batch writes only what it changes.
+"""State that a stream carries from batch to batch. A batch writes only what it changes.
 
 A batch reads what the batches before it wrote, so a retry sees the same as the first attempt.
 Expired batches are removed if this run wrote them; those of earlier runs are just no longer read.
@@ -21,8 +21,8 @@ class SeenKeys:
     """The keys that a stream has handled, to recognize repeats however late they come.
 
     Keys are filed by the hour and minute of their ``polled_at``. A batch opens only the hours that
-    it touches, and reads only its own minutes of them. So nothing is ever forgotten, and yet a batch
-    does not slow down as the stream grows old.
+    it touches, and reads only its own minutes of them. So nothing is ever forgotten, and yet a
+    batch does not slow down as the stream grows old.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str):
@@ -136,14 +136,17 @@ class KeyedState:
         if batch_id % self._fold_every:
             self.changes.keep(changes, batch_id)
             return
-        versions = self._all_versions(batch_id).unionByName(changes.withColumn("batch", F.lit(batch_id)))
+        versions = self._all_versions(batch_id).unionByName(
+            changes.withColumn("batch", F.lit(batch_id))
+        )
         self.whole.replace(self._newest(versions), batch_id)
         self.changes.expire(lambda batch: batch < batch_id - self._fold_every)
 
     def _all_versions(self, before: int | None) -> DataFrame:
         folded = self.whole.version(before) or 0
         changes = self.changes.read_batches([b for b in self.changes.before(before) if b > folded])
-        return self.whole.read(before).selectExpr("*", "true AS is_row", "-1L AS batch").union(changes)
+        whole = self.whole.read(before).selectExpr("*", "true AS is_row", "-1L AS batch")
+        return whole.union(changes)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max("batch").over(Window.partitionBy(*self._key))

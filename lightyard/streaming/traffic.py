@@ -32,7 +32,9 @@ class ResendFilter(Monitor):
     def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = 6 * HOUR):
         super().__init__(spark, folder)
         self.memory_seconds = memory_seconds
-        self.recent = RecentRows(spark, f"{folder}/recent", "digest binary, appended_at timestamp_ntz")
+        self.recent = RecentRows(
+            spark, f"{folder}/recent", "digest binary, appended_at timestamp_ntz"
+        )
         self.passed = self.batch_table("passed", TABLES["telemetry_messages"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -221,5 +221,7 @@ def test_live_anomalies_find_faults_that_the_history_never_saw(spark, fleet):
     verdicts = baselines.verdicts(spark.read.parquet(f"{fleet}/live_spectrum_labels.parquet"))
     last_stored = read_table(spark, fleet, "wss_profile").agg(F.max("created_at")).first()[0]
     unseen = verdicts.where(F.col("polled_at") > moment(last_stored))
-    scores = monitors.stream_spectrum_anomalies(spark, fleet).join(unseen, ["device_id", "polled_at"])
+    scores = monitors.stream_spectrum_anomalies(spark, fleet).join(
+        unseen, ["device_id", "polled_at"]
+    )
     assert area_under_roc(scores.select("faulty", "score")) > 0.85

@@ -91,8 +91,10 @@ def test_a_small_batch_after_a_large_one_writes_little_state(spark, folder):
     anomalies = spectra.SpectrumAnomalies(spark, f"{folder}/a", table(spark, "wss_profile", []))
     assert rows_written(feed(anomalies, *batches).model.changes) == 1
     assert rows_written(feed(traffic.ResendFilter(spark, f"{folder}/b"), *batches).recent) == 1
-    assert rows_written(feed(traffic.PollRounds(spark, f"{folder}/c", devices), *batches).waiting) == 1
-    assert rows_written(feed(spectra.AttenuationWindows(spark, f"{folder}/d"), *batches).counted) == 1
+    rounds = traffic.PollRounds(spark, f"{folder}/c", devices)
+    assert rows_written(feed(rounds, *batches).waiting) == 1
+    windows = spectra.AttenuationWindows(spark, f"{folder}/d")
+    assert rows_written(feed(windows, *batches).counted) == 1
 
     initial = table(spark, "connection_state", [(1, port, 500 + port) for port in range(200)])
     commanded = switches.CommandedState(spark, f"{folder}/e", initial)

@@ -56,7 +56,9 @@ def recased(text):
     """Copies in which one letter, or one name at its first two or all places, changes case."""
     variants = [text[:i] + text[i].swapcase() + text[i + 1 :] for i in range(len(text))]
     for name in set(re.findall(r"[A-Za-z_]{3,}", text)):
-        variants += [text.replace(name, new, n) for new in (name.title(), name.upper()) for n in (2, -1)]
+        variants += [
+            text.replace(name, new, n) for new in (name.title(), name.upper()) for n in (2, -1)
+        ]
     return variants
 
 

@@ -24,7 +24,9 @@ def twice(job, spark, folder, **options):
 
 
 def pair(serial, device, polled, created=None):
-    return (serial, device, at(polled), 0, 1, 17, serial, at(polled if created is None else created))
+    return (
+        serial, device, at(polled), 0, 1, 17, serial, at(polled if created is None else created)
+    )
 
 
 def reading(serial, polled):
@@ -77,7 +79,9 @@ def test_snapshots_stored_later_are_republished_too(spark, folder, job):
 
 def test_a_continued_history_serves_the_report_and_all_others(spark, folder):
     profiles = [[(1, 17), (1, 17)], [(1, 18)], [(1, 19)]]
-    messages = [switch_message(n, 1, t, p, 20 + n) for n, (t, p) in enumerate(zip([5, 9, 9], profiles))]
+    messages = [
+        switch_message(n, 1, t, p, 20 + n) for n, (t, p) in enumerate(zip([5, 9, 9], profiles))
+    ]
     messages.append(shaper_message(3, 2, 30, [(193.1, 6.0, 0.0, 2), (193.2, 1.0, 0.0, 0)]))
     old = {"ofs_profile": [pair(7, 1, 0)], "wss_profile": [reading(3, 0)]}
     write_tables(folder, telemetry_messages=messages[:1], **old)
@@ -92,7 +96,8 @@ def test_a_continued_history_serves_the_report_and_all_others(spark, folder):
     )
     stored = spark.read.parquet(f"{folder}/out/ofs_profile", mergeSchema=True)
     assert_rows(stored.select("id", "port2"), [(7, 17), (8, 17), (9, 17), (10, 18), (11, 19)])
-    assert stored.drop("batch", "row_date").schema == read_table(spark, folder, "ofs_profile").schema
+    original = read_table(spark, folder, "ofs_profile")
+    assert stored.drop("batch", "row_date").schema == original.schema
     changes = switches.cross_connect_changes(spark, f"{folder}/out")
     assert_rows(changes.select("old_port_out", "new_port_out"), [(17, 18)])
 
@@ -114,8 +119,17 @@ def test_a_backfill_and_a_rollup_read_only_the_dates_they_touch(spark, folder):
 @pytest.mark.parametrize("stop_at", [None, "retain", "_set_replaced_aside"])
 def test_old_rows_move_to_the_archive_once(spark, folder, monkeypatch, stop_at):
     untimed = (5, 1, None, 0, 1, 17, 5, at(0))
-    rows = [pair(1, 1, 0), pair(2, 1, DAY), pair(3, 1, 3 * DAY), pair(4, 9, 0), untimed, pair(6, 0, 0)]
-    write_tables(folder, ofs_profile=rows, telemetry_messages=[switch_message(1, 9, 4 * DAY, [(1, 2)])])
+    rows = [
+        pair(1, 1, 0),
+        pair(2, 1, DAY),
+        pair(3, 1, 3 * DAY),
+        pair(4, 9, 0),
+        untimed,
+        pair(6, 0, 0),
+    ]
+    write_tables(
+        folder, ofs_profile=rows, telemetry_messages=[switch_message(1, 9, 4 * DAY, [(1, 2)])]
+    )
     with monkeypatch.context() as stopped:
         if stop_at:
             stopped.setattr(ParquetHistory, stop_at, lambda *_: None)
@@ -137,7 +151,10 @@ def test_a_rollout_keeps_swaps_drops_blocked_chains_and_queues_once(spark, folde
     moves = [(1, 12), (2, 11), (3, 14), (4, 15), (5, 16), (6, 20), (7, 20), (8, 18)]
     plan = [(seq, 1, str(a), str(b)) for seq, (a, b) in enumerate(moves, 1)]
     fleet = {
-        "connection_state": [(1, port, 10 + port) for port in range(1, 7)] + [(2, 1, 11), (3, 1, 11)],
+        "connection_state": [(1, port, 10 + port) for port in range(1, 7)] + [
+            (2, 1, 11),
+            (3, 1, 11),
+        ],
         "devices": [(n, "ofs", 1, "north", 10, CONFIG) for n in (1, 2)],
         "telemetry_messages": [switch_message(n, n, 0, [(1, 11), (5, 15)]) for n in (2, 3)],
     }
@@ -156,7 +173,9 @@ def test_a_rollout_keeps_swaps_drops_blocked_chains_and_queues_once(spark, folde
         [(seq, "egress_taken" if seq < 6 else "egress_clash") for seq in range(3, 8)],
     )
     drift = connections.connection_drift(spark, f"{out},{folder}").where("device_id = 1")
-    assert_rows(drift.select("desired_port_out").where("port_in IN (1, 3, 8)"), [(12,), (13,), (18,)])
+    assert_rows(
+        drift.select("desired_port_out").where("port_in IN (1, 3, 8)"), [(12,), (13,), (18,)]
+    )
 
 
 def test_rotated_renamed_and_half_written_logs_lose_no_line(spark, tmp_path, folder):
@@ -172,7 +191,11 @@ def test_rotated_renamed_and_half_written_logs_lose_no_line(spark, tmp_path, fol
     (logs / "other.txt").write_text(records("six"))
 
     loaded = twice(controllers.controller_logs_to_table, spark, folder, files_dir=f"{folder}/in")
-    files = {"agent.log": "start one tw three", "agent.log#1": "start four five", "other.txt": "six"}
+    files = {
+        "agent.log": "start one tw three",
+        "agent.log#1": "start four five",
+        "other.txt": "six",
+    }
     assert_rows(
         [(row.log_file.rpartition("/")[2], row.line_no, row.message) for row in loaded],
         [(name, *line) for name, words in files.items() for line in enumerate(words.split(), 1)],
@@ -200,6 +223,10 @@ def test_configs_without_numbers_need_a_mapping(spark, tmp_path, folder):
     for clashing in (None, {"main switch.json": 1, "shaper_4A.conf": 1}):
         with pytest.raises(ValueError, match="no device id of its own"):
             producer.load_device_configs(spark, "", files_dir=f"{folder}/in", device_ids=clashing)
-    options = {"files_dir": f"{folder}/in", "device_ids": {"main switch.json": 1}, "id_pattern": r"_(\d)A"}
+    options = {
+        "files_dir": f"{folder}/in",
+        "device_ids": {"main switch.json": 1},
+        "id_pattern": r"_(\d)A",
+    }
     loaded = twice(producer.load_device_configs, spark, folder, **options)
     assert_rows([row[:2] for row in loaded], [(1, "ofs"), (4, "wss")])

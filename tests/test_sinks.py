@@ -142,7 +142,9 @@ def test_a_database_table_of_another_writer_is_continued_as_it_is(spark, folder)
 def test_keyed_state_is_right_before_and_after_changes_are_folded(spark, folder):
     state = KeyedState(spark, folder, "id bigint", ["id"], spark.range(3), fold_every=2)
     for batch_id in range(6):
-        state.replace(spark.range(batch_id, batch_id + 1), spark.range(batch_id + 3, batch_id + 4), batch_id)
+        state.replace(
+            spark.range(batch_id, batch_id + 1), spark.range(batch_id + 3, batch_id + 4), batch_id
+        )
     assert_rows(state.read(), [(6,), (7,), (8,)])
     assert_rows(state.read(before=4), [(4,), (5,), (6,)])
     assert state.changes.folder.numbered("batch=") == [3, 5]

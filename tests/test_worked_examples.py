@@ -5,7 +5,15 @@ import math
 import pytest
 from pyspark.errors import PySparkException
 
-from lightyard.jobs import connections, controllers, fabric, monitors, predictions, shapers, switches
+from lightyard.jobs import (
+    connections,
+    controllers,
+    fabric,
+    monitors,
+    predictions,
+    shapers,
+    switches,
+)
 from tests.odd_fleet import payload, write_tables
 from tests.support import assert_rows, at, shaper_message, switch_message
 
@@ -121,7 +129,9 @@ def test_an_outlier_needs_five_earlier_readings_and_more_than_two_db(spark, fold
         3: [5.0, 5.0, 5.0, 5.0, 5.0, 2.5],
     }
     assert_rows(
-        shapers.attenuation_outliers(spark, write_tables(folder, wss_profile=stored_levels(levels))),
+        shapers.attenuation_outliers(
+            spark, write_tables(folder, wss_profile=stored_levels(levels))
+        ),
         [(2, 15448, at(30), 1, 7.5, 5.0, 2.5), (3, 15448, at(25), 1, 2.5, 5.0, -2.5)],
     )
 
@@ -130,7 +140,9 @@ def test_refused_plans_and_backward_steps_are_found_in_a_log(spark, folder):
     def sent(status):
         return f"PATCH request sent. Status Code: {status}, Response: "
 
-    lines = log((5, sent(400)), (5, sent(204)), (None, sent(500)), (4.75, sent(599)), (6, "polling"))
+    lines = log(
+        (5, sent(400)), (5, sent(204)), (None, sent(500)), (4.75, sent(599)), (6, "polling")
+    )
     write_tables(folder, controller_logs=lines)
     assert_rows(controllers.logged_plan_results(spark, folder), [(7, at(0).date(), 3, 2, at(5))])
     steps = controllers.controller_clock_steps(spark, folder)
@@ -183,7 +195,9 @@ def test_models_follow_attenuation_of_any_size(spark, folder):
 def test_a_huge_loss_is_added_up_or_refused_but_never_dropped(spark, folder):
     def routes(loss):
         core, link = (1, "ofs", None, None, 8, None), (1, 1, 9, 2, 1, loss)
-        return fabric.least_loss_routes(spark, write_tables(folder, devices=[core], fiber_links=[link]))
+        return fabric.least_loss_routes(
+            spark, write_tables(folder, devices=[core], fiber_links=[link])
+        )
 
     assert_rows(routes(1e13), [(1, 0, 0), (2, 10**15, 1)])
     with pytest.raises(PySparkException, match="too large"):
@@ -217,7 +231,9 @@ def test_a_loss_budget_uses_only_the_latest_spectrum(spark, folder):
         devices=[(2, "wss", 1, "north", 4, None)],
         connection_state=[(1, 1, 9), (1, 2, 10)],
         fiber_links=[(1, 1, 9, 2, 1, 0.5), (2, 1, 10, 2, 2, None)],
-        wss_profile=[(n, 2, at(t), *r, 0.0, port, 0, at(9)) for n, (t, *r, port) in enumerate(polls)],
+        wss_profile=[
+            (n, 2, at(t), *r, 0.0, port, 0, at(9)) for n, (t, *r, port) in enumerate(polls)
+        ],
     )
     assert_rows(
         fabric.light_path_loss_budget(spark, folder),
