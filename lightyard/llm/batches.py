@@ -1,4 +1,4 @@
-"""Running NumPy code over a text column in chunks of bounded size, and joining its findings back."""
+"""Running NumPy code over a text column in bounded chunks, and joining its findings back."""
 
 from __future__ import annotations
 

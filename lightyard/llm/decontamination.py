@@ -1,9 +1,10 @@
 """Finding documents that hold a benchmark item, word for word or paraphrased.
 
 Documents and items are cut into TF-IDF passages and projected into a latent space; see
-:mod:`.latent`. A document passage whose cosine with an item's passage is high is a candidate. Around
-each candidate, the longest common subsequence with the item tells how much of it is there in order,
-whatever was inserted, dropped or replaced. Less of it suffices if the item's answer is there too.
+:mod:`.latent`. A document passage whose cosine with an item's passage is high is a candidate.
+Around each candidate, the longest common subsequence with the item tells how much of it is there in
+order, whatever was inserted, dropped or replaced. Less of it suffices if the item's answer is there
+too.
 
 Items are searched in blocks of bounded size, each with its own space. No text is shuffled.
 """
@@ -19,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lightyard.llm.batches import Shared, text_function
+from lightyard.llm.batches import Shared, text_bytes, text_function
 from lightyard.llm.latent import (
     PASSAGE_WORDS,
     TERMS,
@@ -42,8 +43,9 @@ _SEARCH_BATCH = 1024
 class Settings(NamedTuple):
     """A match has ``min_words`` and ``min_overlap`` of an item's words, in order.
 
-    With the answer, ``min_overlap_with_answer`` is enough. Candidates need ``min_cosine`` in a space
-    of ``rank`` dimensions, found in ``svd_passes``. A block holds about ``block_bytes`` of items.
+    With the answer, ``min_overlap_with_answer`` is enough. Candidates need ``min_cosine`` in a
+    space of ``rank`` dimensions, found in ``svd_passes``. A block holds about ``block_bytes`` of
+    items.
     """
 
     min_overlap: float = 0.6
@@ -86,12 +88,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
-    found = docs.select(F.struct("*").alias("row"), _leaks(docs, benchmark, settings).alias("leaks"))
+    found = docs.select(
+        F.struct("*").alias("row"), _leaks(docs, benchmark, settings).alias("leaks")
+    )
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def common_subsequence_length(a: Sequence[int], b: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with one bit per element of ``a`` (Hyyrö, 2004)."""
+    """The length of the longest common subsequence, by bit vectors (Hyyrö, 2004)."""
     places: dict[int, int] = defaultdict(int)
     for place, element in enumerate(a):
         places[element] |= 1 << place
@@ -120,13 +124,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> Column:
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where("text IS NOT NULL").select(
-        "item_id", F.col("text").cast("binary"), answer.cast("string").cast("binary").alias("answer")
+        "item_id", text_bytes(), answer.cast("string").cast("binary").alias("answer")
     )
-    items = items.distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        yield sorted(own.collect(), key=repr)
+        yield sorted(own.distinct().collect(), key=repr)
 
 
 def _parts(items: list[Row]) -> Iterator[_Part]:
@@ -158,7 +161,9 @@ def _index(docs: DataFrame, parts: list[_Part], idf: np.ndarray, settings: Setti
     return _Index(parts, passages, weighting, basis, probes.T.copy())
 
 
-def _candidates(index: _Index, passages: Passages, least: float) -> Iterator[tuple[int, int, float]]:
+def _candidates(index: _Index, passages: Passages, least: float) -> Iterator[
+    tuple[int, int, float]
+]:
     """The pairs of a text's passage and an item's passage with a cosine of at least ``least``."""
     matrix = index.weighting.matrix(passages)
     # A passage with too little weight on the items' terms cannot reach the cosine.
@@ -167,7 +172,9 @@ def _candidates(index: _Index, passages: Passages, least: float) -> Iterator[tup
     for start in range(0, len(rows), _SEARCH_BATCH):
         cosines = projected[start : start + _SEARCH_BATCH] @ index.probes
         found, probes = np.divmod(np.flatnonzero(cosines >= least), cosines.shape[1])
-        yield from zip(rows[start + found].tolist(), probes.tolist(), cosines[found, probes].tolist())
+        yield from zip(
+            rows[start + found].tolist(), probes.tolist(), cosines[found, probes].tolist()
+        )
 
 
 def _search(index: _Index, texts: list[bytes], settings: Settings) -> list[list[tuple]]:
@@ -201,7 +208,9 @@ def _best_match(
             if sum(present[left : left + span]) < least:
                 continue
             if (common := common_subsequence_length(part.words, near[left : left + span])) >= least:
-                has_answer = any(near[i : i + len(part.answer)] == part.answer for i in range(len(near)))
+                has_answer = any(
+                    near[i : i + len(part.answer)] == part.answer for i in range(len(near))
+                )
                 if has_answer or common >= settings.min_overlap * length:
                     matches.append((common / length, has_answer))
     return max(matches, default=None)

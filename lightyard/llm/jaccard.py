@@ -3,7 +3,8 @@
 Pivots divide a region into Voronoi cells, and the triangle inequality tells which documents beyond
 a cell's border must be copied to it. Spark repeats this on every region too large for a task, and
 the tasks go on in the same way until all links are known (Jacox and Samet, "Metric space similarity
-joins", 2008). A region that pivots fail to shrink is joined tile by tile, so nothing is ever left out.
+joins", 2008). A region that pivots fail to shrink is joined tile by tile, so nothing is ever left
+out.
 
 Unrelated texts are all at distance 1 from each other and from any pivot, where the triangle
 inequality says nothing. So the first regions come from shared shingles; see :mod:`.shingles`.
@@ -61,7 +62,7 @@ def components(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
 
 def keep_first(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """One row, unchanged, of each component: that with the lowest id, and of those the lowest digest.
+    """One row, unchanged, of each component: the lowest by id and then by digest.
 
     All null and blank texts stay, but a row that is repeated with its id and text stays only once.
     """
@@ -107,7 +108,9 @@ def _digest() -> Column:
 
 
 def _by_row(docs: DataFrame, per_text: DataFrame) -> DataFrame:
-    return lookup(docs.select("doc_id", _digest()), per_text, ["digest"], "inner", spread_by="doc_id")
+    return lookup(
+        docs.select("doc_id", _digest()), per_text, ["digest"], "inner", spread_by="doc_id"
+    )
 
 
 def _distinct_texts(scratch: Scratch, docs: DataFrame, settings: Settings) -> DataFrame:
@@ -151,7 +154,7 @@ class _Join:
         self.scratch, self.settings, self.every_link = scratch, settings, every_link
 
     def links(self, texts: DataFrame) -> DataFrame:
-        """``(a, b, distance)``, maybe repeated: all links, or enough to connect what they connect."""
+        """``(a, b, distance)``, maybe repeated: all links, or a spanning subset of them."""
         scratch, settings = self.scratch, self.settings
         members = scratch.pin(first_regions(scratch, texts, settings.width, settings.percent))
         texts = scratch.pin(texts.join(members, "id", "semi").select("id", "text"))
@@ -163,19 +166,31 @@ class _Join:
         while True:
             sizes = members.groupBy("region").agg(F.sum("size").alias("region_size"))
             members = lookup(members, sizes, ["region"], "inner", spread_by="id")
-            members, to_divide = scratch.pin_and_count(members.where("region_size > size"), divisible)
+            members, to_divide = scratch.pin_and_count(
+                members.where("region_size > size"), divisible
+            )
             whole = members.where(~divisible)
-            work.append(whole.selectExpr("region", "'both' AS role", "id", "size", "0d AS distance"))
+            work.append(
+                whole.selectExpr("region", "'both' AS role", "id", "size", "0d AS distance")
+            )
             if not to_divide:
                 break
             placed = scratch.pin(self._divide(members.where(divisible), texts))
             links.append(placed.where("role = 'link'").select("pivot", "id", "distance"))
             borders = placed.where("role IN ('inside', 'window')")
-            work.append(borders.select(F.xxhash64("pivot", "region"), "role", "id", "size", "distance"))
-            members = placed.where(F.col("role").isin("rest", *["inside"] * self.every_link)).select(
-                F.xxhash64("region", "pivot").alias("region"), "id", "size", "centrality", "parent_size"
+            work.append(
+                borders.select(F.xxhash64("pivot", "region"), "role", "id", "size", "distance")
             )
-        return reduce(DataFrame.union, links, self._join_tiles(reduce(DataFrame.union, work), texts))
+            # A cell is connected through its pivot, so its inner links are only sought on demand.
+            unsettled = ["rest", "inside"] if self.every_link else ["rest"]
+            members = (
+                placed.where(F.col("role").isin(unsettled))
+                .withColumn("region", F.xxhash64("region", "pivot"))
+                .select("region", "id", "size", "centrality", "parent_size")
+            )
+        return reduce(
+            DataFrame.union, links, self._join_tiles(reduce(DataFrame.union, work), texts)
+        )
 
     def _parts(self, size: Column) -> Column:
         return F.ceil(size / self.settings.task_bytes).cast("int")
@@ -198,8 +213,12 @@ class _Join:
             placed = [("link", *link) for link in space.links]
             placed += [("rest", None, member, None) for member in rest]
             for cell in cells:
-                placed += [("inside", cell.pivot, *at) for at in zip(cell.inside, cell.inside_distances)]
-                placed += [("window", cell.pivot, *at) for at in zip(cell.window, cell.window_distances)]
+                placed += [
+                    ("inside", cell.pivot, *at) for at in zip(cell.inside, cell.inside_distances)
+                ]
+                placed += [
+                    ("window", cell.pivot, *at) for at in zip(cell.window, cell.window_distances)
+                ]
             if not placed:
                 return schema.empty_table()
             roles, pivot_rows, member_rows, distances = map(list, zip(*placed))
@@ -209,7 +228,9 @@ class _Join:
             return pa.table([roles, *columns, distances, own["region_size"]], schema)
 
         return (
-            members.join(pivots.selectExpr("region", "id", "true AS is_pivot"), ["region", "id"], "left")
+            members.join(
+                pivots.selectExpr("region", "id", "true AS is_pivot"), ["region", "id"], "left"
+            )
             .join(texts, "id")
             .withColumn("part", F.explode(goes_to))
             .groupBy("region", "part")
@@ -228,7 +249,9 @@ class _Join:
         def join(tile: pa.Table) -> pa.Table:
             space = _space(tile, settings, every_link)
             roles, ids, away = (tile[name].to_numpy() for name in ("role", "id", "distance"))
-            inside, window, both = (np.flatnonzero(roles == r) for r in ("inside", "window", "both"))
+            inside, window, both = (
+                np.flatnonzero(roles == r) for r in ("inside", "window", "both")
+            )
             space.join_within(both, settings.pivots)
             space.join_across(Cell(-1, inside, away[inside], window, away[window]))
             links = [{"a": ids[a], "b": ids[b], "distance": apart} for a, b, apart in space.links]
@@ -238,14 +261,19 @@ class _Join:
             lookup(work, grids.dropna(), ["region"], "inner", spread_by="id")
             .join(texts, "id")
             .withColumn("part", F.expr("pmod(hash(id), if(role = 'window', `columns`, `rows`))"))
-            .withColumn("other", F.expr("explode(sequence(0, if(role = 'window', `rows`, `columns`) - 1))"))
+            .withColumn(
+                "other", F.expr("explode(sequence(0, if(role = 'window', `rows`, `columns`) - 1))")
+            )
             .withColumn(
                 "role",
                 F.when((role != "both") | (part == other), role)
                 .when(part < other, "inside")
                 .otherwise("window"),
             )
-            .withColumn("tile", F.when(role == "window", F.array(other, part)).otherwise(F.array(part, other)))
+            .withColumn(
+                "tile",
+                F.when(role == "window", F.array(other, part)).otherwise(F.array(part, other)),
+            )
             .select("region", "tile", "role", "id", "distance", "text")
             .groupBy("region", "tile")
             .applyInArrow(join, _LINKS)

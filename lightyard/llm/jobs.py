@@ -44,7 +44,8 @@ WITH texts AS (
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-        unnest([md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)]) AS digest
+        unnest([md5(array_to_string(words[i:i + 49], ' '))
+                FOR i IN range(1, len(words) - 48)]) AS digest
     FROM texts
 ), repeats AS (
     SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY digest)

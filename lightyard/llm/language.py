@@ -116,7 +116,9 @@ def train(labeled: DataFrame) -> LanguageModel:
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch([pa.repeat(lang, len(seen)), seen, counts[seen]], schema)
 
-    totals = labeled.mapInArrow(count, columns).groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+    totals = labeled.mapInArrow(count, columns).groupBy("lang", "feature").agg(
+        F.sum("n").alias("n")
+    )
     learned = totals.groupBy("lang").agg(F.collect_list("feature"), F.collect_list("n"))
     languages, features, numbers = learned.toArrow().sort_by("lang").columns
     counts = np.zeros((_FEATURES + _KINDS, len(languages)), np.float32)

@@ -1,4 +1,4 @@
-"""Texts as overlapping TF-IDF passages, and the latent space that a randomized SVD finds in them."""
+"""Texts as overlapping TF-IDF passages, and their latent space by a randomized SVD."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ _DAMPED = np.append(0, 1 + np.log(np.arange(1, PASSAGE_WORDS + 1))).astype(np.fl
 
 
 def spell(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' words, without case or punctuation, and each text's bounds in them."""
+    """The hashes of the texts' words, without case or punctuation, and each text's bounds."""
     words = split_words([fold(text) for text in texts])
     return words.hashes(), words.bounds
 
@@ -92,7 +92,7 @@ def multiply(matrix: np.ndarray, dense: np.ndarray) -> tuple[np.ndarray, np.ndar
     product = np.zeros((len(starts), dense.shape[1]), np.float32)
     for step in range(lengths.max(initial=0)):
         entries = matrix[starts[longest_first[: np.count_nonzero(lengths > step)]] + step]
-        product[: len(entries)] += dense.take(entries["column"], axis=0) * entries["weight"][:, None]
+        product[: len(entries)] += dense[entries["column"]] * entries["weight"][:, None]
     return matrix["row"][starts], product.take(np.argsort(longest_first), axis=0)
 
 
@@ -151,7 +151,9 @@ def latent_basis(
         return gram_product(queries, dense) + of_corpus * _energy(queries) / energy
 
     with Scratch(docs.sparkSession) as scratch:
-        blocks = scratch.pin(docs.select(text_bytes()).mapInArrow(encode, "matrix binary, energy double"))
+        blocks = scratch.pin(
+            docs.select(text_bytes()).mapInArrow(encode, "matrix binary, energy double")
+        )
         energy = max(blocks.agg(F.sum("energy")).first()[0] or 0, _energy(queries))
         return randomized_svd(gram, width, rank, passes)[1]
 

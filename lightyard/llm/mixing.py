@@ -39,12 +39,13 @@ def plan(
 
     The mix has ``share`` times the words of ``docs``. ``weights`` maps sources to weights, and one
     that it leaves out gives nothing; a sequence is dealt to the sources in turn, by code point and
-    with null last. No target exceeds ``max_copies`` times its source; the others share the excess by
-    weight. Inclusion is proportional to ``size ** length_bias``, so 0 treats all lengths alike.
+    with null last. No target exceeds ``max_copies`` times its source; the others share the excess
+    by weight. Inclusion is proportional to ``size ** length_bias``, so 0 treats all lengths alike.
 
     Gives ``doc_id``, ``source``, ``row_key``, ``size`` (words), ``source_size``, ``target``,
-    ``inclusion`` and ``copies`` per row. A null or blank text is never taken. Repeats of one row are
-    drawn together. The result depends on the rows and ``seed`` alone, not on their partitioning.
+    ``inclusion`` and ``copies`` per row. A null or blank text is never taken. Repeats of one row
+    are drawn together. The result depends on the rows and ``seed`` alone, not on their
+    partitioning.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     with Scratch(docs.sparkSession) as scratch:
@@ -60,7 +61,9 @@ def plan(
         targets = scratch.pin(_targets(_weighted(sources, weights), share, max_copies))
         rates = _inclusion_scales(by_size, targets, length_bias)
         ranked = scratch.pin(
-            _ranked(lookup(units, rates, ["origin"], "inner", spread_by="row_key"), length_bias, seed)
+            _ranked(
+                lookup(units, rates, ["origin"], "inner", spread_by="row_key"), length_bias, seed
+            )
         )
         copies = F.when(F.col("size") > 0, F.col("whole") + F.col("drawn").cast("int")).otherwise(0)
         return pin(
@@ -111,7 +114,8 @@ def _level(budget: Column, cap: Column, weight: Column, group: Window) -> Column
     in_order = group.orderBy(F.try_divide(cap, weight).asc_nulls_last(), cap)
     capped = F.sum(cap).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - cap
     passed = F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - weight
-    total = F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum(weight).over(everything)
     level = F.when(weight > 0, F.try_divide(budget - capped, total - passed))
     return F.coalesce(F.max(level).over(group), F.lit(0.0))
 
@@ -141,7 +145,7 @@ def _ranked(units: DataFrame, length_bias: float, seed: int) -> DataFrame:
     against, favor = uniform * (1 - inclusion), (1 - uniform) * inclusion
     return (
         units.withColumns({"inclusion": inclusion, "rank": against / (against + favor)})
-        # Certain documents all have rank 0, and are spread over bins of their own before the others.
+        # Certain documents would all have rank 0. They are spread over bins before the others.
         .withColumn("rank", F.when(F.col("inclusion") < 1, F.col("rank")).otherwise(-uniform))
         .withColumn("bin", F.floor(F.col("rank") * _RANK_BINS))
     )

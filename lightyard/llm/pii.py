@@ -5,7 +5,8 @@ that the caller knows, are the seeds. Every other token that could be an identif
 The words around a mention give lexical patterns such as ``account number: _``, and patterns and
 values form a bipartite graph on which trust spreads in rounds: a pattern is as reliable as the
 values it extracts, and a value gains trust from the reliable patterns that extract it (Agichtein
-and Gravano, "Snowball", 2000). A value that ends up trusted is an ``identifier`` wherever it occurs.
+and Gravano, "Snowball", 2000). A value that ends up trusted is an ``identifier`` wherever it
+occurs.
 
 Stored intermediate tables hold hashes of values and patterns, never the text.
 """
@@ -42,7 +43,8 @@ _DATE_OR_AMOUNT = re.compile(r"\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{
 _CONTEXT_WORD = re.compile(r"\W*\w+")
 _MIN_CANDIDATE_CHARS = 6
 _CONTEXT_CHARS = 80
-_MENTIONS = "found array<struct<kind string, start int, stop int, value string, patterns array<string>>>"
+_MENTIONS = """found array<struct<
+    kind string, start int, stop int, value string, patterns array<string>>>"""
 
 
 class Settings(NamedTuple):
@@ -119,7 +121,9 @@ def _findings(docs: DataFrame, seeds: DataFrame | None, settings: Settings) -> D
         known = mentions.where(by_rule).select("value")
         if seeds is not None:
             known = known.union(seeds.select(F.xxhash64(F.col("value").cast("string"))))
-        edges = scratch.pin(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
+        edges = scratch.pin(
+            mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
+        )
         trusted, count = scratch.pin_and_count(known.distinct().withColumn("trust", F.lit(1.0)))
         for _ in range(settings.rounds):
             before = count
@@ -147,7 +151,9 @@ def _spread_trust(edges: DataFrame, trusted: DataFrame, settings: Settings) -> D
     reliable = (
         edges.join(trusted, "value", "left")
         .groupBy("pattern")
-        .agg(F.count("trust").alias("support"), (F.sum("trust") / (F.count("*") + 1)).alias("trust"))
+        .agg(
+            F.count("trust").alias("support"), (F.sum("trust") / (F.count("*") + 1)).alias("trust")
+        )
         .withColumn("trust", F.round("trust", 9))
         .where(F.col("support") >= settings.min_support)
         .where(F.col("trust") >= settings.min_confidence)

@@ -100,8 +100,16 @@ class Network:
         error[np.arange(len(targets)), targets] -= 1
         hidden_error = (error @ self.to_class.T) * (1 - hidden**2)
         cells = (contexts[..., None] * _EMBEDDING + np.arange(_EMBEDDING)).ravel()
-        embedding = np.bincount(cells, (hidden_error @ self.to_hidden.T).ravel(), self.embedding.size)
-        parts = [embedding, inputs.T @ hidden_error, hidden_error.sum(0), hidden.T @ error, error.sum(0)]
+        embedding = np.bincount(
+            cells, (hidden_error @ self.to_hidden.T).ravel(), self.embedding.size
+        )
+        parts = [
+            embedding,
+            inputs.T @ hidden_error,
+            hidden_error.sum(0),
+            hidden.T @ error,
+            error.sum(0),
+        ]
         return np.concatenate([part.ravel() for part in parts], dtype=error.dtype) / len(targets)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,7 +147,9 @@ def train(
     for done in range(rounds):
         texts = docs.where(turn == done % rounds_per_epoch).select(text_bytes())
         rate = learning_rate * (1 - done / rounds) ** 2
-        improve = partial(_improve, shared, weights.astype(np.float32), mask_rate, rate, [seed, done])
+        improve = partial(
+            _improve, shared, weights.astype(np.float32), mask_rate, rate, [seed, done]
+        )
         total = sum_over_tasks(texts, improve, len(weights) + 1)
         if total[-1]:
             weights = total[:-1] / total[-1]
@@ -193,7 +203,7 @@ def _improve(
     seeds: list[int],
     batches: Iterable[pa.RecordBatch],
 ) -> np.ndarray:
-    """Run Adam over a task's texts. Gives the weights times the number of steps, and that number."""
+    """Run Adam over a task's texts. Gives the weights times the steps taken, and those."""
     weights, steps = weights.copy(), 0
     network, mean, square = Network(weights), np.zeros_like(weights), np.zeros_like(weights)
     for _, texts in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
@@ -204,7 +214,9 @@ def _improve(
         masked = random.choice(len(classes), math.ceil(mask_rate * len(classes)), replace=False)
         for start in range(0, len(masked), _TRAINING_BATCH):
             some, steps = masked[start : start + _TRAINING_BATCH], steps + 1
-            gradient = network.gradient(contexts[some], classes[some]) * (len(some) / _TRAINING_BATCH)
+            gradient = network.gradient(contexts[some], classes[some]) * (
+                len(some) / _TRAINING_BATCH
+            )
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             size = rate * math.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
@@ -236,7 +248,8 @@ def _count_words(docs: DataFrame, listed_words: int) -> Vocabulary:
         too_rare = counts.groupBy("n").count().select("n", as_frequent.alias("words"))
         cut = too_rare.where(F.col("words") > listed_words).agg(F.max("n")).first()[0] or 0
         listed = counts.where(F.col("n") > cut).toArrow().sort_by("word")
-        rare = counts.where(F.col("n") <= cut).groupBy("shape").agg(F.sum("n"), F.count("*")).toArrow()
+        unlisted = counts.where(F.col("n") <= cut)
+        rare = unlisted.groupBy("shape").agg(F.sum("n"), F.count("*")).toArrow()
 
     # Every class has room for one more word than was seen.
     rare_tokens, rare_words = np.ones((2, _CLASSES))

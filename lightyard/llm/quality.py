@@ -55,7 +55,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Per row ``doc_id``, ``lang``, ``source``, its row key and the counts that the rules use.
 
     ``n_dup_lines`` are the lines with a word that equal an earlier one. ``n_repeat_words`` are the
-    words within eight in a row that the text has more than once. A null text counts zero throughout.
+    words within eight in a row that the text has more than once. A null text counts zero
+    throughout.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     counts = {
@@ -101,7 +102,7 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
 
 
 def quartiles(sketches: DataFrame, by: list[str]) -> DataFrame:
-    """``n_docs``, ``q1`` and ``q3`` per rule, with the sketches merged down to the columns ``by``."""
+    """``n_docs``, ``q1`` and ``q3`` per rule of the sketches merged by the columns ``by``."""
     group = Window.partitionBy(*by, "rule")
 
     def quantile(share: float) -> Column:
@@ -193,12 +194,16 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
+            return entry["words"].isin(
+                F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"]
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(rising: Column) -> Column:
-        new = F.transform(rising, lambda at, i: F.least(at - F.get(rising, i - 1), F.lit(REPEAT_WINDOW)))
+        new = F.transform(
+            rising, lambda at, i: F.least(at - F.get(rising, i - 1), F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(new, F.lit(0), lambda total, more: total + more)
 
     return (

@@ -86,7 +86,9 @@ class Space:
         regions = [members]
         while regions:
             if len(region := regions.pop()) > 1:
-                cells, rest = self.divide(*np.split(region, [min(max_pivots, math.isqrt(len(region)))]))
+                cells, rest = self.divide(
+                    *np.split(region, [min(max_pivots, math.isqrt(len(region)))])
+                )
                 for cell in cells:
                     self.join_across(cell)
                 regions += [rest, *(cell.inside for cell in cells if self.every_link)]

@@ -166,8 +166,9 @@ def _record(kind: str, name: str, date: str, fields: dict[str, object], block: b
         "Content-Length": len(block),
     }
     head = "".join(f"{field}: {value}\r\n" for field, value in fields.items() if value is not None)
+    record = b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
     packer = zlib.compressobj(level=3, wbits=31)
-    return packer.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)) + packer.flush()
+    return packer.compress(record) + packer.flush()
 
 
 def _record_id(name: str) -> str:
@@ -226,7 +227,12 @@ class _ShardWriter:
         while waiting:
             name = f"pages-{self.shard:06}-{len(entries):05}.warc.gz"
             temporary, info = f"{self.folder}/.{name}.{uuid.uuid4().hex}", self._info(name)
-            entry = {"file": name, "n_records": 0, "n_bytes": len(info), "first_page_id": waiting[0]}
+            entry = {
+                "file": name,
+                "n_records": 0,
+                "n_bytes": len(info),
+                "first_page_id": waiting[0],
+            }
             digest = hashlib.sha256(info)
             with self.files.open_output_stream(temporary, None, CHUNK_BYTES) as stream:
                 stream.write(info)

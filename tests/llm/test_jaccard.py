@@ -56,7 +56,16 @@ def test_no_link_between_different_texts_is_lost(spark):
 
 def test_one_unchanged_row_of_each_group_stays(spark):
     a, b = prose(1, 200), prose(2, 200)
-    rows = [(7, a), (3, f"{a} more"), (None, a), (5, b), (5, b), (5, f"{b} too"), (8, None), (9, "")]
+    rows = [
+        (7, a),
+        (3, f"{a} more"),
+        (None, a),
+        (5, b),
+        (5, b),
+        (5, f"{b} too"),
+        (8, None),
+        (9, ""),
+    ]
     docs = documents(spark, [*rows, (None, "alone")], clashing=True)
     kept = jaccard.keep_first(docs)
     assert ids(kept) == [3, 5, 8, 9, None]

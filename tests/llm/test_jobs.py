@@ -56,7 +56,9 @@ def test_empty_tables_give_empty_results(spark, folder, job):
 
 def test_held_out_documents_get_their_language(spark):
     data = data_folder("sf0.01")
-    held_out = jobs.document_languages(spark, data).where("held_out").join(jobs.read(spark, data), "doc_id")
+    held_out = jobs.document_languages(spark, data).where("held_out").join(
+        jobs.read(spark, data), "doc_id"
+    )
     assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98
 
 

@@ -35,7 +35,7 @@ def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
     docs = documents(spark, [None, "", "12 - 3 \u0301", "καλή μέρα", prose(1, 9)], clashing=True)
     result = language.identify(docs, model).sort("doc_id").collect()
-    assert [(row.lang_pred, row.score, row.lang_spans) for row in result[:3]] == [("und", 0, [])] * 3
+    assert [(r.lang_pred, r.score, r.lang_spans) for r in result[:3]] == [("und", 0, [])] * 3
     assert result[3].lang_pred in model.languages and result[3].score == 0
     assert language.keep_identified(docs, model).collect() == docs.where("doc_id = 4").collect()
     assert ids(language.keep_identified(docs, model, languages=["de"])) == []

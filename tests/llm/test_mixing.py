@@ -44,7 +44,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, weights,
     assert_rows([(r.doc_id, r.size, r.source_size, r.target) for r in plan], expected)
     for row in plan:
         taken[row.source] += row.copies * row.size
-        assert row.copies <= 3 and (not row.size or abs(row.copies - row.target / row.source_size) < 1)
+        assert row.copies <= 3 and (
+            not row.size or abs(row.copies - row.target / row.source_size) < 1
+        )
     assert all(abs(taken[source] - target) <= 97 for source, target in targets.items())
 
 

@@ -21,7 +21,9 @@ def passes_luhn(numbers):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
 }
 
@@ -36,7 +38,9 @@ def test_each_rule_equals_its_plain_expression(kind):
     parts = ["1", "0255", "256", "4242", ".", ".7", ".00", " ", "-", "+1", "(", "@", "a", "_", "é"]
     text = "".join(random.Random(0).choices(parts, k=200_000))
     expression, is_valid = PLAIN_RULES[kind]
-    expected = [(kind, *match.span()) for match in re.finditer(expression, text) if is_valid(match[0])]
+    expected = [
+        (kind, *match.span()) for match in re.finditer(expression, text) if is_valid(match[0])
+    ]
     assert [span for span in pii.rule_spans(text) if span[0] == kind] == expected != []
 
 

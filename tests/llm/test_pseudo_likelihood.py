@@ -38,7 +38,9 @@ def test_held_out_text_scores_far_better_than_its_shuffle_or_foreign_text(spark,
 
 def test_both_sides_of_a_word_count(spark, model):
     phrases = ["left1 mid12 right2", "left3 mid12 right2", "left1 mid12 right3"]
-    right, *wrong = scores(spark, model, [f"{sentences(1, 2)} {p} {sentences(2, 2)}" for p in phrases])
+    right, *wrong = scores(
+        spark, model, [f"{sentences(1, 2)} {p} {sentences(2, 2)}" for p in phrases]
+    )
     assert all(right.log_prob > row.log_prob + 2 for row in wrong)
 
 

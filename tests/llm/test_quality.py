@@ -20,13 +20,24 @@ def counted(doc_id, text):
     repeats = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(8)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    doubled = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, doubled, repeats, failed
 
 
 def test_the_counts_are_exact(spark):
     twice = prose(1, 15)
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "x\n\n \nx\nx \r\nx\n \n", "<a> #*$%&| ", prose(2, 30_000)]
-    texts += [f"{twice} {prose(3, n, 'de')}\n{twice}" for n in (69, 70)] + [prose(4, 19), prose(4, 20)]
+    texts = [
+        *ODD_TEXTS,
+        "a " * 8,
+        "a " * 9,
+        "x\n\n \nx\nx \r\nx\n \n",
+        "<a> #*$%&| ",
+        prose(2, 30_000),
+    ]
+    texts += [f"{twice} {prose(3, n, 'de')}\n{twice}" for n in (69, 70)] + [
+        prose(4, 19),
+        prose(4, 20),
+    ]
     result = quality.measure(documents(spark, texts, clashing=True)).select(*COUNTS, "base_failed")
     assert_rows(result, [counted(*row) for row in enumerate(texts)])
 
@@ -38,7 +49,11 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
     good = [(i, prose(i, 40 + i), "en", "web") for i in range(120)]
     good += [(200 + i, table(i), "en", None) for i in range(30)]
     good += [(300, prose(1, 50), "en", "rare"), (None, prose(2, 50), None, None), good[0]]
-    junk = [(400, table(0), "en", "web"), (401, table(0), "en", "rare"), (402, table(0), "xx", None)]
+    junk = [
+        (400, table(0), "en", "web"),
+        (401, table(0), "en", "rare"),
+        (402, table(0), "xx", None),
+    ]
     junk += [(403, prose(1, 50).upper(), "en", "web"), (404, None, "en", "web")]
     docs = documents(spark, good + junk, clashing=True)
 
@@ -56,5 +71,7 @@ def test_sketches_merge_exactly_and_give_quartiles_to_a_percent(spark):
     merged = quality.merge_sketches(*halves)
     assert_rows(merged, quality.sketch(measured))
     found = quality.quartiles(merged, []).where("rule = 'symbols'").first()
-    exact = np.quantile([text.count("#") / 101 for text in texts], [0.25, 0.75], method="inverted_cdf")
+    exact = np.quantile(
+        [text.count("#") / 101 for text in texts], [0.25, 0.75], method="inverted_cdf"
+    )
     assert [found.q1, found.q3] == pytest.approx(exact, rel=0.01)

@@ -45,7 +45,9 @@ def test_every_page_comes_back(spark, archive):
     for page_id, _, html in PAGES:
         data, original = (html or "").encode(), REVISITS.get(page_id)
         own = ("response", data) if original is None else ("revisit", None)
-        expected.append((page_id, own[0], original, len(data), hashlib.sha256(data).hexdigest(), own[1]))
+        expected.append(
+            (page_id, own[0], original, len(data), hashlib.sha256(data).hexdigest(), own[1])
+        )
     assert_rows(warc.read(spark, archive).drop("url", "file"), expected)
 
 
