@@ -16,7 +16,9 @@ import numpy as np
 from lightyard.llm.text import offsets, runs
 
 _SYMBOL_BITS = 9
+_SYMBOL_MASK = 2**_SYMBOL_BITS - 1
 _SYMBOLS_PER_KEY = 7
+_FIRST_SYMBOL = _SYMBOL_BITS * (_SYMBOLS_PER_KEY - 1)
 
 
 class Merged(NamedTuple):
@@ -64,12 +66,13 @@ def transform(strings: Sequence[bytes]) -> np.ndarray:
 
 
 def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
-    """Interleave the rows of shard transforms by their first ``depth`` bytes, comparing no suffixes.
+    """Interleave the rows of shard transforms by their first ``depth`` bytes.
 
     If the rows are in order by their first ``h`` bytes, then dealing them out by the symbol before
     them puts the suffixes that are one byte longer in order by ``h + 1`` (Holt and McMillan, 2014).
-    Two neighbors that part in pass ``h`` have ``h`` bytes in common. A row that has parted from both
-    neighbors is final, and later passes skip it (Egidi and Manzini, 2017).
+    After seven such passes, each further one deals by seven symbols at once. The pass in which two
+    neighbors part gives their common prefix. A row that has parted from both neighbors is final,
+    and later passes skip it (Egidi and Manzini, 2017).
     """
     symbols = np.concatenate(shards)
     size, bases = len(symbols), offsets([len(shard) for shard in shards])
@@ -77,30 +80,47 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     longer = np.empty(size, np.intp)
     for base, shard in zip(bases, shards):
         longer[base + np.argsort(shard, kind="stable")] = base + np.arange(len(shard))
-
-    order = np.argsort(symbols, kind="stable")
-    interleave, leading = longer[order], symbols[order]
-    terminators = interleave[leading == 0]
-    parted = np.append(True, (leading[1:] != leading[:-1]) | (leading[1:] == 0))
-    common_prefixes = np.where(parted, 0, depth)
-
-    # `places` are the merged positions still open, `rows` the rows there, and `parted` tells
-    # which of them begin a block of rows that agree so far.
-    places, rows, is_open = np.arange(size), interleave.copy(), np.ones(size, bool)
-    for agreed in range(1, depth):
+    terminators = longer[symbols == 0]
+
+    # A row's tail is the last seven of the symbols by which it has been ordered so far.
+    interleave, tails, stride = np.arange(size), np.zeros(size, np.int64), np.arange(size)
+    for _ in range(_SYMBOLS_PER_KEY):
+        before = symbols[interleave]
+        order = np.argsort(before, kind="stable")
+        tails = (before.astype(np.int64) << _FIRST_SYMBOL | tails >> _SYMBOL_BITS)[order]
+        interleave, stride = longer[interleave][order], longer[stride]
+        interleave[: len(terminators)], tails[: len(terminators)] = terminators, 0
+    common_prefixes, parted = np.append(0, np.full(size - 1, depth)), np.arange(size) == 0
+    piles = np.empty(size, np.int32)
+    piles[interleave] = np.cumsum(np.append(True, tails[1:] != tails[:-1]))
+
+    # `places` are the merged positions still open, `rows` the rows there, and `parted` tells which
+    # of them differ from the row before. A row's pile ranks its first seven symbols; 0 if final.
+    places, rows = np.arange(size), interleave.copy()
+    for agreed in range(0, depth, _SYMBOLS_PER_KEY):
+        differs = (tails[1:] != tails[:-1]) | (tails[1:] & _SYMBOL_MASK == 0)
+        parting = np.flatnonzero(differs & ~parted[1:]) + 1
+        further = _common_symbols(tails[parting], tails[parting - 1])
+        common_prefixes[places[parting]], parted[parting] = agreed + further, True
         final = parted & np.append(parted[1:], True)
         done, kept = np.flatnonzero(final), np.flatnonzero(~final)
-        interleave[places[done]], is_open[rows[done]] = rows[done], False
-        blocks, extended = np.cumsum(parted, dtype=np.int32), longer[rows]
-        sources = np.flatnonzero(is_open[extended])
-        sources = sources[np.argsort(symbols[rows[sources]], kind="stable")]
-        places, rows, parted, blocks = places[kept], extended[sources], parted[kept], blocks[sources]
-        if not len(places):
-            break
-        parting = np.flatnonzero((blocks[1:] != blocks[:-1]) & ~parted[1:]) + 1
-        common_prefixes[places[parting]], parted[parting] = agreed, True
+        interleave[places[done]], piles[rows[done]] = rows[done], 0
+
+        extended = stride[rows]
+        targets = piles[extended]
+        sources = np.flatnonzero(targets)
+        sources = np.sort(targets[sources].astype(np.int64) << 32 | sources) & 0xFFFFFFFF
+        places, parted, rows, tails = places[kept], parted[kept], extended[sources], tails[sources]
     interleave[places] = rows
-    return Merged(symbols, longer, terminators, interleave, common_prefixes)
+    return Merged(symbols, longer, terminators, interleave, np.minimum(common_prefixes, depth))
+
+
+def _common_symbols(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading symbols two packed keys share, short of a terminator."""
+    difference, count = a ^ b, np.zeros(len(a), np.int8)
+    for shift in range(0, _FIRST_SYMBOL + 1, _SYMBOL_BITS):
+        count += (difference < 1 << shift) & (a & _SYMBOL_MASK << shift != 0)
+    return count.astype(np.int64)
 
 
 def locate(merged: Merged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
