@@ -45,8 +45,8 @@ class Rule(NamedTuple):
 RULES = {
     "word_length": Rule("word_chars", "n_words", 0.5, limits_low=True),
     "symbols": Rule("n_symbols", "n_words", 0.025),
-    "duplicate_lines": Rule("n_dup_lines", "n_lines", 0.075),
-    "repeated_words": Rule("n_repeat_words", "n_words", 0.06),
+    "duplicate_lines": Rule("n_dup_lines", "n_lines", 0.125),
+    "echoes": Rule("n_echoes", "n_words", 0.075),
     "capitals": Rule("n_capitals", "word_chars", 0.05),
 }
 
@@ -55,8 +55,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Per row ``doc_id``, ``lang``, ``source``, its row key and the counts that the rules use.
 
     ``n_dup_lines`` are the lines with a word that equal an earlier one. ``n_repeat_words`` are the
-    words within eight in a row that the text has more than once. A null text counts zero
-    throughout.
+    words within eight in a row that the text has more than once, and ``n_echoes`` those that equal
+    the word before. A null text counts zero throughout.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     counts = {
@@ -66,6 +66,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
+        "n_echoes": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
     keys = ["doc_id", "lang", "source", "row_key"]

@@ -55,10 +55,11 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
         (402, table(0), "xx", None),
     ]
     junk += [(403, prose(1, 50).upper(), "en", "web"), (404, None, "en", "web")]
+    junk.append((405, " ".join(sorted(prose(1, 9).split() * 4)), "en", "web"))
     docs = documents(spark, good + junk, clashing=True)
 
     failed = quality.judge(docs, min_docs=25).where("NOT kept").sort("doc_id").collect()
-    assert [row.doc_id for row in failed] == [400, 401, 402, 403, 404]
+    assert [row.doc_id for row in failed] == [400, 401, 402, 403, 404, 405]
     assert "symbols" in failed[0].failed_rules and failed[3].failed_rules == ["capitals"]
     kept = quality.keep_good(docs, min_docs=25)
     assert ids(kept) == ids(documents(spark, good)) and kept.columns == docs.columns
