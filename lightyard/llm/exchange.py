@@ -28,8 +28,11 @@ Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def bucket_count(spark: SparkSession, total: float, per_bucket: int = BUCKET_RECORDS) -> int:
-    """Enough buckets for each to hold ``per_bucket`` at most, and to give every task some."""
-    return max(int(total / per_bucket) + 1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough buckets for each to hold about ``per_bucket`` and for every core to have work.
+
+    More would only make the parcels smaller, as each sender has one for each bucket.
+    """
+    return max(int(total / per_bucket) + 1, 4 * spark.sparkContext.defaultParallelism)
 
 
 def gather(
