@@ -6,17 +6,20 @@ the last return the columns that they were given; the last adds ``copy``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lightyard.llm import decontamination, jaccard, language, mixing, pii
 from lightyard.llm.jobs import SOURCE_WEIGHTS, read
-from lightyard.session import Scratch, pin
+from lightyard.session import Scratch, build_session, pin
+from lightyard.sinks.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or fit none of the languages that ``lang`` names.
 
-    If no document has a ``lang``, no language is known and nothing is kept.
+    If no document has a ``lang``, all texts with a letter are kept.
     """
     return language.keep_identified(docs, language.train(docs))
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.release(*stored)
             stored = [docs]
         return pin(STAGES[-1][1](spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the mix")
+    arguments = parser.parse_args()
+    write_table(run(build_session(), arguments.data), arguments.out)

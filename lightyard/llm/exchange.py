@@ -111,14 +111,14 @@ def recurring(
     def send_by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in gather(batches, extract):
             records, witnesses = _judge(records, rule)
-            routes = np.where(records["hit"], records["id"].astype(np.uint64), records["key"])
+            routes = np.where(records["hit"], _row_routes(records), records["key"])
             routes[witnesses] = records["key"][witnesses]
             yield pack(records, routes, buckets)
 
     def send_hits_by_row(records: np.ndarray) -> pa.RecordBatch:
         records, _ = _judge(records, rule)
         hits = records.compress(records["hit"])[list(found.names)].astype(found)
-        return pack(hits, hits["id"], buckets)
+        return pack(hits, _row_routes(hits), buckets)
 
     def list_by_row(hits: np.ndarray) -> pa.RecordBatch:
         hits = hits.take(_grouping_order(hits["id"], hits["variant"]))
@@ -140,6 +140,10 @@ def _judge(records: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
     return records, starts
 
 
+def _row_routes(records: np.ndarray) -> np.ndarray:
+    return (records["id"] ^ records["variant"]).view(np.uint64)
+
+
 def _grouping_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     """An order that brings equal pairs together, quickly where ``major`` alone decides."""
     order = np.argsort(major)

@@ -161,3 +161,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spelled(of_kind(*pii.RULE_KINDS)), 256).alias("base_sha256"),
         spelled(F.col("pii_spans")).alias("spans"),
     )
+
+
+REPORTS = (
+    document_languages,
+    benchmark_leaks,
+    archived_pages,
+    repeated_bytes,
+    source_mix,
+    near_duplicate_groups,
+    pseudo_likelihood_scores,
+    quality_verdicts,
+    repeated_passages,
+    personal_data,
+)

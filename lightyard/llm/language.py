@@ -150,7 +150,12 @@ def keep_identified(
     languages: Iterable[str] | None = None,
     switch_penalty: float = 20.0,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (default: any)."""
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (default: any).
+
+    If any will do and the model knows none, all texts with a letter are kept.
+    """
+    if languages is None and not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     verdict = _verdict(docs.sparkSession, model, switch_penalty)
     return (
         docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))

@@ -157,9 +157,10 @@ def train(
 
 
 def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_prob`` (in nats) and ``pseudo_perplexity``; lower is more typical.
+    """Add ``n_tokens``, ``log_prob`` (in nats) and ``pseudo_perplexity``.
 
-    A null or blank text has no tokens, a ``log_prob`` of 0 and a null ``pseudo_perplexity``.
+    Garbled text has an unusually high perplexity, and repetitive text an unusually low one. A null
+    or blank text has no tokens, a ``log_prob`` of 0 and a null ``pseudo_perplexity``.
     """
     shared = Shared(docs.sparkSession, model)
 

@@ -9,19 +9,6 @@ from lightyard.llm import jobs
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_rows, data_folder
 
-REPORTS = [
-    jobs.document_languages,
-    jobs.benchmark_leaks,
-    jobs.archived_pages,
-    jobs.repeated_bytes,
-    jobs.source_mix,
-    jobs.near_duplicate_groups,
-    jobs.pseudo_likelihood_scores,
-    jobs.quality_verdicts,
-    jobs.repeated_passages,
-    jobs.personal_data,
-]
-
 
 def write_folder(spark, folder, rows, items=()):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -48,7 +35,7 @@ def test_a_report_equals_its_statement(spark, report, statement):
         assert_rows(report(spark, data), database.execute(statement).fetchall())
 
 
-@pytest.mark.parametrize("job", [*REPORTS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs.REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, folder, job):
     write_folder(spark, folder, [])
     assert job(spark, folder).collect() == []

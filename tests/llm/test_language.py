@@ -42,8 +42,10 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
 
 
 def test_nothing_is_identified_without_labels(spark):
-    docs = documents(spark, ["some words"])
-    assert language.identify(docs, language.train(docs)).first().lang_pred == "und"
+    docs = documents(spark, ["some words", "42"])
+    untrained = language.train(docs)
+    assert language.identify(docs, untrained).first().lang_pred == "und"
+    assert ids(language.keep_identified(docs, untrained)) == [0]
 
 
 @pytest.mark.parametrize("seed", range(10))
