@@ -88,12 +88,13 @@ class Scratch:
         self._folders: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> Scratch:
-        self._freed_before = self.spark.conf.get(_FREE_SHUFFLES_SETTING)
+        self._is_outermost = self.spark.conf.get(_FREE_SHUFFLES_SETTING) != "true"
         self.spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.spark.conf.set(_FREE_SHUFFLES_SETTING, self._freed_before)
+        if self._is_outermost:
+            self.spark.conf.set(_FREE_SHUFFLES_SETTING, "false")
         self.release(*self._folders)
 
     def pin(self, rows: DataFrame) -> DataFrame:
