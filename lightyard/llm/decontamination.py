@@ -29,6 +29,7 @@ from lightyard.llm.latent import (
     inverse_frequencies,
     latent_basis,
     multiply,
+    row_batches,
     spell,
 )
 from lightyard.llm.text import offsets, runs
@@ -37,7 +38,6 @@ _PART_WORDS = 96
 _CLOSING_WORDS = 5
 _KEPT_ENERGY = 0.9
 _STRETCH = 1.5
-_SEARCH_BATCH = 1024
 
 
 class Settings(NamedTuple):
@@ -53,7 +53,7 @@ class Settings(NamedTuple):
     min_words: int = 7
     min_cosine: float = 0.3
     rank: int = 128
-    svd_passes: int = 2
+    svd_passes: int = 1
     block_bytes: int = 2**18
 
 
@@ -109,10 +109,10 @@ def common_subsequence_length(a: Sequence[int], b: Sequence[int]) -> int:
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> Column:
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     kind = f"array<struct<item_id {item_type}, overlap double, has_answer boolean, cosine double>>"
-    idf, found = inverse_frequencies(docs), [F.array().cast(kind)]
+    (idf, n_passages), found = inverse_frequencies(docs), [F.array().cast(kind)]
     for items in _blocks(benchmark, settings.block_bytes):
         if parts := [part for part in _parts(items) if len(part.words) >= settings.min_words]:
-            index = Shared(docs.sparkSession, _index(docs, parts, idf, settings))
+            index = Shared(docs.sparkSession, _index(docs, parts, idf, n_passages, settings))
 
             def search(texts: list[bytes], index: Shared[_Index] = index) -> list[list]:
                 return [_search(index.value, texts, settings)]
@@ -141,8 +141,14 @@ def _parts(items: list[Row]) -> Iterator[_Part]:
             yield _Part(item_id, part.tolist(), answer.tolist())
 
 
-def _index(docs: DataFrame, parts: list[_Part], idf: np.ndarray, settings: Settings) -> _Index:
-    """The space has a column for each term that carries weight in some passage of an item."""
+def _index(
+    docs: DataFrame, parts: list[_Part], idf: np.ndarray, n_passages: int, settings: Settings
+) -> _Index:
+    """The space has a column for each term that carries weight in some passage of an item.
+
+    The corpus as a whole weighs no more in it than the items. Otherwise these would vanish, and the
+    space would tell nothing but languages and frequent words apart.
+    """
     words = np.array([word for part in parts for word in part.words], np.uint64)
     passages = Passages(words, offsets([len(part.words) for part in parts]))
     full = Weighting(idf, np.append(np.arange(TERMS), -1)).matrix(passages)
@@ -152,11 +158,12 @@ def _index(docs: DataFrame, parts: list[_Part], idf: np.ndarray, settings: Setti
     terms = np.unique(full["column"][heavier - heavier[starts].repeat(lengths) < _KEPT_ENERGY])
 
     weighting = Weighting(idf, np.full(TERMS + 1, -1, np.int32))
-    weighting.columns[terms] = np.arange(len(terms))
+    weighting.columns[terms[np.argsort(idf[terms], kind="stable")]] = np.arange(len(terms))
     matrix = weighting.matrix(passages)
-    basis = latent_basis(docs, weighting, matrix, settings.rank, settings.svd_passes)
+    weight = len(passages.texts) / max(n_passages, len(passages.texts))
+    basis = latent_basis(docs, weighting, matrix, weight, settings.rank, settings.svd_passes)
     # Dividing by the squared length makes up for what the projection takes from an item.
-    _, projected = multiply(matrix, basis)
+    projected = multiply(matrix, basis, len(passages.texts))
     probes = projected / np.maximum(np.square(projected).sum(axis=1, keepdims=True), 1e-6)
     return _Index(parts, passages, weighting, basis, probes.T.copy())
 
@@ -168,13 +175,10 @@ def _candidates(index: _Index, passages: Passages, least: float) -> Iterator[
     matrix = index.weighting.matrix(passages)
     # A passage with too little weight on the items' terms cannot reach the cosine.
     energies = np.bincount(matrix["row"], matrix["weight"] ** 2)
-    rows, projected = multiply(matrix[energies[matrix["row"]] >= least**2], index.basis)
-    for start in range(0, len(rows), _SEARCH_BATCH):
-        cosines = projected[start : start + _SEARCH_BATCH] @ index.probes
+    for rows, columns, weights in row_batches(matrix.compress(energies[matrix["row"]] >= least**2)):
+        cosines = (weights[:, None] @ index.basis.take(columns, axis=0))[:, 0] @ index.probes
         found, probes = np.divmod(np.flatnonzero(cosines >= least), cosines.shape[1])
-        yield from zip(
-            rows[start + found].tolist(), probes.tolist(), cosines[found, probes].tolist()
-        )
+        yield from zip(rows[found].tolist(), probes.tolist(), cosines[found, probes].tolist())
 
 
 def _search(index: _Index, texts: list[bytes], settings: Settings) -> list[list[tuple]]:
@@ -201,16 +205,16 @@ def _best_match(
     span, step, slack = int(_STRETCH * length), max(length // 4, 1), PASSAGE_WORDS + length // 2
     lowest = min(settings.min_overlap, settings.min_overlap_with_answer)
     least, matches = max(settings.min_words, lowest * length), []
-    for start in set(starts):
+    for start in sorted(set(starts)):
         near = words[max(start - slack, 0) : start + slack + span + len(part.answer)].tolist()
         present = [word in wanted for word in near]
+        openings = (i for i, word in enumerate(near) if word == part.answer[0])
+        has_answer = any(near[i : i + len(part.answer)] == part.answer for i in openings)
         for left in range(0, len(near), step):
-            if sum(present[left : left + span]) < least:
-                continue
-            if (common := common_subsequence_length(part.words, near[left : left + span])) >= least:
-                has_answer = any(
-                    near[i : i + len(part.answer)] == part.answer for i in range(len(near))
-                )
-                if has_answer or common >= settings.min_overlap * length:
+            if sum(present[left : left + span]) >= least:
+                common = common_subsequence_length(part.words, near[left : left + span])
+                if common >= least and (has_answer or common >= settings.min_overlap * length):
                     matches.append((common / length, has_answer))
+        if (1, True) in matches:
+            break
     return max(matches, default=None)

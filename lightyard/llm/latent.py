@@ -9,23 +9,27 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lightyard.llm.batches import Shared, sum_over_tasks, text_bytes, text_chunks
 from lightyard.llm.text import enumerate_within, fold, runs, split_words
-from lightyard.session import Scratch
 
 PASSAGE_WORDS = 32
 TERMS = 2**20
 
-# A sparse matrix is an array of these, in order of rows.
-ENTRY = np.dtype([("row", "i4"), ("column", "i4"), ("weight", "f4")])
-
 _STRIDE = PASSAGE_WORDS // 2
 _OVERSAMPLING = 8
+_BATCH_ENTRIES = 2048
+_FREQUENT_COLUMNS = 3072
 _DAMPED = np.append(0, 1 + np.log(np.arange(1, PASSAGE_WORDS + 1))).astype(np.float32)
 
 
+def sparse(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A sparse matrix, as its entries in order of rows."""
+    matrix = np.empty(len(rows), [("row", "i4"), ("column", "i4"), ("weight", "f4")])
+    matrix["row"], matrix["column"], matrix["weight"] = rows, columns, weights
+    return matrix
+
+
 def spell(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' words, without case or punctuation, and each text's bounds."""
     words = split_words([fold(text) for text in texts])
@@ -68,11 +72,11 @@ class Weighting(NamedTuple):
         columns = self.columns[passages.terms]
         kept = np.flatnonzero(columns >= 0)
         rows = passages.rows[kept]
-        return np.rec.fromarrays([rows, columns[kept], weights[kept] / norms[rows]], ENTRY)
+        return sparse(rows, columns[kept], weights[kept] / norms[rows])
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed inverse frequency of each term among all passages of all texts."""
+def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """The smoothed inverse frequency of each term among all passages, and the number of these."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(TERMS + 2, np.int64)
@@ -82,84 +86,96 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         return counts
 
     counts = sum_over_tasks(docs.select(text_bytes()), count, TERMS + 2)
-    return np.append(np.log1p((counts[-1] + 1) / (counts[:TERMS] + 1)), 0).astype(np.float32)
+    idf = np.append(np.log1p((counts[-1] + 1) / (counts[:TERMS] + 1)), 0)
+    return idf.astype(np.float32), int(counts[-1])
 
 
-def multiply(matrix: np.ndarray, dense: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of a sparse matrix's non-empty rows, and these rows times ``dense``."""
+def row_batches(matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A sparse matrix as small rectangles of equally long rows: their numbers, columns, weights."""
     starts, lengths = runs(matrix["row"])
-    longest_first = np.argsort(-lengths, kind="stable")
-    product = np.zeros((len(starts), dense.shape[1]), np.float32)
-    for step in range(lengths.max(initial=0)):
-        entries = matrix[starts[longest_first[: np.count_nonzero(lengths > step)]] + step]
-        product[: len(entries)] += dense[entries["column"]] * entries["weight"][:, None]
-    return matrix["row"][starts], product.take(np.argsort(longest_first), axis=0)
+    for length in np.flatnonzero(np.bincount(lengths)):
+        alike, step = starts[lengths == length], max(_BATCH_ENTRIES // length, 1)
+        for first in range(0, len(alike), step):
+            entries = matrix.take(alike[first : first + step, None] + np.arange(length))
+            yield entries["row"][:, 0], entries["column"].astype(np.intp), entries["weight"].copy()
+
+
+def multiply(matrix: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
+    """A sparse matrix of ``height`` rows times a dense one."""
+    product = np.zeros((height, dense.shape[1]), np.float32)
+    for rows, columns, weights in row_batches(matrix):
+        product[rows] = (weights[:, None] @ dense.take(columns, axis=0))[:, 0]
+    return product
+
 
+def gram_product(
+    blocks: Iterable[np.ndarray], dense: np.ndarray, frequent: int = _FREQUENT_COLUMNS
+) -> np.ndarray:
+    """``A.T @ A @ dense`` for the sparse matrix ``A`` that is made of all blocks.
 
-def gram_product(matrix: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ dense`` for a sparse matrix ``A``."""
-    rows, product = multiply(matrix, dense)
-    turned = [matrix["column"], np.searchsorted(rows, matrix["row"]), matrix["weight"]]
-    columns, sums = multiply(np.rec.fromarrays(turned, ENTRY)[np.argsort(turned[0])], product)
-    result = np.zeros_like(dense)
-    result[columns] = sums
-    return result
+    Most rows have only the first, ``frequent`` columns. It is far cheaper to add up their part of
+    ``A.T @ A`` and to multiply once. Other rows are multiplied as they come.
+    """
+    frequent, total = min(frequent, len(dense)), np.zeros(dense.shape)
+    pairs = np.zeros((frequent, frequent), np.float32)
+    for matrix in blocks:
+        is_rare = np.bincount(matrix["row"], matrix["column"] >= frequent) > 0
+        for _, columns, weights in row_batches(matrix.compress(~is_rare[matrix["row"]])):
+            a, b = np.triu_indices(columns.shape[1])
+            cells = columns.T[a] * frequent + columns.T[b]
+            np.add.at(pairs.ravel(), cells.ravel(), (weights.T[a] * weights.T[b]).ravel())
+        if len(rest := matrix.compress(is_rare[matrix["row"]])):
+            turned = sparse(rest["column"], rest["row"], rest["weight"])[np.argsort(rest["column"])]
+            total += multiply(turned, multiply(rest, dense, len(is_rare)), len(dense))
+    top = dense[:frequent]
+    total[:frequent] += pairs @ top + pairs.T @ top - pairs.diagonal()[:, None] * top
+    return total
 
 
 def randomized_svd(
-    gram: Callable[[np.ndarray], np.ndarray], width: int, rank: int, passes: int = 2, seed: int = 0
+    gram: Callable[[np.ndarray], np.ndarray], width: int, rank: int, passes: int = 1, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right vectors of ``A``, given ``gram(X) = A.T @ A @ X``.
 
-    All passes but the last turn random vectors toward the leading subspace. The last projects the
-    matrix on that, which leaves a small eigenproblem (Halko, Martinsson and Tropp, 2011).
+    Each pass turns random vectors further toward the leading subspace. The last also yields the
+    factors, by a Nyström approximation (Tropp, Yurtsever, Udell and Cevher, 2017).
     """
-    basis = np.random.default_rng(seed).normal(size=(width, min(rank + _OVERSAMPLING, width)))
-    for _ in range(max(passes - 1, 1)):
-        basis, _ = np.linalg.qr(gram(basis.astype(np.float32)))
-    squares, turns = np.linalg.eigh(basis.T @ gram(basis.astype(np.float32)))
-    leading = np.argsort(-squares)[:rank]
-    return np.sqrt(np.maximum(squares[leading], 0)), (basis @ turns[:, leading]).astype(np.float32)
+    sketch = np.random.default_rng(seed).normal(size=(width, min(rank + _OVERSAMPLING, width)))
+    for _ in range(passes):
+        basis, _ = np.linalg.qr(sketch)
+        sketch = gram(basis.astype(np.float32))
+    # A tiny shift keeps the core positive definite in spite of rounding.
+    shift = 1e-5 * np.linalg.norm(sketch)
+    sketch = sketch + shift * basis
+    factor = np.linalg.solve(np.linalg.cholesky(basis.T @ sketch), sketch.T)
+    _, values, vectors = np.linalg.svd(factor, full_matrices=False)
+    return np.sqrt(np.maximum(values[:rank] ** 2 - shift, 0)), vectors[:rank].T.astype("f4", "C")
 
 
 def latent_basis(
-    docs: DataFrame, weighting: Weighting, queries: np.ndarray, rank: int, passes: int
+    docs: DataFrame,
+    weighting: Weighting,
+    queries: np.ndarray,
+    weight: float,
+    rank: int,
+    passes: int,
 ) -> np.ndarray:
-    """The leading right singular vectors of all passages of ``docs`` and the matrix ``queries``.
+    """The leading right singular vectors of the matrix ``queries`` and all passages of ``docs``.
 
-    The two weigh the same in total. Otherwise a few queries would vanish in a large corpus, and the
-    space would tell nothing but languages and frequent words apart.
+    A passage counts ``weight`` times as much as a query.
     """
-    shared, width = Shared(docs.sparkSession, weighting), int(weighting.columns.max()) + 1
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passages in _passages(batches):
-            matrix = shared.value.matrix(passages)
-            columns = [[matrix.tobytes()], [_energy(matrix)]]
-            yield pa.record_batch(columns, ["matrix", "energy"])
 
     def gram(dense: np.ndarray) -> np.ndarray:
-        factor = Shared(docs.sparkSession, dense)
-
-        def over_blocks(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros(factor.value.shape)
-            for block in (block for batch in batches for block in batch["matrix"]):
-                total += gram_product(np.frombuffer(block.as_py(), ENTRY), factor.value)
-            return total
-
-        of_corpus = sum_over_tasks(blocks, over_blocks, dense.size).reshape(dense.shape)
-        return gram_product(queries, dense) + of_corpus * _energy(queries) / energy
+        shared = Shared(docs.sparkSession, (weighting, dense))
 
-    with Scratch(docs.sparkSession) as scratch:
-        blocks = scratch.pin(
-            docs.select(text_bytes()).mapInArrow(encode, "matrix binary, energy double")
-        )
-        energy = max(blocks.agg(F.sum("energy")).first()[0] or 0, _energy(queries))
-        return randomized_svd(gram, width, rank, passes)[1]
+        def over_texts(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+            terms, factor = shared.value
+            return gram_product(map(terms.matrix, _passages(batches)), factor)
 
+        of_corpus = sum_over_tasks(docs.select(text_bytes()), over_texts, dense.size)
+        return gram_product([queries], dense) + weight * of_corpus.reshape(dense.shape)
 
-def _energy(matrix: np.ndarray) -> float:
-    return float(np.square(matrix["weight"]).sum())
+    return randomized_svd(gram, int(weighting.columns.max()) + 1, rank, passes)[1]
 
 
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[Passages]:

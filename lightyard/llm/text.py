@@ -20,6 +20,8 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _ASCII_FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 _WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]")
 _UNSPACED_LETTER = re.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
+# The bytes with which none of these begins in UTF-8.
+_NEVER_WIDE = bytes(byte for byte in range(0xE0) if byte != 0xC2)
 
 
 class Words(NamedTuple):
@@ -63,8 +65,10 @@ def split_words(texts: Sequence[bytes]) -> Words:
 def fold(text: bytes) -> bytes:
     """Lower the case and blank out punctuation. In scripts without spaces a letter is a word."""
     if not text.isascii():
-        spaced = _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower())
-        text = _UNSPACED_LETTER.sub(r" \g<0> ", spaced).encode()
+        lowered = text.decode(errors="replace").lower()
+        if text.translate(None, _NEVER_WIDE):
+            lowered = _UNSPACED_LETTER.sub(r" \g<0> ", _WIDE_PUNCTUATION.sub(" ", lowered))
+        text = lowered.encode()
     return text.translate(_ASCII_FOLD)
 
 

@@ -54,8 +54,8 @@ def test_an_empty_benchmark_drops_nothing(spark):
 def test_the_randomized_svd_finds_the_leading_singular_vectors():
     dice = np.random.default_rng(0)
     dense = dice.normal(size=(200, 60)) * (dice.random((200, 60)) < 0.1) * 0.8 ** np.arange(60)
-    matrix = np.rec.fromarrays([*dense.nonzero(), dense[dense != 0]], latent.ENTRY)
-    values, vectors = latent.randomized_svd(lambda x: latent.gram_product(matrix, x), 60, 5, 3)
+    blocks = [latent.sparse(*half.nonzero(), half[half != 0]) for half in np.split(dense, 2)]
+    values, vectors = latent.randomized_svd(lambda x: latent.gram_product(blocks, x, 55), 60, 5, 3)
     _, true_values, true_vectors = np.linalg.svd(dense)
     assert values == pytest.approx(true_values[:5], rel=1e-3)
     assert np.abs(true_vectors[:5] @ vectors) == pytest.approx(np.eye(5), abs=1e-2)
