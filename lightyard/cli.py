@@ -63,6 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(arguments)
     except FileExistsError as taken:
         raise SystemExit(f"{taken} exists and is not replaced. Choose another --out.") from None
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from None
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -26,6 +26,7 @@ class Archive(BatchTable):
         Each device's latest snapshot stays, however old. Rows are archived before they leave the
         table, and never twice, so a run that was stopped in between can simply be repeated.
         """
+        live.finish_rewrite()
         last_write = from_epoch_micros(F.lit(live.progress().last_write).cast("bigint"))
         rows = live.read_dated()
         with Scratch(self.spark) as scratch:

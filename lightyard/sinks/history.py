@@ -98,9 +98,8 @@ class History(ABC):
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
                 from_epoch_micros(F.lit(now)).alias("created_at"),
             )
-            self._store(
-                rows, batch_id, reached.merged(Progress(last_id + sum(sizes), batch_id, now))
-            )
+            progress = Progress(last_id + sum(sizes), batch_id, now if any(sizes) else None)
+            self._store(rows, batch_id, progress.merged(reached))
 
     @abstractmethod
     def holds(self, batch_id: int) -> bool:
@@ -124,7 +123,7 @@ class ParquetHistory(History):
 
     Each batch notes the table's :class:`Progress`, so continuing it takes no scan. After every
     ``merge_every`` batches, their small files are merged. Without ``with_message_id`` the table has
-    just the columns of the tables that the fleet's first consumer filled.
+    just the columns that are declared for it in :mod:`lightyard.schemas`.
     """
 
     _PROGRESS, _REPLACES, _REPLACED = "_progress", "_replaces", "_replaced"
@@ -145,7 +144,6 @@ class ParquetHistory(History):
         columns = history_schema(feed) if with_message_id else TABLES[feed.table]
         self._table = BatchTable(spark, path, f"{columns}, row_date date", ["row_date"])
         self._merge_every = merge_every
-        self._set_replaced_aside()
 
     def append_arrivals(self, telemetry: DataFrame) -> None:
         """Append, as one batch and in order of arrival, the messages that came since the last such.
@@ -208,18 +206,37 @@ class ParquetHistory(History):
 
     def merge_batches(self) -> None:
         """Merge the files of all appended batches, date by date. No row is merged twice."""
+        self.finish_rewrite()
         small = (b for b in self._batches() if not b.startswith((self._ADOPTED, self._REWRITTEN)))
         self._rewrite([(batch, day) for batch in small for day in self._days(batch)], lambda r: r)
 
     def retain(self, days: Collection[str], kept: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some dates by ``kept`` of them."""
+        self.finish_rewrite()
         parts = [(batch, day) for batch in self._batches() for day in self._days(batch)]
         self._rewrite([part for part in parts if part[1] in days], kept)
 
+    def finish_rewrite(self) -> None:
+        """Move out of sight what the last rewrite replaces. A writer calls this when it starts.
+
+        Until then, readers see the rewritten rows twice, under the same ids.
+        """
+        newest = {f"{writer}-{number}" for writer, number in self._newest_batches().items()}
+        for rewrite in (batch for batch in newest if batch.startswith(self._REWRITTEN)):
+            aside = self._table.folder / self._REPLACED / rewrite
+            for batch, day in self._table.note(rewrite, self._REPLACES):
+                folder = self._table.batch_folder(batch)
+                if day in (days := self._days(batch)):
+                    # A writer's newest batch keeps its folder, for the sake of its notes.
+                    if len(days) > 1 or batch in newest:
+                        folder /= f"row_date={day}"
+                    aside.create()
+                    folder.move_to(aside / f"{batch}-{day}")
+
     def _store(self, rows: DataFrame, batch_id: int, progress: Progress) -> None:
-        self._write(rows, f"{self.writer}-{batch_id}", self.progress().merged(progress))
-        if (batch_id + 1) % self._merge_every == 0:
+        if batch_id % self._merge_every == 0:
             self.merge_batches()
+        self._write(rows, f"{self.writer}-{batch_id}", self.progress().merged(progress))
 
     def _write(self, rows: DataFrame, batch: str, progress: Progress, **notes: object) -> None:
         rows = with_row_date(rows).to(self._table.schema)
@@ -236,21 +253,7 @@ class ParquetHistory(History):
             rows = kept(with_row_date(stored.drop("row_date")))
             batch = f"{self._REWRITTEN}-{self._newest_batches().get(self._REWRITTEN, -1) + 1}"
             self._write(rows.hint("rebalance", "row_date"), batch, self.progress(), _replaces=parts)
-            self._set_replaced_aside()
-
-    def _set_replaced_aside(self) -> None:
-        """Finish the last rewrite, also after a stop: move what it replaces out of sight."""
-        newest = {f"{writer}-{number}" for writer, number in self._newest_batches().items()}
-        for rewrite in (batch for batch in newest if batch.startswith(self._REWRITTEN)):
-            aside = self._table.folder / self._REPLACED / rewrite
-            for batch, day in self._table.note(rewrite, self._REPLACES):
-                folder = self._table.batch_folder(batch)
-                if day in (days := self._days(batch)):
-                    whole = len(days) == 1 and batch not in newest
-                    aside.create()
-                    (folder if whole else folder / f"row_date={day}").move_to(
-                        aside / f"{batch}-{day}"
-                    )
+            self.finish_rewrite()
 
     def _batches(self) -> list[str]:
         return self._table.folder.suffixes("batch=")
@@ -259,9 +262,9 @@ class ParquetHistory(History):
         return self._table.batch_folder(batch).suffixes("row_date=")
 
     def _progress_of(self, batch: str) -> Progress:
-        return Progress(
-            **self._table.note(batch, self._PROGRESS) if self._table.holds(batch) else {}
-        )
+        if not self._table.holds(batch):
+            return Progress()
+        return Progress(**self._table.note(batch, self._PROGRESS))
 
     def _newest_batches(self) -> dict[str, int]:
         newest: dict[str, int] = {}

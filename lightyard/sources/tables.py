@@ -24,7 +24,8 @@ def table_folder(spark: SparkSession, data_dir: str, name: str, delivered: bool
     found = [place for place in places if place.exists()]
     if not found:
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
-    table = next((place for place in found[:-1] if place.names()), found[-1])
+    filled = (place for place in found[:-1] if any(n[0] not in "_." for n in place.names()))
+    table = next(filled, found[-1])
     versions = [] if table.path.endswith(".parquet") else table.numbered("version=")
     return table / f"version={versions[-1]}" if versions else table
 

@@ -26,7 +26,9 @@ def parquet_target(
 ) -> ParquetHistory:
     """A feed's history table below ``folder``, with a quarantine for incomplete elements."""
     quarantine = quarantine_table(spark, folder, feed)
-    return ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine, writer, **options)
+    target = ParquetHistory(spark, f"{folder}/{feed.table}", feed, quarantine, writer, **options)
+    target.finish_rewrite()
+    return target
 
 
 def quarantine_table(spark: SparkSession, folder: str, feed: Feed) -> BatchTable:

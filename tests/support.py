@@ -16,6 +16,8 @@ START = datetime(2024, 3, 10, 1, 59)
 
 
 def data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

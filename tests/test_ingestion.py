@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lightyard.feeds import FEEDS, FIBER_SWITCH, WAVE_SHAPER
 from lightyard.jobs import consumer, producer
@@ -22,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
+    data_folder,
     run_sql,
     shaper_message,
     switch_message,
@@ -147,7 +149,7 @@ def test_a_refused_batch_is_dead_lettered_or_stops_the_stream(spark, folder):
     profiles = [[(1, 17)], [(2, 18), (3, None)], [(4, 20)]]
     telemetry = [switch_message(n, 1, n, pairs) for n, pairs in enumerate(profiles)]
     write_tables(folder, telemetry_messages=telemetry)
-    result = consumer.dead_letter_failed_batches(spark, folder)
+    result = consumer.dead_letter_failed_batches(spark, folder, batch_seconds=1)
     assert_rows(
         result.selectExpr("port1", "batch_id", "destination", "error_text LIKE '%port_out%'"),
         [
@@ -165,6 +167,12 @@ def test_a_refused_batch_is_dead_lettered_or_stops_the_stream(spark, folder):
     assert_rows(strict.read().select("port1"), [(1,)])
 
 
+def test_only_the_batches_with_a_null_port_are_refused(spark):
+    result = consumer.dead_letter_failed_batches(spark, data_folder("sf0.001"))
+    batches = result.groupBy("batch_id", "destination").agg(F.expr("max(port1 + port2 IS NULL)"))
+    assert_rows(batches.drop("batch_id").distinct(), [("stored", False), ("dead_letter", True)])
+
+
 def test_appended_rows_continue_the_ids_in_order_of_arrival(spark, folder):
     late = [
         switch_message(n, 1, 0, [(n, 1), (0, None), (n, 2)], 100 - n // 2) for n in range(1, 60)

@@ -116,7 +116,7 @@ def test_a_backfill_and_a_rollup_read_only_the_dates_they_touch(spark, folder):
     assert_rows(rollup.select("n_readings", "mean_attenuation"), [(1, 4.0), (2, 5.0)])
 
 
-@pytest.mark.parametrize("stop_at", [None, "retain", "_set_replaced_aside"])
+@pytest.mark.parametrize("stop_at", [None, "retain", "finish_rewrite"])
 def test_old_rows_move_to_the_archive_once(spark, folder, monkeypatch, stop_at):
     untimed = (5, 1, None, 0, 1, 17, 5, at(0))
     rows = [

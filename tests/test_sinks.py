@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lightyard.feeds import FIBER_SWITCH
+from lightyard.session import Scratch, pin
 from lightyard.sinks.history import IDENTITY_SCHEMA, BatchRefused, ParquetHistory
 from lightyard.sinks.jdbc import JdbcHistory
 from lightyard.sinks.tables import BatchTable, StateTable, write_table
@@ -40,6 +41,18 @@ def test_an_existing_table_is_never_replaced(spark, folder):
     assert_rows(first, [(0,)])
 
 
+def test_intermediate_tables_go_and_the_result_stays(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", folder)
+    with Scratch(session) as scratch:
+        result = pin(scratch.pin(session.range(3)).where("id > 0"))
+        with pytest.raises(PySparkException, match="disk full"):
+            scratch.pin(failing_halfway(session).coalesce(1))
+    assert len(os.listdir(f"{folder}/lightyard")) == 1
+    assert_rows(result, [(1,), (2,)])
+
+
 def test_batches_count_once_and_only_when_complete(spark, folder):
     batches = BatchTable(spark, folder, "id bigint")
     assert_rows(batches.read(), [])

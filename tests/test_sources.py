@@ -43,9 +43,10 @@ def test_config_files_load_without_their_credentials(spark, tmp_path):
 
 
 def test_plan_files_become_requests_state_and_a_quarantine(spark, tmp_path, folder):
+    headers = {"Content-Type": "text/xml"}
     write_tables(
         folder,
-        devices=[(7, "ofs", 1, "north", 16, json.dumps({"API_URL": URL}))],
+        devices=[(7, "ofs", 1, "north", 16, json.dumps({"API_URL": URL, "HEADERS": headers}))],
         connection_state=[(7, 1, 17), (7, 2, 18)],
     )
     plans = {
@@ -64,8 +65,8 @@ def test_plan_files_become_requests_state_and_a_quarantine(spark, tmp_path, fold
         requests.groupBy("outcome").count(), [("ready", 2), ("empty", 1), ("bad_header", 1)]
     )
     assert_rows(
-        spark.read.parquet(f"{folder}/a/patch_requests").select("url", "payload"),
-        [(URL, payload([(2, 19), (3, 21)])), (URL, payload([(3, 22)]))],
+        spark.read.parquet(f"{folder}/a/patch_requests").select("url", "content_type", "payload"),
+        [(URL, "text/xml", payload(pairs)) for pairs in ([(2, 19), (3, 21)], [(3, 22)])],
     )
     assert_rows(
         spark.read.parquet(f"{folder}/a/quarantine/plan_records").drop("plan_id", "batch"),
@@ -143,7 +144,11 @@ def test_command_line_from_replies_to_history(spark, odd_fleet, folder, capsys):
     cli.main(["consume", *topics, "--out", f"{folder}/history"])
     cli.main(["watch", "current_cross_connects", *topics, "--out", f"{folder}/current"])
     cli.main(["run", "extract_cross_connects", "--data", odd_fleet, "--out", folder])
+    both, options = f"{folder}/history,{odd_fleet}", ["--options", '{"increments": 1}']
+    cli.main(["run", "attenuation_hourly_rollup", "--data", both, "--out", folder, *options])
     cli.main(["list"])
+    assert os.listdir(f"{folder}/hourly_attenuation")[1:] == []
+    assert not spark.read.parquet(f"{folder}/hourly_attenuation").isEmpty()
     extracted = spark.read.parquet(f"{folder}/extract_cross_connects")
     assert_rows(
         spark.read.parquet(f"{folder}/history/ofs_profile").select("message_id", "pos", "port2"),
