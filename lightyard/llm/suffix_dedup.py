@@ -37,6 +37,8 @@ from lightyard.operators.lookups import lookup
 from lightyard.session import Scratch, pin
 
 _PIECE_WINDOWS = 512
+# A merge jumps all over its arrays, and is much quicker while they fit a processor's cache.
+_CACHED_BYTES = 2**17
 _SEED = np.dtype([*exchange.HEAD, ("seeds", "i4"), ("starts", "i4"), ("counts", "i4")])
 _PLACES = "id bigint, variant int, starts array<int>, copies bigint, seed int, text binary"
 _SHARD = "bucket int, ids array<bigint>, variants array<int>, copies array<bigint>, symbols binary"
@@ -54,8 +56,8 @@ def remove_repeats(
     and ``kept_bytes``, which is binary because a span may end inside a character. A null text is
     empty. Repeated rows are copies of each other like any others.
 
-    A merge takes about ``bucket_bytes`` of text, in ``shards`` transforms. Neither changes the
-    result.
+    A merge takes ``shards`` transforms, and up to about ``bucket_bytes`` of text. Neither changes
+    the result.
     """
     texts = docs.select(*row_key(), text_bytes(), F.lit(1).cast("bigint").alias("copies"))
     with Scratch(docs.sparkSession) as scratch:
@@ -134,7 +136,8 @@ class _Search:
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """The repeated spans of distinct pieces, from the merged transforms of their buckets."""
         total = pieces.agg(F.sum("size")).first()[0] or 0
-        buckets = exchange.bucket_count(pieces.sparkSession, total, self.bucket_bytes)
+        usual = min(self.bucket_bytes, _CACHED_BYTES)
+        buckets = exchange.bucket_count(pieces.sparkSession, total, usual)
         length, as_shard, as_repeats = self.length, arrow_schema(_SHARD), arrow_schema(_REPEATS)
 
         def transform(shard: pa.Table) -> pa.Table:
