@@ -37,12 +37,14 @@ _PLACED = """role string, region bigint, pivot bigint, id bigint, size int, cent
 class Settings(NamedTuple):
     """Two documents link if they share ``percent`` of their distinct shingles of ``width`` words.
 
-    ``task_bytes``, the text that a task joins, and ``pivots`` per division do not change results.
+    The other settings do not change results. A region is divided among ``pivots`` pivots if it has
+    more than ``task_bytes`` of text or, as a join can be quadratic in them, ``task_texts`` texts.
     """
 
     percent: int = 75
     width: int = 5
     task_bytes: int = 2**21
+    task_texts: int = 200
     pivots: int = 8
 
 
@@ -114,10 +116,11 @@ def _by_row(docs: DataFrame, per_text: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(scratch: Scratch, docs: DataFrame, settings: Settings) -> DataFrame:
+    size = F.greatest(F.length("text"), F.lit(settings.task_bytes // settings.task_texts))
     texts = (
         docs.groupBy(_digest())
         .agg(F.min("doc_id").alias("representative"), F.first("text").cast("binary").alias("text"))
-        .withColumns({"id": F.monotonically_increasing_id(), "size": F.length("text")})
+        .withColumns({"id": F.monotonically_increasing_id(), "size": size})
     )
 
     def count(chunk: list[bytes]) -> list[list[int]]:
