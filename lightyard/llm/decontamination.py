@@ -43,14 +43,15 @@ _STRETCH = 1.5
 class Settings(NamedTuple):
     """A match has ``min_words`` and ``min_overlap`` of an item's words, in order.
 
-    With the answer, ``min_overlap_with_answer`` is enough. Candidates need ``min_cosine`` in a
-    space of ``rank`` dimensions, found in ``svd_passes``. A block holds about ``block_bytes`` of
-    items.
+    With the answer, ``min_overlap_with_answer`` is enough, and so are ``quote_words`` words in a
+    row. Candidates need ``min_cosine`` in a space of ``rank`` dimensions, found in ``svd_passes``.
+    A block holds about ``block_bytes`` of items.
     """
 
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_words: int = 7
+    quote_words: int = 13
     min_cosine: float = 0.3
     rank: int = 128
     svd_passes: int = 1
@@ -203,18 +204,24 @@ def _best_match(
     """The best overlap, and whether the answer is there, of a part that begins near ``starts``."""
     length, wanted = len(part.words), set(part.words)
     span, step, slack = int(_STRETCH * length), max(length // 4, 1), PASSAGE_WORDS + length // 2
-    lowest = min(settings.min_overlap, settings.min_overlap_with_answer)
-    least, matches = max(settings.min_words, lowest * length), []
+    quotes, matches = _grams(part.words, settings.quote_words), []
     for start in sorted(set(starts)):
         near = words[max(start - slack, 0) : start + slack + span + len(part.answer)].tolist()
+        has_answer = tuple(part.answer) in _grams(near, len(part.answer))
+        share = settings.min_overlap_with_answer if has_answer else settings.min_overlap
+        least = max(settings.min_words, share * length)
+        if quotes & _grams(near, settings.quote_words):
+            least = min(least, settings.quote_words)
         present = [word in wanted for word in near]
-        openings = (i for i, word in enumerate(near) if word == part.answer[0])
-        has_answer = any(near[i : i + len(part.answer)] == part.answer for i in openings)
         for left in range(0, len(near), step):
             if sum(present[left : left + span]) >= least:
                 common = common_subsequence_length(part.words, near[left : left + span])
-                if common >= least and (has_answer or common >= settings.min_overlap * length):
+                if common >= least:
                     matches.append((common / length, has_answer))
         if (1, True) in matches:
             break
     return max(matches, default=None)
+
+
+def _grams(words: list[int], size: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[shift:] for shift in range(size))))

@@ -26,6 +26,7 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, changes):
     leaks = [(i, text.upper().replace(" ", ", ")) for i, text in enumerate(ITEMS)]
     leaks += [(i, edited(text, i, 0.25)) for i, text in enumerate(ITEMS)]
     leaks.append((40, " ".join(ITEMS[40].split()[150:300])))
+    leaks.append((39, " ".join(ITEMS[39].split()[10:28])))
     texts = [planted(seed, passage) for seed, (_, passage) in enumerate(leaks)]
     shuffled = [" ".join(sorted(text.split())) for text in ITEMS[10:40]]
     texts += [f"{prose(1, 30_000)} {ITEMS[3]}", *ODD_TEXTS, *shuffled]
