@@ -52,24 +52,43 @@ class Settings(NamedTuple):
     min_overlap_with_answer: float = 0.4
     min_words: int = 7
     quote_words: int = 13
-    min_cosine: float = 0.3
+    min_cosine: float = 0.2
     rank: int = 128
     svd_passes: int = 1
     block_bytes: int = 2**18
 
 
-class _Part(NamedTuple):
+class Part:
     """An item, or a stretch of a long one, as word hashes."""
 
-    item_id: object
-    words: list[int]
-    answer: list[int]
+    def __init__(self, item_id: object, words: np.ndarray, answer: np.ndarray):
+        self.item_id, self.words, self.answer = item_id, words, answer
+        self.places: dict[int, int] = {}
+        for place, word in enumerate(words.tolist()):
+            self.places[word] = self.places.get(word, 0) | 1 << place
+
+    def common_subsequence(self, others: list[int]) -> int:
+        """The length of the longest common subsequence, by bit vectors (Hyyrö, 2004)."""
+        unmatched = everything = (1 << len(self.words)) - 1
+        for places in filter(None, map(self.places.get, others)):
+            matched = unmatched & places
+            unmatched = (unmatched + matched | unmatched - matched) & everything
+        return len(self.words) - unmatched.bit_count()
+
+    def is_quoted(self, others: list[int], size: int) -> bool:
+        """Whether ``others`` has ``size`` consecutive words of this part."""
+
+        def grams(words: list[int]) -> set[tuple[int, ...]]:
+            return set(zip(*(words[shift:] for shift in range(size))))
+
+        has_run = b"\1" * size in bytes(map(self.places.__contains__, others))
+        return has_run and not grams(others).isdisjoint(grams(self.words.tolist()))
 
 
 class _Index(NamedTuple):
     """A block of items. ``probes`` has a column for each of their passages."""
 
-    parts: list[_Part]
+    parts: list[Part]
     passages: Passages
     weighting: Weighting
     basis: np.ndarray
@@ -95,18 +114,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
-def common_subsequence_length(a: Sequence[int], b: Sequence[int]) -> int:
-    """The length of the longest common subsequence, by bit vectors (Hyyrö, 2004)."""
-    places: dict[int, int] = defaultdict(int)
-    for place, element in enumerate(a):
-        places[element] |= 1 << place
-    unmatched = everything = (1 << len(a)) - 1
-    for element in filter(places.__contains__, b):
-        matched = unmatched & places[element]
-        unmatched = (unmatched + matched | unmatched - matched) & everything
-    return len(a) - unmatched.bit_count()
-
-
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> Column:
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     kind = f"array<struct<item_id {item_type}, overlap double, has_answer boolean, cosine double>>"
@@ -133,24 +140,24 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
         yield sorted(own.distinct().collect(), key=repr)
 
 
-def _parts(items: list[Row]) -> Iterator[_Part]:
+def _parts(items: list[Row]) -> Iterator[Part]:
     for item_id, text, answer in items:
         hashes, bounds = spell([bytes(text), bytes(answer or b"")])
         words, answer = np.split(hashes, [bounds[1]])
         answer = answer if len(answer) else words[-_CLOSING_WORDS:]
         for part in np.array_split(words, max(math.ceil(len(words) / _PART_WORDS), 1)):
-            yield _Part(item_id, part.tolist(), answer.tolist())
+            yield Part(item_id, part, answer)
 
 
 def _index(
-    docs: DataFrame, parts: list[_Part], idf: np.ndarray, n_passages: int, settings: Settings
+    docs: DataFrame, parts: list[Part], idf: np.ndarray, n_passages: int, settings: Settings
 ) -> _Index:
     """The space has a column for each term that carries weight in some passage of an item.
 
     The corpus as a whole weighs no more in it than the items. Otherwise these would vanish, and the
     space would tell nothing but languages and frequent words apart.
     """
-    words = np.array([word for part in parts for word in part.words], np.uint64)
+    words = np.concatenate([part.words for part in parts])
     passages = Passages(words, offsets([len(part.words) for part in parts]))
     full = Weighting(idf, np.append(np.arange(TERMS), -1)).matrix(passages)
     full = full[np.lexsort((-full["weight"], full["row"]))]
@@ -199,29 +206,22 @@ def _search(index: _Index, texts: list[bytes], settings: Settings) -> list[list[
 
 
 def _best_match(
-    words: np.ndarray, part: _Part, starts: Sequence[int], settings: Settings
+    words: np.ndarray, part: Part, starts: Sequence[int], settings: Settings
 ) -> tuple[float, bool] | None:
     """The best overlap, and whether the answer is there, of a part that begins near ``starts``."""
-    length, wanted = len(part.words), set(part.words)
+    length, matches = len(part.words), []
     span, step, slack = int(_STRETCH * length), max(length // 4, 1), PASSAGE_WORDS + length // 2
-    quotes, matches = _grams(part.words, settings.quote_words), []
     for start in sorted(set(starts)):
-        near = words[max(start - slack, 0) : start + slack + span + len(part.answer)].tolist()
-        has_answer = tuple(part.answer) in _grams(near, len(part.answer))
+        stretch = words[max(start - slack, 0) : start + slack + span + len(part.answer)]
+        near, has_answer = stretch.tolist(), part.answer.tobytes() in stretch.tobytes()
         share = settings.min_overlap_with_answer if has_answer else settings.min_overlap
         least = max(settings.min_words, share * length)
-        if quotes & _grams(near, settings.quote_words):
+        if part.is_quoted(near, settings.quote_words):
             least = min(least, settings.quote_words)
-        present = [word in wanted for word in near]
-        for left in range(0, len(near), step):
-            if sum(present[left : left + span]) >= least:
-                common = common_subsequence_length(part.words, near[left : left + span])
-                if common >= least:
-                    matches.append((common / length, has_answer))
+        if part.common_subsequence(near) >= least:
+            windows = (near[left : left + span] for left in range(0, len(near), step))
+            if (common := max(map(part.common_subsequence, windows))) >= least:
+                matches.append((common / length, has_answer))
         if (1, True) in matches:
             break
     return max(matches, default=None)
-
-
-def _grams(words: list[int], size: int) -> set[tuple[int, ...]]:
-    return set(zip(*(words[shift:] for shift in range(size))))

@@ -69,4 +69,5 @@ def test_the_common_subsequence_equals_that_of_the_table_method(seed):
     table = np.zeros((len(a) + 1, len(b) + 1), int)
     for i, j in np.ndindex(len(a), len(b)):
         table[i + 1, j + 1] = max(table[i, j] + (a[i] == b[j]), table[i, j + 1], table[i + 1, j])
-    assert decontamination.common_subsequence_length(a, b) == table[-1, -1]
+    part = decontamination.Part(0, np.array(a), answer=np.array([]))
+    assert part.common_subsequence(b) == table[-1, -1]
