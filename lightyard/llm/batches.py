@@ -93,7 +93,7 @@ def unused_name(docs: DataFrame, name: str) -> str:
 
 
 def row_key() -> list[Column]:
-    """``id`` and ``variant``: never null, and together equal only for repeats of one row."""
+    """``id``, which is never null, and ``variant``, a hash that tells apart texts with one id."""
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
     return [doc_id.alias("id"), F.hash("text").alias("variant")]
 
@@ -111,6 +111,12 @@ def annotate(
     return with_fields(joined, result(F.col(found))).drop(key, found)
 
 
+def with_list(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Add the array ``name`` of ``findings`` to each row. It is empty for a row that has none."""
+    empty = F.array().cast(findings.schema[name].dataType)
+    return annotate(docs, findings, lambda at: F.struct(F.coalesce(at[name], empty).alias(name)))
+
+
 def sum_over_tasks(
     rows: DataFrame, partial: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:

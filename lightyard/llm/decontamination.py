@@ -6,7 +6,8 @@ Around each candidate, the longest common subsequence with the item tells how mu
 order, whatever was inserted, dropped or replaced. Less of it suffices if the item's answer is there
 too.
 
-Items are searched in blocks of bounded size, each with its own space. No text is shuffled.
+Items are searched in blocks of bounded size, one after the other and each with its own space. The
+search runs where the texts lie.
 """
 
 from __future__ import annotations
@@ -20,7 +21,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lightyard.llm.batches import Shared, text_bytes, text_function
+from lightyard.llm.batches import (
+    Shared,
+    row_key,
+    text_bytes,
+    text_function,
+    unused_name,
+    with_list,
+)
 from lightyard.llm.latent import (
     PASSAGE_WORDS,
     TERMS,
@@ -33,6 +41,7 @@ from lightyard.llm.latent import (
     spell,
 )
 from lightyard.llm.text import offsets, runs
+from lightyard.session import Scratch, pin
 
 _PART_WORDS = 96
 _CLOSING_WORDS = 5
@@ -103,30 +112,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     count. An item of over 96 words is cut into equal parts, any of which is a leak. Items and texts
     that are null or shorter than ``min_words`` match nothing.
     """
-    return docs.withColumn("leaks", _leaks(docs, benchmark, settings))
+    return with_list(docs, _findings(docs, benchmark, settings), "leaks")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
-    found = docs.select(
-        F.struct("*").alias("row"), _leaks(docs, benchmark, settings).alias("leaks")
-    )
-    return found.where(F.size("leaks") == 0).select("row.*")
+    key = unused_name(docs, "key")
+    leaking = _findings(docs, benchmark, settings).select(F.struct("id", "variant").alias(key))
+    return docs.withColumn(key, F.struct(*row_key())).join(leaking, key, "anti").drop(key)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> Column:
+def _findings(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
+    """The ``leaks`` of the rows that have any, by row key."""
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    kind = f"array<struct<item_id {item_type}, overlap double, has_answer boolean, cosine double>>"
-    (idf, n_passages), found = inverse_frequencies(docs), [F.array().cast(kind)]
-    for items in _blocks(benchmark, settings.block_bytes):
-        if parts := [part for part in _parts(items) if len(part.words) >= settings.min_words]:
-            index = Shared(docs.sparkSession, _index(docs, parts, idf, n_passages, settings))
+    leak = f"struct<item_id {item_type}, overlap double, has_answer boolean, cosine double>"
 
-            def search(texts: list[bytes], index: Shared[_Index] = index) -> list[list]:
-                return [_search(index.value, texts, settings)]
+    def search(index: Shared[_Index]) -> DataFrame:
+        listed = text_function(lambda t: [_search(index.value, t, settings)], f"all array<{leak}>")
+        by_row = docs.select(*row_key(), listed.alias("leaks"))
+        return by_row.select("id", "variant", F.explode("leaks.all"))
 
-            found.append(text_function(search, f"leaks {kind}")["leaks"])
-    return F.sort_array(F.concat(*found))
+    with Scratch(docs.sparkSession) as scratch:
+        idf, n_passages = inverse_frequencies(docs)
+        found = docs.select(*row_key(), F.lit(None).cast(leak).alias("leak")).limit(0)
+        for items in _blocks(benchmark, settings.block_bytes):
+            if parts := [part for part in _parts(items) if len(part.words) >= settings.min_words]:
+                index = _index(docs, parts, idf, n_passages, settings)
+                found = found.union(scratch.pin(search(Shared(docs.sparkSession, index))))
+        leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
+        return pin(found.groupBy("id", "variant").agg(leaks))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -176,9 +190,9 @@ def _index(
     return _Index(parts, passages, weighting, basis, probes.T.copy())
 
 
-def _candidates(index: _Index, passages: Passages, least: float) -> Iterator[
-    tuple[int, int, float]
-]:
+def _candidates(
+    index: _Index, passages: Passages, least: float
+) -> Iterator[tuple[int, int, float]]:
     """The pairs of a text's passage and an item's passage with a cosine of at least ``least``."""
     matrix = index.weighting.matrix(passages)
     # A passage with too little weight on the items' terms cannot reach the cosine.

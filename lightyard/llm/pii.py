@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightyard.llm.batches import annotate, row_key, text_bytes, text_function
+from lightyard.llm.batches import annotate, row_key, text_bytes, text_function, with_list
 from lightyard.operators.lookups import lookup
 from lightyard.session import Scratch, pin
 
@@ -68,11 +68,7 @@ def find(
     spans never overlap these. ``seeds`` has further known identifiers in a column ``value``. Copies
     of a text lend a pattern no more support. A null or empty text has no spans.
     """
-    found = _findings(docs, seeds, settings)
-    nothing = F.array().cast(found.schema["spans"].dataType)
-    return annotate(
-        docs, found, lambda at: F.struct(F.coalesce(at["spans"], nothing).alias("pii_spans"))
-    )
+    return with_list(docs, _findings(docs, seeds, settings), "pii_spans")
 
 
 def mask(
@@ -92,7 +88,8 @@ def mask(
         return pa.array([text and _masked(text, found) for text, found in pairs], pa.string())
 
     def result(at: Column) -> Column:
-        masked = F.arrow_udf(replace, "string")(F.when(at.isNotNull(), text_bytes()), at["spans"])
+        touched = F.when(at.isNotNull(), text_bytes())
+        masked = F.arrow_udf(replace, "string")(touched, at["pii_spans"])
         changes = {"text": masked} | ({length_column: F.length(masked)} if length_column else {})
         return F.struct(*(F.coalesce(new, name).alias(name) for name, new in changes.items()))
 
@@ -138,7 +135,7 @@ def _findings(docs: DataFrame, seeds: DataFrame | None, settings: Settings) -> D
             mentions.where(by_rule)
             .unionByName(learned)
             .groupBy("id", "variant")
-            .agg(F.transform(ordered, _span).alias("spans"))
+            .agg(F.transform(ordered, _span).alias("pii_spans"))
         )
 
 
