@@ -12,6 +12,7 @@ loses nothing, and junk cannot move the fence until it makes up a quarter of its
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -185,30 +186,41 @@ def _fences(reach: float) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Hashes tell that most texts repeat nothing. In the others, the windows are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.hash(F.slice(words, start, REPEAT_WINDOW)))
+    """Windows whose hash recurs are spelled out and compared, and the words under them counted."""
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    def doubled(hashes: Column, width: int) -> Column:
+        def pair(shorter: Column) -> Column:
+            halves = (F.slice(shorter, first, F.size(shorter) - width) for first in (1, 1 + width))
+            return F.zip_with(*halves, lambda left, right: F.hash(left, right))
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(
-                F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"]
-            )
+        return bind(hashes, pair)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    def covered(rising: Column) -> Column:
-        new = F.transform(
-            rising, lambda at, i: F.least(at - F.get(rising, i - 1), F.lit(REPEAT_WINDOW))
-        )
+    def covered(starts: Column) -> Column:
+        most = F.lit(REPEAT_WINDOW)
+        new = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), most))
         return F.aggregate(new, F.lit(0), lambda total, more: total + more)
 
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(bind(bind(F.sort_array(F.transform(starts, window)), repeated), covered))
-    )
+    hashes = reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.hash(word)))
+    tagged = F.transform(hashes, lambda value, start: value.cast("bigint") * 2**32 + start)
+    suspects = _with_twins(tagged, lambda entry: F.shiftright(entry, 32))
+    repeats = _with_twins(F.transform(suspects, spelled), lambda entry: entry["words"])
+    total = bind(F.sort_array(repeats["start"]), covered)
+    return F.when(F.size(words) > REPEAT_WINDOW, total).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, by which they must sort, is also that of another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            before, after = key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(entries), among)
