@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 from lightyard.llm import exchange
 from lightyard.llm.batches import (
     Shared,
+    annotate,
+    row_key,
     sum_over_tasks,
     text_bytes,
     text_chunks,
     text_function,
-    with_fields,
 )
 from lightyard.llm.text import Words, enumerate_within, offsets, runs, split_words
-from lightyard.session import Scratch
+from lightyard.session import Scratch, pin
 
 _SHAPES = 128
 _CLASSES = 256
@@ -49,34 +50,41 @@ _LAYERS = [
 ]
 _TRAINING_BATCH, _SCORING_BATCH = 256, 512
 _TOKEN = np.dtype([("word", "i8"), ("shape", "i2")])
+_UNSEEN_COUNT = 0.5
+_SCORES = "n_tokens bigint, log_prob double, unlisted array<struct<word bigint, times bigint>>"
 
 
 class Vocabulary(NamedTuple):
     """The listed words by rising hash, each with its class and its log-probability within that.
 
-    ``rare_log_shares`` gives the same by shape for all other words.
+    ``unseen_log_shares`` gives the same by shape for a word that the corpus does not have.
     """
 
     hashes: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
-    rare_log_shares: np.ndarray
+    unseen_log_shares: np.ndarray
     class_counts: np.ndarray
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        shapes = _shapes(words)
-        hashes, inverse = np.unique(words.hashes().view(np.int64), return_inverse=True)
+    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's class and log share, and whether it is listed or taken as unseen."""
+        shapes = tokens["shape"]
+        hashes, inverse = np.unique(tokens["word"], return_inverse=True)
         places = np.searchsorted(self.hashes, hashes)
         listed, places = (self.hashes[places] == hashes)[inverse], places[inverse]
         return (
             np.where(listed, self.classes[places], shapes),
-            np.where(listed, self.log_shares[places], self.rare_log_shares[shapes]),
+            np.where(listed, self.log_shares[places], self.unseen_log_shares[shapes]),
+            listed,
         )
 
 
 class MaskedModel(NamedTuple):
+    """``unlisted`` is a stored table of the count ``n`` of each ``word`` beyond the vocabulary."""
+
     vocabulary: Vocabulary
     weights: np.ndarray
+    unlisted: DataFrame
 
 
 class Network:
@@ -132,11 +140,12 @@ def train(
 ) -> MaskedModel:
     """Count all words of all texts, and train on every text with ``mask_rate`` of its words masked.
 
-    The model lists at most ``listed_words`` of the most frequent words. Each other word, also one
-    never seen, gets the mean count of the unlisted words of its class. The weights depend on how
-    ``docs`` is partitioned. Without any text, all classes are equally likely.
+    Every word keeps its exact count, and one never seen counts as half an occurrence. The counts of
+    about ``listed_words`` frequent words are broadcast and the others are joined, which gives the
+    same scores. The weights depend on how ``docs`` is partitioned. Without any text, all classes
+    are equally likely.
     """
-    vocabulary = _count_words(docs, listed_words)
+    vocabulary, unlisted = _count_words(docs, listed_words)
     weights = np.random.default_rng(seed).normal(0, 0.1, sum(map(math.prod, _LAYERS)))
     network = Network(weights)
     network.to_class[:] = 0
@@ -153,7 +162,7 @@ def train(
         total = sum_over_tasks(texts, improve, len(weights) + 1)
         if total[-1]:
             weights = total[:-1] / total[-1]
-    return MaskedModel(vocabulary, weights.astype(np.float32))
+    return MaskedModel(vocabulary, weights.astype(np.float32), unlisted)
 
 
 def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -162,21 +171,56 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Garbled text has an unusually high perplexity, and repetitive text an unusually low one. A null
     or blank text has no tokens, a ``log_prob`` of 0 and a null ``pseudo_perplexity``.
     """
-    shared = Shared(docs.sparkSession, model)
+    shared = Shared(docs.sparkSession, (model.vocabulary, model.weights))
 
-    def compute(texts: list[bytes]) -> list[np.ndarray]:
-        words, network = split_words(texts), Network(shared.value.weights)
-        classes, log_probs = shared.value.vocabulary.look_up(words)
+    def compute(texts: list[bytes]) -> list[np.ndarray | pa.Array]:
+        vocabulary, weights = shared.value
+        words, network = split_words(texts), Network(weights)
+        tokens = _tokens(words)
+        classes, log_probs, listed = vocabulary.look_up(tokens)
         rows, contexts = _contexts(words, classes)
         for start in range(0, len(classes), _SCORING_BATCH):
             some = slice(start, start + _SCORING_BATCH)
             log_probs[some] += network.log_probabilities(contexts[some], classes[some])
-        return [words.counts(), np.bincount(rows, log_probs, len(texts))]
+        unlisted = _tally(rows[~listed], tokens["word"][~listed], len(texts))
+        return [words.counts(), np.bincount(rows, log_probs, len(texts)), unlisted]
 
-    scored = with_fields(docs, text_function(compute, "n_tokens bigint, log_prob double"))
+    with Scratch(docs.sparkSession) as scratch:
+        by_row = scratch.pin(
+            docs.select(*row_key(), text_function(compute, _SCORES).alias("score")).select(
+                "id", "variant", "score.*", F.monotonically_increasing_id().alias("row")
+            )
+        )
+        # So far an unlisted word has counted as unseen. Its own count takes the place of that.
+        gains = (
+            by_row.select("row", F.inline("unlisted"))
+            .join(model.unlisted, "word")
+            .groupBy("row")
+            .agg(F.sum(F.col("times") * F.log(F.col("n") / _UNSEEN_COUNT)).alias("gain"))
+        )
+        log_prob = F.col("log_prob") + F.coalesce("gain", F.lit(0.0))
+        scores = pin(
+            by_row.join(gains, "row", "left")
+            .select("id", "variant", "n_tokens", log_prob.alias("log_prob"))
+            .dropDuplicates(["id", "variant"])
+        )
+    scored = annotate(docs, scores, lambda at: at.dropFields("id", "variant"))
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_prob", "n_tokens")))
 
 
+def _tokens(words: Words) -> np.ndarray:
+    return np.rec.fromarrays([words.hashes().view(np.int64), _shapes(words)], _TOKEN)
+
+
+def _tally(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> pa.Array:
+    """For each row, its distinct words and how many times it has them."""
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    pairs, times = np.unique(rows << 32 | codes, return_counts=True)
+    bounds = pa.array(np.searchsorted(pairs >> 32, np.arange(n_rows + 1)), pa.int32())
+    entries = pa.StructArray.from_arrays([distinct[pairs % 2**32], times], ["word", "times"])
+    return pa.ListArray.from_arrays(bounds, entries)
+
+
 def _shapes(words: Words) -> np.ndarray:
     """A class for each word by its first two bytes, their case, and the kind of its last."""
     data = np.frombuffer(words.data, np.uint8)
@@ -209,7 +253,7 @@ def _improve(
     network, mean, square = Network(weights), np.zeros_like(weights), np.zeros_like(weights)
     for _, texts in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
         words = split_words(texts)
-        classes, _ = vocabulary.value.look_up(words)
+        classes = vocabulary.value.look_up(_tokens(words))[0]
         _, contexts = _contexts(words, classes)
         random = np.random.default_rng([*seeds, zlib.crc32(words.data)])
         masked = random.choice(len(classes), math.ceil(mask_rate * len(classes)), replace=False)
@@ -225,10 +269,9 @@ def _improve(
     return np.append(weights.astype(np.float64) * steps, steps)
 
 
-def _count_words(docs: DataFrame, listed_words: int) -> Vocabulary:
+def _count_words(docs: DataFrame, listed_words: int) -> tuple[Vocabulary, DataFrame]:
     def tokens(batch: pa.RecordBatch, texts: list[bytes]) -> np.ndarray:
-        words = split_words(texts)
-        return np.rec.fromarrays([words.hashes().view(np.int64), _shapes(words)], _TOKEN)
+        return _tokens(split_words(texts))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seen in exchange.gather(batches, tokens, 2**21):
@@ -248,23 +291,25 @@ def _count_words(docs: DataFrame, listed_words: int) -> Vocabulary:
         as_frequent = F.sum("count").over(Window.orderBy(F.desc("n")))
         too_rare = counts.groupBy("n").count().select("n", as_frequent.alias("words"))
         cut = too_rare.where(F.col("words") > listed_words).agg(F.max("n")).first()[0] or 0
-        listed = counts.where(F.col("n") > cut).toArrow().sort_by("word")
-        unlisted = counts.where(F.col("n") <= cut)
-        rare = unlisted.groupBy("shape").agg(F.sum("n"), F.count("*")).toArrow()
+        own_class = counts.sort(F.desc("n"), "word").take(_CLASSES - _SHAPES)
+        is_listed = (F.col("n") > cut) | F.col("word").isin([row.word for row in own_class])
+        listed = counts.where(is_listed).toArrow().sort_by("word")
+        unlisted = pin(counts.where(~is_listed))
+        rare = unlisted.groupBy("shape").agg(F.sum("n")).toArrow()
 
     # Every class has room for one more word than was seen.
-    rare_tokens, rare_words = np.ones((2, _CLASSES))
+    rare_tokens = np.full(_CLASSES, _UNSEEN_COUNT)
     rare_tokens[rare[0].to_numpy()] += rare[1].to_numpy()
-    rare_words[rare[0].to_numpy()] += rare[2].to_numpy()
     classes, times = listed["shape"].to_numpy().astype(np.intp), listed["n"].to_numpy()
     frequent = np.argsort(-times, kind="stable")[: _CLASSES - _SHAPES]
     classes[frequent] = _SHAPES + np.arange(len(frequent))
     class_counts = np.bincount(classes, times, _CLASSES) + rare_tokens
     # A last entry with the highest hash keeps every search within the arrays.
-    return Vocabulary(
+    vocabulary = Vocabulary(
         np.append(listed["word"].to_numpy(), np.iinfo(np.int64).max),
         np.append(classes, 0),
         np.append(np.log(times / class_counts[classes]), 0),
-        np.log(rare_tokens / rare_words / class_counts),
+        np.log(_UNSEEN_COUNT / class_counts),
         class_counts,
     )
+    return vocabulary, unlisted.select("word", "n")

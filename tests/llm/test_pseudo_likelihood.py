@@ -53,6 +53,21 @@ def test_a_score_covers_the_whole_text_and_no_other(spark, model):
     assert all(-math.inf < row.log_prob < 0 for row in rows if row.n_tokens)
 
 
+def test_every_word_keeps_its_own_count_however_few_are_listed(spark):
+    # Made-up words of one shape, which are all rarer than the fillers.
+    rare = ["zzfive"] * 5 + ["zztwo"] * 2 + ["zzone"]
+    docs = documents(spark, [" ".join([f"filler{i}" for i in range(200)] * 9 + rare)])
+    texts = ["zzfive", "zztwo", "zzone", "zznever", "zztwo zzfive zztwo filler7"]
+    texts += [(4, texts[4]), (4, "zzfive zzfive"), (5, None)]
+    few, everything = (
+        sorted(scores(spark, pseudo_likelihood.train(docs, listed, rounds_per_epoch=1), texts))
+        for listed in (10, 1000)
+    )
+    assert few[0].log_prob > few[1].log_prob > few[2].log_prob > few[3].log_prob
+    assert [row.log_prob for row in few] == pytest.approx([row.log_prob for row in everything])
+    assert len(few) == len(texts)
+
+
 def test_probabilities_add_up_and_the_gradient_is_their_derivative(model):
     dice, weights = np.random.default_rng(0), model.weights.astype(np.float64)
     contexts, targets = dice.integers(0, 257, (9, 4)), dice.integers(0, 256, 9)
