@@ -4,7 +4,7 @@ Documents and items are cut into TF-IDF passages and projected into a latent spa
 :mod:`.latent`. A document passage whose cosine with an item's passage is high is a candidate.
 Around each candidate, the longest common subsequence with the item tells how much of it is there in
 order, whatever was inserted, dropped or replaced. Less of it suffices if the item's answer is there
-too.
+too. An item too short for that is looked up word for word.
 
 Items are searched in blocks of bounded size, one after the other and each with its own space. The
 search runs where the texts lie.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -40,13 +40,14 @@ from lightyard.llm.latent import (
     row_batches,
     spell,
 )
-from lightyard.llm.text import offsets, runs
+from lightyard.llm.text import offsets, runs, window_hashes
 from lightyard.session import Scratch, pin
 
 _PART_WORDS = 96
 _CLOSING_WORDS = 5
 _KEPT_ENERGY = 0.9
 _STRETCH = 1.5
+_CHANCE = 0.01
 
 
 class Settings(NamedTuple):
@@ -68,10 +69,11 @@ class Settings(NamedTuple):
 
 
 class Part:
-    """An item, or a stretch of a long one, as word hashes."""
+    """An item, or a stretch of a long one, as word hashes. The last ``shared`` begin the next."""
 
-    def __init__(self, item_id: object, words: np.ndarray, answer: np.ndarray):
+    def __init__(self, item_id: object, words: np.ndarray, answer: np.ndarray, shared: int = 0):
         self.item_id, self.words, self.answer = item_id, words, answer
+        self.n_own = len(words) - shared
         self.places: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
             self.places[word] = self.places.get(word, 0) | 1 << place
@@ -104,13 +106,25 @@ class _Index(NamedTuple):
     probes: np.ndarray
 
 
+class _Phrase(NamedTuple):
+    """A short item. It ``is_telling`` if the corpus would hardly have it by chance."""
+
+    item_id: object
+    answer: np.ndarray
+    is_telling: bool
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Add ``leaks``: an ``(item_id, overlap, has_answer, cosine)`` for each item that a text holds.
 
     ``benchmark`` has ``item_id``, ``text`` and maybe ``answer``. Where there is no answer, the item
     is taken as a completion task whose answer is its last five words. Case and punctuation do not
-    count. An item of over 96 words is cut into equal parts, any of which is a leak. Items and texts
-    that are null or shorter than ``min_words`` match nothing.
+    count. An item of over 96 words is cut into equal parts, any of which is a leak. They overlap,
+    so that every ``quote_words`` words in a row lie within one.
+
+    An item of under ``min_words`` must be there whole. If its words are so common that they may
+    meet by chance, the text must also have its given answer, or be ``min_overlap`` that item. Items
+    and texts without words match nothing.
     """
     return with_list(docs, _findings(docs, benchmark, settings), "leaks")
 
@@ -127,8 +141,9 @@ def _findings(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> Data
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     leak = f"struct<item_id {item_type}, overlap double, has_answer boolean, cosine double>"
 
-    def search(index: Shared[_Index]) -> DataFrame:
-        listed = text_function(lambda t: [_search(index.value, t, settings)], f"all array<{leak}>")
+    def search(method: Callable, block: object) -> DataFrame:
+        index = Shared(docs.sparkSession, block)
+        listed = text_function(lambda t: [method(index.value, t, settings)], f"all array<{leak}>")
         by_row = docs.select(*row_key(), listed.alias("leaks"))
         return by_row.select("id", "variant", F.explode("leaks.all"))
 
@@ -136,9 +151,11 @@ def _findings(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> Data
         idf, n_passages = inverse_frequencies(docs)
         found = docs.select(*row_key(), F.lit(None).cast(leak).alias("leak")).limit(0)
         for items in _blocks(benchmark, settings.block_bytes):
-            if parts := [part for part in _parts(items) if len(part.words) >= settings.min_words]:
+            if parts := list(_parts(items, settings)):
                 index = _index(docs, parts, idf, n_passages, settings)
-                found = found.union(scratch.pin(search(Shared(docs.sparkSession, index))))
+                found = found.union(scratch.pin(search(_search, index)))
+            if phrases := _phrases(items, idf, n_passages, settings):
+                found = found.union(scratch.pin(search(_search_phrases, phrases)))
         leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
         return pin(found.groupBy("id", "variant").agg(leaks))
 
@@ -154,13 +171,33 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
         yield sorted(own.distinct().collect(), key=repr)
 
 
-def _parts(items: list[Row]) -> Iterator[Part]:
+def _spelled(items: list[Row]) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
     for item_id, text, answer in items:
         hashes, bounds = spell([bytes(text), bytes(answer or b"")])
-        words, answer = np.split(hashes, [bounds[1]])
-        answer = answer if len(answer) else words[-_CLOSING_WORDS:]
-        for part in np.array_split(words, max(math.ceil(len(words) / _PART_WORDS), 1)):
-            yield Part(item_id, part, answer)
+        yield item_id, *np.split(hashes, [bounds[1]])
+
+
+def _parts(items: list[Row], settings: Settings) -> Iterator[Part]:
+    for item_id, words, answer in _spelled(items):
+        if len(words) >= max(settings.min_words, 1):
+            answer = answer if len(answer) else words[-_CLOSING_WORDS:]
+            for own in np.array_split(np.arange(len(words)), math.ceil(len(words) / _PART_WORDS)):
+                part = words[own[0] : own[-1] + settings.quote_words]
+                yield Part(item_id, part, answer, len(part) - len(own))
+
+
+def _phrases(
+    items: list[Row], idf: np.ndarray, n_passages: int, settings: Settings
+) -> dict[int, dict[int, list[_Phrase]]]:
+    """The items of under ``min_words``, by their length and then by their hash."""
+    phrases, n_places = {}, (n_passages + 1) * PASSAGE_WORDS
+    for item_id, words, answer in _spelled(items):
+        if 0 < len(words) < settings.min_words:
+            shares = 1 / (np.expm1(idf[words & (TERMS - 1)], dtype=np.float64) * PASSAGE_WORDS)
+            phrase = _Phrase(item_id, answer, n_places * shares.prod() < _CHANCE)
+            key = window_hashes(words, len(words)).item()
+            phrases.setdefault(len(words), {}).setdefault(key, []).append(phrase)
+    return phrases
 
 
 def _index(
@@ -219,6 +256,26 @@ def _search(index: _Index, texts: list[bytes], settings: Settings) -> list[list[
     return [[(item_id, *leak) for item_id, leak in found.items()] for found in leaks]
 
 
+def _search_phrases(
+    phrases: dict[int, dict[int, list[_Phrase]]], texts: list[bytes], settings: Settings
+) -> list[list[tuple]]:
+    hashes, bounds = spell(texts)
+    leaks: list[dict] = [{} for _ in texts]
+    for length, by_hash in phrases.items():
+        windows = window_hashes(hashes, length)
+        starts = np.flatnonzero(np.isin(windows, np.fromiter(by_hash, np.uint64)))
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        within = starts + length <= bounds[rows + 1]
+        for row, key in set(zip(rows[within].tolist(), windows[starts[within]].tolist())):
+            words, found = hashes[bounds[row] : bounds[row + 1]], leaks[row]
+            fills_text = length >= settings.min_overlap * len(words)
+            for item_id, answer, is_telling in by_hash[key]:
+                has_answer = answer.tobytes() in words.tobytes()
+                if is_telling or fills_text or (has_answer and len(answer)):
+                    found[item_id] = has_answer or found.get(item_id, False)
+    return [[(item, 1.0, answered, 1.0) for item, answered in found.items()] for found in leaks]
+
+
 def _best_match(
     words: np.ndarray, part: Part, starts: Sequence[int], settings: Settings
 ) -> tuple[float, bool] | None:
@@ -229,13 +286,13 @@ def _best_match(
         stretch = words[max(start - slack, 0) : start + slack + span + len(part.answer)]
         near, has_answer = stretch.tolist(), part.answer.tobytes() in stretch.tobytes()
         share = settings.min_overlap_with_answer if has_answer else settings.min_overlap
-        least = max(settings.min_words, share * length)
+        least = max(settings.min_words, share * part.n_own)
         if part.is_quoted(near, settings.quote_words):
             least = min(least, settings.quote_words)
         if part.common_subsequence(near) >= least:
             windows = (near[left : left + span] for left in range(0, len(near), step))
             if (common := max(map(part.common_subsequence, windows))) >= least:
-                matches.append((common / length, has_answer))
+                matches.append((min(common / part.n_own, 1.0), has_answer))
         if (1, True) in matches:
             break
     return max(matches, default=None)

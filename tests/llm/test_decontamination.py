@@ -47,6 +47,25 @@ def test_half_an_item_is_a_leak_only_with_its_answer(spark):
     assert ids(kept) == [0, *range(2, 54)] and kept.columns == docs.columns
 
 
+def test_a_quote_across_the_border_of_two_parts_is_found(spark):
+    words = prose("border", 100, "fr").split()
+    quotes = [words[38:62], *(words[start : start + 13] for start in range(38, 50)), words[44:56]]
+    texts = [planted(3, " ".join(quote)) for quote in quotes] + [prose(i, 300) for i in range(50)]
+    items = benchmark(spark, [(1, " ".join(words), None)])
+    assert ids(decontamination.drop_leaks(documents(spark, texts), items)) == [*range(13, 64)]
+
+
+def test_a_short_item_is_found_whole_unless_it_is_there_by_chance(spark):
+    # The questions are made up for the test.
+    items = [(1, "Who first climbed Mount Zorb?", None), (2, "the and", "forty two")]
+    texts = ["who first climbed mount zorb", planted(4, items[0][1]), "The, and!"]
+    texts += [planted(5, "the and: forty-two"), planted(7, "the and"), "Who first", "climbed Mount"]
+    docs = documents(spark, [*texts, "Zorb", None, *(prose(i, 300) for i in range(50))])
+    result = decontamination.find_leaks(docs, benchmark(spark, items)).collect()
+    found = {row.doc_id: [leak.item_id for leak in row.leaks] for row in result if row.leaks}
+    assert found == {0: [1], 1: [1], 2: [2], 3: [2]}
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, "text"), (1, "text"), (None, None)])
     assert ids(decontamination.drop_leaks(docs, benchmark(spark).limit(0))) == [1, 1, None]
