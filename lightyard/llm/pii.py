@@ -1,12 +1,14 @@
 """Finding and masking personal data, by rules and by contexts that are learned from the corpus.
 
 Rules find e-mail addresses, IP addresses, card numbers and phone numbers. These, and any values
-that the caller knows, are the seeds. Every other token that could be an identifier is a candidate.
+that the caller knows, are the seeds. Every other token with a digit, ``@`` or ``_`` is a candidate,
+unless it is a date or an amount. A plain word cannot be told from prose, and counts only as a seed.
 The words around a mention give lexical patterns such as ``account number: _``, and patterns and
 values form a bipartite graph on which trust spreads in rounds: a pattern is as reliable as the
 values it extracts, and a value gains trust from the reliable patterns that extract it (Agichtein
 and Gravano, "Snowball", 2000). A value that ends up trusted is an ``identifier`` wherever it
-occurs.
+occurs. A candidate of under six characters means different things in different places, so it is an
+``identifier`` only where a reliable pattern extracts it, and has no say in the trust.
 
 Stored intermediate tables hold hashes of values and patterns, never the text.
 """
@@ -14,6 +16,7 @@ Stored intermediate tables hold hashes of values and patterns, never the text.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightyard.llm.batches import annotate, row_key, text_bytes, text_function, with_list
+from lightyard.llm.batches import Shared, annotate, row_key, text_bytes, text_function, with_list
 from lightyard.operators.lookups import lookup
 from lightyard.session import Scratch, pin
 
@@ -38,12 +41,18 @@ _RULES = {
     "phone": re.compile(r"(?P<full>\+[0-9][ ().0-9-]+[0-9])"),
 }
 _UNREMARKABLE = bytes(set(range(256)) - set(b"0123456789@_"))
-_CANDIDATE = re.compile(r"(?<![\w@.+/-])(?=[\w.+/-]{0,64}?[0-9@_])\w[\w@.+/-]*\w(?: [0-9]{2,}\b)*")
+_CANDIDATE = re.compile(
+    r"(?<![\w@.+/-])(?=[\w.+/-]*?[0-9@_])@?\w(?:[\w@.+/-]*\w(?: [0-9]{2,}\b)*)?"
+)
+_SEED_START, _SEED_STOP = re.compile(r"(?<!\w)\w|[^\w\s]"), re.compile(r"\w(?!\w)|[^\w\s]")
 _DATE_OR_AMOUNT = re.compile(r"\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{2,4}|\d+\.\d+")
 _CONTEXT_WORD = re.compile(r"\W*\w+")
-_MIN_CANDIDATE_CHARS = 6
+_MIN_DISTINCTIVE_CHARS = 6
+_SIEVE_SLOTS = 2**22
+# The kinds of mentions that become learned ones by their context alone, or by equaling a seed.
+_SHORT, _SIEVED = "short", "sieved"
 _CONTEXT_CHARS = 80
-_MENTIONS = """found array<struct<
+_FOUND = """found array<struct<
     kind string, start int, stop int, value string, patterns array<string>>>"""
 
 
@@ -59,14 +68,29 @@ class Settings(NamedTuple):
     min_confidence: float = 0.6
 
 
+class _Sieve(NamedTuple):
+    """Of bounded size, for any number of seeds. It passes them all, and a join drops the rest."""
+
+    lengths: list[int]
+    slots: np.ndarray
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        stops = {match.end() for match in _SEED_STOP.finditer(text)}
+        for start in (match.start() for match in _SEED_START.finditer(text)):
+            for stop in stops.intersection(start + length for length in self.lengths):
+                if self.slots[zlib.crc32(text[start:stop].encode()) % _SIEVE_SLOTS]:
+                    yield start, stop
+
+
 def find(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Add ``pii_spans``: ``(kind, start, stop)`` in code points, by start and then by kind.
 
     Each rule gives its leftmost non-overlapping matches, less those that fail its check. Learned
-    spans never overlap these. ``seeds`` has further known identifiers in a column ``value``. Copies
-    of a text lend a pattern no more support. A null or empty text has no spans.
+    spans never overlap these. ``seeds`` has further known identifiers in a column ``value``, which
+    are found whatever their form, though not inside a longer word. Copies of a text lend a pattern
+    no more support. A null or empty text has no spans.
     """
     return with_list(docs, _findings(docs, seeds, settings), "pii_spans")
 
@@ -107,28 +131,43 @@ def rule_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _findings(docs: DataFrame, seeds: DataFrame | None, settings: Settings) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
-        listed = text_function(lambda texts: [[_mentions(text) for text in texts]], _MENTIONS)
+        sieve = Shared(docs.sparkSession, None if seeds is None else _sieve(seeds))
+        listed = text_function(lambda chunk: [[_mentions(t, sieve.value) for t in chunk]], _FOUND)
         mentions = scratch.pin(
             docs.select(*row_key(), listed.alias("listed"))
             .select("id", "variant", F.inline("listed.found"))
             .withColumn("value", F.xxhash64("value"))
             .withColumn("patterns", F.transform("patterns", lambda pattern: F.xxhash64(pattern)))
         )
-        by_rule = F.col("kind") != LEARNED_KIND
+        by_rule = F.col("kind").isin(*RULE_KINDS)
         known = mentions.where(by_rule).select("value")
+        distinctive = mentions.where(~F.col("kind").isin(_SHORT, _SIEVED))
         if seeds is not None:
-            known = known.union(seeds.select(F.xxhash64(F.col("value").cast("string"))))
+            given = seeds.select(F.xxhash64(F.col("value").cast("string")).alias("value"))
+            seeded = mentions.where(F.col("kind") == _SIEVED).join(given, "value", "semi")
+            known, distinctive = known.union(given), distinctive.unionByName(seeded)
         edges = scratch.pin(
-            mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
+            distinctive.select(F.explode("patterns").alias("pattern"), "value").distinct()
         )
         trusted, count = scratch.pin_and_count(known.distinct().withColumn("trust", F.lit(1.0)))
+        reliable = edges.select("pattern").limit(0)
         for _ in range(settings.rounds):
-            before = count
-            trusted, count = scratch.pin_and_count(_spread_trust(edges, trusted, settings))
+            before, reliable = count, scratch.pin(_reliable_patterns(edges, trusted, settings))
+            trusted, count = scratch.pin_and_count(_spread_trust(edges, trusted, reliable))
             if count == before:
                 break
 
-        learned = mentions.where(~by_rule).join(trusted, "value", "semi")
+        in_slot = (
+            mentions.where(F.col("kind") == _SHORT)
+            .withColumn("pattern", F.explode("patterns"))
+            .join(reliable, "pattern", "semi")
+        )
+        learned = (
+            distinctive.where(~by_rule)
+            .join(trusted, "value", "semi")
+            .unionByName(in_slot.drop("pattern"))
+            .withColumn("kind", F.lit(LEARNED_KIND))
+        )
         rank = F.array_position(F.lit([*RULE_KINDS, LEARNED_KIND]), F.col("kind"))
         ordered = F.sort_array(F.collect_set(F.struct("start", rank, "kind", "stop")))
         return pin(
@@ -143,9 +182,9 @@ def _span(mention: Column) -> Column:
     return F.struct(*(mention[name].alias(name) for name in ("kind", "start", "stop")))
 
 
-def _spread_trust(edges: DataFrame, trusted: DataFrame, settings: Settings) -> DataFrame:
-    """One round: rate the patterns by the values' trust, then the values by the best pattern."""
-    reliable = (
+def _reliable_patterns(edges: DataFrame, trusted: DataFrame, settings: Settings) -> DataFrame:
+    """Rate the patterns by the trust of the values that they extract."""
+    return (
         edges.join(trusted, "value", "left")
         .groupBy("pattern")
         .agg(
@@ -155,6 +194,10 @@ def _spread_trust(edges: DataFrame, trusted: DataFrame, settings: Settings) -> D
         .where(F.col("support") >= settings.min_support)
         .where(F.col("trust") >= settings.min_confidence)
     )
+
+
+def _spread_trust(edges: DataFrame, trusted: DataFrame, reliable: DataFrame) -> DataFrame:
+    """Rate the values by the best pattern that extracts them."""
     return (
         lookup(edges, reliable, ["pattern"], "inner", spread_by="value")
         .select("value", "trust")
@@ -164,18 +207,31 @@ def _spread_trust(edges: DataFrame, trusted: DataFrame, settings: Settings) -> D
     )
 
 
-def _mentions(data: bytes) -> list[tuple]:
-    """The rule matches and the candidates in a text, each with the patterns around it."""
-    if not data.translate(None, _UNREMARKABLE):
+def _sieve(seeds: DataFrame) -> _Sieve:
+    values = seeds.select(F.col("value").cast("string")).where("value <> ''")
+    lengths = values.select(F.length("value")).distinct().collect()
+    filled = values.select(F.crc32(F.col("value").cast("binary")) % _SIEVE_SLOTS).distinct()
+    slots = np.zeros(_SIEVE_SLOTS, bool)
+    slots[filled.toArrow()[0].to_numpy()] = True
+    return _Sieve([row[0] for row in lengths], slots)
+
+
+def _mentions(data: bytes, sieve: _Sieve | None) -> list[tuple]:
+    """The rule matches, candidates and possible seeds in a text, with the patterns around each."""
+    if sieve is None and not data.translate(None, _UNREMARKABLE):
         return []
     text = data.decode(errors="replace")
     spans, taken = list(rule_spans(text)), np.zeros(len(text), bool)
     for _, start, stop in spans:
         taken[start:stop] = True
-    for match in _CANDIDATE.finditer(text):
-        plain = len(match[0]) < _MIN_CANDIDATE_CHARS or _DATE_OR_AMOUNT.fullmatch(match[0])
-        if not plain and not taken[match.start() : match.end()].any():
-            spans.append((LEARNED_KIND, *match.span()))
+    others = [
+        (_SHORT if len(match[0]) < _MIN_DISTINCTIVE_CHARS else LEARNED_KIND, *match.span())
+        for match in _CANDIDATE.finditer(text)
+        if not _DATE_OR_AMOUNT.fullmatch(match[0])
+    ]
+    if sieve is not None:
+        others += [(_SIEVED, *span) for span in sieve.spans(text)]
+    spans += [(kind, a, b) for kind, a, b in others if not taken[a:b].any()]
     return [(kind, a, b, text[a:b], _patterns(text, a, b)) for kind, a, b in spans]
 
 

@@ -66,6 +66,23 @@ def test_the_caller_can_seed_a_kind_that_no_rule_knows(spark):
     assert found(pii.find(docs, seeds))[5] == [("identifier", "P-50000")]
 
 
+def test_a_reliable_pattern_extracts_handles_and_short_values(spark):
+    probes = ["reach me at: @fox_100", "ask @fox_100", "reach me at: 4821", "we sold 4821 hats"]
+    texts = [f"reach me at: user{i}@example.com" for i in range(10)]
+    spans = found(pii.find(documents(spark, probes + texts)))
+    expected = [[("identifier", value)] for value in ("@fox_100", "@fox_100", "4821")]
+    assert [spans[i] for i in range(4)] == [*expected, []]
+
+
+def test_a_seed_is_found_whatever_its_form_and_lends_its_trust(spark):
+    values = ["johndoe", "4821", "@fox_100", "Zoë O'Doe"]
+    texts = [f"😀 known as {value}." for value in [*values, "owl_4711"]]
+    docs = documents(spark, [*texts, "johndoes 48210", "johndoe@example.com", None])
+    spans = found(pii.find(docs, spark.createDataFrame(zip(values), "value string")))
+    expected = [[("identifier", value)] for value in [*values, "owl_4711"]]
+    assert [spans[i] for i in range(8)] == [*expected, [], [("email", "johndoe@example.com")], []]
+
+
 def test_masking_changes_nothing_but_the_spans(spark):
     private = "😀 a.b@example.org, 4242 4242 4242 4242; +1 (555) 010.0.0.1 end"
     untouched = [*ODD_TEXTS, "7" * 100_000, "x" * 100_000 + "@", prose(1, 30_000)]
