@@ -6,7 +6,8 @@ buckets (Masson, Rim and Lee, "DDSketch", 2019): a small table of counts that gi
 to within 1%, does not depend on the order of rows, and merges with others by adding counts.
 
 A limit is a fence some quartile ranges beyond a quartile, not a percentile. So a group without junk
-loses nothing, and junk cannot move the fence until it makes up a quarter of its group.
+loses nothing. Where the quartiles coincide, the range of the outer percentiles gives the spread.
+Junk can widen that only up to a bound, until it makes up a quarter of its group.
 """
 
 from __future__ import annotations
@@ -31,10 +32,14 @@ REPEAT_WINDOW = 8
 
 _BUCKET_RATIO = 1.02
 _SMALLEST_VALUE = 1e-6
+_QUANTILES = {"q1": 0.25, "q3": 0.75, "p1": 0.01, "p99": 0.99}
 
 
 class Rule(NamedTuple):
-    """A ratio of two counts. ``least_spread`` stands in for a narrower quartile range."""
+    """A ratio of two counts. ``least_spread`` stands in for a narrower quartile range.
+
+    Where the quartiles coincide, the range of the outer percentiles does if it is narrower still.
+    """
 
     part: str
     whole: str
@@ -104,7 +109,7 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
 
 
 def quartiles(sketches: DataFrame, by: list[str]) -> DataFrame:
-    """``n_docs``, ``q1`` and ``q3`` per rule of the sketches merged by the columns ``by``."""
+    """``n_docs``, ``q1``, ``q3``, ``p1`` and ``p99`` per rule of the sketches merged by ``by``."""
     group = Window.partitionBy(*by, "rule")
 
     def quantile(share: float) -> Column:
@@ -117,7 +122,7 @@ def quartiles(sketches: DataFrame, by: list[str]) -> DataFrame:
         .withColumn("so_far", F.sum("n").over(group.orderBy("bucket")))
         .withColumn("n_docs", F.sum("n").over(group))
         .groupBy(*by, "rule", "n_docs")
-        .agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
+        .agg(*(quantile(share).alias(name) for name, share in _QUANTILES.items()))
     )
 
 
@@ -135,6 +140,7 @@ def judge(
     sketches = sketch(judged)
     sketches = pin(sketches if earlier is None else merge_sketches(sketches, earlier))
 
+    quantiles = F.struct(*_QUANTILES)
     levels = {"of_source": ["lang", "source"], "of_language": ["lang"], "of_corpus": []}
     for name, by in levels.items():
         group = F.struct(F.lit(name).alias("level"), *by).alias("group")
@@ -142,13 +148,13 @@ def judge(
             quartiles(sketches, by)
             .where(F.col("n_docs") >= (min_docs if by else 0))
             .groupBy(group)
-            .agg(F.map_from_entries(F.collect_list(F.struct("rule", _fences(reach)))).alias(name))
+            .agg(F.map_from_entries(F.collect_list(F.struct("rule", quantiles))).alias(name))
         )
         judged = lookup(judged.select("*", group), limits, ["group"], "left", spread_by="row_key")
         judged = judged.drop("group")
 
     def outside(rule: Column, value: Column) -> Column:
-        fences = F.coalesce(*levels)[rule]
+        fences = _fences(rule, F.coalesce(*levels)[rule], reach)
         return (value < fences["low"]) | (value > fences["high"])
 
     return (
@@ -171,17 +177,22 @@ def _ratios() -> Column:
     return F.create_map(*(column for entry in entries for column in entry))
 
 
-def _fences(reach: float) -> Column:
-    """The limits for a row of :func:`quartiles`. A side without a limit is null."""
+def _fences(rule: Column, quantiles: Column, reach: float) -> Column:
+    """A measured row's limits, by its group's :func:`quartiles`. A side without a limit is null."""
 
-    def setting(field: str) -> Column:
-        values = [getattr(rule, field) for rule in RULES.values()]
-        return F.map_from_arrays(F.lit(list(RULES)), F.lit(values))[F.col("rule")]
+    def setting(field: str, as_column: Callable[..., Column] = F.lit) -> Column:
+        values = [as_column(getattr(each, field)) for each in RULES.values()]
+        return F.map_from_arrays(F.lit(list(RULES)), F.array(*values))[rule]
 
-    margin = reach * F.greatest(F.col("q3") - F.col("q1"), setting("least_spread"))
+    q1, q3, floor = quantiles["q1"], quantiles["q3"], setting("least_spread")
+    # A ratio moves in steps of one count, so no spread is finer than that.
+    outer = F.greatest(
+        quantiles["p99"] - quantiles["p1"], F.try_divide(F.lit(1), setting("whole", F.col))
+    )
+    margin = reach * F.when(q1 == q3, F.least(outer, floor)).otherwise(F.greatest(q3 - q1, floor))
     return F.struct(
-        F.when(setting("limits_low"), F.col("q1") - margin).alias("low"),
-        F.when(setting("limits_high"), F.col("q3") + margin).alias("high"),
+        F.when(setting("limits_low"), q1 - margin).alias("low"),
+        F.when(setting("limits_high"), q3 + margin).alias("high"),
     )
 
 

@@ -65,6 +65,19 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
     assert ids(kept) == ids(documents(spark, good)) and kept.columns == docs.columns
 
 
+def test_outer_percentiles_set_the_limit_where_the_quartiles_coincide(spark):
+    def page(seed, repeats):
+        lines = [prose(f"{seed} {line}", 6) for line in range(20)]
+        return "\n".join(line + "\nmenu" * (i <= repeats) for i, line in enumerate(lines))
+
+    rows = [(500 + i, page(i, 0), "en", "books") for i in range(300)]
+    rows += [(200 + i, page(i, 5 * (i < 20)), "en", "forum") for i in range(150)]
+    rows += [(400, page(0, 10), "en", "books"), (401, page(0, 10), "en", "forum")]
+    rows.append((402, page(0, 2), "en", "books"))
+    failed = quality.judge(documents(spark, rows)).where("NOT kept").collect()
+    assert [(row.doc_id, row.failed_rules) for row in failed] == [(400, ["duplicate_lines"])]
+
+
 def test_sketches_merge_exactly_and_give_quartiles_to_a_percent(spark):
     texts = [f"{prose(i, 100)} {'#' * (1 + i * i % 89)}" for i in range(200)]
     measured = quality.measure(documents(spark, texts))
