@@ -21,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lightyard.llm.batches import arrow_schema, text_function, unused_name, with_fields
-from lightyard.llm.shingles import first_regions, shingle_sets
+from lightyard.llm.batches import arrow_schema, unused_name, with_fields
+from lightyard.llm.shingles import first_regions, low_shingles, screen, shingle_sets
 from lightyard.llm.voronoi import Cell, Space
 from lightyard.operators.graphs import component_labels
 from lightyard.operators.lookups import lookup
 from lightyard.session import Scratch, pin
 
 _LEAST_PROGRESS = 0.1
+# Shingles are shuffled in up to this many steps, so that only a part of them is on disk at a time.
+_STEPS = 3
 _LINKS = "a bigint, b bigint, distance double"
 _PLACED = """role string, region bigint, pivot bigint, id bigint, size int, centrality double,
     distance double, parent_size bigint"""
@@ -91,7 +93,7 @@ def similar_pairs(docs: DataFrame, settings: Settings = Settings()) -> tuple[Dat
         names = pin(texts.select("digest", "id", "representative"))
         links = (
             _Join(scratch, settings, every_link=True)
-            .links(texts)
+            .links(docs, texts)
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "1 - distance AS similarity")
             .distinct()
             .join(names.selectExpr("id AS a", "representative AS x"), "a")
@@ -116,24 +118,39 @@ def _by_row(docs: DataFrame, per_text: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(scratch: Scratch, docs: DataFrame, settings: Settings) -> DataFrame:
-    size = F.greatest(F.length("text"), F.lit(settings.task_bytes // settings.task_texts))
-    texts = (
-        docs.groupBy(_digest())
-        .agg(F.min("doc_id").alias("representative"), F.first("text").cast("binary").alias("text"))
-        .withColumns({"id": F.monotonically_increasing_id(), "size": size})
+    """Per ``digest`` an ``id``, its ``representative``, ``n_shingles`` and ``may_link``."""
+    if not 0 < settings.percent <= 100:
+        raise ValueError("percent must be from 1 to 100.")
+    described = with_fields(
+        docs.select("doc_id", "text", _digest()), low_shingles(settings.width, settings.percent)
     )
+    rows = scratch.pin(described.drop("text"))
+    texts = scratch.pin(
+        rows.groupBy("digest", "n_shingles", "n_low")
+        .agg(F.min("doc_id").alias("representative"))
+        .transform(screen, rows, settings.percent)
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    scratch.release(rows)
+    return texts
 
-    def count(chunk: list[bytes]) -> list[list[int]]:
-        return [[len(shingles) for shingles in shingle_sets(chunk, settings.width)]]
 
-    return scratch.pin(with_fields(texts, text_function(count, "n_shingles bigint")))
+def _candidates(docs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """The distinct texts that may link, each with its ``text`` and ``size``."""
+    size = F.greatest(F.length("text"), F.lit(settings.task_bytes // settings.task_texts))
+    return (
+        docs.groupBy(_digest())
+        .agg(F.first("text").cast("binary").alias("text"))
+        .join(texts.where("may_link"), "digest")
+        .select("id", "n_shingles", "text", size.alias("size"))
+    )
 
 
 def _text_components(docs: DataFrame, settings: Settings) -> DataFrame:
     """Per distinct text its ``digest``, ``n_shingles``, ``component_id`` and ``first_digest``."""
     with Scratch(docs.sparkSession) as scratch:
         texts = _distinct_texts(scratch, docs, settings)
-        links = _Join(scratch, settings, every_link=False).links(texts)
+        links = _Join(scratch, settings, every_link=False).links(docs, texts)
         labels = component_labels(links.select("a", "b")).toDF("id", "label")
         own = F.struct(F.isnull("representative"), "representative", "digest")
         linked = scratch.pin(texts.join(labels, "id").select("id", "label", own.alias("own")))
@@ -152,15 +169,18 @@ def _text_components(docs: DataFrame, settings: Settings) -> DataFrame:
 
 class _Join:
     def __init__(self, scratch: Scratch, settings: Settings, every_link: bool):
-        if not 0 < settings.percent <= 100:
-            raise ValueError("percent must be from 1 to 100.")
         self.scratch, self.settings, self.every_link = scratch, settings, every_link
 
-    def links(self, texts: DataFrame) -> DataFrame:
+    def links(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
         """``(a, b, distance)``, maybe repeated: all links, or a spanning subset of them."""
         scratch, settings = self.scratch, self.settings
-        members = scratch.pin(first_regions(scratch, texts, settings.width, settings.percent))
-        texts = scratch.pin(texts.join(members, "id", "semi").select("id", "text"))
+        at_once = (texts.agg(F.sum("n_shingles")).first()[0] or 0) // _STEPS + 1
+        candidates = scratch.pin(_candidates(docs, texts, settings))
+        members = scratch.pin(
+            first_regions(scratch, candidates, settings.width, settings.percent, at_once)
+        )
+        texts = scratch.pin(candidates.join(members, "id", "semi").select("id", "text"))
+        scratch.release(candidates)
         members = members.withColumn("parent_size", F.lit(2**62))
         divisible = (F.col("region_size") > settings.task_bytes) & (
             F.col("region_size") <= (1 - _LEAST_PROGRESS) * F.col("parent_size")

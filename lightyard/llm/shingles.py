@@ -3,6 +3,9 @@
 A shingle's owner is the lowest id that has it. Take two similar sets, and the highest owner among
 the shingles they share: each of the two must have most of its shingles at or below that owner. So a
 set joins the region of every owner for which this holds, which for most sets is none.
+
+Owners are only sought for the sets that may link at all. A set cannot if too many of its shingles
+are in no other set, and for most sets the shingles with low hashes are enough to prove that.
 """
 
 from __future__ import annotations
@@ -12,17 +15,21 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lightyard.llm import exchange
+from lightyard.llm.batches import text_function
 from lightyard.llm.text import mix, runs, split_words, window_hashes
 from lightyard.operators.lookups import lookup
 from lightyard.session import Scratch
 
-# The shingles are shuffled in this many steps, so that only a part of them is on disk at a time.
-_STEPS = 3
 _HOLDING = np.dtype([("key", "u8"), ("id", "i8"), ("owner", "i8")])
+_SIGHTING = np.dtype([("key", "u8"), ("holder", "i8")])
+# The low shingles exceed the share that a set may have to itself by this many percent of the set.
+_LOW_MARGIN = 10
+# As a key, some shingle that is known to be shared. As a holder, more than one set.
+_SEVERAL = 0
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -43,15 +50,88 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return sets
 
 
-def first_regions(scratch: Scratch, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def low_shingles(width: int, percent: int) -> Column:
+    """For each ``text`` its ``n_shingles``, and the ``n_low`` of them that are ``low``, packed."""
+    limit = np.uint64((2**64 - 1) * min(100 - percent + _LOW_MARGIN, 100) // 100)
+
+    def describe(chunk: list[bytes]) -> list[list]:
+        sets = shingle_sets(chunk, width)
+        lows = [own[: own.searchsorted(limit)] for own in sets]
+        return [list(map(len, sets)), list(map(len, lows)), [low.tobytes() for low in lows]]
+
+    return text_function(describe, "n_shingles bigint, n_low bigint, low binary")
+
+
+def screen(texts: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Add ``may_link`` to distinct texts. It is false only for those that link with no other.
+
+    ``rows`` has the fields of :func:`low_shingles` at least once for each ``digest``. ``texts`` has
+    them once, and need not have ``low``.
+    """
+    holder = F.xxhash64("digest").bitwiseOR(1).alias("holder")
+    buckets = exchange.bucket_count(rows.sparkSession, rows.agg(F.sum("n_low")).first()[0] or 0)
+    shared = _shared(rows.select(holder, F.col("low").alias("text")), buckets)
+    at_most = F.col("n_shingles") - F.col("n_low") + F.zeroifnull("shared")
+    return (
+        texts.select("*", holder)
+        .join(shared.groupBy("holder").agg(F.sum("shared").alias("shared")), "holder", "left")
+        .withColumn("may_link", (at_most > 0) & (100 * at_most >= percent * F.col("n_shingles")))
+        .drop("holder", "shared")
+    )
+
+
+def _shared(lows: DataFrame, buckets: int) -> DataFrame:
+    """Partial counts that add up to at least the number of shingles each holder shares.
+
+    A shingle that is shared within a chunk sends one witness, so a common one crowds no task.
+    """
+
+    def sightings(batch: pa.RecordBatch, chunk: list[bytes]) -> np.ndarray:
+        holders, firsts = np.unique(batch["holder"].to_numpy(), return_index=True)
+        sets = [np.frombuffer(chunk[first], np.uint64) for first in firsts]
+        records = np.empty(sum(sizes := list(map(len, sets))), _SIGHTING)
+        records["key"], records["holder"] = np.concatenate(sets), holders.repeat(sizes)
+        return records
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in exchange.gather(batches, sightings):
+            records, starts, shared = _find_shared(records)
+            witnesses, settled = records.take(starts), records.compress(shared)
+            witnesses["holder"][shared[starts]], settled["key"] = _SEVERAL, _SEVERAL
+            routes = np.append(witnesses["key"], settled["holder"].astype(np.uint64))
+            yield exchange.pack(np.append(witnesses, settled), routes, buckets)
+
+    def count(records: np.ndarray) -> pa.RecordBatch:
+        records, _, shared = _find_shared(records)
+        counts = np.unique(records["holder"][shared], return_counts=True)
+        return pa.record_batch(list(counts), ["holder", "shared"])
+
+    sent = lows.mapInArrow(send, exchange.PACKED)
+    return exchange.per_bucket(sent, _SIGHTING, count, "holder bigint, shared bigint")
+
+
+def _find_shared(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group sightings by key. Also gives each group's start, and which sightings are shared."""
+    records = records.take(np.argsort(records["key"]))
+    keys, holders = records["key"], records["holder"]
+    starts, counts = runs(keys)
+    several = np.logical_or.reduceat(holders != holders[starts].repeat(counts), starts)
+    return records, starts, several.repeat(counts) | (keys == _SEVERAL)
+
+
+def first_regions(
+    scratch: Scratch, texts: DataFrame, width: int, percent: int, at_once: int
+) -> DataFrame:
     """``(region, id, size, centrality)``, such that any two linked texts share a region.
 
     ``texts`` has a unique ``id``, ``text``, its ``size`` and ``n_shingles``. A member's ``reach``
     bounds its overlap with the partners it is in the region for; centrality is reach per shingle.
+    The shingles are shuffled in steps of at most about ``at_once``.
     """
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = exchange.bucket_count(texts.sparkSession, total / _STEPS)
-    steps = [scratch.pin(_borrowed(texts, width, step, buckets)) for step in range(_STEPS)]
+    n_steps = total // at_once + 1
+    buckets = exchange.bucket_count(texts.sparkSession, total / n_steps)
+    steps = [scratch.pin(_borrowed(texts, width, s, n_steps, buckets)) for s in range(n_steps)]
     sets = texts.select("id", "size", "n_shingles")
     borrowed = scratch.pin(
         reduce(DataFrame.union, steps)
@@ -82,7 +162,7 @@ def first_regions(scratch: Scratch, texts: DataFrame, width: int, percent: int)
     )
 
 
-def _borrowed(texts: DataFrame, width: int, step: int, buckets: int) -> DataFrame:
+def _borrowed(texts: DataFrame, width: int, step: int, n_steps: int, buckets: int) -> DataFrame:
     """Partial counts of the shingles that each text shares with each lower owner.
 
     Within a chunk, only the lowest holder of a shingle asks its bucket for the owner. The other
@@ -92,7 +172,7 @@ def _borrowed(texts: DataFrame, width: int, step: int, buckets: int) -> DataFram
     def holdings(batch: pa.RecordBatch, chunk: list[bytes]) -> np.ndarray:
         sets = shingle_sets(chunk, width)
         keys, ids = np.concatenate(sets), batch["id"].to_numpy().repeat(list(map(len, sets)))
-        due = np.flatnonzero(keys % _STEPS == step)
+        due = np.flatnonzero(keys % n_steps == step)
         records = np.empty(len(due), _HOLDING)
         records["key"], records["id"], records["owner"] = keys[due], ids[due], ids[due]
         return records

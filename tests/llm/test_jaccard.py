@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from lightyard.llm import jaccard
+from lightyard.llm.shingles import first_regions
 from tests.llm.corpus import ODD_TEXTS, documents, edited, ids, prose, words_of
 from tests.support import assert_rows
 
@@ -70,3 +71,18 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     kept = jaccard.keep_first(docs)
     assert ids(kept) == [3, 5, 8, 9, None]
     assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
+
+
+def test_owners_are_only_sought_for_texts_that_may_link(spark, monkeypatch):
+    searched = []
+
+    def noting(scratch, texts, *settings):
+        searched.extend(bytes(row.text).decode() for row in texts.collect())
+        return first_regions(scratch, texts, *settings)
+
+    monkeypatch.setattr(jaccard, "first_regions", noting)
+    header, near = prose("header", 15), [prose("near", 79), prose("near", 104)]
+    unrelated = [f"{header} {prose(i, 600)}" for i in range(30)]
+    kept = jaccard.keep_first(documents(spark, [near[0], *unrelated, unrelated[0], near[1]]))
+    assert ids(kept) == list(range(31))
+    assert sorted(searched) == near
