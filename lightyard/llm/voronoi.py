@@ -75,9 +75,18 @@ class Space:
         return cells, members[homes == len(pivots)]
 
     def join_across(self, cell: Cell) -> None:
-        """Find the links between a cell and its window, whose distances to the pivot are close."""
+        """Find the links between a cell and its window, whose distances to the pivot are close.
+
+        A set shares no more with one member than with the whole cell, which rules out most pairs.
+        """
+        if not (len(cell.inside) and len(cell.window)):
+            return
+        in_cell, sizes = np.zeros(len(self.marks), bool), self.sizes[cell.inside]
+        in_cell[np.concatenate([self.sets[member] for member in cell.inside])] = True
         for one, distance in zip(cell.window, cell.window_distances):
+            at_most = np.count_nonzero(in_cell[self.sets[one]])
             close = np.abs(cell.inside_distances - distance) <= self.radius
+            close &= (100 + self.percent) * at_most >= self.percent * (self.sizes[one] + sizes)
             if len(others := cell.inside[close & (self.labels[cell.inside] != self.labels[one])]):
                 self.probe(one, others)
 

@@ -2,10 +2,12 @@
 
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from lightyard.llm import jaccard
 from lightyard.llm.shingles import first_regions
+from lightyard.llm.voronoi import Space
 from tests.llm.corpus import ODD_TEXTS, documents, edited, ids, prose, words_of
 from tests.support import assert_rows
 
@@ -86,3 +88,18 @@ def test_owners_are_only_sought_for_texts_that_may_link(spark, monkeypatch):
     kept = jaccard.keep_first(documents(spark, [near[0], *unrelated, unrelated[0], near[1]]))
     assert ids(kept) == list(range(31))
     assert sorted(searched) == near
+
+
+def test_outliers_of_a_large_group_are_not_compared_with_each_member(monkeypatch):
+    def variant(number, n_own):
+        return np.append(np.arange(n_own, 100), 1000 * number + np.arange(n_own))
+
+    members = [variant(number, 5) for number in range(1, 51)]
+    outliers = [variant(number, 16) for number in range(50, 100)]
+    space = Space([variant(0, 0), *members, *outliers], 75, every_link=False)
+    (cell,), _ = space.divide(np.arange(1), np.arange(1, 101))
+    compared, probe = [], space.probe
+    monkeypatch.setattr(space, "probe", lambda one, rest: compared.append(one) or probe(one, rest))
+    space.join_across(cell)
+    assert (len(cell.window), compared) == (50, [51])
+    assert [link[:2] for link in space.links[50:]] == [(51, 50)]
