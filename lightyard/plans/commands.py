@@ -10,6 +10,7 @@ from lightyard.functions.outcomes import HTTP_ERROR, OK, command_outcome
 from lightyard.functions.times import HOUR, MICROS_PER_SECOND, seconds, seconds_between
 from lightyard.operators import history
 from lightyard.operators.lookups import least_per_key, lookup
+from lightyard.operators.partitions import spread
 from lightyard.operators.series import Series, with_events_within, with_running
 from lightyard.plans.state import CONNECTION, INGRESS
 
@@ -123,9 +124,11 @@ def confirmations(
     )
     stored = history.usable_rows(ofs_profile)
     polls = stored.select(*history.SNAPSHOT).distinct()
+    readings = history.first_copies(spread(stored, ofs_profile.count(), *history.SNAPSHOT))
+    # Spark would broadcast the pairs: it takes them for as few as the commands they came from.
     sightings = lookup(
-        history.first_copies(stored).withColumnsRenamed({"port1": "port_in", "port2": "port_out"}),
-        wanted.select(*CONNECTION).distinct(),
+        readings.withColumnsRenamed({"port1": "port_in", "port2": "port_out"}),
+        wanted.select(*CONNECTION).distinct().hint("merge"),
         CONNECTION,
         "left_semi",
         spread_by="polled_at",
