@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lightyard.functions.times import moment
 from lightyard.operators import attenuation, history
-from lightyard.operators.lookups import lookup
+from lightyard.operators.partitions import spread
 from lightyard.session import Scratch
 from lightyard.sinks.tables import BatchTable
 
@@ -45,18 +45,22 @@ class HourlyRollup:
             return
         rows = history.usable_rows(wss_profile).where(F.col("created_at") <= moment(until))
         with Scratch(rows.sparkSession) as scratch:
-            if since is not None:
+            if since is None:
+                n_rows = rows.count()
+            else:
                 added = rows.where(F.col("created_at") > moment(since))
                 touched = scratch.pin(
                     added.select("device_id", attenuation.hour_start()).distinct()
                 )
+                rows = history.on_days(rows, history.distinct_days(touched, "hour_start"))
+                n_rows = rows.count()
                 rows = (
-                    history.on_days(rows, history.distinct_days(touched, "hour_start"))
-                    .select("*", attenuation.hour_start())
-                    .transform(lookup, touched, _DEVICE_HOUR, "left_semi", spread_by="id")
+                    rows.select("*", attenuation.hour_start())
+                    .join(touched, _DEVICE_HOUR, "left_semi")
                     .drop("hour_start")
                 )
-            summary = attenuation.hourly_summary(history.first_copies(rows))
+            readings = history.first_copies(spread(rows, n_rows, *history.SNAPSHOT))
+            summary = attenuation.hourly_summary(readings)
             self._table.append(summary, (until - datetime.min) // _TICK)
 
     def read(self) -> DataFrame:

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lightyard.operators import partitions
+from lightyard.operators import history, partitions
 from lightyard.plans import commands
+from lightyard.streaming.rollup import HourlyRollup
 from tests.support import assert_rows, at, table
 
 ROWS_PER_TASK = 200
@@ -54,3 +55,15 @@ def test_the_pairs_of_commands_are_not_broadcast(session, readings, folder, caps
     result = commands.confirmations(session.read.parquet(f"{folder}/commands"), readings)
     assert "Broadcast" not in plan_of(result, capsys)
     assert_rows(result, [(7, 1, 1, 11, 1, at(60), 60.0, "confirmed")])
+
+
+def test_a_refresh_groups_few_rows_in_each_task(session, readings, folder, monkeypatch):
+    sizes, first_copies = [], history.first_copies
+    monkeypatch.setattr(
+        history, "first_copies", lambda rows: sizes.append(largest_task(rows)) or first_copies(rows)
+    )
+    rollup = HourlyRollup(session, folder)
+    for day in (10, 20):
+        rollup.refresh(readings, at(day * 86_400))
+    assert len(sizes) == 2 and max(sizes) < 2 * ROWS_PER_TASK
+    assert_rows(rollup.read().select("n_readings", "n_polls"), [(3, 1)] * 1000)
