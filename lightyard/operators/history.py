@@ -12,6 +12,7 @@ from lightyard.functions.arrays import differences, entry, last_per_key
 from lightyard.functions.numbers import is_finite, slot_of
 from lightyard.functions.times import MINUTE, epoch_micros, time_cell
 from lightyard.operators.lookups import least_per_key
+from lightyard.operators.partitions import spread
 from lightyard.operators.series import Series, with_neighbors
 from lightyard.schemas import UNKNOWN_DEVICE
 
@@ -46,13 +47,14 @@ def clean_readings(history: DataFrame, stretch_seconds: int = MINUTE) -> DataFra
 
     That one shuffle serves both to drop repeats and for all later work on a snapshot or on
     consecutive ones. A busy device is split by ``stretch_seconds``, which never changes a result.
+    The rows are counted first, so that a longer history gets more tasks and not larger ones.
     A table in which one snapshot was stored millions of times should go through
     :func:`first_copies` first, which drops repeats where they lie.
     """
     return (
         usable_rows(history)
         .withColumn("stretch", time_cell(F.col("polled_at"), stretch_seconds))
-        .repartition("device_id", "stretch")
+        .transform(spread, history.count(), "device_id", "stretch")
         .withColumn("previous_pos", F.lag("pos").over(within_snapshot().orderBy("pos", "id")))
         .where(~F.col("pos").eqNullSafe(F.col("previous_pos")))
         .drop("previous_pos")

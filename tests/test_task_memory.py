@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lightyard.operators import history, partitions
+from lightyard.operators import history, partitions, spectrum
 from lightyard.plans import commands
 from lightyard.streaming.rollup import HourlyRollup
 from tests.support import assert_rows, at, table
@@ -67,3 +67,9 @@ def test_a_refresh_groups_few_rows_in_each_task(session, readings, folder, monke
         rollup.refresh(readings, at(day * 86_400))
     assert len(sizes) == 2 and max(sizes) < 2 * ROWS_PER_TASK
     assert_rows(rollup.read().select("n_readings", "n_polls"), [(3, 1)] * 1000)
+
+
+def test_a_longer_history_is_cleaned_in_more_tasks(readings):
+    assert largest_task(history.clean_readings(readings)) < 2 * ROWS_PER_TASK
+    channels = spectrum.channels(readings).select("first_slot", "last_slot")
+    assert_rows(channels, [(15440, 15442)] * 1000)
