@@ -10,13 +10,15 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lightyard.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -76,6 +78,19 @@ def pin(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer into folders by ``columns``, whose tasks keep a file open in each of a few folders.
+
+    Otherwise a task would hold all of its rows, uncompressed, to sort them by folder. Spark offers
+    this choice per session only. It is made unless the caller has made one, and is not taken back,
+    as other threads may be writing.
+    """
+    settings = rows.sparkSession.conf
+    if columns and settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    return rows.write.partitionBy(*columns)
+
+
 class Scratch:
     """The intermediate tables of a job of many steps, which go when the ``with`` block ends.
 

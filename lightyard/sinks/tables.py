@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lightyard.session import partitioned_writer
 from lightyard.storage import Draft, Folder
 
 
@@ -77,7 +78,7 @@ class BatchTable(_Table):
         if self.holds(batch):
             return None
         with self.batch_folder(batch).drafted() as draft:
-            self._conformed(rows).write.partitionBy(*self._partition_by).parquet(draft.path)
+            partitioned_writer(self._conformed(rows), *self._partition_by).parquet(draft.path)
             for name, value in (notes or {}).items():
                 draft.write_note(name, json.dumps(value))
         return draft

@@ -3,14 +3,18 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lightyard.feeds import WAVE_SHAPER
 from lightyard.operators import history, partitions, spectrum
 from lightyard.plans import commands
+from lightyard.sinks.history import ParquetHistory
 from lightyard.streaming.rollup import HourlyRollup
 from tests.support import assert_rows, at, table
 
 ROWS_PER_TASK = 200
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -39,6 +43,20 @@ def readings(session):
     )
 
 
+@pytest.fixture
+def sorted_writes(monkeypatch):
+    """For each write into partition folders, whether Spark sorts all rows of a task first."""
+    writes, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting(writer, *columns):
+        if columns:
+            writes.append(writer._spark.conf.get(OPEN_FILES) == "0")
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting)
+    return writes
+
+
 def plan_of(rows, capsys):
     rows.explain()
     return capsys.readouterr().out
@@ -73,3 +91,13 @@ def test_a_longer_history_is_cleaned_in_more_tasks(readings):
     assert largest_task(history.clean_readings(readings)) < 2 * ROWS_PER_TASK
     channels = spectrum.channels(readings).select("first_slot", "last_slot")
     assert_rows(channels, [(15440, 15442)] * 1000)
+
+
+@pytest.mark.parametrize("wants_sort", [False, True])
+def test_a_batch_is_only_sorted_on_demand(session, readings, folder, sorted_writes, wants_sort):
+    if wants_sort:
+        session.conf.set(OPEN_FILES, 0)
+    target = ParquetHistory(session, folder, WAVE_SHAPER)
+    target.append(readings.withColumnRenamed("id", "message_id"), 0)
+    assert sorted_writes == [wants_sort]
+    assert_rows(target.read().select("message_id", "id"), [(i, i + 1) for i in range(3000)])
