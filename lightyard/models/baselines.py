@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lightyard.functions.numbers import finite, saturated, slot_of
 from lightyard.operators import history
 from lightyard.operators.history import SNAPSHOT
+from lightyard.operators.partitions import spread
 
 FEATURES = ["score", "peak_db", "rms_db", "swing_db"]
 
@@ -35,10 +36,15 @@ def model_inputs(wss_profile: DataFrame) -> DataFrame:
     )
 
 
+def _by_slot(inputs: DataFrame) -> DataFrame:
+    return spread(inputs, inputs.count(), "device_id", "slot")
+
+
 def fit(inputs: DataFrame) -> DataFrame:
     """The median and interquartile range of each device's slots. Rare faults move neither."""
     quartiles = F.percentile("db", [0.25, 0.5, 0.75])
-    return inputs.groupBy("device_id", "slot").agg(
+    slots = _by_slot(inputs).groupBy("device_id", "slot")
+    return slots.agg(
         quartiles[1].alias("level_db"), saturated(quartiles[2] - quartiles[0]).alias("spread_db")
     )
 
@@ -56,7 +62,8 @@ def deviations(inputs: DataFrame, baselines: DataFrame) -> DataFrame:
         "swing_db": F.max(residual) - F.min(residual),
     }
     return (
-        inputs.join(baselines, ["device_id", "slot"], "left")
+        _by_slot(inputs)
+        .join(baselines.hint("merge"), ["device_id", "slot"], "left")
         .groupBy(*SNAPSHOT)
         .agg(*(saturated(features[name]).alias(name) for name in FEATURES))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lightyard.feeds import WAVE_SHAPER
+from lightyard.models import baselines
 from lightyard.operators import history, partitions, spectrum
 from lightyard.plans import commands
 from lightyard.sinks.history import ParquetHistory
@@ -101,3 +102,12 @@ def test_a_batch_is_only_sorted_on_demand(session, readings, folder, sorted_writ
     target.append(readings.withColumnRenamed("id", "message_id"), 0)
     assert sorted_writes == [wants_sort]
     assert_rows(target.read().select("message_id", "id"), [(i, i + 1) for i in range(3000)])
+
+
+def test_baselines_are_learned_and_applied_in_small_tasks(readings, capsys):
+    inputs = readings.selectExpr("device_id", "polled_at", "pos AS slot", "attenuation AS db")
+    normal = baselines.fit(inputs)
+    assert 20 * largest_task(normal) < 3 * ROWS_PER_TASK
+    scores = baselines.deviations(inputs, normal).select("score")
+    assert "Broadcast" not in plan_of(scores, capsys)
+    assert_rows(scores, [(0.0,)] * 1000)
