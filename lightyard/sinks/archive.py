@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lightyard.feeds import Feed
 from lightyard.functions.times import from_epoch_micros
 from lightyard.operators.history import SNAPSHOT, distinct_days, latest_polls, on_days
-from lightyard.operators.lookups import lookup
 from lightyard.session import Scratch
 from lightyard.sinks.history import ParquetHistory, history_schema
 from lightyard.sinks.tables import BatchTable
@@ -33,7 +32,7 @@ class Archive(BatchTable):
             latest = scratch.pin(latest_polls(rows))
 
             def of_latest(some: DataFrame, how: str) -> DataFrame:
-                return lookup(some, latest, SNAPSHOT, how, spread_by="id")
+                return some.join(latest, list(SNAPSHOT), how)
 
             old = rows.where(
                 F.col("row_date") <= F.date_sub(last_write.cast("date"), retention_days)

@@ -10,6 +10,7 @@ from lightyard.feeds import WAVE_SHAPER
 from lightyard.models import baselines
 from lightyard.operators import history, partitions, spectrum
 from lightyard.plans import commands
+from lightyard.sinks.archive import Archive
 from lightyard.sinks.history import ParquetHistory
 from lightyard.streaming.rollup import HourlyRollup
 from tests.support import assert_rows, at, table
@@ -111,3 +112,13 @@ def test_baselines_are_learned_and_applied_in_small_tasks(readings, capsys):
     scores = baselines.deviations(inputs, normal).select("score")
     assert "Broadcast" not in plan_of(scores, capsys)
     assert_rows(scores, [(0.0,)] * 1000)
+
+
+def test_old_rows_are_archived_without_a_sort(session, readings, folder, sorted_writes):
+    live = ParquetHistory(session, f"{folder}/live", WAVE_SHAPER)
+    live.adopt(readings)
+    archive = Archive(session, f"{folder}/archive", WAVE_SHAPER)
+    archive.take_from(live, retention_days=3)
+    assert sorted_writes == [False] * 3
+    assert_rows(archive.read().select("id"), [(i,) for i in range(2550)])
+    assert_rows(live.read().select("id"), [(i,) for i in range(2550, 3000)])
