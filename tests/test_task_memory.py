@@ -122,3 +122,13 @@ def test_old_rows_are_archived_without_a_sort(session, readings, folder, sorted_
     assert sorted_writes == [False] * 3
     assert_rows(archive.read().select("id"), [(i,) for i in range(2550)])
     assert_rows(live.read().select("id"), [(i,) for i in range(2550, 3000)])
+
+
+def test_a_history_with_more_dates_than_open_files_is_adopted(
+    session, readings, folder, sorted_writes
+):
+    target = ParquetHistory(session, folder, WAVE_SHAPER, writer="backfill")
+    target.adopt(readings.coalesce(1).sortWithinPartitions("device_id"))
+    assert sorted_writes == [False]
+    stored = target.read_dated().select("id", "row_date")
+    assert_rows(stored, [(i, at(60 + i // 150 * 86_400).date()) for i in range(3000)])
