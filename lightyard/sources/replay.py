@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lightyard.functions.times import time_cell
+from lightyard.session import partitioned_writer
 from lightyard.sources.tables import MAX_BATCH_BYTES, read_table, table_folder
 from lightyard.storage import Folder
 
@@ -95,4 +96,4 @@ class Replay:
             )
             number = F.size(F.filter(ends, lambda end: end < F.col(order_by)))
         with self._waiting.drafted() as draft:
-            rows.withColumn("range", number).write.partitionBy("range").parquet(draft.path)
+            partitioned_writer(rows.withColumn("range", number), "range").parquet(draft.path)

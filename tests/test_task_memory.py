@@ -12,6 +12,7 @@ from lightyard.operators import history, partitions, spectrum
 from lightyard.plans import commands
 from lightyard.sinks.archive import Archive
 from lightyard.sinks.history import ParquetHistory
+from lightyard.sources.replay import Replay
 from lightyard.streaming.rollup import HourlyRollup
 from tests.support import assert_rows, at, table
 
@@ -132,3 +133,9 @@ def test_a_history_with_more_dates_than_open_files_is_adopted(
     assert sorted_writes == [False]
     stored = target.read_dated().select("id", "row_date")
     assert_rows(stored, [(i, at(60 + i // 150 * 86_400).date()) for i in range(3000)])
+
+
+def test_a_replay_is_cut_into_ranges_without_a_sort(session, readings, folder, sorted_writes):
+    Replay(readings, "id", 2, folder)
+    assert sorted_writes == [False]
+    assert session.read.parquet(f"{folder}/waiting").count() == 3000
