@@ -13,12 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lightyard.llm.text import offsets, runs
+from lightyard.llm.text import offsets
 
 _SYMBOL_BITS = 9
-_SYMBOL_MASK = 2**_SYMBOL_BITS - 1
 _SYMBOLS_PER_KEY = 7
 _FIRST_SYMBOL = _SYMBOL_BITS * (_SYMBOLS_PER_KEY - 1)
+_TOP_BITS = sum(1 << _SYMBOL_BITS * (place + 1) - 1 for place in range(_SYMBOLS_PER_KEY))
 
 
 class Merged(NamedTuple):
@@ -35,6 +35,14 @@ class Merged(NamedTuple):
     common_prefixes: np.ndarray
 
 
+class _Pass(NamedTuple):
+    """Each row's rank by its first ``agreed`` bytes and, if it ties, the row beyond these."""
+
+    agreed: int
+    ranks: np.ndarray
+    beyond: np.ndarray
+
+
 def transform(strings: Sequence[bytes]) -> np.ndarray:
     """The transform of one shard, whose suffixes are sorted by prefix doubling."""
     lengths = np.array([len(string) + 1 for string in strings])
@@ -46,20 +54,22 @@ def transform(strings: Sequence[bytes]) -> np.ndarray:
     padded = np.append(text, np.zeros(_SYMBOLS_PER_KEY, np.int64))
     keys = np.zeros(size, np.int64)
     for shift in range(_SYMBOLS_PER_KEY):
-        keys = keys << _SYMBOL_BITS | padded[shift : shift + size]
-    beyond = _SYMBOL_BITS * np.maximum(_SYMBOLS_PER_KEY - (end_of - np.arange(size)), 0)
-    keys = keys >> beyond << beyond
+        keys <<= _SYMBOL_BITS
+        keys |= padded[shift : shift + size]
+    for left in range(1, _SYMBOLS_PER_KEY):
+        keys[ends[lengths > left] - left] &= -1 << _SYMBOL_BITS * (_SYMBOLS_PER_KEY - left)
     keys[ends] = np.arange(len(strings))
 
     suffixes, ranks, tied = np.arange(size), np.empty(size, np.int64), np.arange(size)
-    depth = _SYMBOLS_PER_KEY
+    moved, depth = np.arange(size), _SYMBOLS_PER_KEY
     while len(tied):
         order = np.argsort(keys)
-        suffixes[tied] = moved = suffixes[tied[order]]
-        starts, counts = runs(keys[order])
-        ranks[moved] = tied[starts].repeat(counts)
-        tied = tied[(counts > 1).repeat(counts)]
-        moved = suffixes[tied]
+        suffixes[tied] = moved = moved.take(order)
+        keys = keys.take(order)
+        parted = np.append(True, keys[1:] != keys[:-1])
+        ranks[moved] = np.maximum.accumulate(tied * parted)
+        still = _tied(parted)
+        tied, moved = tied.take(still), moved.take(still)
         keys = ranks[moved] * size + ranks[np.minimum(moved + depth, end_of[moved])]
         depth *= 2
     return text[suffixes - 1]
@@ -70,9 +80,7 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
 
     If the rows are in order by their first ``h`` bytes, then dealing them out by the symbol before
     them puts the suffixes that are one byte longer in order by ``h + 1`` (Holt and McMillan, 2014).
-    After seven such passes, each further one deals by seven symbols at once. The pass in which two
-    neighbors part gives their common prefix. A row that has parted from both neighbors is final,
-    and later passes skip it (Egidi and Manzini, 2017).
+    After seven such passes, each further one doubles ``h``; see :func:`_refine`.
     """
     symbols = np.concatenate(shards)
     size, bases = len(symbols), offsets([len(shard) for shard in shards])
@@ -81,45 +89,86 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     for base, shard in zip(bases, shards):
         longer[base + np.argsort(shard, kind="stable")] = base + np.arange(len(shard))
     terminators = longer[symbols == 0]
+    first_symbols = np.sort(symbols, kind="stable").astype(np.int64) << _FIRST_SYMBOL
 
-    # A row's tail is the last seven of the symbols by which it has been ordered so far.
-    interleave, tails, stride = np.arange(size), np.zeros(size, np.int64), np.arange(size)
+    # A row's head is the symbols by which it has been ordered so far, packed into one number.
+    interleave, heads = np.arange(size), np.zeros(size, np.int64)
+    for _ in range(_SYMBOLS_PER_KEY):
+        order = np.argsort(symbols.take(interleave), kind="stable")
+        interleave, heads = longer.take(interleave).take(order), heads.take(order)
+        heads >>= _SYMBOL_BITS
+        heads |= first_symbols
+        interleave[: len(terminators)], heads[: len(terminators)] = terminators, 0
+
+    shorter = np.empty(size, np.intp)
+    shorter[longer] = np.arange(size)
+    beyond = interleave
     for _ in range(_SYMBOLS_PER_KEY):
-        before = symbols[interleave]
-        order = np.argsort(before, kind="stable")
-        tails = (before.astype(np.int64) << _FIRST_SYMBOL | tails >> _SYMBOL_BITS)[order]
-        interleave, stride = longer[interleave][order], longer[stride]
-        interleave[: len(terminators)], tails[: len(terminators)] = terminators, 0
-    common_prefixes, parted = np.append(0, np.full(size - 1, depth)), np.arange(size) == 0
-    piles = np.empty(size, np.int32)
-    piles[interleave] = np.cumsum(np.append(True, tails[1:] != tails[:-1]))
-
-    # `places` are the merged positions still open, `rows` the rows there, and `parted` tells which
-    # of them differ from the row before. A row's pile ranks its first seven symbols; 0 if final.
-    places, rows = np.arange(size), interleave.copy()
-    for agreed in range(0, depth, _SYMBOLS_PER_KEY):
-        differs = (tails[1:] != tails[:-1]) | (tails[1:] & _SYMBOL_MASK == 0)
-        parting = np.flatnonzero(differs & ~parted[1:]) + 1
-        further = _common_symbols(tails[parting], tails[parting - 1])
-        common_prefixes[places[parting]], parted[parting] = agreed + further, True
-        final = parted & np.append(parted[1:], True)
-        done, kept = np.flatnonzero(final), np.flatnonzero(~final)
-        interleave[places[done]], piles[rows[done]] = rows[done], 0
-
-        extended = stride[rows]
-        targets = piles[extended]
-        sources = np.flatnonzero(targets)
-        sources = np.sort(targets[sources].astype(np.int64) << 32 | sources) & 0xFFFFFFFF
-        places, parted, rows, tails = places[kept], parted[kept], extended[sources], tails[sources]
-    interleave[places] = rows
-    return Merged(symbols, longer, terminators, interleave, np.minimum(common_prefixes, depth))
+        beyond = shorter.take(beyond)
+    places = np.empty(size, np.int32)
+    places[interleave] = np.arange(size, dtype=np.int32)
+    order, common_prefixes = _refine(heads, places.take(beyond), depth)
+    return Merged(symbols, longer, terminators, interleave.take(order), common_prefixes)
+
+
+def _refine(heads: np.ndarray, beyond: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order by ``depth`` bytes of rows that are in order by head, and its common prefixes.
+
+    ``beyond[r]`` is the row that starts where the ordered part of row ``r`` ends. Rows that tie
+    take the order of the rows beyond them, which doubles that part. A row that has parted from
+    both neighbors is final, and later passes skip it (Egidi and Manzini, 2017).
+    """
+    size = len(heads)
+    common_prefixes = np.append(0, _common_symbols(heads[1:], heads[:-1]))
+    parted = common_prefixes < _SYMBOLS_PER_KEY
+    order, ranks = np.arange(size), np.empty(size, np.int32)
+    # `places` are the positions still open, `rows` the rows there, and `parted` tells which of
+    # them differ from the row before. A row's rank is the place of the first that it ties with.
+    places, rows, agreed, passes = np.arange(size), np.arange(size), _SYMBOLS_PER_KEY, []
+    while agreed < depth:
+        ranks[rows] = piles = np.maximum.accumulate(places * parted)
+        tied = _tied(parted)
+        places, rows, parted, piles = places[tied], rows[tied], parted[tied], piles[tied]
+        targets = beyond.take(rows)
+        if passes:
+            targets, beyond = beyond.take(targets), beyond.copy()
+            beyond[rows] = targets
+        keys = piles * size + ranks.take(targets)
+        moves = np.argsort(keys, kind="stable")
+        keys, rows = keys.take(moves), rows.take(moves)
+        parting = np.flatnonzero((keys[1:] != keys[:-1]) & ~parted[1:]) + 1
+        pairs = targets.take(moves.take(parting - 1)), targets.take(moves.take(parting))
+        common_prefixes[places.take(parting)] = agreed + _common_prefix(*pairs, heads, passes)
+        order[places], parted[parting] = rows, True
+        passes.append(_Pass(agreed, ranks.copy(), beyond))
+        agreed *= 2
+    common_prefixes[places[~parted]] = depth
+    return order, np.minimum(common_prefixes, depth)
+
+
+def _tied(parted: np.ndarray) -> np.ndarray:
+    """The rows that equal a neighbor, given which rows differ from the one before."""
+    return np.flatnonzero(~(parted & np.append(parted[1:], True)))
+
+
+def _common_prefix(
+    a: np.ndarray, b: np.ndarray, heads: np.ndarray, passes: list[_Pass]
+) -> np.ndarray:
+    """How many bytes the rows ``a`` and ``b`` share, if these passes have parted them."""
+    common = np.zeros(len(a), np.int64)
+    for agreed, ranks, beyond in reversed(passes):
+        tied = np.flatnonzero(ranks.take(a) == ranks.take(b))
+        a[tied], b[tied] = beyond.take(a[tied]), beyond.take(b[tied])
+        common[tied] += agreed
+    return common + _common_symbols(heads.take(a), heads.take(b))
 
 
 def _common_symbols(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many leading symbols two packed keys share, short of a terminator."""
-    difference, count = a ^ b, np.zeros(len(a), np.int8)
+    # Only zeros follow a terminator, so the symbols below the lowest set bit count as different.
+    difference, count = a ^ b | (a - 1) & ~a & _TOP_BITS, np.zeros(len(a), np.int8)
     for shift in range(0, _FIRST_SYMBOL + 1, _SYMBOL_BITS):
-        count += (difference < 1 << shift) & (a & _SYMBOL_MASK << shift != 0)
+        count += difference < 1 << shift
     return count.astype(np.int64)
 
 

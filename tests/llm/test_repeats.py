@@ -94,6 +94,26 @@ def test_merged_transforms_equal_the_sorted_suffixes(seed):
         assert merged.symbols[merged.interleave].tolist() == bwt.transform(strings).tolist()
 
 
+def test_a_deep_merge_takes_few_passes(monkeypatch):
+    text = prose("deep", 150).encode()
+    strings = [text, text[:600] + b"?" + text[601:], text[100:], b"ab" * 300]
+    shards, sorts = [bwt.transform(strings[:2]), bwt.transform(strings[2:])], []
+
+    def counted(sort):
+        return lambda *values, **options: sorts.append(sort) or sort(*values, **options)
+
+    for name in ("sort", "argsort"):
+        monkeypatch.setattr(np, name, counted(getattr(np, name)))
+    merged = bwt.merge(shards, depth=500)
+    assert len(sorts) < 20
+
+    owners, remaining, lengths = bwt.locate(merged)
+    suffixes = [strings[i][lengths[i] - left :][:500] for i, left in zip(owners, remaining)]
+    assert suffixes == sorted(s[i:][:500] for s in strings for i in range(len(s) + 1))
+    common = [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
+    assert merged.common_prefixes.tolist() == [0, *common]
+
+
 @pytest.mark.parametrize("remover", [substring_dedup, suffix_dedup])
 def test_short_texts_alone_lose_nothing(spark, remover):
     result = remover.remove_repeats(documents(spark, [None, "", "short", "short"]))
