@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 ROWS_PER_TASK = 500_000
 
@@ -15,5 +15,12 @@ def spread(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
     """
     if n_rows <= ROWS_PER_TASK:
         return rows.repartition(*keys)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(n_rows // ROWS_PER_TASK + 1, cores), *keys)
+    needed = n_rows // ROWS_PER_TASK + 1
+    return rows.repartition(max(needed, _fewest_tasks(rows.sparkSession)), *keys)
+
+
+def _fewest_tasks(spark: SparkSession) -> int:
+    """How many tasks the session would give a shuffle of its own accord, at the least."""
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
