@@ -110,6 +110,20 @@ def first_arrivals(snapshots: DataFrame) -> DataFrame:
     return least_per_key(snapshots, SNAPSHOT_KEY, *ARRIVAL_ORDER)
 
 
+def gather_repeats(snapshots: DataFrame, n_tasks: int) -> DataFrame:
+    """Partition snapshots by device and poll into ``n_tasks``, or the session's number if greater.
+
+    On the way, the repeats of a snapshot are dealt into ``n_tasks`` shares, of which only the first
+    arrivals go on. So a flood of them does not meet in one task.
+    """
+    key = [*SNAPSHOT_KEY, "_salt"]
+    salted = snapshots.withColumn("_salt", F.pmod(F.hash(*ARRIVAL_ORDER), n_tasks))
+    thinned = least_per_key(salted.repartition(n_tasks, *key), key, *ARRIVAL_ORDER).drop("_salt")
+    # With fewer partitions than the other side of a join, the profiles would be shuffled again.
+    usual = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return thinned.repartition(max(n_tasks, usual), "device_id", "polled_at")
+
+
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each device's most recently polled snapshot; of repeats, the first to arrive."""
     newest_first = -epoch_micros(F.col("polled_at"))

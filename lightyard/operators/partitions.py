@@ -1,10 +1,12 @@
-"""Shuffles that give each task a bounded number of rows."""
+"""Shuffles that give each task a bounded number of rows or bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
+BYTES_PER_TASK = 128 * 2**20
 
 
 def spread(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
@@ -19,6 +21,12 @@ def spread(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(max(needed, _fewest_tasks(rows.sparkSession)), *keys)
 
 
+def tasks_for(rows: DataFrame, payload: str) -> int:
+    """How many tasks get at most about :data:`BYTES_PER_TASK` of a column each, uncompressed."""
+    n_bytes = rows.agg(F.sum(F.octet_length(payload))).first()[0] or 0
+    return max(n_bytes // BYTES_PER_TASK + 1, _fewest_tasks(rows.sparkSession))
+
+
 def _fewest_tasks(spark: SparkSession) -> int:
     """How many tasks the session would give a shuffle of its own accord, at the least."""
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":

@@ -12,6 +12,7 @@ from lightyard.functions.numbers import finite, slot_of
 from lightyard.functions.times import HOUR, cell_start, seconds_between
 from lightyard.operators import history, messages
 from lightyard.operators.history import SNAPSHOT
+from lightyard.operators.partitions import tasks_for
 from lightyard.operators.series import with_neighbors, with_running
 from lightyard.schemas import UNKNOWN_DEVICE
 
@@ -158,10 +159,16 @@ def connections_between(sketches: DataFrame, first: date, last: date) -> DataFra
 
 
 def storable_snapshots(telemetry: DataFrame, feed: Feed) -> DataFrame:
-    """The snapshots on the broker that should have ``n_rows`` rows in a history table."""
+    """The snapshots on the broker that should have ``n_rows`` rows in a history table.
+
+    They are partitioned by device and poll. Each holds a whole profile, so the messages are weighed
+    first: more or longer ones get more tasks and not larger ones.
+    """
+    n_tasks = tasks_for(telemetry.where(F.col("topic") == feed.topic), "msg_value")
+    snapshots = messages.snapshot_messages(messages.decode(telemetry, feed))
     n_rows = F.size(F.filter("profile", lambda element: messages.is_storable(element, feed)))
     return (
-        messages.first_arrivals(messages.snapshot_messages(messages.decode(telemetry, feed)))
+        messages.first_arrivals(messages.gather_repeats(snapshots, n_tasks))
         .withColumn("n_rows", n_rows.cast("bigint"))
         .where("n_rows > 0")
     )

@@ -91,6 +91,11 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.write.partitionBy(*columns)
 
 
+def writes_unsorted(spark: SparkSession, n_folders: int) -> bool:
+    """Whether a task of a :func:`partitioned_writer` can fill so many folders without a sort."""
+    return n_folders < int(spark.conf.get(_OPEN_FILES_SETTING, str(_OPEN_FILES)))
+
+
 class Scratch:
     """The intermediate tables of a job of many steps, which go when the ``with`` block ends.
 

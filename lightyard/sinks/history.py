@@ -18,7 +18,7 @@ from lightyard.operators.history import on_days, with_row_date
 from lightyard.operators.messages import ARRIVAL_ORDER, feed_elements, has_required, split_required
 from lightyard.operators.serial_ids import count_per_partition, serial_id
 from lightyard.schemas import TABLES
-from lightyard.session import cached
+from lightyard.session import cached, writes_unsorted
 from lightyard.sinks.tables import BatchTable, in_few_files
 
 IDENTITY = ("message_id", "pos", "device_id", "polled_at")
@@ -198,11 +198,19 @@ class ParquetHistory(History):
         return on_days(self._table.read(), {day for batch in batches for day in self._days(batch)})
 
     def adopt(self, existing: DataFrame) -> None:
-        """Start a new table as a copy of an existing history, whose rows keep their ids."""
+        """Start a new table as a copy of an existing history, whose rows keep their ids.
+
+        A task that meets too many dates sorts all of its rows. So a history of that many dates is
+        first regrouped by date, into small tasks.
+        """
         if not self._batches():
+            rows = with_row_date(existing)
             greatest = F.max("id"), F.max("batch_id"), epoch_micros(F.max("created_at"))
-            progress = Progress(*existing.agg(*greatest).first())
-            self._write(existing, f"{self._ADOPTED}-0", progress)
+            days = rows.groupBy("row_date").agg(*greatest).drop("row_date").collect()
+            progress = reduce(Progress.merged, (Progress(*day) for day in days), Progress())
+            if not writes_unsorted(rows.sparkSession, len(days)):
+                rows = rows.hint("rebalance", "row_date")
+            self._write(rows, f"{self._ADOPTED}-0", progress)
 
     def merge_batches(self) -> None:
         """Merge the files of all appended batches, date by date. No row is merged twice."""

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from lightyard.feeds import WAVE_SHAPER
 from lightyard.models import baselines
-from lightyard.operators import history, partitions, spectrum
+from lightyard.operators import history, messages, partitions, spectrum
 from lightyard.plans import commands
 from lightyard.sinks.archive import Archive
-from lightyard.sinks.history import ParquetHistory
+from lightyard.sinks.history import ParquetHistory, Progress
 from lightyard.sources.replay import Replay
+from lightyard.streaming.consumer import backfill
 from lightyard.streaming.rollup import HourlyRollup
-from tests.support import assert_rows, at, table
+from tests.support import assert_rows, at, epoch, shaper_message, table
 
 ROWS_PER_TASK = 200
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -60,6 +61,20 @@ def sorted_writes(monkeypatch):
     return writes
 
 
+@pytest.fixture
+def sorted_messages(monkeypatch):
+    """For each search for first arrivals, the most messages that one task sorts."""
+    sizes, least_per_key = [], messages.least_per_key
+
+    def noting(rows, *arguments):
+        sizes.append(largest_task(rows))
+        return least_per_key(rows, *arguments)
+
+    monkeypatch.setattr(partitions, "BYTES_PER_TASK", 10_000)
+    monkeypatch.setattr(messages, "least_per_key", noting)
+    return sizes
+
+
 def plan_of(rows, capsys):
     rows.explain()
     return capsys.readouterr().out
@@ -139,3 +154,39 @@ def test_a_replay_is_cut_into_ranges_without_a_sort(session, readings, folder, s
     Replay(readings, "id", 2, folder)
     assert sorted_writes == [False]
     assert session.read.parquet(f"{folder}/waiting").count() == 3000
+
+
+@pytest.mark.parametrize(("n_readings", "most"), [(1, 130), (6, 45)])
+def test_a_backfill_sorts_few_profiles_in_each_task(
+    session, readings, folder, sorted_messages, n_readings, most
+):
+    profile = [(193.1, 6.0, 0.0, 1)] * n_readings
+    sent = [shaper_message(device, device, 60, profile) for device in range(1, 601)]
+    target = ParquetHistory(session, folder, WAVE_SHAPER)
+    target.adopt(readings)
+    inserted = backfill(table(session, "telemetry_messages", sent).coalesce(1), target)
+    assert max(sorted_messages) < most
+    assert_rows(inserted, [(d, at(60), d, n_readings, "lost") for d in range(51, 601)])
+    assert_rows(target.read().select("id"), [(i,) for i in range(3000 + 550 * n_readings)])
+
+
+def test_a_flood_of_repeats_is_backfilled_in_small_tasks(session, folder, sorted_messages):
+    sent = [shaper_message(n, 1, 0, [(193.1, n, 0.0, 1)], appended=900 - n) for n in range(900)]
+    # The first arrival counts even if it is empty.
+    sent += [shaper_message(900 + n, 2, 0, [(193.1, 6.0, 0.0, 1)] * n) for n in range(5)]
+    target = ParquetHistory(session, folder, WAVE_SHAPER)
+    inserted = backfill(table(session, "telemetry_messages", sent).coalesce(1), target)
+    assert max(sorted_messages) < len(sent) / 3
+    assert_rows(inserted, [(1, at(0), 899, 1, "pending")])
+    assert_rows(target.read().select("device_id", "attenuation"), [(1, 899.0)])
+
+
+def test_no_task_that_adopts_a_long_history_runs_out_of_open_files(session, readings, folder):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    target = ParquetHistory(session, folder, WAVE_SHAPER)
+    target.adopt(readings.coalesce(1))
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1).alias("task")
+    written = target.read_dated().select(task, "row_date").distinct().collect()
+    assert max(Counter(file.task for file in written).values()) < int(session.conf.get(OPEN_FILES))
+    assert_rows(target.read().select("id"), [(i,) for i in range(3000)])
+    assert target.progress() == Progress(2999, 0, int(epoch(60 + 19 * 86_400)) * 10**6)
