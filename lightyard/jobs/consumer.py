continue_history_and_report: compute the report in small tasks

Symptom: On a long history the daily report spilled to disk, and its tasks held more as the tables grew.
Evidence: At 100 times sf0.1 all 1,166 MB of spill came from the scan that feeds the report's shuffle. Above 200 partitions Spark buffers a whole input split there, and splits are sized by compressed bytes, so each held millions of readings.
Fix: Store the tables in 4 MiB row groups and compute the report in tasks of 8 MiB, with routing digests as bytes instead of hex text. The session's settings are put back afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1549 -> 1728 s, shuffle 3.51 -> 3.33 GB, spill 0.84 -> 0.00 GB, read 27.67 -> 26.95 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1107 -> 134 MB; at 6 GB of input CPU 6633 -> 6651 s, shuffle 21.07 -> 19.99 GB, spill 9.63 -> 0.00 GB, read 139.78 -> 145.24 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 839 -> 168 MB; with hot keys, at 1 GB of input CPU 1771 -> 1620 s, shuffle 4.83 -> 4.23 GB, spill 0.97 -> 0.00 GB, read 27.80 -> 27.33 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 120 MB.

@@ -14,7 +14,7 @@ from lightyard.functions.times import HOUR
 from lightyard.jobs import producer
 from lightyard.operators import messages
 from lightyard.operators.quality import daily_activity
-from lightyard.session import side_by_side, work_folder
+from lightyard.session import pin, side_by_side, small_row_groups, small_tasks, work_folder
 from lightyard.sinks.history import ParquetHistory
 from lightyard.sinks.tables import write_table
 from lightyard.sinks.topics import FolderTopics
@@ -162,19 +162,23 @@ def continue_history_and_report(
     """
     folder, this_run = work_folder(spark, out_dir), work_folder(spark)
     targets = [parquet_target(spark, folder, f, "catch_up", with_message_id=False) for f in FEEDS]
-    for target in targets:
-        target.adopt(read_table(spark, data_dir, target.feed.table))
+    with small_row_groups(spark):
+        for target in targets:
+            target.adopt(read_table(spark, data_dir, target.feed.table))
 
     wanted = reduce(or_, ((F.col("topic") == t.feed.topic) & t.is_new() for t in targets))
     replay = Replay.of_table(spark, data_dir, "telemetry_messages", this_run, wanted)
-    replay.play(start_in_order(replay.stream, targets, f"{this_run}/checkpoint"))
+    with small_row_groups(spark):
+        replay.play(start_in_order(replay.stream, targets, f"{this_run}/checkpoint"))
     reports = (
         daily_activity(target.read(), target.feed, target.last_adopted_id()).select(
             F.lit(target.feed.table).alias("source_table"), "*"
         )
         for target in targets
     )
-    return reduce(DataFrame.union, reports)
+    # Spark sizes tasks when a query runs, so the report has to be computed inside the block.
+    with small_tasks(spark):
+        return pin(reduce(DataFrame.union, reports), f"{this_run}/report")
 
 
 def backfill_lost_messages(

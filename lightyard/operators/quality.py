@@ -189,7 +189,7 @@ def daily_activity(table: DataFrame, feed: Feed, last_old_id: int) -> DataFrame:
         n_new_readings=F.count_if(F.col("id") > last_old_id),
         n_measured=F.count(finite(loss)),
         total_db=F.sum(finite(loss)),
-        routing=F.sha2(F.sort_array(F.collect_set(route)).cast("string"), 256),
+        routing=F.unhex(F.sha2(F.sort_array(F.collect_set(route)).cast("string"), 256)),
     )
     compared = with_neighbors(
         snapshots,

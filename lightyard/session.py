@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 16
+# Compressed. In memory, the same rows take more than ten times as much.
+SMALL_TASK_BYTES = 8 * 2**20
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -96,6 +98,46 @@ def writes_unsorted(spark: SparkSession, n_folders: int) -> bool:
     return n_folders < int(spark.conf.get(_OPEN_FILES_SETTING, str(_OPEN_FILES)))
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give the tasks of the actions in a ``with`` block about :data:`SMALL_TASK_BYTES` of input.
+
+    A task that feeds more than 200 partitions holds all of its rows until it has read the last.
+    So does one that sorts. Files are only split between row groups: see :func:`small_row_groups`.
+    """
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": SMALL_TASK_BYTES,
+        # Or every small file would get a task of its own.
+        "spark.sql.files.openCostInBytes": SMALL_TASK_BYTES // 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
+    }
+    return _at_most(spark, sizes)
+
+
+def small_row_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write the Parquet files of a ``with`` block so that :func:`small_tasks` can split them."""
+    return _at_most(spark, {"parquet.block.size": SMALL_TASK_BYTES // 2})
+
+
+@contextmanager
+def _at_most(spark: SparkSession, sizes: Mapping[str, int]) -> Iterator[None]:
+    """Lower the session's byte sizes inside the block. Those that are lower already stay."""
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    earlier = {}
+    for name, size in sizes.items():
+        value = spark.conf.get(name, None)
+        if value is None or to_bytes(value) > size:
+            earlier[name] = value
+            spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 class Scratch:
     """The intermediate tables of a job of many steps, which go when the ``with`` block ends.
 

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lightyard.feeds import WAVE_SHAPER
+from lightyard.jobs.consumer import continue_history_and_report
 from lightyard.models import baselines
 from lightyard.operators import history, messages, partitions, spectrum
 from lightyard.plans import commands
+from lightyard.session import small_row_groups, small_tasks
 from lightyard.sinks.archive import Archive
 from lightyard.sinks.history import ParquetHistory, Progress
 from lightyard.sources.replay import Replay
 from lightyard.streaming.consumer import backfill
 from lightyard.streaming.rollup import HourlyRollup
-from tests.support import assert_rows, at, epoch, shaper_message, table
+from tests.support import assert_rows, at, epoch, shaper_message, switch_message, table
 
 ROWS_PER_TASK = 200
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -190,3 +192,61 @@ def test_no_task_that_adopts_a_long_history_runs_out_of_open_files(session, read
     assert max(Counter(file.task for file in written).values()) < int(session.conf.get(OPEN_FILES))
     assert_rows(target.read().select("id"), [(i,) for i in range(3000)])
     assert target.progress() == Progress(2999, 0, int(epoch(60 + 19 * 86_400)) * 10**6)
+
+
+def test_the_daily_report_splits_a_large_file_over_many_tasks(spark, folder, monkeypatch):
+    session, n_rows, sizes = spark.newSession(), 40_000, []
+
+    def noting(rows, *arguments):
+        sizes.append(largest_task(rows))
+        return partitions.spread(rows, *arguments)
+
+    monkeypatch.setattr("lightyard.session.SMALL_TASK_BYTES", 32 * 2**10)
+    monkeypatch.setattr(history, "spread", noting)
+    stored = session.range(1, n_rows + 1, numPartitions=1).selectExpr(
+        "id",
+        "1L AS device_id",
+        f"TIMESTAMP_NTZ '{at(0)}' + INTERVAL 1 SECOND * id AS polled_at",
+        *("0 AS pos", "193d AS frequency", "2d AS attenuation", "1 AS port_number"),
+        *("1 AS port1", "int(id div 100) AS port2", "0L AS batch_id", "polled_at AS created_at"),
+    )
+    for name in ("ofs_profile", "wss_profile"):
+        stored.write.parquet(f"{folder}/{name}.parquet")
+    table(session, "telemetry_messages", []).write.parquet(f"{folder}/telemetry_messages.parquet")
+
+    report = continue_history_and_report(session, folder, f"{folder}/out")
+    assert len(sizes) == 2 and max(sizes) < n_rows / 5
+    assert_rows(
+        report,
+        [
+            ("ofs_profile", 1, at(0).date(), n_rows, n_rows, 0, None, n_rows // 100),
+            ("wss_profile", 1, at(0).date(), n_rows, n_rows, 0, 2.0, 0),
+        ],
+    )
+
+
+def test_the_daily_report_skips_repeats_and_rows_without_identity(session, folder):
+    twice = [(1, 1, at(0), 0, 1, 11, 0, at(1))] * 2
+    no_time, no_device = (2, 1, None, 0, 1, 12, 0, at(1)), (3, None, at(0), 0, 1, 12, 0, at(1))
+    change = switch_message(1, 1, 90, [(1, 12), (2, None)])
+    given = {
+        "ofs_profile": [*twice, no_time, no_device],
+        "wss_profile": [],
+        "telemetry_messages": [change, change, (2, change[1], None, None, at(95))],
+    }
+    for name, rows in given.items():
+        table(session, name, rows).write.parquet(f"{folder}/{name}.parquet")
+    report = continue_history_and_report(session, folder, f"{folder}/out")
+    assert_rows(report, [("ofs_profile", 1, at(0).date(), 2, 2, 1, None, 1)])
+
+
+def test_task_sizes_are_only_lowered_and_then_put_back(session):
+    split = "spark.sql.files.maxPartitionBytes"
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(split, "1g")
+    session.conf.set(merged, "16k")
+    before = session.conf.getAll
+    with pytest.raises(KeyError), small_row_groups(session), small_tasks(session):
+        assert int(session.conf.get(split)) < 2**30 and session.conf.get(merged) == "16k"
+        raise KeyError
+    assert session.conf.getAll == before
