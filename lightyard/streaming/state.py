stream_drop_resent_messages: read and hash each batch once

Symptom: The resend filter read and hashed each batch about twice, and then read all its digests back for the next batch.
Evidence: At 10 times sf0.1, up to four jobs raced to fill the same cache and read 760,873 rows for 405,862 messages. The second batch also scanned and shuffled all 203,050 digests of the first, of which 40,833 could still matter.
Fix: Find the batch's time span first, which fills the cache once. Use that span to store only the digests that can still match, and to skip the semi join with them when the batch is longer than the memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 561 -> 524 s, shuffle 2.03 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 25.81 -> 15.44 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2229 -> 1894 s, shuffle 12.28 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 124.79 -> 84.39 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 624 -> 485 s, shuffle 2.03 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 23.43 -> 15.44 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -76,9 +76,10 @@ class RecentRows(_ExpiringBatches):
         self._time = time
         self._times: dict[int, list[int]] = {}
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame, batch_id: int, times: Sequence[int | None] = ()) -> None:
+        """Store a batch. Its latest arrival and time, if given as ``times``, spare a scan."""
         latest = F.max("appended_at"), F.max(F.greatest("appended_at", self._time))
-        times = rows.agg(*map(epoch_micros, latest)).first()
+        times = times or rows.agg(*map(epoch_micros, latest)).first()
         if times[0] is not None:
             self.keep(rows, batch_id, _times=times)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from lightyard.feeds import FIBER_SWITCH, WAVE_SHAPER, Feed
 from lightyard.functions.envelopes import read_key
 from lightyard.functions.times import (
     HOUR,
+    MICROS_PER_SECOND,
     MINUTE,
     epoch_micros,
     from_epoch_micros,
@@ -42,16 +45,21 @@ class ResendFilter(Monitor):
         return stream.withColumn("digest", F.unhex(F.sha2(F.concat(*parts), 256)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        memory = seconds(self.memory_seconds)
+        memory, lookback = seconds(self.memory_seconds), self.memory_seconds + GRACE_SECONDS
         with cached(batch) as arrivals:
+            # This also fills the cache. Scans that race to fill it each read and hash the batch.
+            span = F.min("appended_at"), F.max("appended_at")
+            start, end = arrivals.agg(*map(epoch_micros, span)).first()
             digests = arrivals.select("digest", "appended_at")
-            remembered = self.recent.recent(self.memory_seconds + GRACE_SECONDS, before=batch_id)
-            copied = remembered.join(digests, "digest", "left_semi").toDF("digest", "last_at")
+            remembered = self.recent.recent(lookback, before=batch_id)
+            # Picking out what has a copy in the batch only pays if the batch is the shorter side.
+            if end is None or end - start < lookback * MICROS_PER_SECOND:
+                remembered = remembered.join(digests, "digest", "left_semi")
             sightings = arrivals.select(
                 "digest",
                 F.col("appended_at").alias("last_at"),
                 F.struct(*messages.ARRIVAL_ORDER).alias("first"),
-            ).unionByName(copied, allowMissingColumns=True)
+            ).unionByName(remembered.toDF("digest", "last_at"), allowMissingColumns=True)
             # In a cell as wide as the memory only the first new copy can pass, so a flood of
             # copies shrinks to one row per cell before it is shuffled. What is remembered from
             # earlier batches has a null cell, and so comes first.
@@ -64,11 +72,13 @@ class ResendFilter(Monitor):
                 .where(F.col("pause").isNull() | (F.col("pause") > memory))
                 .select("digest", "first.message_id")
             )
+            oldest = from_epoch_micros(F.lit(end).cast("bigint")) - seconds(lookback)
+            still_needed = digests.where(F.col("appended_at") >= oldest)
             self.store(
                 batch_id,
                 {
                     self.passed.append: arrivals.join(passing, passing.columns, "left_semi"),
-                    self.recent.add: digests,
+                    partial(self.recent.add, times=(end, end)): still_needed,
                 },
             )
 

@@ -79,6 +79,43 @@ def test_dropped_copies_prolong_the_memory_and_old_messages_are_forgotten(spark,
     assert monitor.recent.read().count() == 1
 
 
+def test_of_a_long_batch_only_the_end_is_remembered(spark, folder):
+    def copy(message_id, device, appended):
+        return switch_message(message_id, device, 0, [], appended=appended)
+
+    day = [copy(hour, hour, hour * 3600) for hour in range(1, 25)]
+    day.append(copy(25, 25, 18 * 3600 - GRACE_SECONDS))
+    resent = [copy(26, 25, 24 * 3600 - GRACE_SECONDS), copy(27, 18, 24 * 3600)]
+    forgotten = [copy(28, 17, 24 * 3600), copy(29, 24, 31 * 3600)]
+    monitor = feed(traffic.ResendFilter(spark, folder), day, [*resent, *forgotten])
+    assert_rows(monitor.read(), [*day, *forgotten])
+    assert monitor.recent.read_batches([0]).count() == 8
+
+
+def test_a_batch_is_read_once_before_its_writes_start(spark, folder):
+    n_read, read_before_writes = spark.sparkContext.accumulator(0), []
+
+    class Noting(traffic.ResendFilter):
+        def store(self, batch_id, writes):
+            read_before_writes.append(n_read.value)
+            super().store(batch_id, writes)
+
+    sent = [switch_message(n, n, 0, []) for n in range(10)]
+    counted = spark.sparkContext.parallelize(sent).map(lambda row: n_read.add(1) or row)
+    assert_rows(feed(Noting(spark, folder), counted).read(), sent)
+    assert read_before_writes == [n_read.value] == [len(sent)]
+
+
+@pytest.mark.parametrize("batch_seconds", [1, 86_400])
+def test_messages_with_nulls_or_repeated_ids_are_filtered(spark, folder, batch_seconds):
+    blank, empty = (1, "a", None, None, at(0)), (2, "a", b"", b"", at(0))
+    untimed, other = (3, "b", None, None, None), (6, None, None, None, at(batch_seconds))
+    resent = (4, "b", None, None, None), (5, "a", None, None, at(1))
+    batches = [untimed, resent[0]], [blank, empty, empty], [resent[1], other]
+    monitor = feed(traffic.ResendFilter(spark, folder), *batches)
+    assert_rows(monitor.read(), [untimed, blank, empty, empty, other])
+
+
 def test_a_small_batch_after_a_large_one_writes_little_state(spark, folder):
     def spectrum(device):
         return shaper_message(device, device, 0, [(193.1, 1.0, 0.0, 1)])
