@@ -13,7 +13,7 @@ from lightyard.feeds import FEEDS, FIBER_SWITCH, WAVE_SHAPER, Feed
 from lightyard.functions.times import HOUR
 from lightyard.jobs import producer
 from lightyard.operators import messages
-from lightyard.operators.quality import daily_activity
+from lightyard.operators.quality import daily_activity, snapshot_tasks
 from lightyard.session import pin, side_by_side, small_row_groups, small_tasks, work_folder
 from lightyard.sinks.history import ParquetHistory
 from lightyard.sinks.tables import write_table
@@ -187,11 +187,12 @@ def backfill_lost_messages(
     """Take over both history tables and insert the snapshots that never reached them."""
     folder = work_folder(spark, out_dir)
     telemetry = read_table(spark, data_dir, "telemetry_messages")
+    n_tasks = snapshot_tasks(telemetry, *FEEDS)
 
     def fill(feed: Feed) -> DataFrame:
         target = parquet_target(spark, folder, feed, writer="backfill")
         target.adopt(read_table(spark, data_dir, feed.table))
-        inserted = backfill(telemetry, target)
+        inserted = backfill(telemetry, target, n_tasks[feed])
         return inserted.select(F.lit(feed.table).alias("target_table"), "*")
 
     return reduce(DataFrame.union, side_by_side(spark, *(partial(fill, feed) for feed in FEEDS)))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +25,15 @@ def spread(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(max(needed, _fewest_tasks(rows.sparkSession)), *keys)
 
 
-def tasks_for(rows: DataFrame, payload: str) -> int:
-    """How many tasks get at most about :data:`BYTES_PER_TASK` of a column each, uncompressed."""
-    n_bytes = rows.agg(F.sum(F.octet_length(payload))).first()[0] or 0
-    return max(n_bytes // BYTES_PER_TASK + 1, _fewest_tasks(rows.sparkSession))
+def tasks_for(rows: DataFrame, payload: str, conditions: Sequence[Column]) -> list[int]:
+    """How many tasks get at most about :data:`BYTES_PER_TASK` of a column each, uncompressed.
+
+    One scan gives that number for the rows that meet each of the ``conditions``.
+    """
+    totals = (F.zeroifnull(F.sum(F.when(met, F.octet_length(payload)))) for met in conditions)
+    weights = rows.where(reduce(or_, conditions)).agg(*totals).first()
+    fewest = _fewest_tasks(rows.sparkSession)
+    return [max(n_bytes // BYTES_PER_TASK + 1, fewest) for n_bytes in weights]
 
 
 def _fewest_tasks(spark: SparkSession) -> int:

@@ -158,13 +158,19 @@ def connections_between(sketches: DataFrame, first: date, last: date) -> DataFra
     )
 
 
-def storable_snapshots(telemetry: DataFrame, feed: Feed) -> DataFrame:
+def snapshot_tasks(telemetry: DataFrame, *feeds: Feed) -> dict[Feed, int]:
+    """The ``n_tasks`` of :func:`storable_snapshots` for each feed, from one scan."""
+    topics = [F.col("topic") == feed.topic for feed in feeds]
+    return dict(zip(feeds, tasks_for(telemetry, "msg_value", topics)))
+
+
+def storable_snapshots(telemetry: DataFrame, feed: Feed, n_tasks: int | None = None) -> DataFrame:
     """The snapshots on the broker that should have ``n_rows`` rows in a history table.
 
     They are partitioned by device and poll. Each holds a whole profile, so the messages are weighed
-    first: more or longer ones get more tasks and not larger ones.
+    first, unless ``n_tasks`` is known: more or longer ones get more tasks and not larger ones.
     """
-    n_tasks = tasks_for(telemetry.where(F.col("topic") == feed.topic), "msg_value")
+    n_tasks = n_tasks or snapshot_tasks(telemetry, feed)[feed]
     snapshots = messages.snapshot_messages(messages.decode(telemetry, feed))
     n_rows = F.size(F.filter("profile", lambda element: messages.is_storable(element, feed)))
     return (

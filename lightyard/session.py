@@ -93,9 +93,14 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.write.partitionBy(*columns)
 
 
+def most_unsorted_folders(spark: SparkSession) -> int:
+    """How many folders a task of a :func:`partitioned_writer` can fill without a sort."""
+    return int(spark.conf.get(_OPEN_FILES_SETTING, str(_OPEN_FILES))) - 1
+
+
 def writes_unsorted(spark: SparkSession, n_folders: int) -> bool:
     """Whether a task of a :func:`partitioned_writer` can fill so many folders without a sort."""
-    return n_folders < int(spark.conf.get(_OPEN_FILES_SETTING, str(_OPEN_FILES)))
+    return n_folders <= most_unsorted_folders(spark)
 
 
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import time
 from abc import ABC, abstractmethod
@@ -9,8 +10,9 @@ from collections.abc import Callable, Collection
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lightyard.feeds import Feed
 from lightyard.functions.times import epoch_micros, from_epoch_micros
@@ -18,11 +20,15 @@ from lightyard.operators.history import on_days, with_row_date
 from lightyard.operators.messages import ARRIVAL_ORDER, feed_elements, has_required, split_required
 from lightyard.operators.serial_ids import count_per_partition, serial_id
 from lightyard.schemas import TABLES
-from lightyard.session import cached, writes_unsorted
+from lightyard.session import cached, most_unsorted_folders, partitioned_writer, writes_unsorted
 from lightyard.sinks.tables import BatchTable, in_few_files
+from lightyard.storage import Draft, OwnFolder
 
 IDENTITY = ("message_id", "pos", "device_id", "polled_at")
 IDENTITY_SCHEMA = "message_id bigint, pos int, device_id bigint, polled_at timestamp_ntz"
+# As many rows as Spark's Parquet reader decodes at once.
+_FIRST_ROWS = 4096
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class BatchRefused(ValueError):
@@ -200,17 +206,20 @@ class ParquetHistory(History):
     def adopt(self, existing: DataFrame) -> None:
         """Start a new table as a copy of an existing history, whose rows keep their ids.
 
-        A task that meets too many dates sorts all of its rows. So a history of that many dates is
-        first regrouped by date, into small tasks.
+        The history is read once, and its progress is found while it is being written.
         """
-        if not self._batches():
-            rows = with_row_date(existing)
-            greatest = F.max("id"), F.max("batch_id"), epoch_micros(F.max("created_at"))
-            days = rows.groupBy("row_date").agg(*greatest).drop("row_date").collect()
-            progress = reduce(Progress.merged, (Progress(*day) for day in days), Progress())
-            if not writes_unsorted(rows.sparkSession, len(days)):
-                rows = rows.hint("rebalance", "row_date")
-            self._write(rows, f"{self._ADOPTED}-0", progress)
+        if self._batches():
+            return
+        rows, seen = with_row_date(existing), Observation()
+        observed = rows.observe(
+            seen,
+            F.max("id").alias("last_id"),
+            F.max("batch_id").alias("last_batch_id"),
+            epoch_micros(F.max("created_at")).alias("last_write"),
+        )
+        with self._table.batch_folder(f"{self._ADOPTED}-0").drafted() as draft:
+            _write_by_date(observed, self._table.schema, _usual_days(rows), draft)
+            draft.write_note(self._PROGRESS, json.dumps(Progress(**seen.get)._asdict()))
 
     def merge_batches(self) -> None:
         """Merge the files of all appended batches, date by date. No row is merged twice."""
@@ -284,3 +293,45 @@ class ParquetHistory(History):
 
 def _arrival() -> Column:
     return F.array(epoch_micros(F.col("appended_at")), "message_id")
+
+
+def _usual_days(rows: DataFrame) -> range:
+    """A guess at the dates, in days since 1970, that hold nine tenths of the rows."""
+    seen = Observation()
+    ends = F.percentile_approx(F.unix_date("row_date"), [0.05, 0.95], 100).alias("ends")
+    # Each task stops at the limit by itself, so the start of every partition is observed.
+    if rows.select("row_date").observe(seen, ends).limit(_FIRST_ROWS).count() == 0:
+        return range(0)
+    first, last = seen.get["ends"] or (0, 0)
+    return range(first, last + 1)
+
+
+def _write_by_date(rows: DataFrame, schema: StructType, usual_days: range, draft: Draft) -> None:
+    """Write all rows to the folders of their dates. ``usual_days`` affects speed only.
+
+    A task that meets too many dates sorts all of its rows, unless they are first regrouped by date.
+    If the usual dates are few, they are written as they come. The rows of other dates then share a
+    single folder, and only they are regrouped.
+    """
+    spark, n_folders = rows.sparkSession, len(usual_days) + 1
+
+    def write_regrouped(some: DataFrame) -> None:
+        regrouped = with_row_date(some).hint("rebalance", "row_date").to(schema)
+        partitioned_writer(regrouped, "row_date").parquet(draft.path, mode="append")
+
+    # Only an empty history has no usual days. Spark would drop what is observed before its shuffle.
+    if usual_days and not writes_unsorted(spark, n_folders):
+        write_regrouped(rows)
+        return
+    margin = (most_unsorted_folders(spark) - n_folders) // 2
+    near = F.unix_date("row_date").between(usual_days.start - margin, usual_days.stop - 1 + margin)
+    filed = rows.withColumn("row_date", F.when(near, F.col("row_date"))).to(schema)
+    staging = OwnFolder(spark, f"{draft.path}/staging-")
+    partitioned_writer(filed, "row_date").parquet(staging.path)
+    for day in staging.suffixes("row_date="):
+        written = staging / f"row_date={day}"
+        if day == _NULL_PARTITION:
+            write_regrouped(spark.read.schema(filed.drop("row_date").schema).parquet(written.path))
+        else:
+            written.move_to(draft / f"row_date={day}")
+    staging.discard()

@@ -103,15 +103,16 @@ def start_in_order(
     return start_batches(telemetry, write, checkpoint, trigger)
 
 
-def backfill(telemetry: DataFrame, target: ParquetHistory) -> DataFrame:
+def backfill(telemetry: DataFrame, target: ParquetHistory, n_tasks: int | None = None) -> DataFrame:
     """Insert the snapshots that are among the messages but not in the table, and return them.
 
     Only the dates of these snapshots are read. The ``reason`` is ``lost`` if the table has been
-    written to since a snapshot arrived.
+    written to since a snapshot arrived. A caller that fills several tables can get ``n_tasks`` for
+    all of them from :func:`~lightyard.operators.quality.snapshot_tasks`.
     """
     last_write = F.lit(target.progress().last_write)
     reason = F.when(epoch_micros(F.col("appended_at")) <= last_write, "lost").otherwise("pending")
-    with cached(quality.storable_snapshots(telemetry, target.feed)) as offered:
+    with cached(quality.storable_snapshots(telemetry, target.feed, n_tasks)) as offered:
         stored = history.on_days(target.read_dated(), history.distinct_days(offered, "polled_at"))
         keys = stored.select(*history.SNAPSHOT).distinct()
         absent = pin(offered.join(keys, keys.columns, "left_anti").withColumn("reason", reason))
